@@ -1,6 +1,8 @@
 """Small helpers for writing column expressions."""
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -18,6 +20,10 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def any_of(conditions: Iterable[ColumnOrName]) -> Column:
+    return reduce(operator.or_, map(as_column, conditions))
+
+
 def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """A decision table: the outcome of the first rule that holds. A null condition does not hold."""
     (condition, outcome), *rest = rules

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import ColumnOrName, first_match
+from tillwright.functions.columns import ColumnOrName, any_of, first_match
 from tillwright.functions.text import trim_text, trimmed
 from tillwright.operators.totals import stack, sum_by
 from tillwright.sources.datasets import BEGIN_INVENTORY, END_INVENTORY, PURCHASES, SALES, Dataset
@@ -109,20 +109,17 @@ def totals_by_dimension(spark: SparkSession, source: Source, grains: Sequence[Gr
         for ledger in ledgers
     )
 
-    def per_grain(value_of) -> Column:
-        return first_match((F.col("dimension") == grain.name, value_of(grain)) for grain in grains)
-
-    def entity(column: str, kind: str) -> Column:
-        return F.coalesce(*[key for key in ENTITY_COLUMNS[column] if key in keys], F.lit(None).cast(kind))
-
-    null_text = per_grain(lambda grain: grain.null_text)
-    counted = per_grain(lambda grain: F.col(grain.keys[0]).isNotNull() if grain.known_only else True)
-    members = subtotals.where(counted).select(
-        "dimension",
-        entity("entity_number", "bigint").alias("entity_number"),
-        *[F.coalesce(trimmed(entity(text, "string")), null_text).alias(text) for text in ("entity_name", "size")],
-        *measures_of(ledgers),
-    )
+    def entity(column: str) -> Column:
+        """The cleaned key that the row's own dimension keeps in this column."""
+        rules = []
+        for grain in grains:
+            for key in set(grain.keys) & set(ENTITY_COLUMNS[column]):
+                value = F.col(key) if column == "entity_number" else F.coalesce(trimmed(key), F.lit(grain.null_text))
+                rules.append((F.col("dimension") == grain.name, value))
+        return (first_match(rules) if rules else F.lit(None).cast("string")).alias(column)
+
+    unknown = [(F.col("dimension") == grain.name) & F.isnull(grain.keys[0]) & grain.known_only for grain in grains]
+    members = subtotals.where(~any_of(unknown)).select("dimension", *map(entity, ENTITY_COLUMNS), *measures_of(ledgers))
     return sum_by(members, ["dimension", *ENTITY_COLUMNS])
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import rows_of
+from tillwright.functions.columns import any_of, rows_of
 from tillwright.functions.product_keys import complete_product_key, loose_size
 from tillwright.functions.text import empty_as_null, trim_text, trimmed
 from tillwright.operators.leaderboards import first_rows_per_group
@@ -39,7 +39,7 @@ def dq_master_missing_keys(spark: SparkSession, source: Source) -> DataFrame:
         "missing_description": F.isnull("description"),
         "missing_size": empty_as_null("size").isNull(),
     }
-    return product_master(spark, source).drop("line_no").withColumns(gaps).where(F.greatest(*gaps))
+    return product_master(spark, source).drop("line_no").withColumns(gaps).where(any_of(gaps))
 
 
 def dq_master_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
@@ -106,7 +106,7 @@ def dq_match_candidates(spark: SparkSession, source: Source, suggestions: int =
 
 def dq_product_union(spark: SparkSession, source: Source) -> DataFrame:
     """The number of normalized products, and of those the master lacks, per table, over all activity and overall."""
-    active = F.greatest(*[occurs_in(table) for table in _ACTIVE])
+    active = any_of(occurs_in(table) for table in _ACTIVE)
     populations = {table: occurs_in(table) for table in (*_ACTIVE, _MASTER)} | {"activity": active, "all": F.lit(True)}
     return aggregate_to_rows(
         _counts_by_key(pin(_keyed_spellings(spark, source))),

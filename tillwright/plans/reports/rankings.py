@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import MONEY, money_total, percent, positive_ratio, total
@@ -29,45 +29,52 @@ from tillwright.sources.tables import Source
 
 _TRADE_GRAINS = (KNOWN_STORE, KNOWN_VENDOR, PRODUCT)
 _STOCK_GRAINS = (KNOWN_STORE, KNOWN_PRODUCT)
+_COUNTED_TRADE = (SOLD.plus(sales_lines="count(*)"), BOUGHT.plus(purchase_lines="count(*)"))
+_BOTH_COUNTS = (OPENING, CLOSING.named("ending_quantity", "ending_value"))
 
-# For each measure of concentration: the grains it is taken at, and the ledgers whose keys are the members.
+# The grains at which the concentration of each measure is reported.
 _CONCENTRATION = {
-    "sales_revenue": ((*_TRADE_GRAINS, CLASSIFICATION), [SOLD]),
-    "purchase_spending": ((*_TRADE_GRAINS, CLASSIFICATION), [BOUGHT]),
-    "ending_value": (_STOCK_GRAINS, [OPENING, CLOSING.named("ending_quantity", "ending_value")]),
+    "sales_revenue": (*_TRADE_GRAINS, CLASSIFICATION),
+    "purchase_spending": (*_TRADE_GRAINS, CLASSIFICATION),
+    "ending_value": _STOCK_GRAINS,
 }
 
 
 def concentration_shares(
     spark: SparkSession, source: Source, sizes: Sequence[int] = (3, 5, 10, 20, 50, 100)
 ) -> DataFrame:
-    """The part of revenue, spending and closing stock held by the n largest members of each dimension."""
+    """The part of revenue, spending and closing stock held by the n largest members of each dimension.
+
+    Members are those that sold, that bought, or that either count lists. A class is a member on both sides.
+    """
     group = ["measure", "dimension"]
-    amounts = pin(
-        stack(
-            totals_by_dimension(spark, source, grains, *ledgers).select(
-                F.lit(measure).alias("measure"), "dimension", F.col(measure).alias("amount")
-            )
-            for measure, (grains, ledgers) in _CONCENTRATION.items()
-        )
+    trade = totals_by_dimension(spark, source, _CONCENTRATION["sales_revenue"], *_COUNTED_TRADE)
+    sides = rows_of(
+        {"measure": measure, "amount": F.col(measure), "takes_part": _is_active(measure)}
+        for measure in ("sales_revenue", "purchase_spending")
     )
+    traded = trade.select("dimension", sides).where(F.col("takes_part") | (F.col("dimension") == CLASSIFICATION.name))
+    stock = totals_by_dimension(spark, source, _STOCK_GRAINS, *_BOTH_COUNTS)
+    held = stock.select("dimension", F.lit("ending_value").alias("measure"), F.col("ending_value").alias("amount"))
+    amounts = pin(stack([traded.drop("takes_part"), held]))
+
     leaders = first_rows_per_group(amounts, group, [F.desc("amount")], max(sizes))
     wholes = amounts.groupBy(*group).agg(F.count("*").alias("entity_count"), F.sum("amount").alias("whole"))
     # A dimension without members is reported too.
     every_group = spark.range(1, numPartitions=1).select(
         rows_of(
             {"measure": measure, "dimension": grain.name}
-            for measure, (grains, _) in _CONCENTRATION.items()
+            for measure, grains in _CONCENTRATION.items()
             for grain in grains
         )
     )
-    held = [money_total(F.when(F.col("list_position") <= size, F.col("amount"))) for size in sizes]
+    tops = [money_total(F.when(F.col("list_position") <= size, F.col("amount"))) for size in sizes]
     groups = (
         stack([leaders, wholes, every_group])
         .groupBy(*group)
-        .agg(total("entity_count").alias("entity_count"), F.sum("whole").alias("whole"), F.array(*held).alias("held"))
+        .agg(total("entity_count").alias("entity_count"), F.sum("whole").alias("whole"), F.array(*tops).alias("tops"))
     )
-    per_size = rows_of({"top_n": size, "top_amount": F.col("held")[index]} for index, size in enumerate(sizes))
+    per_size = rows_of({"top_n": size, "top_amount": F.col("tops")[index]} for index, size in enumerate(sizes))
     return groups.select("*", per_size).select(
         *group, "top_n", "entity_count", "top_amount", percent("top_amount", "whole").alias("top_share_percent")
     )
@@ -78,12 +85,10 @@ def top_bottom_performers(spark: SparkSession, source: Source) -> DataFrame:
 
     Only members that sold take part in the sales lists, and only those that bought in the purchase lists.
     """
-    ledgers = (SOLD.plus(sales_lines="count(*)"), BOUGHT.plus(purchase_lines="count(*)"))
-    members = pin(totals_by_dimension(spark, source, _TRADE_GRAINS, *ledgers))
+    members = pin(totals_by_dimension(spark, source, _TRADE_GRAINS, *_COUNTED_TRADE))
 
     def among_active(*boards: Board) -> list[Board]:
-        lines = ["sales_lines" if board.measure in SOLD.measures else "purchase_lines" for board in boards]
-        return [replace(board, among=F.col(counted) > 0) for board, counted in zip(boards, lines)]
+        return [replace(board, among=_is_active(board.measure)) for board in boards]
 
     by_money = among_active(*both_ends("sales_revenue", "purchase_spending"))
     leading = among_active(
@@ -111,11 +116,16 @@ def unit_price_extremes(spark: SparkSession, source: Source, size: int = 10) ->
 
 def closing_stock_extremes(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
     """The stores and products of either stock count with the highest and lowest closing stock value."""
-    ledgers = (OPENING, CLOSING.named("ending_quantity", "ending_value"))
-    members = pin(totals_by_dimension(spark, source, _STOCK_GRAINS, *ledgers).select("dimension", *ENTITY_COLUMNS, "ending_value"))
+    stock = totals_by_dimension(spark, source, _STOCK_GRAINS, *_BOTH_COUNTS)
+    members = pin(stock.select("dimension", *ENTITY_COLUMNS, "ending_value"))
     return _lists(members, {grain.name: both_ends("ending_value", size=size) for grain in _STOCK_GRAINS}, MONEY)
 
 
+def _is_active(measure: str) -> Column:
+    """Whether a member has any lines on the measure's side of the trade."""
+    return F.col("sales_lines" if measure in SOLD.measures else "purchase_lines") > 0
+
+
 def _lists(members: DataFrame, boards: Mapping[str, Sequence[Board]], amount_type: str) -> DataFrame:
     lists = stack(
         leaderboards(members.where(F.col("dimension") == name), ["dimension", *ENTITY_COLUMNS], wanted, amount_type)
