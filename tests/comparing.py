@@ -52,4 +52,8 @@ def _same(found, wanted):
 
 
 def _sort_key(row):
-    return [(value is None, value) for value in row if not isinstance(value, float)].__repr__()
+    return repr([value for value in row if not isinstance(value, float)])
+
+
+def executed_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -114,10 +114,12 @@ def write_tables(folder, tables):
 
 
 def add_file(folder, dataset, rows):
-    """Let one more Parquet file arrive in the dataset's folder."""
+    """Let one more Parquet file appear, complete, in the dataset's folder."""
     table = Path(folder) / f"{dataset.table}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(dataset, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    name = f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(dataset, rows), table / f"_{name}")
+    (table / f"_{name}").rename(table / name)
 
 
 def csv_text(dataset, rows, headers=None, **dialect):
