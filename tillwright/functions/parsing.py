@@ -1,5 +1,7 @@
 """From text cells to typed values. A cell that does not fit its type becomes null and never fails a job."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,12 +24,13 @@ def parse_strictly(cell: Column, kind: str) -> Column:
     to which a timestamp may add HH:mm:ss. Integers must be whole ('12.0' is); money is rounded to
     cents, halves away from zero.
     """
-    text = trimmed(cell)
-    if kind == "string":
-        return text
-    if kind == "bigint":
-        return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("decimal(19,0)").try_cast(kind))
-    return F.when(text.rlike(_CALENDAR_FORMS.get(kind, _NUMBER)), text.try_cast(kind))
+
+    def convert(text: Column) -> Column:
+        if kind == "bigint":
+            return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("decimal(19,0)").try_cast(kind))
+        return F.when(text.rlike(_CALENDAR_FORMS.get(kind, _NUMBER)), text.try_cast(kind))
+
+    return trimmed(cell) if kind == "string" else _after_trimming(cell, convert)
 
 
 def parse_exported(cell: Column, kind: str) -> Column:
@@ -40,8 +43,20 @@ def parse_exported(cell: Column, kind: str) -> Column:
         return cell
     if kind not in _CALENDAR_FORMS:
         return F.coalesce(cell.try_cast(kind), parse_strictly(cell, kind))
-    year_first = F.regexp_replace(trimmed(cell), _MONTH_FIRST, "$3-$1-$2")
-    return F.coalesce(_calendar_value(cell, kind), _calendar_value(year_first, kind))
+
+
+    def year_first(text: Column) -> Column:
+        return _calendar_value(F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"), kind)
+
+    return F.coalesce(_calendar_value(cell, kind), _after_trimming(cell, year_first))
+
+
+def _after_trimming(cell: Column, convert: Callable[[Column], Column]) -> Column:
+    """Apply ``convert`` to the trimmed cell as a lambda, which trims once however often the text is used.
+
+    It also keeps the conversions of a whole row from being fused into one method too large for the JVM to compile.
+    """
+    return F.transform(F.array(trimmed(cell)), convert)[0]
 
 
 def _calendar_value(text: Column, kind: str) -> Column:

@@ -14,8 +14,14 @@ WHITE_SPACE = (
 
 
 def trimmed(column: ColumnOrName) -> Column:
-    """Text without leading or trailing Unicode white space. Blank becomes empty and null stays null."""
-    return F.btrim(column, F.lit(WHITE_SPACE))
+    """Text without leading or trailing Unicode white space. Blank becomes empty and null stays null.
+
+    Trimming a set of characters is slow, so it is skipped when a plain trim leaves visible ASCII at both ends.
+    """
+    plain = F.trim(column)
+    last_byte = F.substring(plain.cast("binary"), -1, 1)
+    is_done = plain.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_done, plain).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 
 def trim_text(rows: DataFrame) -> DataFrame:
