@@ -79,7 +79,14 @@ AWKWARD = {
     "bigint": [0, 0, 1, 1, -1, 2, -2, 18, 19, 1174, 1876],
     "decimal(12,2)": [Decimal(text) for text in ("0", "0.01", "1", "1", "-1", "45.5")],
     "decimal(18,2)": [Decimal(text) for text in ("0", "0.01", "10", "10", "-10", "275.88", "275.89")],
-    "date": [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 10), date(2024, 12, 31), date(2025, 1, 1)],
+    "date": [
+        date(2023, 12, 31),
+        date(2024, 1, 1),
+        date(2024, 2, 29),
+        date(2024, 3, 10),
+        date(2024, 12, 31),
+        date(2025, 1, 1),
+    ],
     "timestamp_ntz": [datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 31, 23, 59, 59, 123456), datetime(2024, 1, 1)],
 }
 NEVER_NULL = ("line_no", "upload_id", "uploaded_at", "user_id", "username", "user_role")
@@ -181,11 +188,23 @@ def awkward_upload(draw, upload_id):
     headers = draw.choice([*[headers] * 6, headers[2:], [*headers, "Till"], [*headers, headers[0]], ["", *headers]])
     quoting, line_end = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), draw.choice(["\n", "\r\n", "\n\n"])
     text = csv_text(dataset, lines, headers, quoting=quoting, lineterminator=line_end)
-    damaged = [None, "", "\n", BYTE_ORDER_MARK + text, text + 'a,"b', text + 'a"b', text + "," * 30, text + "a,1", text + " "]
+    damaged = [
+        None,
+        "",
+        "\n",
+        BYTE_ORDER_MARK + text,
+        text + 'a,"b',
+        text + 'a"b',
+        text + "," * 30,
+        text + "a,1",
+        text + " ",
+    ]
     return {
         "upload_id": upload_id,
         "uploaded_at": draw.choice(AWKWARD["timestamp_ntz"]),
         "dataset": draw.choice([*[dataset.export] * 30, None, "", "Sales", "sales "]),
-        "file_name": draw.choice([*["a.csv", "A.CSV", "x/y/a.csv", " b.csv", "/.csv"] * 6, None, "", "a.txt", "a.csv\n"]),
+        "file_name": draw.choice(
+            [*["a.csv", "A.CSV", "x/y/a.csv", " b.csv", "/.csv"] * 6, None, "", "a.txt", "a.csv\n"]
+        ),
         "csv_text": draw.choice([*[text] * 16, *damaged]),
     }

@@ -31,6 +31,8 @@ def test_settings_take_the_types_of_their_defaults():
         "thresholds": RiskThresholds(quantity_increase=Decimal(2), value_increase=Decimal("1.5"))
     }
     assert job_settings(jobs["concentration_shares"], ["sizes=1,2"]) == {"sizes": (1, 2)}
+    assert job_settings(jobs["load_gate_checks"], ["expected_rows.raw_sales=5"]) == {"expected_rows": {"raw_sales": 5}}
+    assert job_settings(jobs["vendor_portal_metrics"], ["accounts=/app"]) == {"accounts": "/app"}
 
 
 @pytest.mark.parametrize(
@@ -40,6 +42,7 @@ def test_settings_take_the_types_of_their_defaults():
         "sales_forecast --source x --set months=3",
         "sales_forecast --source x --set horizon=soon",
         "sales_outliers --source x --set limits=3",
+        "load_sales --source x --set warehouse=y",
         "monthly_sales --from-warehouse",
         "sql_database_sync --source x",
     ],
@@ -60,3 +63,15 @@ def test_load_and_then_report_from_the_warehouse(spark, tmp_path, capsys):
     assert main(f"run monthly_sales --from-warehouse {place} --csv {tmp_path}/out".split(), spark) == 0
     (part,) = (tmp_path / "out").glob("*.csv")
     assert part.read_text() == "month,units_sold,sales_amount\n2024-03,1,10.00\n"
+
+
+def test_tables_are_listed_with_folders_that_any_reader_can_use(spark, warehouse, capsys):
+    for size in (1, 2):
+        with warehouse.change() as change:
+            change.replace("numbers", spark.range(size))
+
+    assert main(["tables", "--warehouse", warehouse.root], spark) == 0
+    name, path = capsys.readouterr().out.split()
+    assert (name, spark.read.parquet(path).count()) == ("numbers", 2)
+    assert main(["tables", "--warehouse", warehouse.root, "--superseded"], spark) == 0
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1

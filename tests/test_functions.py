@@ -38,13 +38,22 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_trimming_keeps_inner_space_and_null(spark):
-    expected = {f"{WHITE_SPACE}a \t b{WHITE_SPACE}": "a \t b", WHITE_SPACE: "", "": "", None: None, "à ": "à", "\x00a": "\x00a"}
+    expected = {
+        f"{WHITE_SPACE}a \t b{WHITE_SPACE}": "a \t b",
+        WHITE_SPACE: "",
+        "": "",
+        None: None,
+        "à ": "à",
+        "\x00a": "\x00a",
+    }
     assert evaluate(spark, trimmed("x"), expected) == expected
 
 
 def test_trimming_agrees_with_python(spark):
     draw = random.Random(0)
-    texts = {"".join(draw.choices(WHITE_SPACE + "    ab!é酒\N{TUMBLER GLASS}", k=draw.randrange(6))) for _ in range(3000)}
+    texts = {
+        "".join(draw.choices(WHITE_SPACE + "    ab!é酒\N{TUMBLER GLASS}", k=draw.randrange(6))) for _ in range(3000)
+    }
     assert evaluate(spark, trimmed("x"), list(texts)) == {text: text.strip(WHITE_SPACE) for text in texts}
 
 
@@ -101,7 +110,11 @@ def test_strict_sizes(spark):
 
 def test_the_three_product_keys(spark):
     expected = {
-        (7, "Old  Tom's Weiß-Gin", "1.75L"): ["7|old tom s wei gin|1750ml", "7|OLD TOM'S WEISS-GIN|1750ml", "7|old tom s wei gin|1750ml"],
+        (7, "Old  Tom's Weiß-Gin", "1.75L"): [
+            "7|old tom s wei gin|1750ml",
+            "7|OLD TOM'S WEISS-GIN|1750ml",
+            "7|old tom s wei gin|1750ml",
+        ],
         (7, "酒!", "Liter"): ["7|__MISSING_DESCRIPTION__|1000ml", "7|酒!|liter", "7||1000ml"],
         (7, "", "x"): ["7|__MISSING_DESCRIPTION__|x", "7|__MISSING_DESCRIPTION__|x", "7||x"],
         (7, None, "x"): ["7|__MISSING_DESCRIPTION__|x", "7|__MISSING_DESCRIPTION__|x", None],
@@ -127,10 +140,19 @@ def test_keys_use_the_whole_description(spark):
         ),
         (
             "decimal(12,2)",
-            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), ".5": Decimal("0.5"), "1.00" + "4" + "9" * 60: Decimal(1)},
+            {
+                "1.005": Decimal("1.01"),
+                "-1.005": Decimal("-1.01"),
+                ".5": Decimal("0.5"),
+                "1.00" + "4" + "9" * 60: Decimal(1),
+            },
             ["$14.99", "1,204.50", "1e2", "NaN", "9999999999.995", "9" * 50],
         ),
-        ("date", {" 2024-02-29 ": date(2024, 2, 29)}, ["2023-02-29", "2024-2-3", "0000-01-01", "2024-02-29 10:00:00", "2024"]),
+        (
+            "date",
+            {" 2024-02-29 ": date(2024, 2, 29)},
+            ["2023-02-29", "2024-2-3", "0000-01-01", "2024-02-29 10:00:00", "2024"],
+        ),
         (
             "timestamp_ntz",
             {"2024-03-10": datetime(2024, 3, 10), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)},
@@ -148,7 +170,10 @@ def test_strict_parsing(spark, kind, readable, unreadable):
     [
         ("bigint", {"12": 12, "12.0": 12, f"{NO_BREAK}5": 5, "1.5": None, "x": None}),
         ("decimal(12,2)", {"1.005": Decimal("1.01"), "1e2": Decimal(100), "$1": None}),
-        ("date", {"2024-01-02 00:00:00": date(2024, 1, 2), "1/2/2024": date(2024, 1, 2), "2024": None, "2/30/2024": None}),
+        (
+            "date",
+            {"2024-01-02 00:00:00": date(2024, 1, 2), "1/2/2024": date(2024, 1, 2), "2024": None, "2/30/2024": None},
+        ),
         ("timestamp_ntz", {"2024-01-02T03:04:05.6": datetime(2024, 1, 2, 3, 4, 5, 600_000), "0000-01-01": None}),
         ("string", {" a ": " a "}),
     ],
@@ -163,13 +188,23 @@ def test_lines_of_a_file(spark):
 
 
 def test_broken_quoting_is_recognised(spark):
-    expected = {'a,"b,""c""",""': True, ",": True, 'a,"b': False, 'a"b': False, '"a"b': False, '"a" ,b': False, '"""': False}
+    expected = {
+        'a,"b,""c""",""': True,
+        ",": True,
+        'a,"b': False,
+        'a"b': False,
+        '"a"b': False,
+        '"a" ,b': False,
+        '"""': False,
+    }
     assert evaluate(spark, well_quoted(F.col("x")), expected) == expected
 
 
 def test_cells_survive_a_csv_writer(spark):
     draw = random.Random(0)
-    records = [["".join(draw.choices('a ,"é', k=draw.randrange(4))) for _ in range(draw.randint(2, 5))] for _ in range(500)]
+    records = [
+        ["".join(draw.choices('a ,"é', k=draw.randrange(4))) for _ in range(draw.randint(2, 5))] for _ in range(500)
+    ]
     records.append(['x",' * 100_000, *["y"] * 20_000])
 
     def written(cells):

@@ -13,7 +13,13 @@ from tillwright.errors import CheckFailed, MissingInput
 from tillwright.functions.stock_risk import RiskThresholds
 from tillwright.plans.intelligence import recommendations, trade
 from tillwright.plans.intelligence.products import inventory_intelligence, product_intelligence
-from tillwright.plans.intelligence.recommendations import OPPORTUNITY_STAGE, RECOMMENDATION_STAGE, recommendation_engine
+from tillwright.plans.intelligence.recommendations import (
+    OPPORTUNITY_STAGE,
+    RECOMMENDATION_STAGE,
+    opportunity_intelligence,
+    recommendation_engine,
+    recommendation_intelligence,
+)
 from tillwright.plans.reports.inventory import measure_risk_thresholds
 from tillwright.plans.reports.kpis import overall_kpis
 from tillwright.plans.serving.management_report import management_report_extracts
@@ -126,21 +132,40 @@ def test_a_table_that_loses_revenue_is_not_published(spark, folder, warehouse, m
 
 def test_csv_files_are_complete_and_in_order(spark, data_dir, warehouse, with_settings):
     with_settings(AS_IF_LARGE)
-    for publish in (trade.vendor_intelligence, product_intelligence, recommendation_engine):
+    stages = (recommendation_engine, inventory_intelligence, opportunity_intelligence, recommendation_intelligence)
+    for publish in (trade.vendor_intelligence, product_intelligence, *stages):
         publish(spark, data_dir / "sf0.001", warehouse)
     descending = {
         "vendor_intelligence": ["sales_revenue"],
         "product_intelligence": ["sales_revenue", "purchase_spending"],
         "inventory_intelligence": ["risk_signal_count", "end_inventory_value"],
-        "recommendation_intelligence": ["recommendation_priority_score", "risk_signal_count", "sales_revenue", "end_inventory_value"],
+        "recommendation_intelligence": [
+            "recommendation_priority_score",
+            "risk_signal_count",
+            "sales_revenue",
+            "end_inventory_value",
+        ],
         "recommendation_engine": ["recommendation_priority_score", "sales_revenue"],
     }
     for name, order in descending.items():
         values = [[Decimal(line[column]) for column in order] for line in csv_rows(warehouse, name)]
         assert len(values) > 1 and values == sorted(values, reverse=True)
         assert_same_rows(warehouse.read(f"{name}_csv").collect(), warehouse.read(name).collect())
-    widths = [len(csv_rows(warehouse, f"{stage}_intelligence")[0]) for stage in ("inventory", "opportunity", "recommendation")]
-    assert widths == [34, 41, 46]
+    widths = {"inventory_intelligence": 34, "opportunity_intelligence": 41, "recommendation_intelligence": 46}
+    assert {name: len(csv_rows(warehouse, name)[0]) for name in widths} == widths
+
+
+def test_a_csv_is_written_on_request_and_then_follows_its_table(spark, folder, warehouse):
+    recommendation_engine(spark, folder, warehouse)
+    stock = warehouse.snapshot().paths("inventory_intelligence")
+    assert "inventory_intelligence_csv" not in warehouse.snapshot()
+
+    inventory_intelligence(spark, folder, warehouse)
+    assert warehouse.snapshot().paths("inventory_intelligence") == stock
+    assert len(csv_rows(warehouse, "inventory_intelligence")) == len(PRODUCTS)
+
+    recommendation_engine(spark, write_tables(folder, {SALES: [row(SALES)]}), warehouse)
+    assert len(csv_rows(warehouse, "inventory_intelligence")) == 1
 
 
 def test_the_management_report_agrees_with_the_headline_totals(spark, data_dir, warehouse):
@@ -150,9 +175,12 @@ def test_the_management_report_agrees_with_the_headline_totals(spark, data_dir,
     assert all(len(csv_rows(warehouse, name)) == entry.row_count > 0 for name, entry in index.items())
 
     kpis = overall_kpis(spark, folder).first()
-    whole_revenue = [name for name, entry in index.items() if entry.headline_column == "sales_revenue" and entry.page != "Forecast"]
+    whole_revenue = [
+        name for name, entry in index.items() if entry.headline_column == "sales_revenue" and entry.page != "Forecast"
+    ]
     assert {index[name].headline_total for name in [*whole_revenue, "sales_by_city"]} == {kpis.sales_revenue}
-    assert index["risk_summary"].headline_total == index["inventory_intelligence"].headline_total == kpis.end_inventory_value
+    assert index["risk_summary"].headline_total == kpis.end_inventory_value
+    assert index["inventory_intelligence"].headline_total == kpis.end_inventory_value
 
     published = warehouse.snapshot().tables
     management_report_extracts(spark, folder, warehouse)

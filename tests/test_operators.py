@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, executed_plan
 from tillwright.errors import CheckFailed
-from tillwright.operators.audit import audit, control_totals, distinct_ids
+from tillwright.operators.audit import audit, control_totals, distinct_ids, same_rows
 from tillwright.operators.components import component_roots
 from tillwright.operators.concurrency import run_together
 from tillwright.operators.leaderboards import bottom, first_rows_per_group, leaderboards, top
@@ -47,7 +47,8 @@ def plain_quantile(values, probability):
 
 @pytest.mark.parametrize("resolution", [3, 4096])
 @pytest.mark.parametrize(
-    ("shape", "count"), [("spread", 1), ("spread", 2), ("spread", 3001), ("hot_value", 1000), ("huge_and_close", 500), ("constant", 9)]
+    ("shape", "count"),
+    [("spread", 1), ("spread", 2), ("spread", 3001), ("hot_value", 1000), ("huge_and_close", 500), ("constant", 9)],
 )
 def test_quantiles_are_exact(spark, shape, count, resolution):
     values = cents(shape, count)
@@ -147,10 +148,20 @@ def test_components(spark, links):
 def test_audit_reports_every_finding(spark):
     rows = spark.createDataFrame([(None, 1), (None, 2), ("a", -3)], "key string, units bigint")
     assert audit("t", rows, ["key", "units"], [control_totals(rows, ["units"])]) == 3
-    with pytest.raises(CheckFailed, match="1 repeated keys.*row_count adds up to 3.*units adds up to 0 instead of 3.*1 rows with a loss"):
+    findings = "1 repeated keys.*row_count adds up to 3.*units adds up to 0 instead of 3.*1 rows with a loss"
+    with pytest.raises(CheckFailed, match=findings):
         audit("t", rows, ["key"], [control_totals(rows.where("units > 0"), ["units"])], {"a loss": F.col("units") < 0})
 
 
+def test_rows_are_the_same_only_with_the_same_repeats(spark):
+    def rows(*values):
+        return spark.createDataFrame([(value,) for value in values], "x int")
+
+    assert same_rows(rows(1, None, 1), rows(None, 1, 1))
+    assert not same_rows(rows(1, None, 1), rows(None, None, 1))
+    assert not same_rows(rows(), rows(1))
+
+
 def test_distinct_ids_sees_a_repeat_beside_a_gap(spark):
     ids = spark.createDataFrame([(1,), (2,), (2,), (4,), (2**40,), (2**40 + 32768,)], "id bigint")
     assert distinct_ids(ids, "id").first().distinct_ids == 5

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.made_up import awkward_tables, frame, row, write_tables
-from tillwright.plans.reports.comparisons import monthly_purchase_vs_sales, store_purchase_vs_sales, vendor_sales_vs_purchase
+from tillwright.plans.reports.comparisons import (
+    monthly_purchase_vs_sales,
+    store_purchase_vs_sales,
+    vendor_sales_vs_purchase,
+)
 from tillwright.plans.reports.distribution import (
     MEASURES,
     OutlierLimits,
@@ -44,7 +48,8 @@ def monthly(amounts, **values):
 
 
 def test_estimated_percentiles_are_within_their_rank_error(spark, data_dir):
-    sales = read_table(spark, data_dir / "sf0.1", SALES).select(*[F.col(name).cast("double") for name in MEASURES]).toArrow()
+    as_doubles = [F.col(name).cast("double") for name in MEASURES]
+    sales = read_table(spark, data_dir / "sf0.1", SALES).select(*as_doubles).toArrow()
     estimates = sales_distribution_approx(spark, data_dir / "sf0.1").collect()
     assert len(estimates) == 18
     for measure in MEASURES:
@@ -66,7 +71,12 @@ def test_small_assortments_are_counted_exactly(spark, tmp_path):
 
 
 def test_large_assortments_are_estimated_closely_whatever_the_repeats(spark):
-    varying = {"vendor_number": F.col("id") % 3, "description": F.col("id") % 90_000, "store_number": F.col("id") % 30_000, "inventory_id": F.col("id")}
+    varying = {
+        "vendor_number": F.col("id") % 3,
+        "description": F.col("id") % 90_000,
+        "store_number": F.col("id") % 30_000,
+        "inventory_id": F.col("id"),
+    }
     sales = spark.range(600_000).withColumns(dict.fromkeys(SALES.columns, F.lit(None)) | varying)
     once = sorted(assortment_counts_approx(spark, {SALES.table: sales}).drop("sales_rows").collect())
     assert [vendor[1:] for vendor in once] == [pytest.approx((30_000, 10_000, 200_000), rel=0.05)] * 3
@@ -77,7 +87,7 @@ def test_large_assortments_are_estimated_closely_whatever_the_repeats(spark):
 def test_the_deviation_of_large_close_values(spark):
     sales = [{"sales_dollars": 10**15 + Decimal(cents) / 100, "sales_price": None} for cents in (1, 2, 3)]
     sales[0]["sales_price"] = Decimal(4)
-    found = {measure.measure: measure.std_value for measure in sales_distribution(spark, tables(spark, sales)).collect()}
+    found = dict(sales_distribution(spark, tables(spark, sales)).select("measure", "std_value").collect())
     assert found == {"sales_quantity": 0.0, "sales_dollars": pytest.approx(0.01), "sales_price": None}
 
 
@@ -104,7 +114,10 @@ def test_constant_revenue_gives_a_flat_line_without_r2(spark, months):
 
 
 def test_series_over_many_years_agree_with_numpy(spark):
-    series = {1: [month % 7 * 13 for month in range(130)], 2: [month if month % 9 == 1 else None for month in range(130)]}
+    series = {
+        1: [month % 7 * 13 for month in range(130)],
+        2: [month if month % 9 == 1 else None for month in range(130)],
+    }
     sales = [sale for brand, amounts in series.items() for sale in monthly(amounts, brand=brand)]
     forecasts = store_product_sales_forecast(spark, tables(spark, sales * 2)).collect()
     assert len(forecasts) == len(series)

@@ -8,11 +8,13 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.made_up import BYTE_ORDER_MARK, awkward_tables, csv_text, frame, row, write_exports
 from tillwright.errors import CheckFailed, ConcurrentChange, MissingInput
+from tillwright.plans.loads.facts import load_sales
 from tillwright.sources import files
 from tillwright.sources.csv_files import write_csv
 from tillwright.sources.datasets import INVOICES, PRICE_LIST, SALES
 from tillwright.sources.tables import Folder, read_table
 from tillwright.sources.warehouse import MAX_UPSERT_FOLDERS, Warehouse
+from tillwright.streaming.jobs import stream_sales_outlier_alerts
 
 
 def numbers(spark, *values):
@@ -62,7 +64,9 @@ def test_the_price_list_keeps_its_order_across_splits(spark, tmp_path, with_sett
 def test_every_value_survives_csv(spark, tmp_path, dataset):
     rows = frame(spark, dataset, awkward_tables(seed=2)[dataset])
     write_csv(rows.toDF(*dataset.headers), f"{tmp_path}/{dataset.export}.csv")
-    assert_same_rows(read_table(spark, Folder(spark, str(tmp_path), multiline_csv=True), dataset).collect(), rows.collect())
+    assert_same_rows(
+        read_table(spark, Folder(spark, str(tmp_path), multiline_csv=True), dataset).collect(), rows.collect()
+    )
 
 
 def test_a_fingerprint_notices_a_rewritten_part(spark, tmp_path):
@@ -134,3 +138,20 @@ def test_upserts_keep_the_latest_row_in_few_folders(spark, warehouse):
             change.upsert("a", spark.createDataFrame(list(changed.items()), "key int, n int"), ["key"])
     assert_same_rows(warehouse.read("a").collect(), list(expected.items()))
     assert len(warehouse.snapshot().paths("a")) <= MAX_UPSERT_FOLDERS
+
+
+def test_only_unused_folders_of_the_business_count_as_superseded(spark, tmp_path, warehouse):
+    assert warehouse.superseded_folders() == []
+    exports = write_exports(tmp_path / "exports", {SALES: [row(SALES)]})
+    load_sales(spark, exports, Warehouse(spark, warehouse.root, business_id=2))
+    load_sales(spark, exports, warehouse)
+    stream_sales_outlier_alerts(spark, exports, warehouse)
+    for value in (1, 2):
+        with warehouse.change() as change:
+            change.append("a", numbers(spark, value))
+    assert warehouse.superseded_folders() == []
+
+    appended = warehouse.snapshot().paths("a")
+    with warehouse.change() as change:
+        change.replace("a", numbers(spark, 3))
+    assert sorted(warehouse.superseded_folders()) == sorted(f"file:{path}" for path in appended)

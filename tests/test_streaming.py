@@ -68,23 +68,34 @@ def test_before_any_file_has_arrived(spark, tmp_path, name):
 def test_rejected_files_are_recorded_and_redelivered_ones_ignored(spark, tmp_path, warehouse):
     sale = row(SALES)
     good = upload(1, sale)
-    add_file(tmp_path, UPLOADS, [good, good, upload(2, sale, sale | {"sales_date": "soon"}), upload(3), upload(4, dataset=None)])
+    add_file(
+        tmp_path,
+        UPLOADS,
+        [good, good, upload(2, sale, sale | {"sales_date": "soon"}), upload(3), upload(4, dataset=None)],
+    )
     add_file(tmp_path, UPLOADS, [good, upload(5, sale)])
-    assert sorted(sale.upload_id for sale in stream_uploaded_sales(spark, tmp_path, warehouse, FILE_BY_FILE).collect()) == [1, 5]
+    sales = stream_uploaded_sales(spark, tmp_path, warehouse, FILE_BY_FILE)
+    assert sorted(sale.upload_id for sale in sales.collect()) == [1, 5]
     receipts = warehouse.read("upload_receipts").select("upload_id", "reject_reason")
     assert sorted(receipts.collect()) == [(1, None), (2, "bad_rows"), (3, "no_rows"), (4, "no_dataset"), (5, None)]
 
 
 def test_alerts_from_csv_with_other_limits(spark, tmp_path):
-    sales = [row(SALES, sales_quantity=2), row(SALES, sales_quantity=3, sales_dollars=None), row(SALES, sales_dollars="10.01")]
-    alerts = stream_sales_outlier_alerts(spark, write_exports(tmp_path, {SALES: sales}), limits=OutlierLimits(2, Decimal(10)))
+    sales = [
+        row(SALES, sales_quantity=2),
+        row(SALES, sales_quantity=3, sales_dollars=None),
+        row(SALES, sales_dollars="10.01"),
+    ]
+    alerts = stream_sales_outlier_alerts(
+        spark, write_exports(tmp_path, {SALES: sales}), limits=OutlierLimits(2, Decimal(10))
+    )
     assert sorted(alerts.select("high_quantity", "high_dollars").collect()) == [(False, True), (True, False)]
 
 
 def test_a_continuous_stream_picks_up_new_files(spark, tmp_path, warehouse):
     def wait_for(rows):
-        deadline = time.monotonic() + 120
-        while "live_monthly_sales" not in warehouse.snapshot() or warehouse.read("live_monthly_sales").first().sales_rows != rows:
+        deadline, table = time.monotonic() + 120, "live_monthly_sales"
+        while table not in warehouse.snapshot() or warehouse.read(table).first().sales_rows != rows:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 

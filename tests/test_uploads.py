@@ -30,7 +30,12 @@ GOOD_FILE = csv_text(SALES, [SALE])
 @pytest.fixture
 def folder(tmp_path):
     """Two loadable sales, two good uploads, one with a bad row and one that is not CSV."""
-    uploads = [upload(1, SALE, SALE), upload(2, SALE, SALE | {"brand": "x"}), upload(3, SALE, file_name="a.txt"), upload(4, SALE)]
+    uploads = [
+        upload(1, SALE, SALE),
+        upload(2, SALE, SALE | {"brand": "x"}),
+        upload(3, SALE, file_name="a.txt"),
+        upload(4, SALE),
+    ]
     return write_tables(tmp_path / "tables", {SALES: [SALE, SALE, SALE | {"brand": None}], UPLOADS: uploads})
 
 
@@ -61,7 +66,12 @@ def test_a_large_file_keeps_all_its_lines_in_order(spark, count):
 
 
 def test_files_are_appended_wholly_and_once(spark, folder, warehouse):
-    expected = [(1, "appended", 2, 0, 2, 4), (2, "bad_rows", 2, 1, 0, 4), (3, "bad_file", 0, 0, 0, 4), (4, "appended", 1, 0, 1, 5)]
+    expected = [
+        (1, "appended", 2, 0, 2, 4),
+        (2, "bad_rows", 2, 1, 0, 4),
+        (3, "bad_file", 0, 0, 0, 4),
+        (4, "appended", 1, 0, 1, 5),
+    ]
     for _ in range(2):
         assert sorted(ingest_uploaded_sales(spark, folder, warehouse).collect()) == expected
 
@@ -105,7 +115,9 @@ def test_an_append_of_the_wrong_size_is_undone(spark, folder, warehouse, monkeyp
 
 def test_late_rows_update_the_month_of_their_sale(spark, folder, warehouse):
     for _ in range(2):
-        assert upload_dashboard_refresh(spark, folder, warehouse).collect() == [("2024-03", 5, Decimal(50), 3, Decimal(30))]
+        assert upload_dashboard_refresh(spark, folder, warehouse).collect() == [
+            ("2024-03", 5, Decimal(50), 3, Decimal(30))
+        ]
     more = frame(spark, UPLOADS, [upload(4, SALE), upload(5, SALE, SALE | {"sales_date": date(2025, 1, 2)})])
     expected = [("2024-03", 6, Decimal(60), 4, Decimal(40)), ("2025-01", 1, Decimal(10), 1, Decimal(10))]
     for _ in range(2):
@@ -118,6 +130,8 @@ def test_the_archive_ignores_batches_order_and_repeats(spark, tmp_path, warehous
     for batch in (uploads[:50], uploads[90:], uploads[30:100]):
         merge_into_archive(warehouse, frame(spark, UPLOADS, batch))
     archive = warehouse.read(ARCHIVE)
-    assert_matches_sql(archive.drop("csv_text"), UPLOAD_ARCHIVE_UPSERT, write_tables(tmp_path / "all", {UPLOADS: uploads}))
+    assert_matches_sql(
+        archive.drop("csv_text"), UPLOAD_ARCHIVE_UPSERT, write_tables(tmp_path / "all", {UPLOADS: uploads})
+    )
     contents = {sent["upload_id"]: sent["csv_text"] for sent in uploads}
     assert [kept.csv_text == contents[kept.upload_id] for kept in archive.collect()] == [True] * 4

@@ -25,7 +25,8 @@ Job = Callable[..., DataFrame]
 def jobs_in(area: str) -> dict[str, Job]:
     """An area's public functions from ``(spark, source, ...)`` to a DataFrame, in the order of their files."""
     package = importlib.import_module(AREAS[area])
-    modules = [importlib.import_module(f"{package.__name__}.{entry.name}") for entry in pkgutil.iter_modules(package.__path__)]
+    entries = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    modules = [importlib.import_module(entry.name) for entry in entries]
     return {
         name: member
         for module in modules
@@ -38,7 +39,12 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for area in AREAS for name, job in jobs_in(area).items()}
 
 
+def summary_of(job: Job) -> str:
+    """What a job does, in the first line of its docstring."""
+    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    takes_source = list(signature.parameters)[:2] == ["spark", "source"] and "dataset" not in signature.parameters
+    takes_source = list(signature.parameters)[:2] == ["spark", "source"]
     return takes_source and signature.return_annotation is DataFrame and not function.__name__.startswith("_")

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or show where a warehouse keeps its tables."""
 
 import argparse
 import dataclasses
@@ -6,40 +6,46 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillwright.catalog import AREAS, Job, all_jobs, jobs_in
+from tillwright.catalog import AREAS, Job, all_jobs, jobs_in, summary_of
 from tillwright.errors import CheckFailed, ConcurrentChange, MissingInput
+from tillwright.reporting import log
 from tillwright.session import build_session
 from tillwright.sources.csv_files import write_csv
 from tillwright.sources.database import SqlDatabase
 from tillwright.sources.tables import Folder
 from tillwright.sources.warehouse import Warehouse
 
+# The parameters of jobs that options of their own fill, instead of --set.
+_PLACES = ("warehouse", "business_id", "database")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Returns 0, or 1 if the job refused its input. A mistake in the arguments exits with 2 before Spark starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
         _print_jobs()
         return 0
+    if options.command == "tables":
+        warehouse = Warehouse(spark or build_session(options.master), options.warehouse, options.business_id)
+        _print_tables(warehouse, options.superseded)
+        return 0
 
-    job = all_jobs().get(options.job)
-    if job is None:
-        parser.error(f"unknown job {options.job}; see the list command")
     try:
+        job = _chosen_job(options)
         settings = job_settings(job, options.set)
-        _check_places(job, options)
     except ValueError as mistake:
         parser.error(str(mistake))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillwright").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     try:
         _run(spark or build_session(options.master), job, options, settings)
     except (CheckFailed, ConcurrentChange, MissingInput) as refusal:
@@ -49,30 +55,36 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def job_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
-    """Keyword arguments from ``name=value`` or ``name.field=value``, each typed like the default it replaces."""
+    """Keyword arguments from ``name=value`` or ``name.part=value``, each typed like the default it replaces."""
     defaults = {
         name: parameter.default
         for name, parameter in inspect.signature(job).parameters.items()
-        if parameter.default not in (None, parameter.empty)
+        if parameter.default is not parameter.empty and name not in _PLACES
     }
     settings: dict[str, Any] = {}
     for assignment in assignments:
         path, _, text = assignment.partition("=")
-        name, _, field = path.partition(".")
+        name, _, part = path.partition(".")
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no setting {name}; it has: {', '.join(defaults) or 'none'}")
         current = settings.get(name, defaults[name])
         try:
-            value = _typed_like(getattr(current, field) if field else current, text)
+            settings[name] = _with_part(current, part, text) if part else _typed_like(current, text)
         except (ArithmeticError, AttributeError, KeyError, TypeError, ValueError) as cause:
             raise ValueError(f"cannot apply {assignment} to {current!r}") from cause
-        settings[name] = dataclasses.replace(current, **{field: value}) if field else value
     return settings
 
 
+def _with_part(setting: Any, part: str, text: str) -> Any:
+    """A mapping of counts with one more entry, or a dataclass with one field changed."""
+    if isinstance(setting, Mapping):
+        return {**setting, part: int(text)}
+    return dataclasses.replace(setting, **{part: _typed_like(getattr(setting, part), text)})
+
+
 def _typed_like(default: Any, text: str) -> Any:
-    if dataclasses.is_dataclass(default):
-        raise TypeError("name one of its fields")
+    if dataclasses.is_dataclass(default) or isinstance(default, Mapping):
+        raise TypeError("name one of its parts")
     if isinstance(default, bool):
         return {"true": True, "false": False}[text.lower()]
     if isinstance(default, date):
@@ -82,11 +94,15 @@ def _typed_like(default: Any, text: str) -> Any:
     return text if default is None else type(default)(text)
 
 
-def _check_places(job: Job, options: argparse.Namespace) -> None:
+def _chosen_job(options: argparse.Namespace) -> Job:
+    job = all_jobs().get(options.job)
+    if job is None:
+        raise ValueError(f"unknown job {options.job}; see the list command")
     if options.from_warehouse and not options.warehouse:
         raise ValueError("--from-warehouse needs --warehouse")
     if (options.from_database or "database" in inspect.signature(job).parameters) and not options.database:
         raise ValueError("this needs --database")
+    return job
 
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace, settings: dict[str, Any]) -> None:
@@ -100,7 +116,7 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace, settings: d
         source = places["warehouse" if options.from_warehouse else "database"]
 
     accepted = inspect.signature(job).parameters
-    result = job(spark, source, **{name: place for name, place in places.items() if name in accepted} | settings)
+    result = job(spark, source, **{name: place for name, place in places.items() if name in accepted}, **settings)
     if options.csv:
         write_csv(result, options.csv)
     elif options.parquet:
@@ -113,14 +129,30 @@ def _print_jobs() -> None:
     for area in AREAS:
         print(f"\n{area}")
         for name, job in jobs_in(area).items():
-            print(f"  {name:<37}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+            print(f"  {name:<37}{summary_of(job)}")
+
+
+def _print_tables(warehouse: Warehouse, superseded: bool) -> None:
+    published = warehouse.snapshot()
+    current = [f"{name}\t{path}" for name in sorted(published.tables) for path in published.paths(name)]
+    for line in warehouse.superseded_folders() if superseded else current:
+        print(line)
 
 
 def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--business-id", type=int, default=1, help="whose tables to use; 1 by default")
+    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="tillwright", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what they do")
-    run = commands.add_parser("run", help="run a job")
+
+    tables = commands.add_parser("tables", parents=[common], help="list a warehouse's tables and their folders")
+    tables.add_argument("--warehouse", metavar="FOLDER", required=True)
+    tables.add_argument("--superseded", action="store_true", help="list the folders that no table uses instead")
+
+    run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job")
     reading = run.add_mutually_exclusive_group(required=True)
     reading.add_argument("--source", metavar="FOLDER", help="read CSV exports or Parquet tables from this folder")
@@ -128,7 +160,6 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--from-database", action="store_true", help="read the tables of the SQL database")
     run.add_argument("--multiline-csv", action="store_true", help="allow line breaks in quoted CSV cells")
     run.add_argument("--warehouse", metavar="FOLDER", help="where tables are published; without it they are not kept")
-    run.add_argument("--business-id", type=int, default=1)
     run.add_argument("--database", metavar="JDBC_URL")
     run.add_argument("--database-properties", metavar="FILE", type=Path, help="JSON with user, password and the like")
     run.add_argument("--set", metavar="NAME=VALUE", action="append", default=[], help="such as horizon=6")
@@ -136,5 +167,4 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder")
     writing.add_argument("--parquet", metavar="FOLDER", help="write the result to this new folder")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show when the result is not written")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser

@@ -44,7 +44,6 @@ def parse_exported(cell: Column, kind: str) -> Column:
     if kind not in _CALENDAR_FORMS:
         return F.coalesce(cell.try_cast(kind), parse_strictly(cell, kind))
 
-
     def year_first(text: Column) -> Column:
         return _calendar_value(F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"), kind)
 

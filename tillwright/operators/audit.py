@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwright.errors import CheckFailed
 from tillwright.operators.lookups import repeated_keys
-from tillwright.operators.totals import stack, sums_of
+from tillwright.operators.totals import stack, sum_by, sums_of
 
 
 def require(holds: bool, message: str) -> None:
@@ -41,6 +41,12 @@ def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
     return bitmaps.agg(*sums_of(bitmaps, ["distinct_ids"]))
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether every row occurs equally often in both."""
+    signed = stack([left.withColumn("_surplus", F.lit(1)), right.withColumn("_surplus", F.lit(-1))])
+    return sum_by(signed, left.columns).where(F.col("_surplus") != 0).isEmpty()
+
+
 def audit(
     name: str,
     rows: DataFrame,

@@ -15,11 +15,8 @@ MAX_JOBS_AT_ONCE = 6
 
 def run_together(spark: SparkSession, step: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Run a step for every item, in threads that keep the caller's job group. All finish before an error is raised."""
-
-    def in_session(item: Item) -> Result:
-        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        return step(item)
-
+    if len(items) == 1:
+        return [step(item) for item in items]
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [job.result() for job in running]

@@ -50,7 +50,9 @@ def first_rows_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[
     return rows.withColumn("list_position", position).where(F.col("list_position") <= size)
 
 
-def leaderboards(rows: DataFrame, keys: Sequence[str], boards: Iterable[Board], amount_type: str = "double") -> DataFrame:
+def leaderboards(
+    rows: DataFrame, keys: Sequence[str], boards: Iterable[Board], amount_type: str = "double"
+) -> DataFrame:
     """Several lists in one table: measure, direction, list_position, the keys and amount.
 
     Ties are ordered by the keys, and rows without a value take no part. ``rows`` is read once per list,

@@ -1,6 +1,6 @@
 """One row per product across the price list, sales, purchases and stock, whatever its spelling in each."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from tillwright.operators.totals import stack, sums_of, with_shares
 from tillwright.plans.intelligence.trade import quantity_balance, unit_ratios
 from tillwright.plans.ledgers import BOUGHT, CLOSING, OPENING, PRODUCT, SOLD, TRADE_AND_STOCK, Ledger, measures_of
 from tillwright.plans.masters import distinct_values
-from tillwright.plans.publishing import input_stamp, source_totals, unless_current, write_audited
+from tillwright.plans.publishing import ComputedTable, publish
 from tillwright.sources.datasets import ACTIVITY, PRICE_LIST, SALES
 from tillwright.sources.tables import Source, read_table
-from tillwright.sources.warehouse import Change, Warehouse
+from tillwright.sources.warehouse import Warehouse
 
 ATTRIBUTES = (*PRODUCT.keys, "volume", "classification")
 PRODUCT_SOURCES = (*ACTIVITY, PRICE_LIST)
@@ -58,15 +58,18 @@ def product_universe(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_intelligence(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes ``product_universe`` with shares, ratios and median segment. A missing stock record counts as 0."""
-    warehouse = warehouse or Warehouse(spark)
+    return publish(spark, source, warehouse, product_table().with_csv())
 
-    def build(change: Change) -> None:
-        table = _product_profile(pin(product_universe(spark, source)))
-        order = [F.desc("sales_revenue"), F.desc("purchase_spending")]
-        controls = source_totals(spark, source, TRADE_AND_STOCK)
-        write_audited(change, "product_intelligence", table, ["product_key"], order, controls)
 
-    return unless_current(warehouse, "product_intelligence", input_stamp(warehouse, source, PRODUCT_SOURCES), build)
+def product_table() -> ComputedTable:
+    return ComputedTable(
+        name="product_intelligence",
+        keys=["product_key"],
+        reads=PRODUCT_SOURCES,
+        compute=_product_profiles,
+        adds_up=TRADE_AND_STOCK,
+        highest_first=["sales_revenue", "purchase_spending"],
+    )
 
 
 def inventory_universe(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,16 +101,24 @@ def inventory_intelligence(
     thresholds: RiskThresholds = RiskThresholds(),
 ) -> DataFrame:
     """Publishes ``inventory_universe`` with six risk flags and a risk category, riskiest first in the CSV."""
-    warehouse = warehouse or Warehouse(spark)
-
-    def build(change: Change) -> None:
-        table = with_stock_risk(inventory_universe(spark, source), thresholds)
-        order = [F.desc("risk_signal_count"), F.desc("end_inventory_value")]
-        controls = source_totals(spark, source, TRADE_AND_STOCK)
-        write_audited(change, "inventory_intelligence", table, ["product_key"], order, controls, _unfounded_flags())
-
-    inputs = input_stamp(warehouse, source, PRODUCT_SOURCES, thresholds)
-    return unless_current(warehouse, "inventory_intelligence", inputs, build)
+    return publish(spark, source, warehouse, stock_table(thresholds).with_csv())
+
+
+def stock_table(thresholds: RiskThresholds = RiskThresholds()) -> ComputedTable:
+    changes = " OR ".join(flag for flag in RISK_CATEGORIES if flag.startswith("large_"))
+    return ComputedTable(
+        name="inventory_intelligence",
+        keys=["product_key"],
+        reads=PRODUCT_SOURCES,
+        compute=lambda spark, source, limits: with_stock_risk(inventory_universe(spark, source), limits),
+        parameters=(thresholds,),
+        adds_up=TRADE_AND_STOCK,
+        forbidden={
+            "a risk flag but no closing count": "risk_signal_count > 0 AND NOT end_inventory_present",
+            "a flagged change but no opening count": f"({changes}) AND NOT begin_inventory_present",
+        },
+        highest_first=["risk_signal_count", "end_inventory_value"],
+    )
 
 
 def with_stock_risk(products: DataFrame, thresholds: RiskThresholds) -> DataFrame:
@@ -128,7 +139,9 @@ def with_stock_risk(products: DataFrame, thresholds: RiskThresholds) -> DataFram
     )
 
 
-def _unite(spark: SparkSession, source: Source, key: Column, ledgers: Sequence[Ledger], fill_from_sales: bool) -> DataFrame:
+def _unite(
+    spark: SparkSession, source: Source, key: Column, ledgers: Sequence[Ledger], fill_from_sales: bool
+) -> DataFrame:
     """Subtotal each table by spelling, compute the key once per spelling, and merge all in one more shuffle."""
     parts = [read_table(spark, source, PRICE_LIST).select(*ATTRIBUTES, "line_no")]
     for ledger in ledgers:
@@ -141,11 +154,13 @@ def _unite(spark: SparkSession, source: Source, key: Column, ledgers: Sequence[L
     listed = F.min_by(F.struct(*ATTRIBUTES), "line_no")
     attributes = {name: listed[name] for name in ATTRIBUTES}
     if fill_from_sales:
-        attributes = {name: F.coalesce(listed[name], F.min(F.when(F.col("fills_gaps"), F.col(name)))) for name in ATTRIBUTES}
+        as_sold = {name: F.min(F.when(F.col("fills_gaps"), F.col(name))) for name in ATTRIBUTES}
+        attributes = {name: F.coalesce(listed[name], as_sold[name]) for name in ATTRIBUTES}
     return spellings.groupBy("product_key").agg(*named(attributes), *sums_of(spellings, measures_of(ledgers)))
 
 
-def _product_profile(products: DataFrame) -> DataFrame:
+def _product_profiles(spark: SparkSession, source: Source) -> DataFrame:
+    products = pin(product_universe(spark, source))
     shares = {
         "sales_contribution_percent": "sales_revenue",
         "purchase_contribution_percent": "purchase_spending",
@@ -175,12 +190,3 @@ def _stock_changes() -> dict[str, Column]:
 
 def _stock_to_sales_percent() -> Column:
     return positive_ratio("end_inventory_value", "sales_revenue") * 100
-
-
-def _unfounded_flags() -> Mapping[str, Column]:
-    opened, closed = F.col("begin_inventory_present"), F.col("end_inventory_present")
-    changes = count_true(flag for flag in RISK_CATEGORIES if flag.startswith("large_"))
-    return {
-        "a risk flag but no closing count": (F.col("risk_signal_count") > 0) & ~closed,
-        "a flagged change but no opening count": (changes > 0) & ~opened,
-    }

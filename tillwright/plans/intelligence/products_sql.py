@@ -95,7 +95,8 @@ SELECT *, coalesce({share("sales_revenue")}, 0) AS sales_contribution_percent,
        {_STOCK_TO_SALES} AS inventory_to_sales_percent, {segment("products")} AS product_segment
 FROM products"""
 
-_PRESENCE = """, b.product_key IS NOT NULL AS begin_inventory_present, e.product_key IS NOT NULL AS end_inventory_present"""
+_PRESENCE = """, b.product_key IS NOT NULL AS begin_inventory_present,
+    e.product_key IS NOT NULL AS end_inventory_present"""
 _IN_BOTH = "begin_inventory_present AND end_inventory_present"
 
 INVENTORY_UNIVERSE = f"""

@@ -5,35 +5,26 @@ recommendation_intelligence and recommendation_engine. Each reads the stored tab
 is skipped when that table has not changed, so a stopped run resumes after its last complete stage.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.arithmetic import at_least
-from tillwright.functions.columns import by_sign, first_match
-from tillwright.functions.segments import SPLIT_MEASURES, Medians, segment
 from tillwright.functions.stock_risk import RiskThresholds
-from tillwright.operators.audit import control_totals, require_columns
 from tillwright.operators.leaderboards import first_rows
 from tillwright.operators.lineage import pin
-from tillwright.operators.quantiles import exact_medians
 from tillwright.operators.ranking import with_position
 from tillwright.operators.totals import sum_by
 from tillwright.plans.intelligence import playbook
-from tillwright.plans.intelligence.products import (
-    MANY_RISK_SIGNALS,
-    inventory_intelligence,
-    inventory_universe,
-    with_stock_risk,
-)
+from tillwright.plans.intelligence.products import inventory_universe, stock_table, with_stock_risk
+from tillwright.plans.intelligence.screening import with_opportunities, with_recommendations
 from tillwright.plans.ledgers import BOUGHT, CLOSING, PRODUCT, SOLD, measures_of
-from tillwright.plans.publishing import stamp, unless_current, write_audited
+from tillwright.plans.publishing import DerivedTable, ResultTable, publish
 from tillwright.sources.tables import Source
-from tillwright.sources.warehouse import Change, Warehouse
+from tillwright.sources.warehouse import Warehouse
 
-_TOTALS = measures_of((SOLD, BOUGHT, CLOSING))
+_LEDGERS = (SOLD, BOUGHT, CLOSING)
+_TOTALS = measures_of(_LEDGERS)
+_PRODUCT = ("product_key", *PRODUCT.keys, "classification")
+_SCREENED_BY = (*_TOTALS, "end_inventory_present", "inventory_quantity_change", "risk_signal_count")
 _SIGNALS = (
     "business_scale_segment",
     "sales_velocity_signal",
@@ -49,105 +40,67 @@ _RECOMMENDATION = (
     "recommended_action",
     "recommendation_priority_score",
 )
-_LIST = ("product_key", *PRODUCT.keys, "classification", *_TOTALS, "risk_category", *_SIGNALS, *_OPPORTUNITY, *_RECOMMENDATION)
-_SCREENED_BY = (*_TOTALS, "end_inventory_present", "inventory_quantity_change", "risk_signal_count")
-
-
-def with_opportunities(products: DataFrame) -> DataFrame:
-    """Add five activity signals and the opportunity to stored or pinned rows of ``inventory_intelligence``."""
-    counted_value = F.when(F.col("end_inventory_present"), F.col("end_inventory_value"))
-    measures = {**SPLIT_MEASURES, "sales_quantity": "sales_quantity", "end_inventory_value": counted_value}
-    medians = exact_medians(products, measures)
-    screened = products.withColumns(
-        {**_activity_signals(medians, counted_value), "opportunity_signal": _opportunity(medians, counted_value)}
-    )
-    return screened.withColumn("opportunity_priority", _from_playbook(lambda play: play.review))
-
-
-def with_recommendations(opportunities: DataFrame) -> DataFrame:
-    """Add what the playbook recommends for each row's opportunity signal."""
-    declining = (F.col("opportunity_signal") == playbook.ACTIVE.signal) & (F.col("inventory_quantity_change") < 0)
-    advice = F.when(declining, playbook.ACTIVE_BUT_DECLINING).otherwise(_from_playbook(lambda play: play.advice))
-    return opportunities.withColumns(
-        {
-            "recommendation_category": _from_playbook(lambda play: play.category),
-            "recommendation_priority": _from_playbook(lambda play: play.priority),
-            "recommendation": advice,
-            "recommended_action": _from_playbook(lambda play: play.action),
-            "recommendation_priority_score": _from_playbook(lambda play: playbook.PRIORITY_SCORES[play.priority]),
-        }
-    )
+_LIST = (*_PRODUCT, *_TOTALS, "risk_category", *_SIGNALS, *_OPPORTUNITY, *_RECOMMENDATION)
+_LIST_ORDER = ("recommendation_priority_score", "sales_revenue")
 
 
 def ranked_list(recommendations: DataFrame) -> DataFrame:
     """The columns that the dashboards show, numbered by priority, then revenue, then key."""
-    order = [F.desc("recommendation_priority_score"), F.desc("sales_revenue"), "product_key"]
-    return with_position(recommendations.select(*_LIST), order, "list_position")
-
-
-@dataclass(frozen=True)
-class Stage:
-    """One step of the chain: what it reads and needs, what it adds, and the order of its CSV file."""
-
-    name: str
-    reads: str
-    needs: Sequence[str]
-    derive: Callable[[DataFrame], DataFrame]
-    adds: Sequence[str]
-    order: Sequence[str]
-    descending: bool = True
-
-    def publish(self, warehouse: Warehouse) -> DataFrame:
-        """Derive this stage from the stored one before it. Stops if that is missing, incomplete or badly keyed."""
-        snapshot = warehouse.snapshot()
+    return with_position(recommendations.select(*_LIST), [*map(F.desc, _LIST_ORDER), "product_key"], "list_position")
 
-        def build(change: Change) -> None:
-            before = snapshot.read(self.reads)
-            require_columns(self.reads, before.columns, ["product_key", *self.needs])
-            # Rows pass through one for one, so the audit of the result covers the keys of the input too.
-            nulls = {f"a null {column}": F.isnull(column) for column in ("product_key", *self.adds)}
-            order = [F.desc(column) if self.descending else F.asc(column) for column in self.order]
-            controls = [control_totals(before, _TOTALS)]
-            write_audited(change, self.name, self.derive(before), ["product_key"], order, controls, nulls)
 
-        return unless_current(warehouse, self.name, stamp(snapshot.paths(self.reads)), build)
+def _never_null(*columns: str) -> dict[str, str]:
+    return {f"a null {column}": f"{column} IS NULL" for column in columns}
 
 
-OPPORTUNITY_STAGE = Stage(
+OPPORTUNITY_STAGE = DerivedTable(
     name="opportunity_intelligence",
+    keys=["product_key"],
     reads="inventory_intelligence",
-    needs=_SCREENED_BY,
+    needs=("product_key", *_SCREENED_BY),
     derive=with_opportunities,
-    adds=(*_SIGNALS, *_OPPORTUNITY),
-    order=("risk_signal_count", "end_inventory_value"),
+    adds_up=_LEDGERS,
+    forbidden=_never_null("product_key", *_SIGNALS, *_OPPORTUNITY),
+    highest_first=("risk_signal_count", "end_inventory_value"),
 )
-RECOMMENDATION_STAGE = Stage(
+RECOMMENDATION_STAGE = DerivedTable(
     name="recommendation_intelligence",
-    reads="opportunity_intelligence",
-    needs=(*_SCREENED_BY, *_OPPORTUNITY),
+    keys=["product_key"],
+    reads=OPPORTUNITY_STAGE.name,
+    needs=("product_key", *_SCREENED_BY, *_OPPORTUNITY),
     derive=with_recommendations,
-    adds=_RECOMMENDATION,
-    order=("recommendation_priority_score", "risk_signal_count", "sales_revenue", "end_inventory_value"),
+    adds_up=_LEDGERS,
+    forbidden=_never_null("product_key", *_RECOMMENDATION),
+    highest_first=("recommendation_priority_score", "risk_signal_count", "sales_revenue", "end_inventory_value"),
 )
-LIST_STAGE = Stage(
+LIST_STAGE = DerivedTable(
     name="recommendation_engine",
-    reads="recommendation_intelligence",
+    keys=["product_key"],
+    reads=RECOMMENDATION_STAGE.name,
     needs=_LIST,
     derive=ranked_list,
-    adds=("list_position",),
-    order=("list_position",),
-    descending=False,
+    adds_up=_LEDGERS,
+    forbidden=_never_null("product_key", "list_position"),
+    highest_first=_LIST_ORDER,
 )
 
 
+def recommendation_chain(thresholds: RiskThresholds = RiskThresholds()) -> list[ResultTable]:
+    """The four stages, in order."""
+    return [stock_table(thresholds), OPPORTUNITY_STAGE, RECOMMENDATION_STAGE, LIST_STAGE]
+
+
 def opportunity_intelligence(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
     thresholds: RiskThresholds = RiskThresholds(),
 ) -> DataFrame:
-    """Publishes the chain up to the opportunities. Returns each product's opportunity and review priority."""
-    table = _run_chain(spark, source, warehouse, thresholds, [OPPORTUNITY_STAGE])
+    """Publishes the chain up to the opportunities. Returns each product's opportunity and review priority.
+
+    The published table and its CSV also have the five activity signals and all columns of the stock table.
+    """
+    table = publish(spark, source, warehouse, stock_table(thresholds), OPPORTUNITY_STAGE.with_csv())
     return table.select("product_key", "sales_revenue", "end_inventory_value", "risk_signal_count", *_OPPORTUNITY)
 
 
@@ -157,8 +110,12 @@ def recommendation_intelligence(
     warehouse: Warehouse | None = None,
     thresholds: RiskThresholds = RiskThresholds(),
 ) -> DataFrame:
-    """Publishes the chain up to the recommendations. Returns each product's category, priority and action."""
-    return _run_chain(spark, source, warehouse, thresholds, [OPPORTUNITY_STAGE, RECOMMENDATION_STAGE]).select(
+    """Publishes the chain up to the recommendations. Returns each product's category, priority and action.
+
+    The published table and its CSV also have the sentence of advice and all columns of the opportunity table.
+    """
+    stages = [stock_table(thresholds), OPPORTUNITY_STAGE, RECOMMENDATION_STAGE.with_csv()]
+    return publish(spark, source, warehouse, *stages).select(
         "product_key",
         "recommendation_category",
         "recommendation_priority",
@@ -173,101 +130,46 @@ def recommendation_engine(
     warehouse: Warehouse | None = None,
     thresholds: RiskThresholds = RiskThresholds(),
 ) -> DataFrame:
-    """Publishes the whole chain and returns the ranked list, with one row for every product."""
-    return _run_chain(spark, source, warehouse, thresholds, [OPPORTUNITY_STAGE, RECOMMENDATION_STAGE, LIST_STAGE])
+    """Publishes the whole chain and returns the ranked list, which has every product and is also written as CSV."""
+    *earlier, last = recommendation_chain(thresholds)
+    return publish(spark, source, warehouse, *earlier, last.with_csv())
 
 
-def advised_products(spark: SparkSession, source: Source, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
-    """The rows of the ranked list, without numbering them or publishing anything."""
-    products = with_stock_risk(inventory_universe(spark, source), thresholds)
-    screened = pin(products.select("product_key", *PRODUCT.keys, "classification", "risk_category", *_SCREENED_BY))
+def advise(products: DataFrame, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
+    """From ``inventory_universe`` to the rows of the ranked list, without numbering them or publishing anything."""
+    screened = pin(with_stock_risk(products, thresholds).select(*_PRODUCT, "risk_category", *_SCREENED_BY))
     return with_recommendations(with_opportunities(screened)).select(*_LIST)
 
 
 def product_activity_signals(spark: SparkSession, source: Source) -> DataFrame:
     """Each product in five words: business scale, sales velocity, stock exposure, supply balance and movement."""
-    return advised_products(spark, source).select("product_key", *_SIGNALS)
+    return advise(inventory_universe(spark, source)).select("product_key", *_SIGNALS)
 
 
-def recommendation_advice(spark: SparkSession, source: Source, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
+def recommendation_advice(
+    spark: SparkSession, source: Source, thresholds: RiskThresholds = RiskThresholds()
+) -> DataFrame:
     """The sentence of advice that owners and vendors see for each product."""
-    return advised_products(spark, source, thresholds).select("product_key", "recommendation")
+    return advise(inventory_universe(spark, source), thresholds).select("product_key", "recommendation")
 
 
-def recommendation_summary(spark: SparkSession, source: Source, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
+def recommendation_summary(
+    spark: SparkSession, source: Source, thresholds: RiskThresholds = RiskThresholds()
+) -> DataFrame:
     """How many products, and how much revenue and stock, fall under each risk, opportunity and recommendation."""
-    return summarize_recommendations(advised_products(spark, source, thresholds))
+    breakdowns = ("risk_category", *_OPPORTUNITY, "recommendation_category", "recommendation_priority")
+    return summarize_products(advise(inventory_universe(spark, source), thresholds), *breakdowns)
 
 
-def summarize_recommendations(products: DataFrame) -> DataFrame:
-    """Rows of the ranked list, counted and summed per ``breakdown`` (a column's name) and ``label`` (its value)."""
-    breakdowns = ["risk_category", *_OPPORTUNITY, "recommendation_category", "recommendation_priority"]
+def summarize_products(products: DataFrame, *breakdowns: str) -> DataFrame:
+    """Rows of any stage, counted and summed per ``breakdown`` (a column's name) and ``label`` (its value)."""
     measures = ["product_count", "sales_revenue", "end_inventory_value"]
     combinations = sum_by(products.withColumn("product_count", F.lit(1)).select(*breakdowns, *measures), breakdowns)
-    return sum_by(combinations.unpivot(measures, breakdowns, "breakdown", "label"), ["breakdown", "label"])
+    return sum_by(combinations.unpivot(measures, list(breakdowns), "breakdown", "label"), ["breakdown", "label"])
 
 
 def review_first_products(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
     """The best-selling products among those that are sold out or running down."""
-    urgent = advised_products(spark, source).where(F.col("opportunity_priority") == playbook.SOLD_OUT.review)
+    urgent = advise(inventory_universe(spark, source)).where(F.col("opportunity_priority") == playbook.SOLD_OUT.review)
     listed = first_rows(urgent, [F.desc("sales_revenue"), F.desc("end_inventory_value"), F.asc("product_key")], size)
     return listed.select("list_position", "product_key", *PRODUCT.keys, *_TOTALS, "opportunity_signal")
-
-
-def _run_chain(
-    spark: SparkSession,
-    source: Source,
-    warehouse: Warehouse | None,
-    thresholds: RiskThresholds,
-    stages: Sequence[Stage],
-) -> DataFrame:
-    warehouse = warehouse or Warehouse(spark)
-    table = inventory_intelligence(spark, source, warehouse, thresholds)
-    for stage in stages:
-        table = stage.publish(warehouse)
-    return table
-
-
-def _activity_signals(medians: Medians, counted_value: Column) -> dict[str, Column]:
-    sold, bought = F.col("sales_quantity"), F.col("purchase_quantity")
-    velocity = [(sold == 0, "No Sales"), (at_least(sold, medians["sales_quantity"]), "Higher Sales Quantity")]
-    exposure = [
-        (counted_value.isNull(), "No Ending Inventory Evidence"),
-        (counted_value == 0, "Zero Ending Inventory"),
-        (at_least(counted_value, medians["end_inventory_value"]), "Higher Inventory Exposure"),
-    ]
-    unsupplied = F.when(sold > 0, "Sales Without Purchase Data").otherwise("No Purchase Activity")
-    supplied = by_sign(bought - sold, "Purchases Exceed Sales", "Sales Exceed Purchases", "Balanced Quantity")
-    return {
-        "business_scale_segment": segment(medians),
-        "sales_velocity_signal": first_match(velocity, "Lower Sales Quantity"),
-        "inventory_exposure_signal": first_match(exposure, "Lower Inventory Exposure"),
-        "quantity_balance_signal": F.when(bought == 0, unsupplied).otherwise(supplied),
-        "inventory_movement_signal": by_sign(
-            "inventory_quantity_change",
-            positive="Inventory Increased",
-            negative="Inventory Decreased",
-            zero="Inventory Unchanged",
-            missing="Incomplete Inventory History",
-        ),
-    }
-
-
-def _opportunity(medians: Medians, counted_value: Column) -> Column:
-    sold, stock_change, risks = F.col("sales_quantity"), F.col("inventory_quantity_change"), F.col("risk_signal_count")
-    sells_well = at_least("sales_revenue", medians["sales_revenue"])
-    conditions = {
-        playbook.SOLD_OUT: (sold > 0) & (counted_value == 0),
-        playbook.RUNNING_DOWN: sells_well & (sold > 0) & (stock_change < 0),
-        playbook.OVERSTOCKED: ~sells_well & at_least(counted_value, medians["end_inventory_value"]),
-        playbook.OVERSUPPLIED: (F.col("purchase_quantity") > sold) & (stock_change > 0),
-        playbook.MANY_RISKS: risks >= MANY_RISK_SIGNALS,
-        playbook.SOME_RISK: risks > 0,
-        playbook.ACTIVE: F.col("sales_revenue") > 0,
-    }
-    return first_match([(holds, play.signal) for play, holds in conditions.items()], playbook.DORMANT.signal)
-
-
-def _from_playbook(entry: Callable[[playbook.Play], str | int]) -> Column:
-    signal = F.col("opportunity_signal")
-    return first_match((signal == play.signal, entry(play)) for play in playbook.PLAYS)

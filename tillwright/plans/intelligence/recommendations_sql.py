@@ -14,7 +14,8 @@ _ADVISED = f"""(
 WITH stock AS ({INVENTORY_INTELLIGENCE}),
 screened AS (
     SELECT *, {segment("stock")} AS business_scale_segment,
-           CASE WHEN sales_quantity = 0 THEN 'No Sales' WHEN sales_quantity >= {_MEDIAN_UNITS} THEN 'Higher Sales Quantity'
+           CASE WHEN sales_quantity = 0 THEN 'No Sales'
+                WHEN sales_quantity >= {_MEDIAN_UNITS} THEN 'Higher Sales Quantity'
                 ELSE 'Lower Sales Quantity' END AS sales_velocity_signal,
            CASE WHEN NOT end_inventory_present THEN 'No Ending Inventory Evidence'
                 WHEN end_inventory_value = 0 THEN 'Zero Ending Inventory'

@@ -15,20 +15,16 @@ from tillwright.functions.segments import SPLIT_MEASURES, segment
 from tillwright.operators.lineage import pin
 from tillwright.operators.quantiles import exact_medians
 from tillwright.plans.ledgers import PRODUCT, STORE, TRADE, VENDOR, Grain, totals
-from tillwright.plans.publishing import input_stamp, source_totals, unless_current, write_audited
+from tillwright.plans.publishing import ComputedTable, publish
 from tillwright.plans.reports.comparisons import with_trade_shares
 from tillwright.sources.datasets import PURCHASES, SALES
 from tillwright.sources.tables import Source
-from tillwright.sources.warehouse import Change, Warehouse
+from tillwright.sources.warehouse import Warehouse
 
 
 def vendor_intelligence(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes each vendor's sales, purchases, shares, unit values and median segment."""
-
-    def describe(vendors: DataFrame) -> DataFrame:
-        return _profile(vendors, "vendor_segment")
-
-    return _publish(spark, source, warehouse, "vendor_intelligence", VENDOR.keys, describe)
+    return publish(spark, source, warehouse, vendor_table().with_csv())
 
 
 def store_intelligence(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -36,51 +32,58 @@ def store_intelligence(spark: SparkSession, source: Source, warehouse: Warehouse
 
     A store that spent nothing has a unit cost and a balance percentage of 0, even if it received goods.
     """
-
-    def describe(stores: DataFrame) -> DataFrame:
-        spent = F.col("purchase_spending") > 0
-        guarded = ("average_purchase_cost", "quantity_balance_percent")
-        profile = _profile(stores, "store_segment")
-        return profile.withColumns({name: F.when(spent, F.col(name)).otherwise(0.0) for name in guarded})
-
-    return _publish(spark, source, warehouse, "store_intelligence", STORE.keys, describe)
+    return publish(spark, source, warehouse, store_table().with_csv())
 
 
 def cross_vendor_store(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes sales against purchases for every vendor in every store, with shares and a supply signal."""
-
-    def describe(pairs: DataFrame) -> DataFrame:
-        shared = with_trade_shares(_with_balances(pin(pairs)))
-        return _with_signal(shared.withColumn("quantity_balance_percent", _balance_percent()))
-
-    return _publish(spark, source, warehouse, "cross_vendor_store", STORE.keys + VENDOR.keys, describe)
+    table = _trade_table("cross_vendor_store", STORE.keys + VENDOR.keys, _supply_and_shares)
+    return publish(spark, source, warehouse, table.with_csv())
 
 
 def cross_store_product(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes sales against purchases for every product in every store, with a supply signal."""
-    return _publish(spark, source, warehouse, "cross_store_product", STORE.keys + PRODUCT.keys, _supply)
+    table = _trade_table("cross_store_product", STORE.keys + PRODUCT.keys, _supply)
+    return publish(spark, source, warehouse, table.with_csv())
 
 
 def cross_vendor_product(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes sales against purchases for every product of every vendor, with a supply signal."""
-    return _publish(spark, source, warehouse, "cross_vendor_product", VENDOR.keys + PRODUCT.keys, _supply)
+    table = _trade_table("cross_vendor_product", VENDOR.keys + PRODUCT.keys, _supply)
+    return publish(spark, source, warehouse, table.with_csv())
+
+
+def vendor_table() -> ComputedTable:
+    return _trade_table("vendor_intelligence", VENDOR.keys, lambda vendors: _profile(vendors, "vendor_segment"))
+
+
+def store_table() -> ComputedTable:
+    return _trade_table("store_intelligence", STORE.keys, _store_profile)
 
 
-def _publish(
-    spark: SparkSession,
-    source: Source,
-    warehouse: Warehouse | None,
-    name: str,
-    keys: tuple[str, ...],
-    describe: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    warehouse = warehouse or Warehouse(spark)
+def quantity_balance() -> Column:
+    return F.col("purchase_quantity") - F.col("sales_quantity")
 
-    def build(change: Change) -> None:
-        table = describe(totals(spark, source, Grain(name, keys), *TRADE))
-        write_audited(change, name, table, keys, [F.desc("sales_revenue")], source_totals(spark, source, TRADE))
 
-    return unless_current(warehouse, name, input_stamp(warehouse, source, (SALES, PURCHASES)), build)
+def unit_ratios(otherwise: float | None) -> dict[str, Column]:
+    """Revenue per dollar spent, revenue per unit sold and cost per unit bought."""
+    return {
+        "sales_purchase_value_ratio": positive_ratio("sales_revenue", "purchase_spending", otherwise),
+        "average_sales_value": positive_ratio("sales_revenue", "sales_quantity", otherwise),
+        "average_purchase_cost": positive_ratio("purchase_spending", "purchase_quantity", otherwise),
+    }
+
+
+def _trade_table(name: str, keys: tuple[str, ...], describe: Callable[[DataFrame], DataFrame]) -> ComputedTable:
+    """The table of sales and purchase totals per key, with the columns that ``describe`` adds."""
+    return ComputedTable(
+        name=name,
+        keys=keys,
+        reads=(SALES, PURCHASES),
+        compute=lambda spark, source: describe(totals(spark, source, Grain(name, keys), *TRADE)),
+        adds_up=TRADE,
+        highest_first=["sales_revenue"],
+    )
 
 
 def _profile(members: DataFrame, segment_column: str) -> DataFrame:
@@ -95,25 +98,24 @@ def _profile(members: DataFrame, segment_column: str) -> DataFrame:
     )
 
 
-def quantity_balance() -> Column:
-    return F.col("purchase_quantity") - F.col("sales_quantity")
+def _store_profile(stores: DataFrame) -> DataFrame:
+    spent = F.col("purchase_spending") > 0
+    guarded = ("average_purchase_cost", "quantity_balance_percent")
+    profile = _profile(stores, "store_segment")
+    return profile.withColumns({name: F.when(spent, F.col(name)).otherwise(0.0) for name in guarded})
 
 
-def unit_ratios(otherwise: float | None) -> dict[str, Column]:
-    """Revenue per dollar spent, revenue per unit sold and cost per unit bought."""
-    return {
-        "sales_purchase_value_ratio": positive_ratio("sales_revenue", "purchase_spending", otherwise),
-        "average_sales_value": positive_ratio("sales_revenue", "sales_quantity", otherwise),
-        "average_purchase_cost": positive_ratio("purchase_spending", "purchase_quantity", otherwise),
-    }
+def _supply(pairs: DataFrame) -> DataFrame:
+    return _with_signal(_with_balances(pairs))
 
 
-def _balance_percent() -> Column:
-    return positive_ratio(quantity_balance(), "purchase_quantity", 0.0) * 100
+def _supply_and_shares(pairs: DataFrame) -> DataFrame:
+    shared = with_trade_shares(_with_balances(pin(pairs)))
+    return _with_signal(shared.withColumn("quantity_balance_percent", _balance_percent()))
 
 
-def _supply(pairs: DataFrame) -> DataFrame:
-    return _with_signal(_with_balances(pairs))
+def _balance_percent() -> Column:
+    return positive_ratio(quantity_balance(), "purchase_quantity", 0.0) * 100
 
 
 def _with_balances(pairs: DataFrame) -> DataFrame:

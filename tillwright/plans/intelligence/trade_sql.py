@@ -18,7 +18,8 @@ def _profile(keys: str, dimension: str, has_costs: str) -> str:
     SELECT *, {TRADE_SHARES}, {_BALANCE}, {_VALUE_RATIO},
            {positive_ratio("sales_revenue", "sales_quantity", "0")} AS average_sales_value,
            if({has_costs}, {positive_ratio("purchase_spending", "purchase_quantity", "0")}, 0) AS average_purchase_cost,
-           if({has_costs}, {_BALANCE_PERCENT}, 0) AS quantity_balance_percent, {segment("members")} AS {dimension}_segment
+           if({has_costs}, {_BALANCE_PERCENT}, 0) AS quantity_balance_percent,
+           {segment("members")} AS {dimension}_segment
     FROM members"""
 
 

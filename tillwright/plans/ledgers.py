@@ -18,7 +18,7 @@ from tillwright.sources.datasets import BEGIN_INVENTORY, END_INVENTORY, PURCHASE
 from tillwright.sources.tables import Source, read_table
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Ledger:
     """A table and the additive measures, as SQL aggregates by result column, that it contributes."""
 

@@ -18,7 +18,8 @@ def _first_null(columns: str) -> str:
     return " ".join(f"WHEN {column} IS NULL THEN '{column}'" for column in columns.split())
 
 
-SCREENED_SALES = f"SELECT 1 AS business_id, *, CASE {_first_null(REQUIRED['raw_sales'])} END AS reject_reason FROM {SALES}"
+SCREENED_SALES = f"""
+SELECT 1 AS business_id, *, CASE {_first_null(REQUIRED["raw_sales"])} END AS reject_reason FROM {SALES}"""
 
 SCREENED_PURCHASES = f"""
 SELECT 1 AS business_id, *,

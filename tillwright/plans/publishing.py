@@ -1,74 +1,143 @@
-"""Writing, auditing and publishing result tables, and logging short reports."""
-
-import hashlib
-import logging
-from collections.abc import Callable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from tillwright import __version__
-from tillwright.operators.audit import audit
-from tillwright.plans.ledgers import Ledger
+"""Result tables: how each is made, what must hold before it is published, and its CSV export.
+
+A ``ComputedTable`` is made from the source and a ``DerivedTable`` from a published table. A chain is one
+of the first followed by any number of the second.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwright.operators.audit import audit, control_totals, require, require_columns, same_rows
+from tillwright.operators.concurrency import run_together
+from tillwright.operators.leaderboards import ties_by
+from tillwright.operators.lineage import pin
+from tillwright.plans.ledgers import BUSINESS, Ledger, measures_of, totals
+from tillwright.plans.resuming import input_stamp, stamp
+from tillwright.reporting import log
 from tillwright.sources.datasets import Dataset
-from tillwright.sources.tables import Source, open_source, read_table
-from tillwright.sources.warehouse import Change, Warehouse
+from tillwright.sources.tables import Source
+from tillwright.sources.warehouse import Change, Snapshot, Warehouse
+
+
+@dataclass(frozen=True, kw_only=True)
+class ResultTable:
+    name: str
+    keys: Sequence[str]
+    # Further arguments of the function that makes the table. Other values make it anew.
+    parameters: tuple = ()
+    # A table with measures that must add up to those of its input is audited: for these sums, for
+    # repeated keys, and for the faults in ``forbidden``, each given with the SQL condition that shows it.
+    adds_up: Sequence[Ledger] = ()
+    forbidden: Mapping[str, str] = field(default_factory=dict)
+    # The CSV is sorted by these columns and then by the keys.
+    highest_first: Sequence[str] = ()
+    wants_csv: bool = False
+    reads_csv_back: bool = False
+
+    def with_csv(self) -> "ResultTable":
+        """The same table, also exported as ``<name>_csv``. Once exported, the CSV follows every rebuild."""
+        return replace(self, wants_csv=True)
+
+    def _refresh(self, warehouse: Warehouse, inputs: str | None, build: Callable[[Change], None]) -> None:
+        csv_name = f"{self.name}_csv"
+        with warehouse.change(inputs) as change:
+            if change.is_made_from(inputs, self.name):
+                log.info("%s is up to date", self.name)
+            else:
+                build(change)
+            if (self.wants_csv or csv_name in change) and not change.is_made_from(inputs, csv_name):
+                self._export(change, csv_name)
+
+    def _write(self, change: Change, rows: DataFrame, controls: Sequence[DataFrame]) -> None:
+        written = change.replace(self.name, rows)
+        if self.adds_up:
+            forbidden = {fault: F.expr(condition) for fault, condition in self.forbidden.items()}
+            row_count = audit(self.name, written, self.keys, controls, forbidden)
+            log.info("%s: %d rows passed their checks", self.name, row_count)
+
+    def _export(self, change: Change, csv_name: str) -> None:
+        rows = change.read(self.name)
+        order = [*map(F.desc, self.highest_first), *ties_by(self.keys)]
+        change.replace_csv(csv_name, rows.orderBy(*order) if order else rows)
+        if self.reads_csv_back:
+            require(same_rows(change.read(csv_name), rows), f"{csv_name} does not read back as it was written")
+        log.info("%s: CSV in %s", self.name, *change.paths(csv_name))
+
+
+@dataclass(frozen=True, kw_only=True)
+class ComputedTable(ResultTable):
+    """The result of ``compute(spark, source, *parameters)``, which reads only the named datasets."""
+
+    compute: Callable[..., DataFrame]
+    reads: Sequence[Dataset]
+
+    def publish(
+        self, warehouse: Warehouse, source: Source, inputs: str | None, shared_totals: Mapping[Ledger, DataFrame]
+    ) -> None:
+        spark = warehouse.spark
+
+        def build(change: Change) -> None:
+            # Metrics observed during the main scan would be cheaper, but count twice when a lost stage is rerun.
+            controls = [shared_totals.get(ledger) or totals(spark, source, BUSINESS, ledger) for ledger in self.adds_up]
+            self._write(change, self.compute(spark, source, *self.parameters), controls)
+
+        self._refresh(warehouse, inputs, build)
+
+
+@dataclass(frozen=True, kw_only=True)
+class DerivedTable(ResultTable):
+    """The result of ``derive(rows, *parameters)`` for the rows of a published table that has the needed columns.
+
+    When it is audited, it must have one row for each of those rows, so the audit covers their keys too.
+    """
 
-log = logging.getLogger("tillwright")
+    derive: Callable[..., DataFrame]
+    reads: str
+    needs: Sequence[str] = ()
 
+    def publish(self, warehouse: Warehouse) -> None:
+        published = warehouse.snapshot()
 
-def stamp(*parts: object) -> str:
-    """A short identity for inputs and parameters under this version of the library."""
-    return hashlib.sha256(repr((__version__, parts)).encode()).hexdigest()
+        def build(change: Change) -> None:
+            rows = published.read(self.reads)
+            require_columns(self.reads, rows.columns, self.needs)
+            controls = control_totals(rows, measures_of(self.adds_up))
+            self._write(change, self.derive(rows, *self.parameters), [controls])
 
+        self._refresh(warehouse, stamp(published.paths(self.reads), self.parameters), build)
 
-def input_stamp(warehouse: Warehouse, source: Source, datasets: Sequence[Dataset], *parameters: object) -> str | None:
-    """The ``stamp`` of what a step reads, or None where a later run could not make use of it."""
-    if warehouse.is_scratch:
-        return None
-    version = open_source(warehouse.spark, source).input_version(datasets)
-    return version and stamp(version, parameters)
 
+def publish(spark: SparkSession, source: Source, warehouse: Warehouse | None, *chain: ResultTable) -> DataFrame:
+    """Bring the tables of a chain up to date, one after the other, and return the last."""
+    return publish_together(spark, source, warehouse, [chain]).read(chain[-1].name)
 
-def unless_current(warehouse: Warehouse, name: str, inputs: str | None, build: Callable[[Change], object]) -> DataFrame:
-    """Publish what ``build`` writes, unless the table was already built from these inputs. Returns the table.
 
-    This is what lets a job of several steps resume after the last one that it completed.
-    """
-    with warehouse.change(inputs) as change:
-        if change.is_made_from(inputs, name):
-            log.info("%s is up to date", name)
-        else:
-            build(change)
-    return change.read(name)
+def publish_together(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None, chains: Sequence[Sequence[ResultTable]]
+) -> Snapshot:
+    """Bring several chains up to date side by side, and return the warehouse's tables as they then stand."""
+    warehouse = warehouse or Warehouse(spark)
+    inputs = {first.name: input_stamp(warehouse, source, first.reads, *first.parameters) for first, *_ in chains}
+    before = warehouse.snapshot()
+    outdated = [first for first, *_ in chains if not before.is_made_from(inputs[first.name], first.name)]
+    shared_totals = _shared_totals(spark, source, outdated)
 
+    def run(chain: Sequence[ResultTable]) -> None:
+        first, *derived = chain
+        first.publish(warehouse, source, inputs[first.name], shared_totals)
+        for table in derived:
+            table.publish(warehouse)
 
-def source_totals(spark: SparkSession, source: Source, ledgers: Sequence[Ledger]) -> list[DataFrame]:
-    """Control totals from scans of their own, which read only the summed columns.
+    run_together(spark, run, chains)
+    return warehouse.snapshot()
 
-    Metrics observed during the main scan would be cheaper, but count twice when a lost stage is rerun.
-    """
-    subtotals = [ledger.subtotals(read_table(spark, source, ledger.dataset)) for ledger in ledgers]
-    return [sums.selectExpr(*[f"coalesce({name}, 0) AS {name}" for name in sums.columns]) for sums in subtotals]
-
-
-def write_audited(
-    change: Change,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    controls: Sequence[DataFrame],
-    forbidden: Mapping[str, Column] | None = None,
-) -> None:
-    """Write a table, audit what was written, and add a sorted header CSV of it as ``<name>_csv``."""
-    written = change.replace(name, rows)
-    row_count = audit(name, written, keys, controls, forbidden)
-    change.replace_csv(f"{name}_csv", written.orderBy(*order, *keys))
-    log.info("%s: %d rows passed their checks; CSV in %s", name, row_count, change.paths(f"{name}_csv")[0])
-
-
-def log_report(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
-    """Log a report whose length is fixed by its definition, such as a top-ten list."""
-    lines = [" | ".join(map(str, row)) for row in rows.collect()]
-    if lines:
-        log.log(level, "%s\n%s\n%s", title, " | ".join(rows.columns), "\n".join(lines))
+
+def _shared_totals(spark: SparkSession, source: Source, tables: Iterable[ResultTable]) -> dict[Ledger, DataFrame]:
+    """The source totals that several of the tables must add up to, taken once for all their audits."""
+    uses = Counter(ledger for table in tables for ledger in table.adds_up)
+    shared = [ledger for ledger, count in uses.items() if count > 1]
+    return dict(zip(shared, run_together(spark, lambda ledger: pin(totals(spark, source, BUSINESS, ledger)), shared)))

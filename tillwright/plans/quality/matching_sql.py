@@ -1,7 +1,7 @@
 """The matching of products against the master in DuckDB SQL, by set operations."""
 
 from tillwright.plans.intelligence.products_sql import LOOSE_DESCRIPTION, LOOSE_SIZE
-from tillwright.plans.ledgers_sql import PRICES, PRODUCT, PURCHASES, TRIMMED, union_all
+from tillwright.plans.ledgers_sql import PRODUCT, PURCHASES, TRIMMED, union_all
 from tillwright.plans.loads.master_tables_sql import LOAD_PRODUCT_MASTER
 
 _KEY = f"brand::VARCHAR || '|' || {LOOSE_DESCRIPTION} || '|' || {LOOSE_SIZE}"

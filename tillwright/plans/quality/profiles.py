@@ -32,12 +32,19 @@ _SHARED_KEYS = {
 }
 
 
-def eda_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """For every exported column its type and nulls, with its table's size and number of repeated rows, untrimmed."""
+def eda_profile(spark: SparkSession, source: Source, by_value: bool = False) -> DataFrame:
+    """For every exported column its type and nulls, with its table's size and number of repeated rows, untrimmed.
+
+    Rows are told apart by their nulls and a 128-bit fingerprint, so that the tables need not be shuffled. The
+    chance that any two of a trillion rows are confused is about 1e-15; ``by_value`` compares the rows themselves.
+    """
 
     def profile(dataset: Dataset) -> DataFrame:
         columns = [field.name for field in dataset.csv_fields]
-        distinct_rows = read_table(spark, source, dataset).groupBy(*columns).agg(F.count("*").alias("copies"))
+        null_bits = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(columns)))
+        identity = columns if by_value else [F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)]
+        rows = read_table(spark, source, dataset)
+        distinct_rows = rows.groupBy(null_bits.alias("null_bits"), *identity).agg(F.count("*").alias("copies"))
         row_count = total("copies")
         return aggregate_to_rows(
             distinct_rows,
@@ -47,10 +54,10 @@ def eda_profile(spark: SparkSession, source: Source) -> DataFrame:
                     "column_name": field.name,
                     "data_type": field.kind,
                     "row_count": row_count,
-                    "null_count": total(F.when(F.isnull(field.name), F.col("copies"))),
+                    "null_count": total(F.getbit("null_bits", F.lit(bit)) * F.col("copies")),
                     "duplicate_rows": row_count - F.count("*"),
                 }
-                for field in dataset.csv_fields
+                for bit, field in enumerate(dataset.csv_fields)
             ),
         )
 

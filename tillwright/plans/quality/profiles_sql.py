@@ -51,7 +51,8 @@ EDA_KEY_OVERLAP = union_all(
 )
 
 EDA_BRAND_CARDINALITY = f"""
-SELECT brand, count(*) AS row_count, count(DISTINCT description) AS description_count, count(DISTINCT size) AS size_count,
+SELECT brand, count(*) AS row_count, count(DISTINCT description) AS description_count,
+       count(DISTINCT size) AS size_count,
        count(DISTINCT vendor_number) AS vendor_count,
        count(DISTINCT (description, size)) FILTER (entries > 1 AND description || size IS NOT NULL) AS repeated_products
 FROM (SELECT *, count(*) OVER (PARTITION BY {PRODUCT}) AS entries FROM {PRICES}) WHERE brand IS NOT NULL

@@ -23,7 +23,7 @@ from tillwright.plans.ledgers import (
     monthly_totals,
     totals,
 )
-from tillwright.plans.publishing import log_report
+from tillwright.reporting import log_report
 from tillwright.sources.datasets import PURCHASES, SALES
 from tillwright.sources.tables import Source, read_table
 
@@ -35,18 +35,17 @@ def monthly_purchase_vs_sales(
     in_window = (F.col("po_date") >= ordered_from) & (F.col("po_date") < ordered_before)
     sold = monthly_totals(read_table(spark, source, SALES), SOLD, "sales_date")
     bought = monthly_totals(read_table(spark, source, PURCHASES).where(in_window), BOUGHT, "po_date")
-    return _with_differences(sum_by(stack([sold, bought]), ["month"]))
+    return with_differences(sum_by(stack([sold, bought]), ["month"]))
 
 
 def store_purchase_vs_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's sales against its purchases. Logs the widest unit differences and the best value ratios."""
-    return _compare(spark, source, STORE, [*both_ends("quantity_difference"), _best_value_ratios()])
+    return _compare(spark, source, STORE, notable_gaps())
 
 
 def product_purchase_vs_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's sales against its purchases. Logs the widest unit differences and the best value ratios."""
-    boards = [*both_ends("quantity_difference"), _best_value_ratios()]
-    return _compare(spark, source, PRODUCT, boards).drop("value_difference")
+    return _compare(spark, source, PRODUCT, notable_gaps()).drop("value_difference")
 
 
 def vendor_purchase_vs_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +53,7 @@ def vendor_purchase_vs_sales(spark: SparkSession, source: Source) -> DataFrame:
 
     Logs the widest unit differences and the best value ratios.
     """
-    return _compare(spark, source, VENDOR, [*both_ends("quantity_difference"), _best_value_ratios()])
+    return _compare(spark, source, VENDOR, notable_gaps())
 
 
 def vendor_sales_vs_purchase(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,7 +73,7 @@ def vendor_sales_vs_purchase(spark: SparkSession, source: Source) -> DataFrame:
 
 def classification_sales_vs_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """Each product class's sales against its purchases, with average prices and the gap between its two shares."""
-    classes = _with_differences(pin(totals(spark, source, CLASSIFICATION, *TRADE))).drop("value_difference")
+    classes = with_differences(pin(totals(spark, source, CLASSIFICATION, *TRADE))).drop("value_difference")
     priced = classes.withColumns(
         {
             "average_selling_price": ratio("sales_revenue", "sales_quantity"),
@@ -87,8 +86,13 @@ def classification_sales_vs_purchase(spark: SparkSession, source: Source) -> Dat
 
 def purchase_vs_sales_value(spark: SparkSession, source: Source) -> DataFrame:
     """Each vendor's average selling value per unit against its average cost per unit."""
+    return with_unit_values(totals(spark, source, VENDOR, *TRADE))
+
+
+def with_unit_values(members: DataFrame) -> DataFrame:
+    """Add the cost and the selling value of a unit, and their difference and ratio."""
     cost, value = ratio("purchase_spending", "purchase_quantity"), ratio("sales_revenue", "sales_quantity")
-    return totals(spark, source, VENDOR, *TRADE).withColumns(
+    return members.withColumns(
         {
             "purchase_unit_cost": cost,
             "sales_unit_value": value,
@@ -105,13 +109,8 @@ def with_trade_shares(members: DataFrame) -> DataFrame:
     )
 
 
-def _compare(spark: SparkSession, source: Source, grain: Grain, boards: Sequence[Board]) -> DataFrame:
-    members = _with_differences(pin(totals(spark, source, grain, *TRADE)))
-    log_report(f"Sales against purchases by {grain.name}", leaderboards(members, grain.keys, boards))
-    return with_trade_shares(members)
-
-
-def _with_differences(members: DataFrame) -> DataFrame:
+def with_differences(members: DataFrame) -> DataFrame:
+    """Add the difference and the ratio of sales to purchases, in units and in money."""
     return members.withColumns(
         {
             "quantity_difference": F.col("sales_quantity") - F.col("purchase_quantity"),
@@ -122,5 +121,12 @@ def _with_differences(members: DataFrame) -> DataFrame:
     )
 
 
-def _best_value_ratios() -> Board:
-    return top("value_ratio", among=F.col("purchase_spending") > 0)
+def notable_gaps(size: int = 10) -> list[Board]:
+    """The widest unit differences either way, and the best value ratios among those that spent anything."""
+    return [*both_ends("quantity_difference", size=size), top("value_ratio", size, F.col("purchase_spending") > 0)]
+
+
+def _compare(spark: SparkSession, source: Source, grain: Grain, boards: Sequence[Board]) -> DataFrame:
+    members = with_differences(pin(totals(spark, source, grain, *TRADE)))
+    log_report(f"Sales against purchases by {grain.name}", leaderboards(members, grain.keys, boards))
+    return with_trade_shares(members)

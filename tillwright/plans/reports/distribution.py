@@ -12,14 +12,16 @@ from tillwright.operators.leaderboards import first_rows, ties_by
 from tillwright.operators.lineage import pin
 from tillwright.operators.quantiles import exact_quantiles
 from tillwright.operators.totals import aggregate_to_rows, stack
+from tillwright.plans.ledgers import VENDOR
 from tillwright.sources.datasets import SALES
 from tillwright.sources.tables import Source, read_table
 
 MEASURES = ("sales_quantity", "sales_dollars", "sales_price")
 PERCENTS = (25, 50, 75, 90, 95, 99)
 
-_LINE = ("inventory_id", "store_number", "brand", "description", "size", *MEASURES, "sales_date", "vendor_number", "vendor_name")
-_LINE_ORDER = ("sales_date", "store_number", "brand", "inventory_id", "description", "size", *MEASURES, "vendor_number", "vendor_name")
+_DETAILS = ("description", "size", *MEASURES)
+_LINE = ("inventory_id", "store_number", "brand", *_DETAILS, "sales_date", *VENDOR.keys)
+_LINE_ORDER = ("sales_date", "store_number", "brand", "inventory_id", *_DETAILS, *VENDOR.keys)
 
 
 @dataclass(frozen=True)
@@ -65,21 +67,28 @@ def _describe(measure: str, percentiles: dict[int, Decimal | None]) -> dict[str,
     }
 
 
-def sales_distribution_approx(spark: SparkSession, source: Source, rank_error: float = 0.00025) -> DataFrame:
-    """Percentiles of quantity, amount and price from fixed-size summaries, off by at most ``rank_error`` in rank."""
-    probabilities = [percent / 100 for percent in PERCENTS]
-    estimates = {
-        measure: F.percentile_approx(F.col(measure).cast("double"), probabilities, int(1 / rank_error))
-        for measure in MEASURES
-    }
-    return aggregate_to_rows(
+def sales_distribution_approx(spark: SparkSession, source: Source, sketch_size: int = 32768) -> DataFrame:
+    """Percentiles of quantity, amount and price from one pass in bounded memory, however many values differ.
+
+    Each estimate is a value that occurs. The KLL sketches behind them are randomized; at the default size an
+    estimate is within 0.0001 of the wanted rank 99 times in 100, and within 0.001 for all practical purposes.
+    """
+    sketches = aggregate_to_rows(
         read_table(spark, source, SALES),
         (
-            {"measure": measure, "percent": percent, "value_count": F.count(measure), "estimate": estimate[index]}
-            for measure, estimate in estimates.items()
-            for index, percent in enumerate(PERCENTS)
+            {
+                "measure": measure,
+                "value_count": F.count(measure),
+                "sketch": F.kll_sketch_agg_double(F.col(measure).cast("double"), sketch_size),
+            }
+            for measure in MEASURES
         ),
     )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in PERCENTS]))
+    estimated = sketches.withColumn("estimates", F.when(F.col("value_count") > 0, quantiles))
+    return estimated.select("*", F.posexplode(F.lit(list(PERCENTS))).alias("index", "percent")).select(
+        "measure", "percent", "value_count", F.get("estimates", "index").alias("estimate")
+    )
 
 
 def sales_outliers(

@@ -15,7 +15,8 @@ SALES_OUTLIERS = union_all(
     f"""SELECT '{measure}' AS measure,
                (row_number() OVER (
                    ORDER BY {measure} DESC, sales_date, store_number, brand, inventory_id, description, size,
-                            sales_quantity, sales_dollars, sales_price, vendor_number, vendor_name))::INT AS list_position,
+                            sales_quantity, sales_dollars, sales_price, vendor_number, vendor_name
+           ))::INT AS list_position,
                count(*) OVER () AS outlier_count, * EXCLUDE (volume, classification, excise_tax)
         FROM {SALES} WHERE {measure} > {limit} QUALIFY list_position <= 20"""
     for measure, limit in (("sales_quantity", "18"), ("sales_dollars", "275.88"))

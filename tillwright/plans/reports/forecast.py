@@ -8,17 +8,22 @@ from tillwright.functions.trend import trend_line, trend_value, trend_weight
 from tillwright.operators.audit import require
 from tillwright.operators.lineage import pin
 from tillwright.plans.ledgers import SOLD, calendar_totals
-from tillwright.plans.publishing import input_stamp, unless_current
+from tillwright.plans.publishing import ComputedTable, DerivedTable, publish
 from tillwright.sources.datasets import SALES
 from tillwright.sources.tables import Source, read_table
-from tillwright.sources.warehouse import Change, Warehouse
+from tillwright.sources.warehouse import Warehouse
 
 
 def sales_forecast_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's revenue beside the least-squares line, with the line's slope, intercept, R2, MAE and RMSE."""
+    return fit_trend(_monthly_series(spark, source))
+
+
+def fit_trend(monthly_sales: DataFrame) -> DataFrame:
+    """The rows of ``sales_forecast_fit`` from one row per ``month_start`` with its ``sales_revenue``."""
     every_month = Window.partitionBy()
     revenue, number, months = F.col("sales_revenue"), F.col("month_number"), F.col("months")
-    series = _numbered(_monthly_series(spark, source)).withColumn("months", F.count("*").over(every_month))
+    series = _numbered(monthly_sales).withColumn("months", F.count("*").over(every_month))
     whole = F.sum(revenue).over(every_month)
     line = trend_line(whole, F.sum(revenue * trend_weight(number, months)).over(every_month), months)
     fitted = series.withColumns({**line, "from_mean": ratio(revenue * months - whole, months)})
@@ -41,27 +46,27 @@ def sales_forecast_fit(spark: SparkSession, source: Source) -> DataFrame:
 def sales_forecast(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, horizon: int = 3
 ) -> DataFrame:
-    """Publishes the trend's revenue for the ``horizon`` months after the last month with sales, also as CSV."""
+    """Publishes the trend's revenue for the ``horizon`` months after the last month with sales.
+
+    The monthly series behind it is published too. The forecast's CSV is verified by reading it back.
+    """
+    return publish(spark, source, warehouse, series_table(), forecast_table(horizon).with_csv())
+
+
+def series_table() -> ComputedTable:
+    return ComputedTable(name="monthly_sales_series", keys=["month_start"], reads=[SALES], compute=_monthly_series)
+
+
+def forecast_table(horizon: int = 3) -> DerivedTable:
     require(horizon > 0, "The horizon must be at least one month")
-    warehouse = warehouse or Warehouse(spark)
-
-    def build(change: Change) -> None:
-        last_month = sales_forecast_fit(spark, source).orderBy(F.desc("month_start")).limit(1)
-        coming = last_month.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        first_day = F.add_months("month_start", "ahead")
-        forecast = change.replace(
-            "sales_forecast",
-            coming.select(
-                first_day.alias("forecast_date"),
-                F.date_format(first_day, "MMMM yyyy").alias("forecast_month"),
-                trend_value(F.col("month_number") + F.col("ahead")).alias("forecast_sales_revenue"),
-            ),
-        )
-        change.replace_csv("sales_forecast_csv", forecast.orderBy("forecast_date").limit(horizon))
-        read_back = change.read("sales_forecast_csv").collect()
-        require(read_back == sorted(forecast.collect()), "The forecast file does not read back as it was written")
-
-    return unless_current(warehouse, "sales_forecast", input_stamp(warehouse, source, [SALES], horizon), build)
+    return DerivedTable(
+        name="sales_forecast",
+        keys=["forecast_date"],
+        reads=series_table().name,
+        derive=_extrapolate,
+        parameters=(horizon,),
+        reads_csv_back=True,
+    )
 
 
 def store_product_sales_forecast(spark: SparkSession, source: Source, horizon: int = 3) -> DataFrame:
@@ -88,7 +93,8 @@ def store_product_sales_forecast(spark: SparkSession, source: Source, horizon: i
     series = lines.groupBy("store_number", "brand").agg(
         months_seen.alias("months_with_sales"), line["slope"].alias("slope"), line["intercept"].alias("intercept")
     )
-    return series.withColumns({f"forecast_{ahead}": trend_value(month_count + ahead) for ahead in range(1, horizon + 1)})
+    forecasts = {f"forecast_{ahead}": trend_value(month_count + ahead) for ahead in range(1, horizon + 1)}
+    return series.withColumns(forecasts)
 
 
 def _monthly_series(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,6 +102,17 @@ def _monthly_series(spark: SparkSession, source: Source) -> DataFrame:
     return calendar_totals(sales, SOLD, "sales_date", month_start=F.trunc("sales_date", "month"))
 
 
+def _extrapolate(monthly_sales: DataFrame, horizon: int) -> DataFrame:
+    last_month = fit_trend(monthly_sales).orderBy(F.desc("month_start")).limit(1)
+    coming = last_month.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    first_day = F.add_months("month_start", "ahead")
+    return coming.select(
+        first_day.alias("forecast_date"),
+        F.date_format(first_day, "MMMM yyyy").alias("forecast_month"),
+        trend_value(F.col("month_number") + F.col("ahead")).alias("forecast_sales_revenue"),
+    )
+
+
 def _numbered(months: DataFrame) -> DataFrame:
     """One row per month is few enough for a window without a partition."""
     return months.withColumn("month_number", F.row_number().over(Window.orderBy("month_start")))

@@ -14,13 +14,21 @@ from tillwright.operators.lineage import pin
 from tillwright.operators.quantiles import exact_quantiles
 from tillwright.operators.totals import aggregate_to_rows, stack, sum_by, sums_of, with_shares
 from tillwright.plans.ledgers import CLOSING, KNOWN_PRODUCT, KNOWN_STORE, OPENING, PRODUCT, Grain, totals
-from tillwright.plans.publishing import log, log_report
+from tillwright.reporting import log, log_report
 from tillwright.sources.datasets import BEGIN_INVENTORY, END_INVENTORY, Dataset
 from tillwright.sources.tables import Source, read_table
 
-_COUNTS = (OPENING.named("beginning_quantity", "beginning_value"), CLOSING.named("ending_quantity", "ending_value"))
-_MOVEMENT = ("beginning_quantity", "ending_quantity", "quantity_change", "beginning_value", "ending_value", "value_change")
-_CHANGES = ("quantity_change", "value_change")
+BOTH_COUNTS = (OPENING.named("beginning_quantity", "beginning_value"), CLOSING.named("ending_quantity", "ending_value"))
+CHANGES = ("quantity_change", "value_change")
+
+_MOVEMENT = (
+    "beginning_quantity",
+    "ending_quantity",
+    "quantity_change",
+    "beginning_value",
+    "ending_value",
+    "value_change",
+)
 _ITEM_ATTRIBUTES = ("store_number", *PRODUCT.keys)
 _BREAKDOWNS = ("status", "quantity_movement", "value_movement")
 
@@ -55,10 +63,10 @@ def inventory_change_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def inventory_top_movers(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
     """The inventory ids, products and stores whose stock rose or fell most, in units and in value."""
     keys = ["dimension", "inventory_id", *_ITEM_ATTRIBUTES]
-    items = pin(inventory_begin_vs_end(spark, source).withColumn("dimension", F.lit("item")).select(*keys, *_CHANGES))
-    groups = pin(_rolled_up(items, _CHANGES).withColumn("inventory_id", F.lit(None).cast("string")))
+    items = pin(inventory_begin_vs_end(spark, source).withColumn("dimension", F.lit("item")).select(*keys, *CHANGES))
+    groups = pin(_rolled_up(items, CHANGES).withColumn("inventory_id", F.lit(None).cast("string")))
     dimensions = [items, *[groups.where(F.col("dimension") == name) for name in ("product", "store")]]
-    lists = stack(leaderboards(members, keys, both_ends(*_CHANGES, size=size), MONEY) for members in dimensions)
+    lists = stack(leaderboards(members, keys, both_ends(*CHANGES, size=size), MONEY) for members in dimensions)
     direction = F.when(F.col("direction") == "top", "increase").otherwise("decrease").alias("direction")
     return lists.select("dimension", "measure", direction, "list_position", *keys[1:], "amount")
 
@@ -66,7 +74,8 @@ def inventory_top_movers(spark: SparkSession, source: Source, size: int = 10) ->
 def store_inventory_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's stock movement and share of closing value. Logs the ten highest and lowest closing values."""
     stores = pin(_movement(spark, source, KNOWN_STORE))
-    log_report("Stores by closing stock value", leaderboards(stores, KNOWN_STORE.keys, both_ends("ending_value"), MONEY))
+    extremes = leaderboards(stores, KNOWN_STORE.keys, both_ends("ending_value"), MONEY)
+    log_report("Stores by closing stock value", extremes)
     return with_shares(stores, value_contribution_percent="ending_value")
 
 
@@ -129,11 +138,8 @@ def inventory_risk_watchlists(spark: SparkSession, source: Source, size: int = 2
     ).drop("direction")
 
 
-def _movement(spark: SparkSession, source: Source, grain: Grain) -> DataFrame:
-    return _with_changes(totals(spark, source, grain, *_COUNTS)).select(*grain.keys, *_MOVEMENT)
-
-
-def _with_changes(stock: DataFrame) -> DataFrame:
+def with_changes(stock: DataFrame) -> DataFrame:
+    """Add the ``CHANGES`` to totals of ``BOTH_COUNTS``."""
     return stock.withColumns(
         {
             "quantity_change": F.col("ending_quantity") - F.col("beginning_quantity"),
@@ -142,6 +148,10 @@ def _with_changes(stock: DataFrame) -> DataFrame:
     )
 
 
+def _movement(spark: SparkSession, source: Source, grain: Grain) -> DataFrame:
+    return with_changes(totals(spark, source, grain, *BOTH_COUNTS)).select(*grain.keys, *_MOVEMENT)
+
+
 def _items(spark: SparkSession, source: Source) -> DataFrame:
     def counted(dataset: Dataset, moment: str) -> DataFrame:
         return read_table(spark, source, dataset).select(
@@ -159,10 +169,10 @@ def _items(spark: SparkSession, source: Source) -> DataFrame:
     )
     items = rows.groupBy("inventory_id").agg(
         status.alias("status"),
-        *sums_of(rows, [measure for ledger in _COUNTS for measure in ledger.measures]),
+        *sums_of(rows, [measure for ledger in BOTH_COUNTS for measure in ledger.measures]),
         F.min(F.struct("is_opening", *nulls_last)).alias("described_by"),
     )
-    return _with_changes(items.where(F.col("inventory_id") != "")).withColumns(
+    return with_changes(items.where(F.col("inventory_id") != "")).withColumns(
         {
             "quantity_movement": by_sign("quantity_change", "Increased", "Decreased", "No Change"),
             "value_movement": by_sign("value_change", "Value Increased", "Value Decreased", "No Value Change"),
@@ -181,13 +191,13 @@ def _rolled_up(items: DataFrame, measures: tuple[str, ...]) -> DataFrame:
 
 
 def _thresholds_of(products: DataFrame) -> RiskThresholds:
-    tails = exact_quantiles(products, {name: name for name in (*_CHANGES, "ending_value")}, [0.01, 0.99])
+    tails = exact_quantiles(products, {name: name for name in (*CHANGES, "ending_value")}, [0.01, 0.99])
     thresholds = RiskThresholds(*tails["quantity_change"], *tails["value_change"], tails["ending_value"][1])
     log.info("Measured %s", thresholds)
     return thresholds
 
 
 def _with_risk_flags(products: DataFrame, thresholds: RiskThresholds) -> DataFrame:
-    flags = risk_flags(thresholds, *map(F.col, ("ending_quantity", "ending_value", *_CHANGES)))
+    flags = risk_flags(thresholds, *map(F.col, ("ending_quantity", "ending_value", *CHANGES)))
     signals = count_true(flags)
     return products.withColumns(flags).withColumns({"risk_signal_count": signals, "multiple_signals": signals >= 2})

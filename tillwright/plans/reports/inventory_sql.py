@@ -59,7 +59,8 @@ INVENTORY_CHANGE_ROLLUP = f"""
 WITH items AS ({INVENTORY_BEGIN_VS_END})
 SELECT 'product' AS dimension, NULL::BIGINT AS store_number, {PRODUCT}, {_SUMS} FROM items GROUP BY {PRODUCT}
 UNION ALL
-SELECT 'store', store_number, NULL, NULL, NULL, {_SUMS} FROM items WHERE store_number IS NOT NULL GROUP BY store_number"""
+SELECT 'store', store_number, NULL, NULL, NULL, {_SUMS}
+FROM items WHERE store_number IS NOT NULL GROUP BY store_number"""
 
 _MOVERS = f"SELECT 'item' AS dimension, * FROM ({INVENTORY_BEGIN_VS_END}) UNION ALL BY NAME ({INVENTORY_CHANGE_ROLLUP})"
 _MOVER_KEYS = f"inventory_id, store_number, {PRODUCT}"
@@ -81,7 +82,8 @@ PRODUCT_INVENTORY_ANALYSIS = f"SELECT *, {share('ending_value')} AS value_contri
 INVENTORY_RISK_ANALYSIS = f"""
 WITH products AS {_PRODUCTS}
 SELECT *, zero_ending_inventory::INT + large_quantity_decrease::INT + large_quantity_increase::INT
-          + high_ending_inventory_value::INT + large_value_decrease::INT + large_value_increase::INT AS risk_signal_count,
+          + high_ending_inventory_value::INT + large_value_decrease::INT
+          + large_value_increase::INT AS risk_signal_count,
        risk_signal_count >= 2 AS multiple_signals
 FROM (SELECT *, ending_quantity = 0 AS zero_ending_inventory,
              quantity_change <= {quantile("quantity_change", "products", "0.01")} AS large_quantity_decrease,

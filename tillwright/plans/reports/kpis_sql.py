@@ -4,7 +4,8 @@ from tillwright.plans.ledgers_sql import BOUGHT, STOCK_VALUE, money, ratio, unit
 from tillwright.plans.loads.master_tables_sql import LOAD_PRODUCT_MASTER, LOAD_STORE_MASTER, LOAD_VENDOR_MASTER
 
 OVERALL_KPIS = f"""
-SELECT *, end_inventory_quantity - begin_inventory_quantity - purchase_quantity + sales_quantity AS unexplained_quantity,
+SELECT *,
+       end_inventory_quantity - begin_inventory_quantity - purchase_quantity + sales_quantity AS unexplained_quantity,
        unexplained_quantity = 0 AS inventory_reconciles
 FROM (SELECT (SELECT count(*) FROM raw_sales) AS sales_rows,
              (SELECT {units("sales_quantity")} FROM raw_sales) AS sales_quantity,

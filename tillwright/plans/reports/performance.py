@@ -24,7 +24,7 @@ from tillwright.plans.ledgers import (
     totals,
 )
 from tillwright.plans.masters import store_master
-from tillwright.plans.publishing import log_report
+from tillwright.reporting import log_report
 from tillwright.sources.tables import Source
 
 _UNITS_AND_AMOUNT = SOLD.named("units_sold", "sales_amount")
@@ -48,7 +48,8 @@ def vendor_sales(spark: SparkSession, source: Source) -> DataFrame:
 def vendor_sales_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each numbered vendor's sales, average unit value (0 without units) and share of revenue."""
     vendors = pin(totals(spark, source, KNOWN_VENDOR, SOLD))
-    priced = vendors.withColumn("average_selling_value", F.coalesce(ratio("sales_revenue", "sales_quantity"), F.lit(0.0)))
+    unit_value = F.coalesce(ratio("sales_revenue", "sales_quantity"), F.lit(0.0))
+    priced = vendors.withColumn("average_selling_value", unit_value)
     return with_shares(priced, sales_contribution_percent="sales_revenue")
 
 
@@ -126,7 +127,8 @@ def purchase_price_analysis(spark: SparkSession, source: Source) -> DataFrame:
     )
     overall = ratio(F.sum("listed_amount"), F.sum("purchase_quantity")).alias("weighted_avg_purchase_price")
     log_report("Weighted price of all purchases", vendors.agg(overall))
-    log_report("Vendors by weighted price", leaderboards(vendors, VENDOR.keys, both_ends("weighted_avg_purchase_price")))
+    extremes = leaderboards(vendors, VENDOR.keys, both_ends("weighted_avg_purchase_price"))
+    log_report("Vendors by weighted price", extremes)
     return with_shares(vendors, purchase_contribution_percent="purchase_amount").drop("listed_amount")
 
 

@@ -65,7 +65,8 @@ FROM (SELECT classification, {SOLD} FROM {having(SALES, "classification")} GROUP
 STORE_QUANTITY_REVENUE = f"""
 SELECT *, {ratio("sales_amount", "units_sold")} AS average_selling_price,
        {ratio("sum(sales_amount) OVER ()", "sum(units_sold) OVER ()")} AS overall_selling_price,
-       rank() OVER (ORDER BY units_sold DESC) AS quantity_rank, rank() OVER (ORDER BY sales_amount DESC) AS revenue_rank,
+       rank() OVER (ORDER BY units_sold DESC) AS quantity_rank,
+       rank() OVER (ORDER BY sales_amount DESC) AS revenue_rank,
        quantity_rank - revenue_rank AS rank_difference
 FROM (SELECT store_number, {UNITS_AND_AMOUNT} FROM raw_sales GROUP BY store_number)"""
 

@@ -14,23 +14,24 @@ from tillwright.operators.totals import stack
 from tillwright.plans.ledgers import (
     BOUGHT,
     CLASSIFICATION,
-    CLOSING,
     ENTITY_COLUMNS,
     KNOWN_PRODUCT,
     KNOWN_STORE,
     KNOWN_VENDOR,
-    OPENING,
     PRODUCT,
     SOLD,
+    STORE,
     TRADE,
+    VENDOR,
     totals_by_dimension,
 )
+from tillwright.plans.reports.comparisons import notable_gaps, with_differences, with_unit_values
+from tillwright.plans.reports.inventory import BOTH_COUNTS, CHANGES, with_changes
 from tillwright.sources.tables import Source
 
 _TRADE_GRAINS = (KNOWN_STORE, KNOWN_VENDOR, PRODUCT)
 _STOCK_GRAINS = (KNOWN_STORE, KNOWN_PRODUCT)
 _COUNTED_TRADE = (SOLD.plus(sales_lines="count(*)"), BOUGHT.plus(purchase_lines="count(*)"))
-_BOTH_COUNTS = (OPENING, CLOSING.named("ending_quantity", "ending_value"))
 
 # The grains at which the concentration of each measure is reported.
 _CONCENTRATION = {
@@ -54,7 +55,7 @@ def concentration_shares(
         for measure in ("sales_revenue", "purchase_spending")
     )
     traded = trade.select("dimension", sides).where(F.col("takes_part") | (F.col("dimension") == CLASSIFICATION.name))
-    stock = totals_by_dimension(spark, source, _STOCK_GRAINS, *_BOTH_COUNTS)
+    stock = totals_by_dimension(spark, source, _STOCK_GRAINS, *BOTH_COUNTS)
     held = stock.select("dimension", F.lit("ending_value").alias("measure"), F.col("ending_value").alias("amount"))
     amounts = pin(stack([traded.drop("takes_part"), held]))
 
@@ -116,11 +117,33 @@ def unit_price_extremes(spark: SparkSession, source: Source, size: int = 10) ->
 
 def closing_stock_extremes(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
     """The stores and products of either stock count with the highest and lowest closing stock value."""
-    stock = totals_by_dimension(spark, source, _STOCK_GRAINS, *_BOTH_COUNTS)
+    stock = totals_by_dimension(spark, source, _STOCK_GRAINS, *BOTH_COUNTS)
     members = pin(stock.select("dimension", *ENTITY_COLUMNS, "ending_value"))
     return _lists(members, {grain.name: both_ends("ending_value", size=size) for grain in _STOCK_GRAINS}, MONEY)
 
 
+def stock_change_extremes(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
+    """The stores and products, as each count names them, whose stock rose or fell most in units and in value.
+
+    Unlike ``inventory_top_movers`` this does not go by inventory id, so rows without an id count too.
+    """
+    stock = with_changes(totals_by_dimension(spark, source, _STOCK_GRAINS, *BOTH_COUNTS))
+    members = pin(stock.select("dimension", *ENTITY_COLUMNS, *CHANGES))
+    return _lists(members, {grain.name: both_ends(*CHANGES, size=size) for grain in _STOCK_GRAINS}, MONEY)
+
+
+def purchase_vs_sales_highlights(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
+    """The stores, vendors and products most oversold, most overbought and with the most revenue per dollar spent.
+
+    Vendors are also listed by how many times its cost a unit sells for.
+    """
+    grains = (STORE, VENDOR, PRODUCT)
+    compared = with_unit_values(with_differences(pin(totals_by_dimension(spark, source, grains, *TRADE))))
+    boards = {grain.name: notable_gaps(size) for grain in grains}
+    boards[VENDOR.name].append(top("unit_value_ratio", size))
+    return _lists(compared, boards, "double")
+
+
 def _is_active(measure: str) -> Column:
     """Whether a member has any lines on the measure's side of the trade."""
     return F.col("sales_lines" if measure in SOLD.measures else "purchase_lines") > 0

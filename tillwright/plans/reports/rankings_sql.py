@@ -12,7 +12,7 @@ from tillwright.plans.ledgers_sql import (
     top_list,
     union_all,
 )
-from tillwright.plans.reports import inventory_sql, performance_sql
+from tillwright.plans.reports import comparisons_sql, inventory_sql, performance_sql
 
 _MEMBERS = {
     "sales_revenue": {
@@ -73,7 +73,11 @@ WEAKEST_PRODUCTS = union_all(
 
 UNIT_PRICE_EXTREMES = union_all(
     _list(dimension, f"SELECT *, {price} AS {measure} FROM {rows}", measure, highest, kind="DOUBLE")
-    for dimension, rows in (("store", KNOWN_STORE_TRADE), ("vendor", KNOWN_VENDOR_TRADE), ("classification", CLASS_TRADE))
+    for dimension, rows in (
+        ("store", KNOWN_STORE_TRADE),
+        ("vendor", KNOWN_VENDOR_TRADE),
+        ("classification", CLASS_TRADE),
+    )
     for measure, price in (
         ("average_selling_price", positive_ratio("sales_revenue", "sales_quantity")),
         ("average_purchase_price", positive_ratio("purchase_spending", "purchase_quantity")),
@@ -86,3 +90,29 @@ CLOSING_STOCK_EXTREMES = union_all(
     for dimension, rows in _MEMBERS["ending_value"].items()
     for highest in (True, False)
 )
+
+STOCK_CHANGE_EXTREMES = union_all(
+    _list(dimension, rows, measure, highest)
+    for dimension, rows in _MEMBERS["ending_value"].items()
+    for measure in ("quantity_change", "value_change")
+    for highest in (True, False)
+)
+
+PURCHASE_VS_SALES_HIGHLIGHTS = union_all(
+    [
+        *[
+            _list(dimension, f"FROM ({rows}) WHERE {among}", measure, highest, kind="DOUBLE")
+            for dimension, rows in (
+                ("store", comparisons_sql.STORE_PURCHASE_VS_SALES),
+                ("vendor", comparisons_sql.VENDOR_PURCHASE_VS_SALES),
+                ("product", comparisons_sql.PRODUCT_PURCHASE_VS_SALES),
+            )
+            for measure, highest, among in (
+                ("quantity_difference", True, "true"),
+                ("quantity_difference", False, "true"),
+                ("value_ratio", True, "purchase_spending > 0"),
+            )
+        ],
+        _list("vendor", comparisons_sql.PURCHASE_VS_SALES_VALUE, "unit_value_ratio", True, kind="DOUBLE"),
+    ]
+)

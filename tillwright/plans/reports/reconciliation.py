@@ -17,7 +17,9 @@ _STOCK_FLOW = (
     CLOSING.named("end_quantity"),
 )
 _ORDER = Grain("order", ("po_number",), known_only=True)
-_ORDERED = Ledger(PURCHASES, {"line_count": "count(*)", "line_quantity": "sum(quantity)", "line_dollars": "sum(dollars)"})
+_ORDERED = Ledger(
+    PURCHASES, {"line_count": "count(*)", "line_quantity": "sum(quantity)", "line_dollars": "sum(dollars)"}
+)
 _INVOICED = Ledger(
     INVOICES, {"invoice_count": "count(*)", "invoice_quantity": "sum(quantity)", "invoice_dollars": "sum(dollars)"}
 )
@@ -28,7 +30,9 @@ def stock_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows with a null or blank id are reconciled together, so the differences add up to that of the business.
     """
-    spellings = stack(ledger.subtotals(read_table(spark, source, ledger.dataset), "inventory_id") for ledger in _STOCK_FLOW)
+    spellings = stack(
+        ledger.subtotals(read_table(spark, source, ledger.dataset), "inventory_id") for ledger in _STOCK_FLOW
+    )
     items = sum_by(spellings.withColumn("inventory_id", empty_as_null(trimmed("inventory_id"))), ["inventory_id"])
     book_quantity = F.col("begin_quantity") + F.col("purchased_quantity") - F.col("sold_quantity")
     differences = items.withColumn("unexplained_quantity", F.col("end_quantity") - book_quantity)

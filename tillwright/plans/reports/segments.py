@@ -88,7 +88,7 @@ def segment_leaders(spark: SparkSession, source: Source, size: int = 5) -> DataF
     """The best-selling vendors, stores and products of each segment."""
     order = [F.desc("sales_revenue"), *ties_by(ENTITY_COLUMNS)]
     leaders = first_rows_per_group(_segmented_members(spark, source), ["dimension", "segment"], order, size)
-    return leaders.select("dimension", "segment", "list_position", *ENTITY_COLUMNS, "sales_revenue", "purchase_spending")
+    return leaders.select("dimension", "segment", "list_position", *ENTITY_COLUMNS, *SPLIT_MEASURES)
 
 
 def _segmented_members(spark: SparkSession, source: Source) -> DataFrame:

@@ -60,6 +60,7 @@ FROM (SELECT dimension, segment,
 
 SEGMENT_LEADERS = f"""
 SELECT dimension, segment,
-       (row_number() OVER (PARTITION BY dimension, segment ORDER BY sales_revenue DESC, {ENTITY}))::INT AS list_position,
+       (row_number() OVER (PARTITION BY dimension, segment
+                           ORDER BY sales_revenue DESC, {ENTITY}))::INT AS list_position,
        {ENTITY}, sales_revenue, purchase_spending
 FROM ({_MEMBERS}) QUALIFY list_position <= 5"""

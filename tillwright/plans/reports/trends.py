@@ -22,7 +22,12 @@ def monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_sales_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly sales with the change from the nearest earlier month that has sales."""
-    return monthly_sales(spark, source).withColumns(_month_over_month("sales_amount", "previous_month_sales"))
+    return with_sales_growth(monthly_sales(spark, source))
+
+
+def with_sales_growth(months: DataFrame) -> DataFrame:
+    """Add the month-over-month change to rows of ``monthly_sales``."""
+    return months.withColumns(_month_over_month("sales_amount", "previous_month_sales"))
 
 
 def monthly_seasonality(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import named
-from tillwright.operators.concurrency import run_together
+from tillwright.functions.stock_risk import RiskThresholds
 from tillwright.operators.leaderboards import first_rows, first_rows_per_group, ties_by
 from tillwright.operators.lookups import attach
 from tillwright.operators.totals import stack
-from tillwright.plans.intelligence.products import product_intelligence
-from tillwright.plans.intelligence.recommendations import advised_products, recommendation_engine
-from tillwright.plans.intelligence.trade import store_intelligence, vendor_intelligence
+from tillwright.plans.intelligence.products import inventory_universe, product_table
+from tillwright.plans.intelligence.recommendations import advise, recommendation_chain
+from tillwright.plans.intelligence.trade import store_table, vendor_table
 from tillwright.plans.ledgers import PRODUCT, TRADE, VENDOR, totals
 from tillwright.plans.masters import distinct_values
+from tillwright.plans.publishing import publish_together
 from tillwright.sources.datasets import ACCOUNTS, SALES
 from tillwright.sources.tables import Source, read_table
-from tillwright.sources.warehouse import Warehouse
+from tillwright.sources.warehouse import Snapshot, Warehouse
 
 _PANEL_COLUMNS = ("entity_number", "entity_name", "amount", "label")
 # Each panel's published table, and the columns of it that fill _PANEL_COLUMNS.
@@ -29,18 +30,19 @@ _PANELS = {
 
 
 def owner_dashboard_lists(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, size: int = 10
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    thresholds: RiskThresholds = RiskThresholds(),
+    size: int = 10,
 ) -> DataFrame:
     """The owner dashboard's five panels, read from the published tables after bringing those up to date."""
-    warehouse = warehouse or Warehouse(spark)
-    publishers = (recommendation_engine, product_intelligence, vendor_intelligence, store_intelligence)
-    run_together(spark, lambda publish: publish(spark, source, warehouse), publishers)
-    return published_panels(warehouse, size)
+    chains = [recommendation_chain(thresholds), [product_table()], [vendor_table()], [store_table()]]
+    return published_panels(publish_together(spark, source, warehouse, chains), size)
 
 
-def published_panels(warehouse: Warehouse, size: int = 10) -> DataFrame:
-    """The leading rows of the five tables as last published."""
-    published = warehouse.snapshot()
+def published_panels(published: Snapshot, size: int = 10) -> DataFrame:
+    """The leading rows of the five tables as they were published."""
 
     def panel(name: str, table: str, *shown: str | None) -> DataFrame:
         rows = published.read(table)
@@ -54,20 +56,31 @@ def published_panels(warehouse: Warehouse, size: int = 10) -> DataFrame:
     return stack(panel(name, *layout) for name, layout in _PANELS.items())
 
 
-def vendor_portal_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Each vendor account's own sales and purchase totals. Of a number's several names, the best-selling counts."""
+def vendor_portal_metrics(spark: SparkSession, source: Source, accounts: Source | None = None) -> DataFrame:
+    """Each vendor account's own sales and purchase totals. Of a number's several names, the best-selling counts.
+
+    ``accounts`` says where app_users is kept, if not in the source.
+    """
     order = [F.desc("sales_revenue"), *ties_by(["vendor_name"])]
     vendors = first_rows_per_group(totals(spark, source, VENDOR, *TRADE), ["vendor_number"], order, 1)
-    return attach(_vendor_accounts(spark, source), vendors.drop("list_position"), ["vendor_number"])
+    return attach(_vendor_accounts(spark, accounts or source), vendors.drop("list_position"), ["vendor_number"])
+
 
+def vendor_portal_recommendations(
+    spark: SparkSession,
+    source: Source,
+    accounts: Source | None = None,
+    thresholds: RiskThresholds = RiskThresholds(),
+) -> DataFrame:
+    """For each vendor account, the recommendations on the products that its vendor sold under their listed spelling.
 
-def vendor_portal_recommendations(spark: SparkSession, source: Source) -> DataFrame:
-    """For each vendor account, the recommendations on listed products that its vendor sold under the listed spelling."""
+    ``accounts`` says where app_users is kept, if not in the source.
+    """
     shown = ["product_key", *PRODUCT.keys, "recommendation", "recommendation_category", "recommendation_priority"]
-    advice = advised_products(spark, source).select(*shown).dropna("all", subset=PRODUCT.keys)
+    advice = advise(inventory_universe(spark, source), thresholds).select(*shown).dropna("all", subset=PRODUCT.keys)
     sold = distinct_values(spark, source, [SALES], ["vendor_number", *PRODUCT.keys]).where(F.isnotnull("vendor_number"))
     per_vendor = attach(sold, advice, PRODUCT.keys)
-    return per_vendor.join(_vendor_accounts(spark, source), "vendor_number").select("user_id", *shown)
+    return per_vendor.join(_vendor_accounts(spark, accounts or source), "vendor_number").select("user_id", *shown)
 
 
 def _vendor_accounts(spark: SparkSession, source: Source) -> DataFrame:

@@ -26,7 +26,8 @@ OWNER_DASHBOARD_LISTS = union_all(
 
 VENDOR_PORTAL_METRICS = f"""
 SELECT user_id, {VENDOR}, {TRADE} FROM app_users JOIN {trade_by(VENDOR)} USING (vendor_number)
-WHERE user_role = 'vendor' QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sales_revenue DESC, vendor_name) = 1"""
+WHERE user_role = 'vendor'
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sales_revenue DESC, vendor_name) = 1"""
 
 VENDOR_PORTAL_RECOMMENDATIONS = f"""
 SELECT DISTINCT user_id, product_key, r.brand, r.description, r.size, recommendation, recommendation_category,

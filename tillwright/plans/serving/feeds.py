@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import named
+from tillwright.functions.stock_risk import RiskThresholds
 from tillwright.operators.leaderboards import ties_by
-from tillwright.plans.intelligence.products import inventory_intelligence, product_intelligence
-from tillwright.plans.intelligence.recommendations import recommendation_engine
-from tillwright.plans.intelligence.trade import store_intelligence, vendor_intelligence
+from tillwright.plans.intelligence.products import product_table, stock_table
+from tillwright.plans.intelligence.recommendations import recommendation_chain
+from tillwright.plans.intelligence.trade import store_table, vendor_table
 from tillwright.plans.ledgers import (
     BOUGHT,
     BUSINESS,
@@ -24,6 +25,8 @@ from tillwright.plans.ledgers import (
     monthly_totals,
     totals,
 )
+from tillwright.plans.publishing import publish
+from tillwright.plans.reports.forecast import forecast_table, series_table
 from tillwright.sources.datasets import PURCHASES, SALES
 from tillwright.sources.tables import Source, read_table
 from tillwright.sources.warehouse import Warehouse
@@ -57,27 +60,33 @@ def api_purchases(spark: SparkSession, source: Source) -> DataFrame:
 
 def api_vendors(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """All vendors' sales and purchases, highest revenue first."""
-    vendors = vendor_intelligence(spark, source, warehouse).select(*VENDOR.keys, *_TRADE)
+    vendors = publish(spark, source, warehouse, vendor_table()).select(*VENDOR.keys, *_TRADE)
     return vendors.orderBy(F.desc("sales_revenue"), *ties_by(VENDOR.keys))
 
 
 def api_stores(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """All stores' sales, purchases and segment, highest revenue first."""
-    stores = store_intelligence(spark, source, warehouse)
+    stores = publish(spark, source, warehouse, store_table())
     shown = stores.select("store_number", *_TRADE, "sales_purchase_value_ratio", "store_segment")
     return shown.orderBy(F.desc("sales_revenue"), *ties_by(["store_number"]))
 
 
 def api_products(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """All products' sales, purchases, closing stock and segment, highest revenue first."""
-    products = product_intelligence(spark, source, warehouse)
-    shown = products.select("product_key", *PRODUCT.keys, "classification", *_TRADE, *CLOSING.measures, "product_segment")
+    shown = publish(spark, source, warehouse, product_table()).select(
+        "product_key", *PRODUCT.keys, "classification", *_TRADE, *CLOSING.measures, "product_segment"
+    )
     return shown.orderBy(F.desc("sales_revenue"), "product_key")
 
 
-def api_inventory(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+def api_inventory(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    thresholds: RiskThresholds = RiskThresholds(),
+) -> DataFrame:
     """All products' stock movement and risk category, highest closing value first."""
-    shown = inventory_intelligence(spark, source, warehouse).select(
+    shown = publish(spark, source, warehouse, stock_table(thresholds)).select(
         *_PRODUCT_LABEL,
         "begin_inventory_quantity",
         "end_inventory_quantity",
@@ -92,9 +101,14 @@ def api_inventory(spark: SparkSession, source: Source, warehouse: Warehouse | No
     return shown.orderBy(F.desc("end_inventory_value"), "product_key")
 
 
-def api_recommendations(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+def api_recommendations(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    thresholds: RiskThresholds = RiskThresholds(),
+) -> DataFrame:
     """All recommendations in the order of the ranked list."""
-    ranked = recommendation_engine(spark, source, warehouse).orderBy("list_position")
+    ranked = publish(spark, source, warehouse, *recommendation_chain(thresholds)).orderBy("list_position")
     return ranked.select(
         *_PRODUCT_LABEL,
         *_TRADE,
@@ -106,3 +120,11 @@ def api_recommendations(spark: SparkSession, source: Source, warehouse: Warehous
         "recommended_action",
         "recommendation_priority_score",
     )
+
+
+def api_forecast(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, horizon: int = 3
+) -> DataFrame:
+    """The forecast chart: the trend's revenue for the coming months, in order."""
+    forecast = publish(spark, source, warehouse, series_table(), forecast_table(horizon))
+    return forecast.withColumnRenamed("forecast_date", "date").orderBy("date")

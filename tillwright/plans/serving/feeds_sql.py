@@ -4,6 +4,7 @@ from tillwright.plans.intelligence.products_sql import INVENTORY_INTELLIGENCE, P
 from tillwright.plans.intelligence.recommendations_sql import RECOMMENDATION_ENGINE
 from tillwright.plans.intelligence.trade_sql import STORE_INTELLIGENCE
 from tillwright.plans.ledgers_sql import BOUGHT, PRODUCT, SOLD, TRADE, VENDOR, trade_by
+from tillwright.plans.reports.forecast_sql import SALES_FORECAST
 from tillwright.plans.reports.kpis_sql import OVERALL_KPIS
 
 API_KPIS = f"""
@@ -13,10 +14,12 @@ SELECT sales_revenue AS total_sales_revenue, sales_quantity AS total_sales_quant
 FROM ({OVERALL_KPIS})"""
 
 API_SALES = f"""
-SELECT strftime(sales_date, '%Y-%m') AS month, {SOLD} FROM raw_sales WHERE sales_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+SELECT strftime(sales_date, '%Y-%m') AS month, {SOLD}
+FROM raw_sales WHERE sales_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 API_PURCHASES = f"""
-SELECT strftime(po_date, '%Y-%m') AS month, {BOUGHT} FROM raw_purchases WHERE po_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+SELECT strftime(po_date, '%Y-%m') AS month, {BOUGHT}
+FROM raw_purchases WHERE po_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 API_VENDORS = f"SELECT * FROM {trade_by(VENDOR)} ORDER BY sales_revenue DESC, {VENDOR}"
 
@@ -39,3 +42,5 @@ SELECT product_key, brand, description, classification, {TRADE}, end_inventory_q
        risk_category, recommendation_category, recommendation_priority, recommendation, recommended_action,
        recommendation_priority_score
 FROM ({RECOMMENDATION_ENGINE}) ORDER BY list_position"""
+
+API_FORECAST = f"SELECT * RENAME (forecast_date AS date) FROM ({SALES_FORECAST}) ORDER BY 1"

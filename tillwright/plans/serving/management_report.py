@@ -1,25 +1,23 @@
 """The data behind the ten-page management report, as tables and CSV files that a BI tool can import."""
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import money_total
-from tillwright.operators.concurrency import run_together
+from tillwright.functions.stock_risk import RiskThresholds
 from tillwright.operators.totals import stack
-from tillwright.plans.intelligence.products import product_intelligence
-from tillwright.plans.intelligence.recommendations import recommendation_engine, summarize_recommendations
-from tillwright.plans.intelligence.trade import store_intelligence, vendor_intelligence
-from tillwright.plans.publishing import input_stamp, unless_current
-from tillwright.plans.reports.forecast import sales_forecast, sales_forecast_fit
+from tillwright.plans.intelligence.products import product_table
+from tillwright.plans.intelligence.recommendations import LIST_STAGE, recommendation_chain, summarize_products
+from tillwright.plans.intelligence.trade import store_table, vendor_table
+from tillwright.plans.ledgers import VENDOR
+from tillwright.plans.publishing import ComputedTable, DerivedTable, publish_together
+from tillwright.plans.reports.forecast import fit_trend, forecast_table, series_table
 from tillwright.plans.reports.kpis import overall_kpis, with_health_indicators
 from tillwright.plans.reports.performance import sales_by_city, vendor_purchase_performance
-from tillwright.plans.reports.trends import monthly_purchase_trend, monthly_sales_growth
-from tillwright.sources.datasets import EXPORTS
+from tillwright.plans.reports.trends import monthly_purchase_trend, with_sales_growth
+from tillwright.sources.datasets import EXPORTS, INVENTORIES, PURCHASES, SALES
 from tillwright.sources.tables import Source
-from tillwright.sources.warehouse import Change, Warehouse
+from tillwright.sources.warehouse import Warehouse
 
 # The pages in order, each with its extracts and the column that is each extract's headline figure.
 PAGES = {
@@ -34,6 +32,7 @@ PAGES = {
     "Forecast": {"sales_forecast_fit": "sales_revenue", "sales_forecast": "forecast_sales_revenue"},
     "Recommendations": {"recommendation_engine": "sales_revenue", "priority_summary": "sales_revenue"},
 }
+# The column of the ranked list by which each summary counts the products.
 _SUMMARIES = {
     "risk_summary": "risk_category",
     "opportunity_summary": "opportunity_signal",
@@ -41,48 +40,26 @@ _SUMMARIES = {
 }
 
 
-def management_report_extracts(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+def management_report_extracts(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    thresholds: RiskThresholds = RiskThresholds(),
+    horizon: int = 3,
+) -> DataFrame:
     """Publishes every extract of the report, also as ``<extract>_csv``, and returns their index.
 
     The index gives each extract's page, row count and the sum of its headline column, taken from the
     published table, so that an import can be checked against it.
     """
-    warehouse = warehouse or Warehouse(spark)
-    inputs = input_stamp(warehouse, source, EXPORTS)
-
-    def extract(name: str, compute: Callable[[], DataFrame], *order: Column | str) -> None:
-        def build(change: Change) -> None:
-            rows = change.replace(name, compute())
-            change.replace_csv(f"{name}_csv", rows.orderBy(*order) if order else rows)
-
-        unless_current(warehouse, name, inputs, build)
-
-    def recommendations_and_summaries() -> None:
-        summary = summarize_recommendations(recommendation_engine(spark, source, warehouse))
-        for name, breakdown in _SUMMARIES.items():
-            extract(name, partial(summary.where, F.col("breakdown") == breakdown), F.desc("product_count"), "label")
-
-    steps = [
-        recommendations_and_summaries,
-        *[
-            partial(publish, spark, source, warehouse)
-            for publish in (product_intelligence, vendor_intelligence, store_intelligence, sales_forecast)
-        ],
-        partial(extract, "executive_kpis", lambda: with_health_indicators(overall_kpis(spark, source))),
-        *[
-            partial(extract, report.__name__, partial(report, spark, source), order)
-            for report, order in (
-                (monthly_sales_growth, "month"),
-                (sales_by_city, F.desc("sales_amount")),
-                (monthly_purchase_trend, "month"),
-                (vendor_purchase_performance, "spending_rank"),
-                (sales_forecast_fit, "month_start"),
-            )
-        ],
+    extracts = {name for page in PAGES.values() for name in page}
+    chains = [
+        [*recommendation_chain(thresholds), *_product_summaries()],
+        [series_table(), *_sales_trends(), forecast_table(horizon)],
+        *[[table] for table in (product_table(), vendor_table(), store_table(), *_reports())],
     ]
-    run_together(spark, lambda step: step(), steps)
-
-    published = warehouse.snapshot()
+    exported = [[table.with_csv() if table.name in extracts else table for table in chain] for chain in chains]
+    published = publish_together(spark, source, warehouse, exported)
     return stack(
         published.read(name).agg(
             F.lit(page_number).alias("page_number"),
@@ -92,6 +69,60 @@ def management_report_extracts(spark: SparkSession, source: Source, warehouse: W
             F.lit(headline).alias("headline_column"),
             money_total(headline).alias("headline_total"),
         )
-        for page_number, (page, extracts) in enumerate(PAGES.items(), start=1)
-        for name, headline in extracts.items()
+        for page_number, (page, headlines) in enumerate(PAGES.items(), start=1)
+        for name, headline in headlines.items()
     )
+
+
+def _product_summaries() -> list[DerivedTable]:
+    return [
+        DerivedTable(
+            name=name,
+            keys=["label"],
+            reads=LIST_STAGE.name,
+            derive=summarize_products,
+            parameters=(breakdown,),
+            highest_first=["product_count"],
+        )
+        for name, breakdown in _SUMMARIES.items()
+    ]
+
+
+def _sales_trends() -> list[DerivedTable]:
+    """Growth and trend come from the monthly series behind the forecast, which spares two scans of the sales."""
+
+    def growth(series: DataFrame) -> DataFrame:
+        months = series.select(F.date_format("month_start", "yyyy-MM"), "sales_quantity", "sales_revenue")
+        return with_sales_growth(months.toDF("month", "units_sold", "sales_amount"))
+
+    series = series_table().name
+    return [
+        DerivedTable(name="monthly_sales_growth", keys=["month"], reads=series, derive=growth),
+        DerivedTable(name="sales_forecast_fit", keys=["month_start"], reads=series, derive=fit_trend),
+    ]
+
+
+def _reports() -> list[ComputedTable]:
+    return [
+        ComputedTable(
+            name="executive_kpis",
+            keys=[],
+            reads=EXPORTS,
+            compute=lambda spark, source: with_health_indicators(overall_kpis(spark, source)),
+        ),
+        ComputedTable(
+            name="sales_by_city",
+            keys=["city"],
+            reads=(SALES, *INVENTORIES),
+            compute=sales_by_city,
+            highest_first=["sales_amount"],
+        ),
+        ComputedTable(name="monthly_purchase_trend", keys=["month"], reads=[PURCHASES], compute=monthly_purchase_trend),
+        ComputedTable(
+            name="vendor_purchase_performance",
+            keys=VENDOR.keys,
+            reads=[PURCHASES],
+            compute=vendor_purchase_performance,
+            highest_first=["purchase_spending"],
+        ),
+    ]

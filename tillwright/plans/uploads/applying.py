@@ -19,7 +19,7 @@ from tillwright.operators.totals import stack, sum_by
 from tillwright.plans.ledgers import SOLD, monthly_totals
 from tillwright.plans.loads.facts import UPLOAD_ORIGIN, UPLOAD_RECEIPTS, load_sales
 from tillwright.plans.loads.rules import SALES_RULES
-from tillwright.plans.publishing import input_stamp, unless_current
+from tillwright.plans.resuming import input_stamp, unless_current
 from tillwright.plans.uploads.parsing import is_sales_upload, sales_lines, screen_files
 from tillwright.sources.datasets import SALES, UPLOADS
 from tillwright.sources.tables import Source, read_table
@@ -28,6 +28,8 @@ from tillwright.sources.warehouse import Change, Warehouse
 DASHBOARD_TOTALS = "dashboard_monthly_sales"
 ARCHIVE = "upload_archive"
 
+_ADDED = SOLD.plus(added_rows="count(*)", added_revenue="sum(sales_dollars)")
+
 
 class JudgedUploads(NamedTuple):
     verdicts: DataFrame
@@ -103,8 +105,9 @@ def merge_into_dashboard(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     seen = f"{DASHBOARD_TOTALS}_uploads"
     with warehouse.change() as change:
         stored = change.read(DASHBOARD_TOTALS)
-        verdicts, accepted = judge_uploads(_unseen(uploads.where(is_sales_upload()), change, seen), warehouse.business_id)
-        added = monthly_totals(accepted, SOLD.plus(added_rows="count(*)", added_revenue="sum(sales_dollars)"), "sales_date")
+        new = _unseen(uploads.where(is_sales_upload()), change, seen)
+        verdicts, accepted = judge_uploads(new, warehouse.business_id)
+        added = monthly_totals(accepted, _ADDED, "sales_date")
         change.append(seen, verdicts.select("upload_id"))
         return change.replace(DASHBOARD_TOTALS, sum_by(stack([stored, added]), ["month"]))
 
@@ -137,7 +140,8 @@ def merge_into_archive(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
         valid = pin(named).where(F.col("status") == "valid").drop("status")
         contenders = [valid.withColumn("versions", F.lit(1))]
         if ARCHIVE in change:
-            contenders.append(change.read(ARCHIVE).join(valid.select("stored_name").distinct(), "stored_name", "left_semi"))
+            names = valid.select("stored_name").distinct()
+            contenders.append(change.read(ARCHIVE).join(names, "stored_name", "left_semi"))
         latest = F.max_by(F.struct(*version), F.struct("uploaded_at", "upload_id")).alias("latest")
         winners = stack(contenders).groupBy("stored_name").agg(latest, F.sum("versions").alias("versions"))
         change.upsert(ARCHIVE, winners.select("stored_name", "latest.*", "versions"), ["stored_name"])
@@ -155,7 +159,11 @@ def upload_archive_upsert(spark: SparkSession, source: Source, warehouse: Wareho
 
 
 def _unseen(uploads: DataFrame, change: Change, seen: str) -> DataFrame:
-    return uploads.join(change.read(seen), "upload_id", "left_anti") if seen in change else uploads
+    """The uploads whose ids the table lacks. Only the range of their ids is read, however long its history is."""
+    if seen not in change:
+        return uploads
+    lowest, highest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
+    return uploads.join(change.read(seen).where(F.col("upload_id").between(lowest, highest)), "upload_id", "left_anti")
 
 
 def _receipts(verdicts: DataFrame, rows_before: int) -> DataFrame:

@@ -40,7 +40,7 @@ def upload_coercion_report(spark: SparkSession, source: Source) -> DataFrame:
         cell_value(F.get("cells", "position")).alias("cell"),
     )
     kinds = sorted({field.kind for dataset in EXPORTS for field in dataset.csv_fields} - {"string"})
-    is_lost = first_match([(F.col("kind") == kind, parse_strictly(F.col("cell"), kind).isNull()) for kind in kinds], False)
+    is_lost = first_match((F.col("kind") == kind, parse_strictly(F.col("cell"), kind).isNull()) for kind in kinds)
     return cells.groupBy("dataset", "column_name").agg(
         F.count("*").alias("cells"),
         F.count_if(F.isnull("cell")).alias("missing_cells"),

@@ -51,7 +51,8 @@ def _typed(cell: str, kind: str) -> str:
 
 
 UPLOAD_VALIDATE_FILES = f"""
-SELECT upload_id, status, CASE WHEN status = 'missing_columns' THEN array_to_string(missing, ',') END AS missing_columns,
+SELECT upload_id, status,
+       CASE WHEN status = 'missing_columns' THEN array_to_string(missing, ',') END AS missing_columns,
        CASE WHEN status = 'valid' THEN len(lines) - 1 END AS data_rows
 FROM {_FILES}"""
 

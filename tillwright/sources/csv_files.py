@@ -22,9 +22,9 @@ _DIALECT = {
 READ_OPTIONS = {**_DIALECT, "nullValue": "\x00"}
 
 
-def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+def write_csv(rows: DataFrame, folder: str, **options: str | int) -> None:
     """Write part files into a new folder. Taken by name, they keep the order of sorted rows."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+    rows.write.options(**_DIALECT, **options).csv(folder)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

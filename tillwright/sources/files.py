@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.isDirectory(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    storage, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in storage.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     storage, location = _locate(spark, path)
     storage.mkdirs(location)

@@ -99,3 +99,11 @@ def open_source(spark: SparkSession, source: Source) -> TableSource:
 
 def read_table(spark: SparkSession, source: Source, dataset: Dataset) -> DataFrame:
     return open_source(spark, source).input_table(dataset)
+
+
+def read_stream(spark: SparkSession, source: Source, dataset: Dataset, files_per_batch: int) -> DataFrame:
+    """The dataset's files in the source folder, as they arrive."""
+    folder = open_source(spark, source)
+    if not isinstance(folder, Folder):
+        raise MissingInput("A stream needs a folder in which files arrive")
+    return folder.input_stream(dataset, files_per_batch)

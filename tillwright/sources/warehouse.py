@@ -173,6 +173,15 @@ class Warehouse:
         while written and not self._try_publishing(before, written):
             continue
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses: earlier versions, and what refused or stopped jobs had written.
+
+        The warehouse never deletes them. That is safe to do whenever no job or reader is running.
+        """
+        used = {folder.split("/part=")[0] for table in self.snapshot().tables.values() for folder in table.folders}
+        written = files.matching(self.spark, f"{self.folder('*')}/{'[0-9a-f]' * 32}")
+        return [path for path in written if "/".join(path.split("/")[-3:]) not in used]
+
     def input_table(self, dataset: Dataset) -> DataFrame:
         return conform(self.read(dataset.loaded), dataset)
 

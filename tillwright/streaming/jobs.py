@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import money_total, total
-from tillwright.functions.text import trimmed
+from tillwright.functions.text import trim_text, trimmed
 from tillwright.operators.totals import stack, sum_by
 from tillwright.plans.loads.facts import UPLOAD_ORIGIN
 from tillwright.plans.reports.distribution import OutlierLimits
 from tillwright.plans.uploads.applying import append_uploaded_sales
 from tillwright.sources.datasets import BEGIN_INVENTORY, PURCHASES, SALES, UPLOADS
-from tillwright.sources.tables import Source
+from tillwright.sources.tables import Source, read_stream
 from tillwright.sources.warehouse import Warehouse
-from tillwright.streaming.running import Pace, arriving, run_stream
+from tillwright.streaming.running import Pace, run_stream
 
 # For each column of the stock balance, the table and the column that feed it.
 _STOCK_MOVES = {
@@ -39,9 +39,9 @@ def stream_uploaded_sales(
     def ingest(uploads: DataFrame, _: int) -> None:
         append_uploaded_sales(warehouse, uploads.dropDuplicates(["upload_id"]))
 
-    run_stream(arriving(spark, source, UPLOADS, pace).writeStream.foreachBatch(ingest), warehouse, "uploaded_sales", pace)
-    no_sales = spark.createDataFrame([], f"upload_id bigint, row_no bigint, business_id int, {SALES.schema}")
-    sales = warehouse.read(SALES.loaded) if SALES.loaded in warehouse.snapshot() else no_sales
+    writer = read_stream(spark, source, UPLOADS, pace.files_per_batch).writeStream.foreachBatch(ingest)
+    run_stream(writer, warehouse, "uploaded_sales", pace)
+    sales = _table_so_far(warehouse, SALES.loaded, f"upload_id bigint, row_no bigint, business_id int, {SALES.schema}")
     return sales.where(F.isnotnull("upload_id")).select(*UPLOAD_ORIGIN, "business_id", *SALES.columns)
 
 
@@ -49,14 +49,14 @@ def stream_monthly_sales(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keeps live_monthly_sales, the lines, units and revenue per month, current as sales arrive."""
-    sales = arriving(spark, source, SALES, pace).where(F.isnotnull("sales_date"))
+    sales = read_stream(spark, source, SALES, pace.files_per_batch).where(F.isnotnull("sales_date"))
     months = sales.groupBy(F.trunc("sales_date", "month").alias("month")).agg(
         F.count("*").alias("sales_rows"),
         total("sales_quantity").alias("sales_quantity"),
         money_total("sales_dollars").alias("sales_revenue"),
     )
     labelled = months.withColumn("month", F.date_format("month", "yyyy-MM"))
-    return _keep_current(labelled, warehouse or Warehouse(spark), "live_monthly_sales", "month", pace, large_state=False)
+    return _keep_current(labelled, warehouse or Warehouse(spark), "live_monthly_sales", "month", pace)
 
 
 def stream_sales_outlier_alerts(
@@ -68,7 +68,7 @@ def stream_sales_outlier_alerts(
 ) -> DataFrame:
     """Appends an alert to the warehouse's sales_alerts folder for every arriving sale above a limit."""
     warehouse = warehouse or Warehouse(spark)
-    outliers = arriving(spark, source, SALES, pace).where(limits.any_exceeded())
+    outliers = read_stream(spark, source, SALES, pace.files_per_batch).where(limits.any_exceeded())
     alerts = outliers.select(
         trimmed("inventory_id").alias("inventory_id"),
         "store_number",
@@ -92,16 +92,20 @@ def stream_stock_balance(
 
     The opening count enters the state once, as a stream of its own, so that no later batch reads it again.
     """
+    warehouse = warehouse or Warehouse(spark)
     moves = stack(
-        arriving(spark, source, dataset, pace).select(trimmed("inventory_id").alias("inventory_id"), F.col(column).alias(name))
+        read_stream(spark, source, dataset, pace.files_per_batch).select("inventory_id", F.col(column).alias(name))
         for name, (dataset, column) in _STOCK_MOVES.items()
     )
+    items = sum_by(trim_text(moves).where(F.col("inventory_id") != ""), ["inventory_id"])
     book_quantity = F.col("begin_quantity") + F.col("purchased_quantity") - F.col("sold_quantity")
-    balances = sum_by(moves.where(F.col("inventory_id") != ""), ["inventory_id"]).withColumn("book_quantity", book_quantity)
-    return _keep_current(balances, warehouse or Warehouse(spark), "live_stock_balance", "inventory_id", pace, large_state=True)
+    balances = items.withColumn("book_quantity", book_quantity)
+    return _keep_current(balances, warehouse, "live_stock_balance", "inventory_id", pace, large_state=True)
 
 
-def _keep_current(totals: DataFrame, warehouse: Warehouse, name: str, key: str, pace: Pace, large_state: bool) -> DataFrame:
+def _keep_current(
+    totals: DataFrame, warehouse: Warehouse, name: str, key: str, pace: Pace, large_state: bool = False
+) -> DataFrame:
     """Upsert the rows of a streaming aggregate into a table whenever they change."""
 
     def upsert(changed: DataFrame, _: int) -> None:
@@ -109,4 +113,10 @@ def _keep_current(totals: DataFrame, warehouse: Warehouse, name: str, key: str,
             change.upsert(name, changed, [key])
 
     run_stream(totals.writeStream.outputMode("update").foreachBatch(upsert), warehouse, name, pace, large_state)
-    return warehouse.read(name) if name in warehouse.snapshot() else warehouse.spark.createDataFrame([], totals.schema)
+    return _table_so_far(warehouse, name, totals.schema.toDDL())
+
+
+def _table_so_far(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
+    """A stream's table, which is empty until its first batch."""
+    published = warehouse.snapshot()
+    return published.read(name) if name in published else warehouse.spark.createDataFrame([], schema)

@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwright.sources.datasets import Dataset
-from tillwright.sources.tables import Folder, Source, open_source
 from tillwright.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the data stays on disk, and each batch saves only what it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -21,31 +24,25 @@ class Pace:
     files_per_batch: int = 10_000
 
 
-def arriving(spark: SparkSession, source: Source, dataset: Dataset, pace: Pace) -> DataFrame:
-    """The dataset's files in the source folder as a stream."""
-    folder = open_source(spark, source)
-    if not isinstance(folder, Folder):
-        raise TypeError("A stream needs a folder in which files arrive")
-    return folder.input_stream(dataset, pace.files_per_batch)
-
-
-def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace, large_state: bool = False) -> None:
+def run_stream(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace, large_state: bool = False
+) -> None:
     """Run a stream, keeping its progress in the warehouse beside the table that it feeds.
 
-    ``large_state`` keeps the state on disk instead of in the executors' heaps, unless the session chose a store.
+    ``large_state`` keeps the state out of the executors' heaps. Settings that the session has chosen prevail.
     """
     settings = warehouse.spark.conf
     writer = writer.option("checkpointLocation", warehouse.folder(f"_streams/{name}"))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    choose_store = large_state and settings.get(_STATE_STORE, None) is None
-    if choose_store:
-        settings.set(_STATE_STORE, _ON_DISK)
+    unchosen = [setting for setting in _LARGE_STATE if large_state and settings.get(setting, None) is None]
     try:
+        for setting in unchosen:
+            settings.set(setting, _LARGE_STATE[setting])
         query = writer.start()
     finally:
         # A stream copies the settings as it starts.
-        if choose_store:
-            settings.unset(_STATE_STORE)
+        for setting in unchosen:
+            settings.unset(setting)
     try:
         query.awaitTermination()
     finally:
