@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,21 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@contextmanager
+def sql_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def sql_of(job):
     """The statement that stands beside a job under the job's name, if there is one."""
     module = f"{job.__module__}_sql"

@@ -1,8 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
+from tests.comparing import sql_settings
 from tillwright.session import build_session
 from tillwright.sources.warehouse import Warehouse
 
@@ -33,16 +35,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def with_settings(spark):
     """Changes SQL settings until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(sql_settings(spark, settings))

@@ -21,9 +21,11 @@ from tillwright.functions.product_keys import (
     strict_product_key,
     strict_size,
 )
-from tillwright.functions.text import WHITE_SPACE, trimmed
+from tillwright.functions.text import trimmed
 
 PRODUCT = "brand bigint, description string, size string"
+# Python also counts four separator controls as space; Unicode does not.
+WHITE_SPACE = "".join(chr(point) for point in range(sys.maxunicode) if chr(point).isspace() and not 28 <= point <= 31)
 
 
 def evaluate(spark, expression, inputs, schema="x string"):
@@ -32,9 +34,15 @@ def evaluate(spark, expression, inputs, schema="x string"):
     return dict(zip(inputs, [row[0] for row in spark.createDataFrame(rows, schema).select(expression).collect()]))
 
 
-def test_white_space_is_that_of_unicode():
-    separators = set("\x1c\x1d\x1e\x1f")
-    assert set(WHITE_SPACE) == {chr(point) for point in range(sys.maxunicode) if chr(point).isspace()} - separators
+def test_white_space_is_that_of_unicode(spark):
+    characters = [chr(point) for point in range(0x10000) if not 0xD800 <= point <= 0xDFFF]
+    remains = evaluate(spark, trimmed("x"), characters)
+    assert {character for character in characters if remains[character] != character} == set(WHITE_SPACE)
+
+
+def test_trimming_a_text_with_a_huge_gap(spark):
+    text = f"é{' ' * 1_000_000}é"
+    assert evaluate(spark, trimmed("x"), [f"{text}\t"]) == {f"{text}\t": text}
 
 
 def test_trimming_keeps_inner_space_and_null(spark):
@@ -96,6 +104,8 @@ def test_strict_sizes(spark):
         "12345678ml": "12345678ml",
         "187.1234567ml": "187.123ml",
         "187.5625ml": "187.562ml",
+        "2050.055ml": "2050.06ml",
+        "2550.905ml": "2550.9ml",
         "999.9999ml": "1000ml",
         "0.001234567ml": "0.00123457ml",
         "Liter": "liter",

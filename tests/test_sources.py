@@ -45,6 +45,16 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         read_table(spark, {SALES.table: frame(spark, SALES, []).drop("brand")}, SALES)
 
 
+def test_a_parquet_table_must_have_every_column_but_may_have_narrower_types(spark, tmp_path):
+    sales = frame(spark, SALES, [row(SALES)])
+    sales.withColumnRenamed("sales_dollars", "dollars").write.parquet(f"{tmp_path}/renamed/raw_sales.parquet")
+    with pytest.raises(CheckFailed, match="sales_dollars"):
+        read_table(spark, tmp_path / "renamed", SALES)
+    sales.withColumn("brand", sales.brand.cast("int")).write.parquet(f"{tmp_path}/narrow/raw_sales.parquet")
+    narrow = read_table(spark, tmp_path / "narrow", SALES)
+    assert (narrow.dtypes, narrow.collect()) == (sales.dtypes, sales.collect())
+
+
 def test_a_part_with_another_header_stops_the_read(spark, tmp_path):
     (tmp_path / "sales.csv").mkdir()
     (tmp_path / "sales.csv" / "1.csv").write_text(csv_text(SALES, [row(SALES)]))
@@ -140,6 +150,16 @@ def test_upserts_keep_the_latest_row_in_few_folders(spark, warehouse):
     assert len(warehouse.snapshot().paths("a")) <= MAX_UPSERT_FOLDERS
 
 
+def test_compacting_keeps_rows_and_notes(spark, warehouse):
+    with warehouse.change() as change:
+        for value in (1, 1, 2):
+            change.append("a", numbers(spark, value))
+        change.note("a", row_count=3)
+        change.compact("a")
+    table = warehouse.snapshot().tables["a"]
+    assert (stored(warehouse, "a"), len(table.folders), table.notes) == ([1, 1, 2], 1, {"row_count": 3})
+
+
 def test_only_unused_folders_of_the_business_count_as_superseded(spark, tmp_path, warehouse):
     assert warehouse.superseded_folders() == []
     exports = write_exports(tmp_path / "exports", {SALES: [row(SALES)]})

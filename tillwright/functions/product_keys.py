@@ -7,7 +7,8 @@ regular expressions each, so jobs compute them once per distinct spelling, not o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwright.functions.text import empty_as_null
+from tillwright.functions.columns import first_match
+from tillwright.functions.text import SPACE, empty_as_null
 
 # What stands in a key for a part that the row lacks.
 MISSING_BRAND = "__MISSING_BRAND__"
@@ -17,9 +18,12 @@ MISSING_SIZE = "__MISSING_SIZE__"
 # Sizes that mean one litre.
 LITRE_WORDS = ("liter", "liters", "litre", "litres")
 
-_SPACE = r"\p{IsWhite_Space}"
+# Most sizes are already in the form that keys give them, and need no arithmetic.
+_WHOLE_MILLILITRES = r"^[1-9][0-9]*+ml\z"
+_FRACTIONAL_MILLILITRES = r"^[0-9]++\.0*+[1-9][0-9]*+ml\z"
 _ANY_NUMBER = r"([0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = r"([0-9]++(?:\.[0-9]++)?)"
+# A volume too large for this type counts as text.
 _AMOUNT = "decimal(38,18)"
 
 
@@ -30,7 +34,7 @@ def loose_product_key() -> Column:
 
 def strict_product_key() -> Column:
     """The key that ignores case, spacing and size units but keeps punctuation, like ``7|OLD TOM'S GIN|1750ml``."""
-    description = F.regexp_replace(F.upper(empty_as_null("description")), f"{_SPACE}+", " ")
+    description = F.regexp_replace(F.upper(empty_as_null("description")), f"{SPACE}+", " ")
     return _with_placeholders(description, strict_size())
 
 
@@ -47,17 +51,18 @@ def loose_description() -> Column:
 def loose_size() -> Column:
     """Litres and millilitres as whole millilitres; any other size in lower case."""
     size = F.lower(empty_as_null("size"))
-    millilitres = _millilitres(size, f"{_ANY_NUMBER}{_SPACE}*")
-    return F.when(size.isin(*LITRE_WORDS), "1000ml").otherwise(F.coalesce(_in_ml(F.bround(millilitres)), size))
+    millilitres = _millilitres(size, f"{_ANY_NUMBER}{SPACE}*")
+    rules = [(size.rlike(_WHOLE_MILLILITRES), size), (size.isin(*LITRE_WORDS), "1000ml")]
+    return first_match(rules, F.coalesce(_in_ml(F.bround(millilitres)), size))
 
 
 def strict_size() -> Column:
     """Litres as whole millilitres, millilitres in their shortest form, any other size without its spaces."""
     size = F.replace(F.lower(empty_as_null("size")), F.lit(" "))
-    millilitres = _millilitres(size, _PLAIN_NUMBER)
-    keeps_fraction = size.rlike(r"\.0*[1-9][0-9]*ml\z")
-    amount = F.when(keeps_fraction, _six_digits(millilitres)).otherwise(F.bround(millilitres).try_cast(_AMOUNT))
-    return F.coalesce(_in_ml(amount), size)
+    fractional = _six_digits(F.replace(size, F.lit("ml")))
+    whole = F.bround(_millilitres(size, _PLAIN_NUMBER)).try_cast(_AMOUNT)
+    amount = F.when(size.rlike(_FRACTIONAL_MILLILITRES), fractional).otherwise(whole)
+    return F.when(size.rlike(_WHOLE_MILLILITRES), size).otherwise(F.coalesce(_in_ml(amount), size))
 
 
 def _with_placeholders(description: Column, size: Column) -> Column:
@@ -75,12 +80,14 @@ def _millilitres(size: Column, number_pattern: str) -> Column:
     return F.concat(number, F.when(size.endswith("ml"), "E0").otherwise("E3")).try_cast(_AMOUNT)
 
 
-def _six_digits(amount: Column) -> Column:
-    """An amount rounded to six significant digits, halves to even."""
-    value = amount.cast("double")
-    exponent = F.floor(F.log10(value)) - 5
-    digits = F.rint(value * F.pow(F.lit(10.0), -exponent)).cast("bigint")
-    return F.concat(digits.cast("string"), F.lit("E"), exponent.cast("string")).try_cast(_AMOUNT)
+def _six_digits(number: Column) -> Column:
+    """A positive number's text rounded to six significant digits, halves to even.
+
+    The point is moved by writing an exponent, because multiplying would turn some exact halves into near ones.
+    """
+    exponent = F.floor(F.log10(number.try_cast("double")) - 5)
+    digits = F.rint(F.format_string("%sE%d", number, -exponent).try_cast("double"))
+    return F.format_string("%.0fE%d", digits, exponent).try_cast(_AMOUNT)
 
 
 def _in_ml(amount: Column) -> Column:

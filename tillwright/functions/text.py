@@ -5,23 +5,21 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import ColumnOrName
 
-# The characters with the Unicode White_Space property. Spark's own trim removes only U+0020.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# The pattern for any Unicode white space. Spark's own trim removes only the plain space.
+SPACE = r"\p{IsWhite_Space}"
+# The look-behind lets each run of white space be tried only once.
+_PADDING = rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z"
 
 
 def trimmed(column: ColumnOrName) -> Column:
     """Text without leading or trailing Unicode white space. Blank becomes empty and null stays null.
 
-    Trimming a set of characters is slow, so it is skipped when a plain trim leaves visible ASCII at both ends.
+    A regular expression is slow, so it is skipped when a plain trim leaves visible ASCII at both ends.
     """
     plain = F.trim(column)
     last_byte = F.substring(plain.cast("binary"), -1, 1)
     is_done = plain.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_done, plain).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
+    return F.when(is_done, plain).otherwise(F.regexp_replace(plain, _PADDING, ""))
 
 
 def trim_text(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillwright.plans.ledgers import BUSINESS, Ledger, measures_of, totals
 from tillwright.plans.resuming import input_stamp, stamp
 from tillwright.reporting import log
 from tillwright.sources.datasets import Dataset
-from tillwright.sources.tables import Source
+from tillwright.sources.tables import OpenedOnce, Source, open_source
 from tillwright.sources.warehouse import Change, Snapshot, Warehouse
 
 
@@ -121,6 +121,7 @@ def publish_together(
 ) -> Snapshot:
     """Bring several chains up to date side by side, and return the warehouse's tables as they then stand."""
     warehouse = warehouse or Warehouse(spark)
+    source = OpenedOnce(open_source(spark, source))
     inputs = {first.name: input_stamp(warehouse, source, first.reads, *first.parameters) for first, *_ in chains}
     before = warehouse.snapshot()
     outdated = [first for first, *_ in chains if not before.is_made_from(inputs[first.name], first.name)]

@@ -7,6 +7,7 @@ Every job takes a ``source``: the path of a folder, a mapping from table names t
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ class Folder:
         path = self.locate(dataset)
         if path.endswith(".csv"):
             return csv_files.read_export(self.spark, path, dataset, self.multiline_csv)
-        return self.spark.read.schema(dataset.schema).parquet(path).select(*dataset.columns)
+        return conform(self.spark.read.parquet(path), dataset)
 
     def input_stream(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
         """The dataset's present and future files. CSV files must have exactly the dataset's header."""
@@ -85,6 +86,14 @@ class Frames:
         return None
 
 
+class OpenedOnce:
+    """A source whose files are listed only once, so that all steps of a job see the same ones."""
+
+    def __init__(self, source: TableSource):
+        self.input_table = cache(source.input_table)
+        self.input_version = source.input_version
+
+
 def conform(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Exactly the dataset's columns, in its order and with its types."""
     require_columns(dataset.table, rows.columns, dataset.columns)

@@ -110,10 +110,13 @@ class Change(Snapshot):
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace one row per key. Most calls write only these rows, however large the table is."""
-        if name in self and len(self.tables[name].folders) >= MAX_UPSERT_FOLDERS:
-            rows = _latest_rows([self.read(name), rows], keys)
-            self.withdraw(name)
         self._add_folder(name, rows, list(keys))
+        if len(self.tables[name].folders) > MAX_UPSERT_FOLDERS:
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown in many small steps as one folder with the same rows."""
+        self.tables[name] = replace(self.tables[name], folders=[self._write(name, self.read(name))])
 
     def note(self, name: str, **notes: int) -> None:
         """Keep figures with a table, such as its row count, so that later jobs need not scan it for them."""
