@@ -63,6 +63,7 @@ def test_load_and_then_report_from_the_warehouse(spark, tmp_path, capsys):
     assert main(f"run monthly_sales --from-warehouse {place} --csv {tmp_path}/out".split(), spark) == 0
     (part,) = (tmp_path / "out").glob("*.csv")
     assert part.read_text() == "month,units_sold,sales_amount\n2024-03,1,10.00\n"
+    assert main(f"run monthly_sales --from-warehouse {place} --csv {tmp_path}/out".split(), spark) == 1
 
 
 def test_tables_are_listed_with_folders_that_any_reader_can_use(spark, warehouse, capsys):

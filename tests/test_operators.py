@@ -167,6 +167,12 @@ def test_distinct_ids_sees_a_repeat_beside_a_gap(spark):
     assert distinct_ids(ids, "id").first().distinct_ids == 5
 
 
+def test_distinct_ids_of_any_sign(spark):
+    values = [0, 1, -1, 32768, -32768, 32769, 2**63 - 1, 1 - 2**63, -(2**63)]
+    ids = spark.createDataFrame([(value,) for value in values * 2], "id bigint")
+    assert distinct_ids(ids, "id").first().distinct_ids == len(values)
+
+
 def test_steps_run_together_all_finish_before_an_error(spark):
     finished = []
 

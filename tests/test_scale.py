@@ -10,6 +10,7 @@ from tests.made_up import row, write_exports
 from tillwright.operators.lineage import pin, shared_folder
 from tillwright.plans.loads.rules import PURCHASE_RULES, SALES_RULES, TradingPeriod
 from tillwright.plans.reports.comparisons import monthly_purchase_vs_sales, purchase_vs_sales_value
+from tillwright.plans.reports.distribution import assortment_counts_approx, sales_distribution_approx, sales_outliers
 from tillwright.plans.reports.performance import product_sales_performance
 from tillwright.plans.uploads.parsing import upload_prepare_sales
 from tillwright.sources.datasets import PURCHASES, SALES
@@ -25,10 +26,29 @@ def folder(data_dir, with_settings):
     return data_dir / "sf0.001"
 
 
+def columns_read(result):
+    return [schema.count(":") for schema in re.findall("ReadSchema: struct<(.*)>", executed_plan(result))]
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, folder):
-    plan = executed_plan(monthly_purchase_vs_sales(spark, folder))
-    assert "GreaterThanOrEqual(po_date,2024-01-01), LessThan(po_date,2025-01-01)" in plan
-    assert [schema.count(":") for schema in re.findall("ReadSchema: struct<(.*)>", plan)] == [3, 3]
+    months = monthly_purchase_vs_sales(spark, folder)
+    assert "GreaterThanOrEqual(po_date,2024-01-01), LessThan(po_date,2025-01-01)" in executed_plan(months)
+    assert columns_read(months) == [3, 3]
+
+
+def test_whole_sales_lines_are_read_only_where_a_listed_outlier_can_be(spark, folder):
+    outliers = sales_outliers(spark, folder, size=3)
+    lowest = min(line.sales_quantity for line in outliers.collect() if line.measure == "sales_quantity")
+    assert f"GreaterThanOrEqual(sales_quantity,{lowest})" in executed_plan(outliers)
+
+
+@pytest.mark.parametrize(("job", "columns"), [(sales_distribution_approx, 3), (assortment_counts_approx, 4)])
+def test_sketches_merged_in_two_steps_give_the_same_estimates(spark, folder, tmp_path, monkeypatch, job, columns):
+    read_table(spark, folder, SALES).repartition(6).write.parquet(f"{tmp_path}/raw_sales.parquet")
+    monkeypatch.setattr("tillwright.plans.reports.distribution.SKETCHES_PER_MERGE", 1)
+    estimates = job(spark, tmp_path)
+    assert sorted(estimates.collect()) == sorted(job(spark, folder).collect())
+    assert columns_read(estimates) == [columns]
 
 
 def test_text_is_trimmed_only_after_the_lines_are_summed(spark, folder):

@@ -17,11 +17,13 @@ from tillwright.plans.uploads.applying import (
     ingest_uploaded_sales,
     merge_into_archive,
     merge_into_dashboard,
+    upload_archive_upsert,
     upload_dashboard_refresh,
 )
 from tillwright.plans.uploads.applying_sql import UPLOAD_ARCHIVE_UPSERT
 from tillwright.plans.uploads.parsing import LINES_PER_BLOCK, upload_prepare_sales, upload_validate_files
 from tillwright.sources.datasets import SALES, UPLOADS
+from tillwright.streaming.jobs import stream_uploaded_sales
 
 SALE = row(SALES)
 GOOD_FILE = csv_text(SALES, [SALE])
@@ -90,6 +92,25 @@ def test_uploads_can_be_applied_again_after_a_new_export(spark, folder, warehous
     assert warehouse.read("sales").count() == 4
 
 
+def test_uploads_may_be_files_in_a_folder_per_dataset(spark, tmp_path, warehouse):
+    def drop(name, text):
+        (tmp_path / "uploads" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "uploads" / name).write_text(text)
+
+    drop("sales/till 1+2 é%.csv", GOOD_FILE)
+    drop("sales/notes.txt", GOOD_FILE)
+    drop("returns/a.csv", GOOD_FILE)
+    statuses = upload_validate_files(spark, tmp_path).collect()
+    assert sorted(file.status for file in statuses) == ["bad_dataset", "not_csv", "valid"]
+    assert [kept.stored_name for kept in upload_archive_upsert(spark, tmp_path).collect()] == ["till 1+2 é%.csv"]
+    assert stream_uploaded_sales(spark, tmp_path, warehouse).count() == 1
+
+    drop("sales/till 1+2 é%.csv", GOOD_FILE)
+    drop("sales/more.csv", GOOD_FILE)
+    ingest_uploaded_sales(spark, tmp_path, warehouse)
+    assert stream_uploaded_sales(spark, tmp_path, warehouse).count() == 2
+
+
 def test_a_dry_run_changes_nothing(spark, folder, warehouse):
     rehearsed = sorted(ingest_uploaded_sales(spark, folder, warehouse, dry_run=True).collect())
     assert warehouse.snapshot().tables == {}

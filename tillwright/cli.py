@@ -15,8 +15,10 @@ from pyspark.sql import SparkSession
 
 from tillwright.catalog import AREAS, Job, all_jobs, jobs_in, summary_of
 from tillwright.errors import CheckFailed, ConcurrentChange, MissingInput
+from tillwright.operators.audit import require
 from tillwright.reporting import log
 from tillwright.session import build_session
+from tillwright.sources import files
 from tillwright.sources.csv_files import write_csv
 from tillwright.sources.database import SqlDatabase
 from tillwright.sources.tables import Folder
@@ -106,6 +108,8 @@ def _chosen_job(options: argparse.Namespace) -> Job:
 
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace, settings: dict[str, Any]) -> None:
+    output = options.csv or options.parquet
+    require(not (output and files.exists(spark, output)), f"{output} exists already")
     places = {"warehouse": Warehouse(spark, options.warehouse, options.business_id), "business_id": options.business_id}
     if options.database:
         properties = json.loads(options.database_properties.read_text()) if options.database_properties else {}

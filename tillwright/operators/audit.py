@@ -35,7 +35,9 @@ def control_totals(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
 
 
 def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row with the exact number of ``distinct_ids``. Ids that come in runs are shuffled as one bit each."""
+    """One row with the exact number of ``distinct_ids``. Numbers that come in runs are shuffled as one bit each."""
+    if dict(rows.dtypes)[id_column] != "bigint":
+        return rows.agg(F.count_distinct(id_column).alias("distinct_ids"))
     in_bitmap = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(id_column)))
     bitmaps = rows.groupBy(F.bitmap_bucket_number(id_column)).agg(in_bitmap.alias("distinct_ids"))
     return bitmaps.agg(*sums_of(bitmaps, ["distinct_ids"]))

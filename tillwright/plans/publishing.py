@@ -16,10 +16,10 @@ from tillwright.operators.concurrency import run_together
 from tillwright.operators.leaderboards import ties_by
 from tillwright.operators.lineage import pin
 from tillwright.plans.ledgers import BUSINESS, Ledger, measures_of, totals
-from tillwright.plans.resuming import input_stamp, stamp
+from tillwright.plans.resuming import Inputs, stamp
 from tillwright.reporting import log
 from tillwright.sources.datasets import Dataset
-from tillwright.sources.tables import OpenedOnce, Source, open_source
+from tillwright.sources.tables import Source
 from tillwright.sources.warehouse import Change, Snapshot, Warehouse
 
 
@@ -42,14 +42,14 @@ class ResultTable:
         """The same table, also exported as ``<name>_csv``. Once exported, the CSV follows every rebuild."""
         return replace(self, wants_csv=True)
 
-    def _refresh(self, warehouse: Warehouse, inputs: str | None, build: Callable[[Change], None]) -> None:
+    def _refresh(self, warehouse: Warehouse, made_from: str | None, build: Callable[[Change], None]) -> None:
         csv_name = f"{self.name}_csv"
-        with warehouse.change(inputs) as change:
-            if change.is_made_from(inputs, self.name):
-                log.info("%s is up to date", self.name)
+        with warehouse.change(made_from) as change:
+            if change.is_made_from(made_from, self.name):
+                log.info("Up to date: %s", self.name)
             else:
                 build(change)
-            if (self.wants_csv or csv_name in change) and not change.is_made_from(inputs, csv_name):
+            if (self.wants_csv or csv_name in change) and not change.is_made_from(made_from, csv_name):
                 self._export(change, csv_name)
 
     def _write(self, change: Change, rows: DataFrame, controls: Sequence[DataFrame]) -> None:
@@ -75,17 +75,18 @@ class ComputedTable(ResultTable):
     compute: Callable[..., DataFrame]
     reads: Sequence[Dataset]
 
-    def publish(
-        self, warehouse: Warehouse, source: Source, inputs: str | None, shared_totals: Mapping[Ledger, DataFrame]
-    ) -> None:
+    def made_from(self, inputs: Inputs) -> str | None:
+        return inputs.stamp(self.reads, *self.parameters)
+
+    def publish(self, warehouse: Warehouse, inputs: Inputs, shared_totals: Mapping[Ledger, DataFrame]) -> None:
         spark = warehouse.spark
 
         def build(change: Change) -> None:
             # Metrics observed during the main scan would be cheaper, but count twice when a lost stage is rerun.
-            controls = [shared_totals.get(ledger) or totals(spark, source, BUSINESS, ledger) for ledger in self.adds_up]
-            self._write(change, self.compute(spark, source, *self.parameters), controls)
+            controls = [shared_totals.get(ledger) or totals(spark, inputs, BUSINESS, ledger) for ledger in self.adds_up]
+            self._write(change, self.compute(spark, inputs, *self.parameters), controls)
 
-        self._refresh(warehouse, inputs, build)
+        self._refresh(warehouse, self.made_from(inputs), build)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -121,15 +122,13 @@ def publish_together(
 ) -> Snapshot:
     """Bring several chains up to date side by side, and return the warehouse's tables as they then stand."""
     warehouse = warehouse or Warehouse(spark)
-    source = OpenedOnce(open_source(spark, source))
-    inputs = {first.name: input_stamp(warehouse, source, first.reads, *first.parameters) for first, *_ in chains}
-    before = warehouse.snapshot()
-    outdated = [first for first, *_ in chains if not before.is_made_from(inputs[first.name], first.name)]
-    shared_totals = _shared_totals(spark, source, outdated)
+    inputs, before = Inputs(warehouse, source), warehouse.snapshot()
+    outdated = [first for first, *_ in chains if not before.is_made_from(first.made_from(inputs), first.name)]
+    shared_totals = _shared_totals(spark, inputs, outdated)
 
     def run(chain: Sequence[ResultTable]) -> None:
         first, *derived = chain
-        first.publish(warehouse, source, inputs[first.name], shared_totals)
+        first.publish(warehouse, inputs, shared_totals)
         for table in derived:
             table.publish(warehouse)
 

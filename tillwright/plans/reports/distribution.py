@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.arithmetic import MONEY, ratio, total
+from tillwright.functions.arithmetic import MONEY, at_least, ratio, total
+from tillwright.functions.columns import any_of, named, rows_of
 from tillwright.functions.text import trim_text, trimmed
-from tillwright.operators.leaderboards import first_rows, ties_by
+from tillwright.operators.leaderboards import first_rows_per_group, ties_by
 from tillwright.operators.lineage import pin
 from tillwright.operators.quantiles import exact_quantiles
-from tillwright.operators.totals import aggregate_to_rows, stack
+from tillwright.operators.totals import aggregate_to_rows
 from tillwright.plans.ledgers import VENDOR
 from tillwright.sources.datasets import SALES
 from tillwright.sources.tables import Source, read_table
@@ -19,6 +20,10 @@ from tillwright.sources.tables import Source, read_table
 MEASURES = ("sales_quantity", "sales_dollars", "sales_price")
 PERCENTS = (25, 50, 75, 90, 95, 99)
 
+# Sketches are merged in two steps, so that no task receives one from every task of a huge scan.
+SKETCHES_PER_MERGE = 1000
+
+_LIMITED = ("sales_quantity", "sales_dollars")
 _DETAILS = ("description", "size", *MEASURES)
 _LINE = ("inventory_id", "store_number", "brand", *_DETAILS, "sales_date", *VENDOR.keys)
 _LINE_ORDER = ("sales_date", "store_number", "brand", "inventory_id", *_DETAILS, *VENDOR.keys)
@@ -35,7 +40,7 @@ class OutlierLimits:
         return F.col(measure) > getattr(self, measure)
 
     def any_exceeded(self) -> Column:
-        return self.exceeded("sales_quantity") | self.exceeded("sales_dollars")
+        return any_of(map(self.exceeded, _LIMITED))
 
 
 def sales_distribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,60 +55,43 @@ def sales_distribution(spark: SparkSession, source: Source) -> DataFrame:
     return aggregate_to_rows(counts, (_describe(name, dict(zip(PERCENTS, quantiles[name]))) for name in MEASURES))
 
 
-def _describe(measure: str, percentiles: dict[int, Decimal | None]) -> dict[str, Column]:
-    value, lines = F.col(measure).cast(MONEY), F.col("lines")
-    count = total(F.when(value.isNotNull(), lines))
-    # Measuring from the median keeps the sum of squares accurate when values are large and close together.
-    distance = (value - F.lit(percentiles[50])).cast("double")
-    squares = F.sum(distance * distance * lines) - ratio(F.sum(distance * lines) ** 2, count)
-    return {
-        "measure": F.lit(measure),
-        "value_count": count,
-        "mean_value": ratio(F.sum(value * lines), count),
-        "std_value": F.sqrt(ratio(squares, count - 1)),
-        "min_value": F.min(value).cast("double"),
-        **{f"p{percent}": F.lit(quantile).cast("double") for percent, quantile in percentiles.items()},
-        "max_value": F.max(value).cast("double"),
-    }
-
-
 def sales_distribution_approx(spark: SparkSession, source: Source, sketch_size: int = 32768) -> DataFrame:
     """Percentiles of quantity, amount and price from one pass in bounded memory, however many values differ.
 
     Each estimate is a value that occurs. The KLL sketches behind them are randomized; at the default size an
     estimate is within 0.0001 of the wanted rank 99 times in 100, and within 0.001 for all practical purposes.
     """
-    sketches = aggregate_to_rows(
-        read_table(spark, source, SALES),
-        (
-            {
-                "measure": measure,
-                "value_count": F.count(measure),
-                "sketch": F.kll_sketch_agg_double(F.col(measure).cast("double"), sketch_size),
-            }
-            for measure in MEASURES
-        ),
+    sketches = {measure: F.kll_sketch_agg_double(F.col(measure).cast("double"), sketch_size) for measure in MEASURES}
+    merged = (
+        read_table(spark, source, SALES)
+        .withColumn("merge_group", _merge_group())
+        .groupBy("merge_group")
+        .agg(*named(sketches))
+        .agg(*named({measure: F.kll_merge_agg_double(measure, sketch_size) for measure in MEASURES}))
+        .unpivot([], list(MEASURES), "measure", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
     )
     quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in PERCENTS]))
-    estimated = sketches.withColumn("estimates", F.when(F.col("value_count") > 0, quantiles))
-    return estimated.select("*", F.posexplode(F.lit(list(PERCENTS))).alias("index", "percent")).select(
-        "measure", "percent", "value_count", F.get("estimates", "index").alias("estimate")
-    )
+    estimates = F.when(F.col("value_count") > 0, quantiles)
+    per_percent = rows_of({"percent": percent, "estimate": estimates[index]} for index, percent in enumerate(PERCENTS))
+    return merged.select("measure", per_percent, "value_count").select("measure", "percent", "value_count", "estimate")
 
 
 def sales_outliers(
     spark: SparkSession, source: Source, limits: OutlierLimits = OutlierLimits(), size: int = 20
 ) -> DataFrame:
-    """The largest sales above each limit, with the number of all sales above it."""
-    outliers = pin(trim_text(read_table(spark, source, SALES).where(limits.any_exceeded()).select(*_LINE)))
-
-    def largest(measure: str) -> DataFrame:
-        above = outliers.where(limits.exceeded(measure))
-        listed = first_rows(above, [F.desc(measure), *ties_by(_LINE_ORDER)], size)
-        count = above.agg(F.count("*")).scalar()
-        return listed.select(F.lit(measure).alias("measure"), "list_position", count.alias("outlier_count"), *_LINE)
+    """The largest sales above each limit, with the number of all sales above it.
 
-    return stack([largest("sales_quantity"), largest("sales_dollars")])
+    A first scan, of the two measures alone, counts the outliers and finds what it takes to make each list.
+    The scan for whole lines can then skip all parts of the table that hold nothing as large.
+    """
+    sales = read_table(spark, source, SALES).select(*_LINE)
+    levels = pin(_per_exceeded_limit(sales, limits).groupBy("measure", "amount").agg(F.count("*").alias("lines")))
+    makes_a_list = [at_least(measure, amount) for measure, amount in _lowest_listed(levels, size).collect()]
+    contenders = trim_text(_per_exceeded_limit(sales.where(any_of([F.lit(False), *makes_a_list])), limits))
+    listed = first_rows_per_group(contenders, ["measure"], [F.desc("amount"), *ties_by(_LINE_ORDER)], size)
+    counts = levels.groupBy("measure").agg(F.sum("lines").alias("outlier_count"))
+    return listed.join(counts, "measure").select("measure", "list_position", "outlier_count", *_LINE)
 
 
 def assortment_counts_approx(spark: SparkSession, source: Source, sketch_bits: int = 13) -> DataFrame:
@@ -113,18 +101,61 @@ def assortment_counts_approx(spark: SparkSession, source: Source, sketch_bits: i
     within about 1%. Their estimates depend neither on row order nor on repeats.
     """
 
-    def estimate(value: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(value, sketch_bits))
-
     def hashed(text: str) -> Column:
         """A sketch would skip empty text, which is a value here. Hashes also keep the rows narrow."""
-        return F.when(F.col(text).isNotNull(), F.xxhash64(trimmed(text))).alias(text)
-
-    sales = read_table(spark, source, SALES).where(F.col("vendor_number").isNotNull())
-    lines = sales.select("vendor_number", "store_number", hashed("description"), hashed("inventory_id"))
-    return lines.groupBy("vendor_number").agg(
-        F.count("*").alias("sales_rows"),
-        estimate(F.col("description")).alias("product_estimate"),
-        estimate(F.col("store_number")).alias("store_estimate"),
-        estimate(F.col("inventory_id")).alias("inventory_id_estimate"),
+        return F.when(F.isnotnull(text), F.xxhash64(trimmed(text)))
+
+    counted = {
+        "product_estimate": hashed("description"),
+        "store_estimate": "store_number",
+        "inventory_id_estimate": hashed("inventory_id"),
+    }
+    sketches = {name: F.theta_sketch_agg(name, sketch_bits) for name in counted}
+    estimates = {name: F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)) for name in counted}
+    return (
+        read_table(spark, source, SALES)
+        .where(F.isnotnull("vendor_number"))
+        .select("vendor_number", _merge_group().alias("merge_group"), *named(counted))
+        .groupBy("vendor_number", "merge_group")
+        .agg(F.count("*").alias("sales_rows"), *named(sketches))
+        .groupBy("vendor_number")
+        .agg(F.sum("sales_rows").alias("sales_rows"), *named(estimates))
     )
+
+
+def _describe(measure: str, percentiles: dict[int, Decimal | None]) -> dict[str, Column]:
+    value, lines = F.col(measure).cast(MONEY), F.col("lines")
+    count = total(F.when(value.isNotNull(), lines))
+    # Measuring from the median keeps the sum of squares accurate when values are large and close together.
+    distance = (value - F.lit(percentiles[50])).cast("double")
+    squares = F.sum(distance * distance * lines) - ratio(F.sum(distance * lines) ** 2, count)
+    return {
+        "measure": F.lit(measure),
+        "value_count": count,
+        "mean_value": ratio(F.sum(value * lines), count),
+        "std_value": F.sqrt(ratio(squares, count - 1)),
+        "min_value": F.min(value).cast("double"),
+        **{f"p{percent}": F.lit(quantile).cast("double") for percent, quantile in percentiles.items()},
+        "max_value": F.max(value).cast("double"),
+    }
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+
+
+def _per_exceeded_limit(sales: DataFrame, limits: OutlierLimits) -> DataFrame:
+    """Each sale once for every limit that it exceeds, with that ``measure`` and its ``amount``."""
+    excesses = rows_of(
+        {"measure": measure, "amount": F.when(limits.exceeded(measure), F.col(measure).cast(MONEY))}
+        for measure in _LIMITED
+    )
+    return sales.where(limits.any_exceeded()).select("*", excesses).where(F.isnotnull("amount"))
+
+
+def _lowest_listed(levels: DataFrame, size: int) -> DataFrame:
+    """From the number of ``lines`` per measure and amount, the smallest amount in each measure's list."""
+    highest = first_rows_per_group(levels, ["measure"], [F.desc("amount")], size)
+    lines_above = F.sum("lines").over(Window.partitionBy("measure").orderBy(F.desc("amount"))) - F.col("lines")
+    reached = highest.withColumn("lines_above", lines_above).where(F.col("lines_above") < size)
+    return reached.groupBy("measure").agg(F.min("amount"))

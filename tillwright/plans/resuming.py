@@ -5,7 +5,12 @@ to do, so a stopped job resumes after its last complete step, and a rerun costs
 """
 
 import hashlib
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cache
+
+from pyspark.sql import DataFrame
 
 from tillwright import __version__
 from tillwright.reporting import log
@@ -14,23 +19,43 @@ from tillwright.sources.tables import Source, open_source
 from tillwright.sources.warehouse import Change, Warehouse
 
 
+class Inputs:
+    """A source as one run sees it. Each dataset is opened once, so all steps and their audits read the same files."""
+
+    def __init__(self, warehouse: Warehouse, source: Source):
+        opened = open_source(warehouse.spark, source)
+        self._table = cache(opened.input_table)
+        self._version = cache(opened.input_version)
+        self._has_later_runs = not warehouse.is_scratch
+        self._opening = defaultdict(threading.Lock)
+
+    def input_table(self, dataset: Dataset) -> DataFrame:
+        # With the version taken first, a file that arrives in between causes a rebuild instead of being missed.
+        self.input_version(dataset)
+        with self._opening[dataset.table]:
+            return self._table(dataset)
+
+    def input_version(self, dataset: Dataset) -> str | None:
+        with self._opening[dataset.table]:
+            return self._version(dataset) if self._has_later_runs else None
+
+    def stamp(self, datasets: Sequence[Dataset], *parameters: object) -> str | None:
+        """The stamp of a step that reads these datasets, or None if changes to them cannot be told."""
+        versions = [self.input_version(dataset) for dataset in datasets]
+        return stamp(versions, parameters) if all(versions) else None
+
+
 def stamp(*parts: object) -> str:
     """A short identity for inputs and parameters under this version of the library."""
     return hashlib.sha256(repr((__version__, parts)).encode()).hexdigest()
 
 
-def input_stamp(warehouse: Warehouse, source: Source, datasets: Sequence[Dataset], *parameters: object) -> str | None:
-    """The ``stamp`` of what a step reads, or None where a later run could not make use of it."""
-    if warehouse.is_scratch:
-        return None
-    version = open_source(warehouse.spark, source).input_version(datasets)
-    return version and stamp(version, parameters)
-
-
-def unless_current(warehouse: Warehouse, name: str, inputs: str | None, build: Callable[[Change], object]) -> None:
-    """Publish what ``build`` writes, unless the named table was already built from these inputs."""
-    with warehouse.change(inputs) as change:
-        if change.is_made_from(inputs, name):
-            log.info("%s is up to date", name)
+def unless_current(
+    warehouse: Warehouse, names: Sequence[str], made_from: str | None, build: Callable[[Change], object]
+) -> None:
+    """Publish together all that ``build`` writes, unless the named tables already carry this stamp."""
+    with warehouse.change(made_from) as change:
+        if change.is_made_from(made_from, *names):
+            log.info("Up to date: %s", ", ".join(names))
         else:
             build(change)

@@ -32,5 +32,6 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sales_revenue DESC, ven
 VENDOR_PORTAL_RECOMMENDATIONS = f"""
 SELECT DISTINCT user_id, product_key, r.brand, r.description, r.size, recommendation, recommendation_category,
        recommendation_priority
-FROM app_users JOIN {SALES} s USING (vendor_number) JOIN ({RECOMMENDATION_ENGINE}) r ON {same(PRODUCT, "s", "r")}
+FROM app_users JOIN (SELECT DISTINCT vendor_number, {PRODUCT} FROM {SALES}) s USING (vendor_number)
+JOIN ({RECOMMENDATION_ENGINE}) r ON {same(PRODUCT, "s", "r")}
 WHERE user_role = 'vendor' AND NOT (r.brand IS NULL AND r.description IS NULL AND r.size IS NULL)"""

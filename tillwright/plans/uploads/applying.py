@@ -19,7 +19,7 @@ from tillwright.operators.totals import stack, sum_by
 from tillwright.plans.ledgers import SOLD, monthly_totals
 from tillwright.plans.loads.facts import UPLOAD_ORIGIN, UPLOAD_RECEIPTS, load_sales
 from tillwright.plans.loads.rules import SALES_RULES
-from tillwright.plans.resuming import input_stamp, unless_current
+from tillwright.plans.resuming import Inputs, unless_current
 from tillwright.plans.uploads.parsing import is_sales_upload, sales_lines, screen_files
 from tillwright.sources.datasets import SALES, UPLOADS
 from tillwright.sources.tables import Source, read_table
@@ -126,7 +126,7 @@ def upload_dashboard_refresh(spark: SparkSession, source: Source, warehouse: War
         change.replace(DASHBOARD_TOTALS, base.withColumns(nothing_added))
         change.withdraw(f"{DASHBOARD_TOTALS}_uploads")
 
-    unless_current(warehouse, f"{DASHBOARD_TOTALS}_base", input_stamp(warehouse, source, [SALES]), start_over)
+    unless_current(warehouse, [f"{DASHBOARD_TOTALS}_base"], Inputs(warehouse, source).stamp([SALES]), start_over)
     return merge_into_dashboard(warehouse, read_table(spark, source, UPLOADS))
 
 
@@ -135,17 +135,16 @@ def merge_into_archive(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     seen = f"{ARCHIVE}_uploads"
     version = ("upload_id", "uploaded_at", "dataset", "data_rows", "csv_text")
     with warehouse.change() as change:
-        files = screen_files(_unseen(uploads, change, seen))
-        named = files.select(F.substring_index("file_name", "/", -1).alias("stored_name"), *version, "status")
-        valid = pin(named).where(F.col("status") == "valid").drop("status")
-        contenders = [valid.withColumn("versions", F.lit(1))]
+        new = _unseen(uploads, change, seen).withColumn("stored_name", F.substring_index("file_name", "/", -1))
+        valid = screen_files(new).where(F.col("status") == "valid")
+        contenders = [valid.select("stored_name", *version, F.lit(1).alias("versions"))]
         if ARCHIVE in change:
-            names = valid.select("stored_name").distinct()
+            names = new.select("stored_name").distinct()
             contenders.append(change.read(ARCHIVE).join(names, "stored_name", "left_semi"))
         latest = F.max_by(F.struct(*version), F.struct("uploaded_at", "upload_id")).alias("latest")
         winners = stack(contenders).groupBy("stored_name").agg(latest, F.sum("versions").alias("versions"))
         change.upsert(ARCHIVE, winners.select("stored_name", "latest.*", "versions"), ["stored_name"])
-        change.append(seen, valid.select("upload_id"))
+        change.append(seen, new.select("upload_id"))
     return change.read(ARCHIVE)
 
 

@@ -4,6 +4,7 @@ import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwright.functions.parsing import parse_exported
@@ -19,7 +20,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # Spark reads "" as null too, unless null is given some other spelling.
-READ_OPTIONS = {**_DIALECT, "nullValue": "\x00"}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\x00"}
 
 
 def write_csv(rows: DataFrame, folder: str, **options: str | int) -> None:
@@ -29,7 +30,7 @@ def write_csv(rows: DataFrame, folder: str, **options: str | int) -> None:
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=True, mode="FAILFAST").csv(paths)
+    return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=True, mode="FAILFAST").csv(paths)
 
 
 def read_export(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = False) -> DataFrame:
@@ -39,19 +40,25 @@ def read_export(spark: SparkSession, path: str, dataset: Dataset, multiline: boo
     null; text is not trimmed. ``multiline`` allows line breaks in quoted cells, at the price of reading
     each file in one task.
     """
-    header = checked_header(spark, path, dataset)
+    header = _checked_header(spark, path, dataset)
     names = _usable_names(header, dataset)
-    reader = spark.read.schema(text_schema(names)).options(**READ_OPTIONS, multiLine=multiline)
+    reader = spark.read.schema(_text_schema(names)).options(**_READ_OPTIONS, multiLine=multiline)
     # Unless the schema is enforced, Spark stops at any part whose header differs from it.
     cells = reader.option("enforceSchema", names != header).csv(path)
     if "line_no" not in dataset.columns:
-        return with_types(cells, dataset)
+        return _with_types(cells, dataset)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = with_types(cells.withColumn("_place", place), dataset, "_place")
+    placed = _with_types(cells.withColumn("_place", place), dataset, "_place")
     return with_position(placed, ["_place"], "line_no").select(*dataset.columns)
 
 
-def checked_header(spark: SparkSession, path: str, dataset: Dataset) -> list[str]:
+def stream_export(reader: DataStreamReader, path: str, dataset: Dataset, multiline: bool = False) -> DataFrame:
+    """Read arriving parts of an export as typed columns. Each must have exactly the dataset's header."""
+    reader = reader.schema(_text_schema(dataset.headers)).options(**_READ_OPTIONS, multiLine=multiline)
+    return _with_types(reader.option("enforceSchema", False).csv(path), dataset)
+
+
+def _checked_header(spark: SparkSession, path: str, dataset: Dataset) -> list[str]:
     """The export's column names. Raises ``CheckFailed`` with the names of any required ones that are absent."""
     first = spark.read.text(path).where(F.trim("value") != "").first()
     header = next(csv.reader([first.value])) if first else []
@@ -59,11 +66,11 @@ def checked_header(spark: SparkSession, path: str, dataset: Dataset) -> list[str
     return header
 
 
-def text_schema(names: list[str]) -> StructType:
+def _text_schema(names: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def with_types(cells: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
+def _with_types(cells: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
     """From text columns under their CSV headers to the dataset's names and types."""
     typed = [parse_exported(F.col(field.header), field.kind).alias(field.name) for field in dataset.csv_fields]
     return cells.select(*kept, *typed)

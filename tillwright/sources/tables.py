@@ -5,25 +5,24 @@ Every job takes a ``source``: the path of a folder, a mapping from table names t
 """
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.errors import MissingInput
 from tillwright.operators.audit import require_columns
-from tillwright.sources import csv_files, files
-from tillwright.sources.datasets import Dataset
+from tillwright.sources import csv_files, dropped_files, files
+from tillwright.sources.datasets import UPLOADS, Dataset
 
 
 class TableSource(Protocol):
     def input_table(self, dataset: Dataset) -> DataFrame:
         """The dataset's rows, with exactly its columns."""
 
-    def input_version(self, datasets: Sequence[Dataset]) -> str | None:
-        """A value that changes whenever these datasets do, or None if that cannot be told."""
+    def input_version(self, dataset: Dataset) -> str | None:
+        """A value that changes whenever the dataset does, or None if that cannot be told."""
 
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | TableSource
@@ -31,14 +30,18 @@ Source = str | os.PathLike | Mapping[str, DataFrame] | TableSource
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that holds each dataset as ``<table>.parquet`` or else as ``<export>.csv``, in one file or in parts."""
+    """A folder that holds each dataset as ``<table>.parquet`` or else as ``<export>.csv``, in one file or in parts.
+
+    Uploads may instead be the files themselves, as ``uploads/<dataset>/<file name>``.
+    """
 
     spark: SparkSession
     path: str
     multiline_csv: bool = False
 
     def locate(self, dataset: Dataset) -> str:
-        names = [f"{dataset.table}.parquet", *([f"{dataset.export}.csv"] if dataset.export else [])]
+        other_form = UPLOADS.table if dataset is UPLOADS else dataset.export and f"{dataset.export}.csv"
+        names = [name for name in (f"{dataset.table}.parquet", other_form) if name]
         for name in names:
             if files.exists(self.spark, f"{self.path}/{name}"):
                 return f"{self.path}/{name}"
@@ -46,29 +49,26 @@ class Folder:
 
     def input_table(self, dataset: Dataset) -> DataFrame:
         path = self.locate(dataset)
-        if path.endswith(".csv"):
-            return csv_files.read_export(self.spark, path, dataset, self.multiline_csv)
-        return conform(self.spark.read.parquet(path), dataset)
+        if path.endswith(".parquet"):
+            return conform(self.spark.read.parquet(path), dataset)
+        if dataset is UPLOADS:
+            return dropped_files.read_uploads(self.spark.read, path)
+        return csv_files.read_export(self.spark, path, dataset, self.multiline_csv)
 
     def input_stream(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
-        """The dataset's present and future files. CSV files must have exactly the dataset's header."""
+        """The dataset's present and future files, however old they are when they arrive."""
         path = self.locate(dataset)
-        is_csv = path.endswith(".csv")
-        if not files.is_folder(self.spark, path):
-            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            parent, _, name = path.rpartition("/")
-            path = f"{parent}/{{{name}}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # A file counts however old it is when it arrives.
-        reader = reader.option("maxFileAge", "36500d")
-        if not is_csv:
-            return reader.schema(dataset.schema).parquet(path)
-        reader = reader.schema(csv_files.text_schema(dataset.headers))
-        return csv_files.with_types(reader.options(**csv_files.READ_OPTIONS, enforceSchema=False).csv(path), dataset)
-
-    def input_version(self, datasets: Sequence[Dataset]) -> str:
-        listing = files.fingerprint(self.spark, [self.locate(dataset) for dataset in datasets])
-        return f"{listing} multiline={self.multiline_csv}"
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+        pattern = path if files.is_folder(self.spark, path) else f"{path[:-1]}[{path[-1]}]"
+        if path.endswith(".parquet"):
+            return reader.schema(dataset.schema).parquet(pattern)
+        if dataset is UPLOADS:
+            return dropped_files.read_uploads(reader, path)
+        return csv_files.stream_export(reader, pattern, dataset, self.multiline_csv)
+
+    def input_version(self, dataset: Dataset) -> str:
+        return f"{files.fingerprint(self.spark, [self.locate(dataset)])} multiline={self.multiline_csv}"
 
 
 @dataclass(frozen=True)
@@ -82,18 +82,10 @@ class Frames:
             raise MissingInput(f"No DataFrame was given for {dataset.table}")
         return conform(self.frames[dataset.table], dataset)
 
-    def input_version(self, datasets: Sequence[Dataset]) -> None:
+    def input_version(self, dataset: Dataset) -> None:
         return None
 
 
-class OpenedOnce:
-    """A source whose files are listed only once, so that all steps of a job see the same ones."""
-
-    def __init__(self, source: TableSource):
-        self.input_table = cache(source.input_table)
-        self.input_version = source.input_version
-
-
 def conform(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Exactly the dataset's columns, in its order and with its types."""
     require_columns(dataset.table, rows.columns, dataset.columns)

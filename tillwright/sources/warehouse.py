@@ -72,9 +72,9 @@ class Snapshot:
             return _latest_rows([spark.read.schema(schema).parquet(path) for path in paths], table.keys)
         return spark.read.schema(schema).parquet(*paths)
 
-    def is_made_from(self, inputs: str | None, *names: str) -> bool:
-        """Whether these tables were built from exactly these inputs and have not been changed since."""
-        return inputs is not None and all(name in self and self.tables[name].made_from == inputs for name in names)
+    def is_made_from(self, stamp: str | None, *names: str) -> bool:
+        """Whether these tables were built from the inputs with this stamp and have not been changed since."""
+        return stamp is not None and all(name in self and self.tables[name].made_from == stamp for name in names)
 
 
 class Change(Snapshot):
@@ -188,9 +188,8 @@ class Warehouse:
     def input_table(self, dataset: Dataset) -> DataFrame:
         return conform(self.read(dataset.loaded), dataset)
 
-    def input_version(self, datasets: Sequence[Dataset]) -> str:
-        snapshot = self.snapshot()
-        return str([snapshot.paths(dataset.loaded) for dataset in datasets])
+    def input_version(self, dataset: Dataset) -> str:
+        return " ".join(self.snapshot().paths(dataset.loaded))
 
     def _try_publishing(self, before: Snapshot, written: Mapping[str, StoredTable | None]) -> bool:
         with _publishing:
