@@ -16,13 +16,13 @@ from tillwright.operators.totals import sum_by
 from tillwright.plans.intelligence import playbook
 from tillwright.plans.intelligence.products import inventory_universe, stock_table, with_stock_risk
 from tillwright.plans.intelligence.screening import with_opportunities, with_recommendations
-from tillwright.plans.ledgers import BOUGHT, CLOSING, PRODUCT, SOLD, measures_of
+from tillwright.plans.ledgers import BOUGHT, CLOSING, PRODUCT, SOLD, TRADE_AND_STOCK, measures_of
 from tillwright.plans.publishing import DerivedTable, ResultTable, publish
 from tillwright.sources.tables import Source
 from tillwright.sources.warehouse import Warehouse
 
-_LEDGERS = (SOLD, BOUGHT, CLOSING)
-_TOTALS = measures_of(_LEDGERS)
+_LISTED_LEDGERS = (SOLD, BOUGHT, CLOSING)
+_TOTALS = measures_of(_LISTED_LEDGERS)
 _PRODUCT = ("product_key", *PRODUCT.keys, "classification")
 _SCREENED_BY = (*_TOTALS, "end_inventory_present", "inventory_quantity_change", "risk_signal_count")
 _SIGNALS = (
@@ -59,7 +59,7 @@ OPPORTUNITY_STAGE = DerivedTable(
     reads="inventory_intelligence",
     needs=("product_key", *_SCREENED_BY),
     derive=with_opportunities,
-    adds_up=_LEDGERS,
+    adds_up=TRADE_AND_STOCK,
     forbidden=_never_null("product_key", *_SIGNALS, *_OPPORTUNITY),
     highest_first=("risk_signal_count", "end_inventory_value"),
 )
@@ -69,7 +69,7 @@ RECOMMENDATION_STAGE = DerivedTable(
     reads=OPPORTUNITY_STAGE.name,
     needs=("product_key", *_SCREENED_BY, *_OPPORTUNITY),
     derive=with_recommendations,
-    adds_up=_LEDGERS,
+    adds_up=TRADE_AND_STOCK,
     forbidden=_never_null("product_key", *_RECOMMENDATION),
     highest_first=("recommendation_priority_score", "risk_signal_count", "sales_revenue", "end_inventory_value"),
 )
@@ -79,7 +79,7 @@ LIST_STAGE = DerivedTable(
     reads=RECOMMENDATION_STAGE.name,
     needs=_LIST,
     derive=ranked_list,
-    adds_up=_LEDGERS,
+    adds_up=_LISTED_LEDGERS,
     forbidden=_never_null("product_key", "list_position"),
     highest_first=_LIST_ORDER,
 )

@@ -104,10 +104,9 @@ class DerivedTable(ResultTable):
         published = warehouse.snapshot()
 
         def build(change: Change) -> None:
-            rows = published.read(self.reads)
-            require_columns(self.reads, rows.columns, self.needs)
-            controls = control_totals(rows, measures_of(self.adds_up))
-            self._write(change, self.derive(rows, *self.parameters), [controls])
+            rows, measures = published.read(self.reads), measures_of(self.adds_up)
+            require_columns(self.reads, rows.columns, sorted({*self.needs, *measures}))
+            self._write(change, self.derive(rows, *self.parameters), [control_totals(rows, measures)])
 
         self._refresh(warehouse, stamp(published.paths(self.reads), self.parameters), build)
 

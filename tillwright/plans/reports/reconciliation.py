@@ -1,11 +1,12 @@
-"""Where the books disagree: stock against its movements, and orders against their invoices."""
+"""Where the books disagree: stock against its movements, orders against invoices, reports against the ledgers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import first_match
+from tillwright.functions.arithmetic import money_total, percent, total
+from tillwright.functions.columns import first_match, named
 from tillwright.functions.text import empty_as_null, trimmed
-from tillwright.operators.totals import stack, sum_by
+from tillwright.operators.totals import aggregate_to_rows, stack, sum_by
 from tillwright.plans.ledgers import BOUGHT, CLOSING, OPENING, SOLD, Grain, Ledger, totals
 from tillwright.sources.datasets import INVOICES, PURCHASES
 from tillwright.sources.tables import Source, read_table
@@ -23,6 +24,13 @@ _ORDERED = Ledger(
 _INVOICED = Ledger(
     INVOICES, {"invoice_count": "count(*)", "invoice_quantity": "sum(quantity)", "invoice_dollars": "sum(dollars)"}
 )
+# The columns without which some reports leave a row out.
+_REPORT_KEYS = {
+    SOLD: ("sales_date", "store_number", "vendor_number", "classification"),
+    BOUGHT: ("po_date", "store_number", "vendor_number", "classification", "po_number"),
+    OPENING: ("inventory_id", "store_number", "brand"),
+    CLOSING: ("inventory_id", "store_number", "brand"),
+}
 
 
 def stock_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,3 +60,34 @@ def po_invoice_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         "matched",
     )
     return totals(spark, source, _ORDER, _ORDERED, _INVOICED).withColumn("status", status)
+
+
+def unattributed_amounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Why a report adds up to less than the headline totals: the rows, units and value that lack its key.
+
+    For instance, the monthly sales plus the row for raw_sales and sales_date equal the revenue of the business.
+    """
+
+    def lacks(key: str) -> Column:
+        return F.isnull(empty_as_null(trimmed(key)) if key == "inventory_id" else key)
+
+    def gaps(ledger: Ledger, keys: tuple[str, ...]) -> DataFrame:
+        rows = read_table(spark, source, ledger.dataset)
+        amounts = ledger.named("units", "value").plus(lines="count(*)")
+        return aggregate_to_rows(
+            amounts.subtotals(rows, *named({key: lacks(key) for key in keys})),
+            (
+                {
+                    "source": ledger.dataset.table,
+                    "missing_key": key,
+                    "row_count": total(F.when(F.col(key), F.col("lines"))),
+                    "quantity_total": total(F.when(F.col(key), F.col("units"))),
+                    "value_total": money_total(F.when(F.col(key), F.col("value"))),
+                    "source_value": money_total("value"),
+                }
+                for key in keys
+            ),
+        )
+
+    found = stack(gaps(ledger, keys) for ledger, keys in _REPORT_KEYS.items())
+    return found.withColumn("value_percent", percent("value_total", "source_value"))

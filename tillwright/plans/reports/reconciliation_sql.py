@@ -1,6 +1,18 @@
-"""The reconciliations of stock and of invoices in DuckDB SQL."""
+"""The reconciliations of stock, invoices and report totals in DuckDB SQL."""
 
-from tillwright.plans.ledgers_sql import CLOSING, OPENING, PURCHASES, SALES, money, outer_join, units
+from tillwright.plans.ledgers_sql import (
+    CLOSING,
+    OPENING,
+    PURCHASES,
+    SALES,
+    STOCK_VALUE,
+    TRIMMED,
+    money,
+    outer_join,
+    ratio,
+    union_all,
+    units,
+)
 
 STOCK_RECONCILIATION = f"""
 SELECT nullif(id, '') AS inventory_id, {units("opening")} AS begin_quantity, {units("bought")} AS purchased_quantity,
@@ -28,3 +40,25 @@ SELECT *, CASE WHEN invoice_count = 0 THEN 'no_invoice' WHEN line_count = 0 THEN
                WHEN line_quantity <> invoice_quantity THEN 'quantity_differs'
                WHEN abs(line_dollars - invoice_dollars) >= 0.01 THEN 'dollars_differ' ELSE 'matched' END AS status
 FROM {_ORDERS}"""
+
+
+def _unattributed(table: str, quantity: str, value: str, key: str) -> str:
+    missing = "coalesce(inventory_id, '') = ''" if key == "inventory_id" else f"{key} IS NULL"
+    return f"""
+    SELECT *, 100 * {ratio("value_total", "source_value")} AS value_percent
+    FROM (SELECT '{table}' AS source, '{key}' AS missing_key, count(*) AS row_count,
+                 {units(quantity)} AS quantity_total, {money(value)} AS value_total,
+                 (SELECT {money(value)} FROM {table}) AS source_value
+          FROM {TRIMMED[table]} WHERE {missing})"""
+
+
+UNATTRIBUTED_AMOUNTS = union_all(
+    _unattributed(table, quantity, value, key)
+    for table, quantity, value, keys in (
+        ("raw_sales", "sales_quantity", "sales_dollars", "sales_date store_number vendor_number classification"),
+        ("raw_purchases", "quantity", "dollars", "po_date store_number vendor_number classification po_number"),
+        ("begin_inventory", "on_hand", STOCK_VALUE, "inventory_id store_number brand"),
+        ("end_inventory", "on_hand", STOCK_VALUE, "inventory_id store_number brand"),
+    )
+    for key in keys.split()
+)
