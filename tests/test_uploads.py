@@ -23,6 +23,7 @@ from tillwright.plans.uploads.applying import (
 from tillwright.plans.uploads.applying_sql import UPLOAD_ARCHIVE_UPSERT
 from tillwright.plans.uploads.parsing import LINES_PER_BLOCK, upload_prepare_sales, upload_validate_files
 from tillwright.sources.datasets import SALES, UPLOADS
+from tillwright.sources.warehouse import Warehouse
 from tillwright.streaming.jobs import stream_uploaded_sales
 
 SALE = row(SALES)
@@ -92,6 +93,12 @@ def test_uploads_can_be_applied_again_after_a_new_export(spark, folder, warehous
     assert warehouse.read("sales").count() == 4
 
 
+def test_a_warehouse_is_not_loaded_from_itself_which_would_forget_its_uploads(spark, folder, warehouse):
+    ingest_uploaded_sales(spark, folder, warehouse)
+    with pytest.raises(CheckFailed, match="from itself"):
+        load_sales(spark, Warehouse(spark, warehouse.root), warehouse)
+
+
 def test_uploads_may_be_files_in_a_folder_per_dataset(spark, tmp_path, warehouse):
     def drop(name, text):
         (tmp_path / "uploads" / name).parent.mkdir(parents=True, exist_ok=True)

@@ -19,9 +19,8 @@ NO_CITY = ("", "nan", "None")
 def distinct_values(
     spark: SparkSession, source: Source, datasets: Sequence[Dataset], columns: Sequence[str]
 ) -> DataFrame:
-    """The distinct trimmed combinations of some columns over several tables. Each spelling is trimmed once."""
-    spellings = stack(read_table(spark, source, dataset).select(*columns) for dataset in datasets).distinct()
-    return trim_text(spellings).distinct()
+    """The distinct trimmed combinations of some columns over several tables."""
+    return trim_text(stack(read_table(spark, source, dataset).select(*columns) for dataset in datasets)).distinct()
 
 
 def vendor_names(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,8 +15,8 @@ from tillwright.operators.overlap import occurs_in, overlap, row_counts
 from tillwright.operators.totals import aggregate_to_rows, sum_by
 from tillwright.plans.ledgers import PRODUCT
 from tillwright.plans.masters import distinct_values, product_master
-from tillwright.sources.datasets import ACTIVITY, PRICE_LIST, PURCHASES, SALES, Dataset
-from tillwright.sources.tables import Source, read_table
+from tillwright.sources.datasets import ACTIVITY, PRICE_LIST, PURCHASES, SALES
+from tillwright.sources.tables import Source, read_tables
 from tillwright.sources.warehouse import Warehouse
 
 _MASTER = PRICE_LIST.table
@@ -125,10 +125,10 @@ def dq_price_match(spark: SparkSession, source: Source) -> DataFrame:
     """Every purchased pair of brand and vendor, whether the price list covers it, and the share that it covers."""
     pair = ["brand", "vendor_number"]
     complete = F.isnotnull("brand") & F.isnotnull("vendor_number")
-    tables = {name: rows.where(complete) for name, rows in _tables(spark, source, (PURCHASES, PRICE_LIST)).items()}
     purchased = F.isnotnull(PURCHASES.table)
     pairs = pin(
-        row_counts(tables, [*pair, "vendor_name"])
+        row_counts(read_tables(spark, source, (PURCHASES, PRICE_LIST)), [*pair, "vendor_name"])
+        .where(complete)
         .groupBy(*pair)
         .agg(
             F.min(F.when(purchased, trimmed("vendor_name"))).alias("vendor_name"),
@@ -141,20 +141,16 @@ def dq_price_match(spark: SparkSession, source: Source) -> DataFrame:
     return pairs.withColumn("match_percent", pairs.agg(F.avg(F.col("in_price_list").cast("int")) * 100).scalar())
 
 
-def _tables(spark: SparkSession, source: Source, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
-    return {dataset.table: read_table(spark, source, dataset) for dataset in datasets}
-
-
 def _counts_by_spelling(spark: SparkSession, source: Source) -> DataFrame:
     """Rows per table and trimmed product. All rows without a brand are one product."""
-    counts = row_counts(_tables(spark, source, (SALES, PURCHASES, PRICE_LIST)), PRODUCT.keys)
+    counts = row_counts(read_tables(spark, source, (SALES, PURCHASES, PRICE_LIST)), PRODUCT.keys)
     spelled = {text: F.when(F.isnotnull("brand"), trimmed(text)) for text in ("description", "size")}
     return sum_by(counts.withColumns(spelled), PRODUCT.keys)
 
 
 def _keyed_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Rows per table and trimmed product, with the normalized ``match_key``."""
-    counts = row_counts(_tables(spark, source, (*ACTIVITY, PRICE_LIST)), PRODUCT.keys)
+    counts = row_counts(read_tables(spark, source, (*ACTIVITY, PRICE_LIST)), PRODUCT.keys)
     return sum_by(trim_text(counts), PRODUCT.keys).withColumn("match_key", complete_product_key())
 
 

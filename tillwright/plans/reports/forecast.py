@@ -76,13 +76,13 @@ def store_product_sales_forecast(spark: SparkSession, source: Source, horizon: i
     aggregation with map-side combining, so no series is ever gathered or sorted.
     """
     sales = read_table(spark, source, SALES).where(F.col("sales_date").isNotNull())
-    dated = sales.withColumn("month_start", F.trunc("sales_date", "month"))
-    months = pin(_numbered(_monthly_series(spark, source).select("month_start")))
+    month_start = F.trunc("sales_date", "month").alias("month_start")
+    months = pin(_numbered(sales.select(month_start).distinct()))
     month_count = months.count()
 
     # The calendar bounds the number of months, and so the broadcast.
-    lines = dated.where(F.col("store_number").isNotNull() & F.col("brand").isNotNull())
-    lines = lines.join(F.broadcast(months), "month_start")
+    lines = sales.where(F.col("store_number").isNotNull() & F.col("brand").isNotNull())
+    lines = lines.select("*", month_start).join(F.broadcast(months), "month_start")
     # A series' months are counted as bits, 64 to a word, which spares a distinct count's second shuffle.
     word, bit = F.expr("month_number div 64"), F.expr("shiftleft(1L, month_number % 64)")
     months_seen = sum(

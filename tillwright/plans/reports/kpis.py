@@ -7,12 +7,13 @@ from tillwright.functions.arithmetic import percent, ratio
 from tillwright.operators.totals import stack, sum_by
 from tillwright.plans.ledgers import BOUGHT, BUSINESS, CLOSING, OPENING, PRODUCT, SOLD, TRADE_AND_STOCK, Ledger, totals
 from tillwright.plans.masters import distinct_values, vendor_names
-from tillwright.sources.datasets import INVENTORIES, PRICE_LIST
-from tillwright.sources.tables import Source, read_table
+from tillwright.sources.datasets import ACTIVITY, EXPORTS, INVENTORIES, PRICE_LIST
+from tillwright.sources.tables import Source, read_table, read_tables
 
 
 def overall_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """One row of totals and master counts, and whether opening stock + purchases - sales equals closing stock."""
+    source = read_tables(spark, source, EXPORTS)
     ledgers = (SOLD.plus(sales_rows="count(*)"), BOUGHT.plus(purchase_rows="count(*)"), OPENING, CLOSING)
     kpis = _one_row(
         spark,
@@ -42,7 +43,7 @@ def overall_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 def business_health(spark: SparkSession, source: Source) -> DataFrame:
     """One row of twelve indicators that relate sales, purchases, stock and the number of stores."""
-    kpis = _one_row(spark, source, TRADE_AND_STOCK)
+    kpis = _one_row(spark, read_tables(spark, source, ACTIVITY), TRADE_AND_STOCK)
     return with_health_indicators(kpis).drop(*kpis.columns)
 
 

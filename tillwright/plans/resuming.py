@@ -23,9 +23,9 @@ class Inputs:
     """A source as one run sees it. Each dataset is opened once, so all steps and their audits read the same files."""
 
     def __init__(self, warehouse: Warehouse, source: Source):
-        opened = open_source(warehouse.spark, source)
-        self._table = cache(opened.input_table)
-        self._version = cache(opened.input_version)
+        self.source = open_source(warehouse.spark, source)
+        self._table = cache(self.source.input_table)
+        self._version = cache(self.source.input_version)
         self._has_later_runs = not warehouse.is_scratch
         self._opening = defaultdict(threading.Lock)
 

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load then writes its loaded and rejected rows side by side, instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Checkpoints go when the DataFrames that read them do.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their generated code, but a chain of them overflows the default 100 entries.

@@ -5,7 +5,7 @@ Every job takes a ``source``: the path of a folder, a mapping from table names t
 """
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -102,6 +102,11 @@ def read_table(spark: SparkSession, source: Source, dataset: Dataset) -> DataFra
     return open_source(spark, source).input_table(dataset)
 
 
+def read_tables(spark: SparkSession, source: Source, datasets: Iterable[Dataset]) -> dict[str, DataFrame]:
+    """Several tables by name. The result is a source too, whose tables need not be opened again."""
+    return {dataset.table: read_table(spark, source, dataset) for dataset in datasets}
+
+
 def read_stream(spark: SparkSession, source: Source, dataset: Dataset, files_per_batch: int) -> DataFrame:
     """The dataset's files in the source folder, as they arrive."""
     folder = open_source(spark, source)

@@ -16,7 +16,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,14 +150,18 @@ class Warehouse:
         self.is_scratch = root is None
         self.root = files.scratch_folder(spark) if root is None else os.fspath(root).rstrip("/")
         self.business_id = business_id
-        self._last_seen = 0
+        self._last_seen: tuple[int, dict[str, StoredTable]] = (0, {})
 
     def folder(self, name: str) -> str:
         """This business's place under ``name``, for what Spark manages itself, such as a stream's progress."""
         return f"{self.root}/{name}/business_id={self.business_id}"
 
+    def is_same_as(self, other: object) -> bool:
+        return isinstance(other, Warehouse) and (other.root, other.business_id) == (self.root, self.business_id)
+
     def snapshot(self) -> Snapshot:
-        return Snapshot(self, self._tables(self._latest_number()))
+        _, tables = self._latest_manifest()
+        return Snapshot(self, tables)
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -179,7 +183,7 @@ class Warehouse:
     def superseded_folders(self) -> list[str]:
         """The folders that no table uses: earlier versions, and what refused or stopped jobs had written.
 
-        The warehouse never deletes them. That is safe to do whenever no job or reader is running.
+        The warehouse leaves them in place. They can safely be deleted whenever no job or reader is running.
         """
         used = {folder.split("/part=")[0] for table in self.snapshot().tables.values() for folder in table.folders}
         written = files.matching(self.spark, f"{self.folder('*')}/{'[0-9a-f]' * 32}")
@@ -192,32 +196,35 @@ class Warehouse:
         return " ".join(self.snapshot().paths(dataset.loaded))
 
     def _try_publishing(self, before: Snapshot, written: Mapping[str, StoredTable | None]) -> bool:
+        """Create the next manifest. Returns False if another application was quicker."""
         with _publishing:
-            number = self._latest_number()
-            current = self._tables(number)
+            number, current = self._latest_manifest()
             contested = [name for name in written if current.get(name) != before.tables.get(name)]
             if contested:
                 raise ConcurrentChange(f"Another job changed {', '.join(contested)}; run this one again")
-            manifest = {name: asdict(table) for name, table in {**current, **written}.items() if table}
-            return files.create_text(self.spark, self._manifest(number + 1), json.dumps(manifest))
-
-    def _manifest(self, number: int) -> str:
-        return f"{self.folder('_published')}/{number:012d}.json"
+            tables = {name: table for name, table in {**current, **written}.items() if table}
+            if not files.create_text(self.spark, self._manifest_path(number + 1), json.dumps(tables, default=vars)):
+                return False
+            self._last_seen = number + 1, tables
+            return True
 
-    def _tables(self, number: int) -> dict[str, StoredTable]:
-        manifest = json.loads(files.read_text(self.spark, self._manifest(number))) if number else {}
-        return {name: StoredTable(**entry) for name, entry in manifest.items()}
-
-    def _latest_number(self) -> int:
+    def _latest_manifest(self) -> tuple[int, dict[str, StoredTable]]:
         """Manifests are numbered without gaps, so doubling steps find the last one without listing them all."""
-        number, step = self._last_seen, 1
+        known, tables = self._last_seen
+        number, step = known, 1
         while step:
-            if files.exists(self.spark, self._manifest(number + step)):
+            if files.exists(self.spark, self._manifest_path(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        self._last_seen = number
-        return number
+        if number > known:
+            entries = json.loads(files.read_text(self.spark, self._manifest_path(number)))
+            tables = {name: StoredTable(**entry) for name, entry in entries.items()}
+            self._last_seen = number, tables
+        return number, tables
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.folder('_published')}/{number:012d}.json"
 
 
 def _latest_rows(generations: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
