@@ -76,3 +76,11 @@ def test_tables_are_listed_with_folders_that_any_reader_can_use(spark, warehouse
     assert (name, spark.read.parquet(path).count()) == ("numbers", 2)
     assert main(["tables", "--warehouse", warehouse.root, "--superseded"], spark) == 0
     assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1
+
+
+def test_any_result_can_be_filtered_and_sorted_into_a_list(spark, tmp_path, capsys):
+    sales = [row(SALES, vendor_number=number, sales_quantity=units) for number, units in enumerate((5, 9, 7, 7), 1)]
+    arguments = f"run vendor_sales --source {write_exports(tmp_path, {SALES: sales})} --where units_sold<9 --rows 2"
+    assert main(f"{arguments} --highest units_sold --lowest vendor_number".split(), spark) == 0
+    listed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "ACME" in line]
+    assert listed == ["3", "4"]

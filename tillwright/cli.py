@@ -11,11 +11,13 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.catalog import AREAS, Job, all_jobs, jobs_in, summary_of
 from tillwright.errors import CheckFailed, ConcurrentChange, MissingInput
 from tillwright.operators.audit import require
+from tillwright.operators.leaderboards import ties_by
 from tillwright.reporting import log
 from tillwright.session import build_session
 from tillwright.sources import files
@@ -121,6 +123,14 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace, settings: d
 
     accepted = inspect.signature(job).parameters
     result = job(spark, source, **{name: place for name, place in places.items() if name in accepted}, **settings)
+    _deliver(result, options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.where:
+        result = result.where(options.where)
+    if options.highest or options.lowest:
+        result = result.orderBy(*map(F.desc, options.highest), *ties_by(options.lowest))
     if options.csv:
         write_csv(result, options.csv)
     elif options.parquet:
@@ -167,6 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database", metavar="JDBC_URL")
     run.add_argument("--database-properties", metavar="FILE", type=Path, help="JSON with user, password and the like")
     run.add_argument("--set", metavar="NAME=VALUE", action="append", default=[], help="such as horizon=6")
+    run.add_argument("--where", metavar="CONDITION", help="keep the result rows that satisfy this SQL condition")
+    run.add_argument("--highest", metavar="COLUMN", nargs="+", default=[], help="sort the result, highest first")
+    run.add_argument("--lowest", metavar="COLUMN", nargs="+", default=[], help="sort it, or its ties, lowest first")
     writing = run.add_mutually_exclusive_group()
     writing.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder")
     writing.add_argument("--parquet", metavar="FOLDER", help="write the result to this new folder")

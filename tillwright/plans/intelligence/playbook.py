@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 
 class Play(NamedTuple):
+    """An opportunity signal, how soon to review it, and the recommendation that follows from it."""
+
     signal: str
     review: str
     category: str

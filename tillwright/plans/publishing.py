@@ -25,6 +25,8 @@ from tillwright.sources.warehouse import Change, Snapshot, Warehouse
 
 @dataclass(frozen=True, kw_only=True)
 class ResultTable:
+    """A published table with one row per key."""
+
     name: str
     keys: Sequence[str]
     # Further arguments of the function that makes the table. Other values make it anew.

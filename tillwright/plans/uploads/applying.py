@@ -51,7 +51,7 @@ def judge_uploads(uploads: DataFrame, business_id: int) -> JudgedUploads:
         (~is_sales_upload(), "not_sales"),
         (F.col("invalid_rows") > 0, "bad_rows"),
     ]
-    verdicts = files.withColumn("reject_reason", first_match(faults)).drop("status")
+    verdicts = pin(files.withColumn("reject_reason", first_match(faults)).drop("status"))
     rejected = verdicts.where(F.isnotnull("reject_reason")).select("upload_id")
     accepted = attach(lines, rejected, ["upload_id"], "left_anti")
     return JudgedUploads(verdicts, accepted.select("business_id", *SALES.columns, *UPLOAD_ORIGIN))

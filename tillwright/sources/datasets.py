@@ -8,6 +8,8 @@ AMOUNT = "decimal(18,2)"
 
 
 class Field(NamedTuple):
+    """A column with its Spark type and, if CSV files have it, its name in their header."""
+
     name: str
     kind: str
     header: str | None = None

@@ -18,6 +18,8 @@ from tillwright.sources.datasets import UPLOADS, Dataset
 
 
 class TableSource(Protocol):
+    """What a place must offer for jobs to read from it."""
+
     def input_table(self, dataset: Dataset) -> DataFrame:
         """The dataset's rows, with exactly its columns."""
 
