@@ -112,6 +112,12 @@ def frame(spark, dataset, rows):
     return spark.createDataFrame(arrow_table(dataset, rows), dataset.schema)
 
 
+def source_with(spark, tables):
+    """All six exports as DataFrames. ``tables`` gives, for each row, the values in which it differs from ``row``."""
+    rows = {dataset: [row(dataset, **values) for values in tables.get(dataset, [])] for dataset in EXPORTS}
+    return {dataset.table: frame(spark, dataset, rows[dataset]) for dataset in EXPORTS}
+
+
 def write_tables(folder, tables):
     """A Parquet file for every dataset, empty unless ``tables`` has rows for it."""
     Path(folder).mkdir(parents=True, exist_ok=True)

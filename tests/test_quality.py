@@ -2,23 +2,18 @@
 
 import pytest
 
-from tests.made_up import frame, row
+from tests.made_up import source_with
 from tillwright.plans.quality.identities import vendor_alias_groups
 from tillwright.plans.quality.matching import dq_match_candidates, dq_product_match_normalized, dq_product_match_raw
 from tillwright.plans.quality.profiles import eda_profile
-from tillwright.sources.datasets import EXPORTS, INVOICES, PRICE_LIST, PURCHASES, SALES
-
-
-def source(spark, tables):
-    rows = {dataset: [row(dataset, **values) for values in tables.get(dataset, [])] for dataset in EXPORTS}
-    return {dataset.table: frame(spark, dataset, rows[dataset]) for dataset in EXPORTS}
+from tillwright.sources.datasets import INVOICES, PRICE_LIST, PURCHASES, SALES
 
 
 @pytest.mark.parametrize("by_value", [False, True])
 def test_rows_that_differ_only_in_where_their_text_stands_are_no_repeats(spark, by_value):
     texts = [("ab", None), (None, "ab"), ("a", "b"), ("ab", ""), ("", "ab"), ("b", "a"), (None, None), (None, None)]
     sales = [{"description": description, "size": size} for description, size in texts]
-    profile = eda_profile(spark, source(spark, {SALES: sales}), by_value)
+    profile = eda_profile(spark, source_with(spark, {SALES: sales}), by_value)
     (size,) = profile.where("source = 'raw_sales' AND column_name = 'size'").collect()
     assert (size.row_count, size.null_count, size.duplicate_rows) == (8, 3, 1)
 
@@ -32,7 +27,7 @@ def test_vendors_are_linked_through_names_across_exports_but_not_through_blanks(
         PURCHASES: vendors((5, "BAY"), (2, ""), (3, "ash")),
         INVOICES: vendors((7, "BAY"), (7, "FIR"), (2, None)),
     }
-    groups = vendor_alias_groups(spark, source(spark, tables)).collect()
+    groups = vendor_alias_groups(spark, source_with(spark, tables)).collect()
     assert sorted(groups) == [(1, 1, 1, 0), (2, 2, 1, 0), (3, 3, 1, 1), (5, 5, 3, 3), (7, 5, 3, 3), (9, 5, 3, 3)]
 
 
@@ -40,14 +35,15 @@ def test_candidates_are_the_first_listed_of_the_same_brand_and_size(spark):
     listed = [{"line_no": 20 - number, "description": f"Gin {number}", "size": ".75 L"} for number in range(8)]
     others = [{"line_no": 1, "brand": 2}, {"line_no": 2, "size": "1L"}, {"line_no": 30, "description": "Rum"}]
     tables = {PRICE_LIST: listed + others, SALES: [{"description": "Gin"}, {"description": "RUM!"}]}
-    found = dq_match_candidates(spark, source(spark, tables))
+    found = dq_match_candidates(spark, source_with(spark, tables))
     assert sorted(found.select("source_description", "candidate_no", "master_description").collect()) == [
         ("Gin", place, f"Gin {8 - place}") for place in range(1, 6)
     ]
 
 
 def test_unmatched_products_are_published_beside_their_counts(spark, warehouse):
-    tables = source(spark, {PRICE_LIST: [{}], SALES: [{"description": "GIN"}, {"description": "Rum"}], PURCHASES: [{}]})
+    sales = [{"description": "GIN"}, {"description": "Rum"}]
+    tables = source_with(spark, {PRICE_LIST: [{}], SALES: sales, PURCHASES: [{}]})
     dq_product_match_raw(spark, tables, warehouse)
     dq_product_match_normalized(spark, tables, warehouse)
     assert sorted(warehouse.read("unmatched_spellings").select("side", "description").collect()) == [

@@ -29,6 +29,7 @@ _MOVEMENT = (
     "ending_value",
     "value_change",
 )
+_ITEM = Grain("item", ("inventory_id",))
 _ITEM_ATTRIBUTES = ("store_number", *PRODUCT.keys)
 _BREAKDOWNS = ("status", "quantity_movement", "value_movement")
 
@@ -61,14 +62,22 @@ def inventory_change_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def inventory_top_movers(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
-    """The inventory ids, products and stores whose stock rose or fell most, in units and in value."""
-    keys = ["dimension", "inventory_id", *_ITEM_ATTRIBUTES]
-    items = pin(inventory_begin_vs_end(spark, source).withColumn("dimension", F.lit("item")).select(*keys, *CHANGES))
-    groups = pin(_rolled_up(items, CHANGES).withColumn("inventory_id", F.lit(None).cast("string")))
-    dimensions = [items, *[groups.where(F.col("dimension") == name) for name in ("product", "store")]]
-    lists = stack(leaderboards(members, keys, both_ends(*CHANGES, size=size), MONEY) for members in dimensions)
+    """The inventory ids, products and stores whose stock rose or fell most, in units and in value.
+
+    An entry has only the columns that identify it; the others are null.
+    """
+    items = pin(inventory_begin_vs_end(spark, source).select("inventory_id", *_ITEM_ATTRIBUTES, *CHANGES))
+    groups = pin(_rolled_up(items, CHANGES))
+
+    def lists(grain: Grain) -> DataFrame:
+        members = items if grain is _ITEM else groups.where(F.col("dimension") == grain.name)
+        entries = leaderboards(members, grain.keys, both_ends(*CHANGES, size=size), MONEY)
+        return entries.withColumn("dimension", F.lit(grain.name))
+
     direction = F.when(F.col("direction") == "top", "increase").otherwise("decrease").alias("direction")
-    return lists.select("dimension", "measure", direction, "list_position", *keys[1:], "amount")
+    return stack(map(lists, (_ITEM, PRODUCT, KNOWN_STORE))).select(
+        "dimension", "measure", direction, "list_position", "inventory_id", *_ITEM_ATTRIBUTES, "amount"
+    )
 
 
 def store_inventory_analysis(spark: SparkSession, source: Source) -> DataFrame:

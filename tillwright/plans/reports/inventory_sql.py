@@ -62,7 +62,9 @@ UNION ALL
 SELECT 'store', store_number, NULL, NULL, NULL, {_SUMS}
 FROM items WHERE store_number IS NOT NULL GROUP BY store_number"""
 
-_MOVERS = f"SELECT 'item' AS dimension, * FROM ({INVENTORY_BEGIN_VS_END}) UNION ALL BY NAME ({INVENTORY_CHANGE_ROLLUP})"
+_MOVERS = f"""
+SELECT 'item' AS dimension, inventory_id, quantity_change, value_change FROM ({INVENTORY_BEGIN_VS_END})
+UNION ALL BY NAME ({INVENTORY_CHANGE_ROLLUP})"""
 _MOVER_KEYS = f"inventory_id, store_number, {PRODUCT}"
 
 INVENTORY_TOP_MOVERS = f"WITH movers AS ({_MOVERS}) " + union_all(
