@@ -21,6 +21,10 @@ from tillwright.sources.datasets import PURCHASES, SALES
 from tillwright.sources.tables import Source
 from tillwright.sources.warehouse import Warehouse
 
+_VENDOR_IN_STORE = Grain("vendor in store", STORE.keys + VENDOR.keys, is_fine=True)
+_PRODUCT_IN_STORE = Grain("product in store", STORE.keys + PRODUCT.keys, is_fine=True)
+_PRODUCT_OF_VENDOR = Grain("product of vendor", VENDOR.keys + PRODUCT.keys)
+
 
 def vendor_intelligence(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes each vendor's sales, purchases, shares, unit values and median segment."""
@@ -37,28 +41,28 @@ def store_intelligence(spark: SparkSession, source: Source, warehouse: Warehouse
 
 def cross_vendor_store(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes sales against purchases for every vendor in every store, with shares and a supply signal."""
-    table = _trade_table("cross_vendor_store", STORE.keys + VENDOR.keys, _supply_and_shares)
+    table = _trade_table("cross_vendor_store", _VENDOR_IN_STORE, _supply_and_shares)
     return publish(spark, source, warehouse, table.with_csv())
 
 
 def cross_store_product(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes sales against purchases for every product in every store, with a supply signal."""
-    table = _trade_table("cross_store_product", STORE.keys + PRODUCT.keys, _supply)
+    table = _trade_table("cross_store_product", _PRODUCT_IN_STORE, _supply)
     return publish(spark, source, warehouse, table.with_csv())
 
 
 def cross_vendor_product(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publishes sales against purchases for every product of every vendor, with a supply signal."""
-    table = _trade_table("cross_vendor_product", VENDOR.keys + PRODUCT.keys, _supply)
+    table = _trade_table("cross_vendor_product", _PRODUCT_OF_VENDOR, _supply)
     return publish(spark, source, warehouse, table.with_csv())
 
 
 def vendor_table() -> ComputedTable:
-    return _trade_table("vendor_intelligence", VENDOR.keys, lambda vendors: _profile(vendors, "vendor_segment"))
+    return _trade_table("vendor_intelligence", VENDOR, lambda vendors: _profile(vendors, "vendor_segment"))
 
 
 def store_table() -> ComputedTable:
-    return _trade_table("store_intelligence", STORE.keys, _store_profile)
+    return _trade_table("store_intelligence", STORE, _store_profile)
 
 
 def quantity_balance() -> Column:
@@ -74,13 +78,13 @@ def unit_ratios(otherwise: float | None) -> dict[str, Column]:
     }
 
 
-def _trade_table(name: str, keys: tuple[str, ...], describe: Callable[[DataFrame], DataFrame]) -> ComputedTable:
-    """The table of sales and purchase totals per key, with the columns that ``describe`` adds."""
+def _trade_table(name: str, grain: Grain, describe: Callable[[DataFrame], DataFrame]) -> ComputedTable:
+    """The table of sales and purchase totals at a grain, with the columns that ``describe`` adds."""
     return ComputedTable(
         name=name,
-        keys=keys,
+        keys=grain.keys,
         reads=(SALES, PURCHASES),
-        compute=lambda spark, source: describe(totals(spark, source, Grain(name, keys), *TRADE)),
+        compute=lambda spark, source: describe(totals(spark, source, grain, *TRADE)),
         adds_up=TRADE,
         highest_first=["sales_revenue"],
     )

@@ -2,7 +2,7 @@
 
 Totals are taken in two steps. Each table is first summed by its keys exactly as they are spelled, which
 needs no text processing and shrinks hot keys on the map side. Only those subtotals are then trimmed and
-merged across tables.
+merged across tables. The finest grains, whose subtotals are hardly smaller, are trimmed first instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,12 +44,17 @@ class Grain:
     """What one result row stands for.
 
     With ``known_only``, rows whose first key is null are left out. ``null_text`` stands in for null text keys.
+    A grain ``is_fine`` when it has so many keys that trimming every line costs less than a second shuffle.
     """
 
     name: str
     keys: tuple[str, ...]
     known_only: bool = False
     null_text: str | None = None
+    is_fine: bool = False
+
+    def with_clean_keys(self, rows: DataFrame) -> DataFrame:
+        return trim_text(rows if self.null_text is None else rows.fillna(self.null_text))
 
 
 SOLD = Ledger(SALES, {"sales_quantity": "sum(sales_quantity)", "sales_revenue": "sum(sales_dollars)"})
@@ -91,11 +96,9 @@ def totals(spark: SparkSession, source: Source, grain: Grain, *ledgers: Ledger)
         rows = read_table(spark, source, ledger.dataset)
         if grain.known_only:
             rows = rows.where(F.col(grain.keys[0]).isNotNull())
-        parts.append(ledger.subtotals(rows, *grain.keys))
-    subtotals = trim_text(stack(parts))
-    if grain.null_text is not None:
-        subtotals = subtotals.fillna(grain.null_text)
-    return sum_by(subtotals, grain.keys)
+        parts.append(ledger.subtotals(grain.with_clean_keys(rows) if grain.is_fine else rows, *grain.keys))
+    subtotals = stack(parts)
+    return sum_by(subtotals if grain.is_fine else grain.with_clean_keys(subtotals), grain.keys)
 
 
 def totals_by_dimension(spark: SparkSession, source: Source, grains: Sequence[Grain], *ledgers: Ledger) -> DataFrame:

@@ -38,10 +38,9 @@ def stock_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows with a null or blank id are reconciled together, so the differences add up to that of the business.
     """
-    spellings = stack(
-        ledger.subtotals(read_table(spark, source, ledger.dataset), "inventory_id") for ledger in _STOCK_FLOW
-    )
-    items = sum_by(spellings.withColumn("inventory_id", empty_as_null(trimmed("inventory_id"))), ["inventory_id"])
+    item = empty_as_null(trimmed("inventory_id")).alias("inventory_id")
+    flows = stack(ledger.subtotals(read_table(spark, source, ledger.dataset), item) for ledger in _STOCK_FLOW)
+    items = sum_by(flows, ["inventory_id"])
     book_quantity = F.col("begin_quantity") + F.col("purchased_quantity") - F.col("sold_quantity")
     differences = items.withColumn("unexplained_quantity", F.col("end_quantity") - book_quantity)
     return differences.where(F.col("unexplained_quantity") != 0)
