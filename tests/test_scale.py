@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import executed_plan
 from tests.made_up import row, write_exports
+from tillwright.operators.components import component_roots
 from tillwright.operators.lineage import pin, shared_folder
 from tillwright.plans.loads.rules import PURCHASE_RULES, SALES_RULES, TradingPeriod
 from tillwright.plans.reports.comparisons import monthly_purchase_vs_sales, purchase_vs_sales_value
@@ -71,6 +72,11 @@ def test_cells_are_converted_by_code_that_the_jvm_compiles(spark, folder, tmp_pa
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
+def test_size_estimates_do_not_compound_over_the_passes_through_a_chain(spark):
+    roots = component_roots(spark.range(16).selectExpr("id", "id + 1 AS next"))
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
+
+
 def test_pinned_rows_are_in_shared_storage_and_need_their_input_no_more(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/numbers")
     pinned = pin(spark.read.parquet(f"{tmp_path}/numbers"))

@@ -72,7 +72,7 @@ def test_the_price_list_keeps_its_order_across_splits(spark, tmp_path, with_sett
 
 @pytest.mark.parametrize("dataset", [SALES, INVOICES], ids=lambda dataset: dataset.export)
 def test_every_value_survives_csv(spark, tmp_path, dataset):
-    rows = frame(spark, dataset, awkward_tables(seed=2)[dataset])
+    rows = frame(spark, dataset, [*awkward_tables(seed=2)[dataset], row(dataset, vendor_name="\x00")])
     write_csv(rows.toDF(*dataset.headers), f"{tmp_path}/{dataset.export}.csv")
     assert_same_rows(
         read_table(spark, Folder(spark, str(tmp_path), multiline_csv=True), dataset).collect(), rows.collect()

@@ -19,8 +19,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# Spark reads "" as null too, unless null is given some other spelling.
-_READ_OPTIONS = {**_DIALECT, "nullValue": "\x00"}
+# Spark reads "" as null too, unless null is given a spelling that no real cell has.
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\x00null\x00"}
 
 
 def write_csv(rows: DataFrame, folder: str, **options: str | int) -> None:
