@@ -2,14 +2,15 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain of n
 links takes about log n passes, the number of links never grows, and a node's neighbours are never
-gathered in one task.
+gathered in one task. Each pass is stored as a table: a checkpoint would keep Spark's size estimate, which
+every join squares, until planning takes far longer than the work.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.lookups import attach
-from tillwright.sources.files import scratch_folder
+from tillwright.operators.staging import stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,23 +20,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    edges = _stored(ordered.where(F.col("node") > F.col("neighbour")).distinct())
+    edges = stored(ordered.where(F.col("node") > F.col("neighbour")).distinct())
     while not _only_stars(edges):
-        edges = _stored(_adopt_smaller_neighbours(_adopt_larger_neighbours(edges)))
+        edges = stored(_adopt_smaller_neighbours(_adopt_larger_neighbours(edges)))
     return edges.toDF("node", "root")
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    """The edges as a table in shared storage.
-
-    A checkpoint would keep Spark's size estimate, which every join squares. After a dozen passes that number
-    has millions of digits, and planning takes far longer than the work.
-    """
-    path = f"{scratch_folder(edges.sparkSession)}/edges"
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("neighbour", "node"))
 

@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the cluster's shared storage, removed when the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        storage, location = _locate(spark, path)
+        storage.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A value that changes whenever a file under the paths is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
