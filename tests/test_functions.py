@@ -78,6 +78,10 @@ def test_loose_sizes(spark):
         "0.0625L": "62ml",
         "1.0015L": "1002ml",
         "20L": "20000ml",
+        "100000000000000000 L": "100000000000000000000ml",
+        "62.5000000000000000001ml": "63ml",
+        "62.4999999999999999999999ml": "62ml",
+        f"{'9' * 60}.5ml": f"1{'0' * 60}ml",
         "LITRES": "1000ml",
         "3 Liters": "3 liters",
         "750mL  2 Pk": "750ml  2 pk",
@@ -108,6 +112,11 @@ def test_strict_sizes(spark):
         "2550.905ml": "2550.9ml",
         "999.9999ml": "1000ml",
         "0.001234567ml": "0.00123457ml",
+        "100000000000000000 L": "100000000000000000000ml",
+        "0.0625000000000000000000001L": "63ml",
+        "99999950.5ml": "100000000ml",
+        "1234567.5ml": "1234570ml",
+        f"0.{'0' * 400}1234565ml": f"0.{'0' * 400}123456ml",
         "Liter": "liter",
         ".5L": ".5l",
         "500.mL": "500.ml",
@@ -185,6 +194,7 @@ def test_strict_parsing(spark, kind, readable, unreadable):
             {"2024-01-02 00:00:00": date(2024, 1, 2), "1/2/2024": date(2024, 1, 2), "2024": None, "2/30/2024": None},
         ),
         ("timestamp_ntz", {"2024-01-02T03:04:05.6": datetime(2024, 1, 2, 3, 4, 5, 600_000), "0000-01-01": None}),
+        ("date", {"2024-01-05 garbage": None, "2024-1-5 x": None, "2024-01-05T25:00": None}),
         ("string", {" a ": " a "}),
     ],
 )

@@ -1,3 +1,3 @@
 """Retail analytics on Spark: loads, reports, product intelligence, forecasts and streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,7 +1,7 @@
 """Small helpers for writing column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -24,6 +24,11 @@ def any_of(conditions: Iterable[ColumnOrName]) -> Column:
     return reduce(operator.or_, map(as_column, conditions))
 
 
+def using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute(value)`` as a lambda, which evaluates the value once however often it is used."""
+    return F.transform(F.array(value), compute)[0]
+
+
 def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """A decision table: the outcome of the first rule that holds. A null condition does not hold."""
     (condition, outcome), *rest = rules

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwright.functions.columns import using
 from tillwright.functions.text import trimmed
 
 _WHOLE_NUMBER = r"^[+-]?(?:[0-9]++(?:\.0*+)?|\.0++)\z"
@@ -51,13 +52,13 @@ def parse_exported(cell: Column, kind: str) -> Column:
 
 
 def _after_trimming(cell: Column, convert: Callable[[Column], Column]) -> Column:
-    """Apply ``convert`` to the trimmed cell as a lambda, which trims once however often the text is used.
-
-    It also keeps the conversions of a whole row from being fused into one method too large for the JVM to compile.
-    """
-    return F.transform(F.array(trimmed(cell)), convert)[0]
+    """The lambda also keeps a whole row's conversions from being fused into a method too large to be compiled."""
+    return using(trimmed(cell), convert)
 
 
 def _calendar_value(text: Column, kind: str) -> Column:
-    """A cast alone would read a bare number as a year, so a month and a day must be present."""
-    return F.when(text.like("____-%-%") & (text >= "0001"), text.try_cast(kind))
+    """A month and a day must be present, and only a time of day may follow them.
+
+    A cast alone would read a bare number as a year, and a cast to a date would ignore whatever comes after the day.
+    """
+    return F.when(text.like("____-%-%") & (text >= "0001"), text.try_cast("timestamp_ntz").cast(kind))

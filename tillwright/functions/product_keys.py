@@ -7,7 +7,7 @@ regular expressions each, so jobs compute them once per distinct spelling, not o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import first_match
+from tillwright.functions.columns import first_match, using
 from tillwright.functions.text import SPACE, empty_as_null
 
 # What stands in a key for a part that the row lacks.
@@ -21,10 +21,8 @@ LITRE_WORDS = ("liter", "liters", "litre", "litres")
 # Most sizes are already in the form that keys give them, and need no arithmetic.
 _WHOLE_MILLILITRES = r"^[1-9][0-9]*+ml\z"
 _FRACTIONAL_MILLILITRES = r"^[0-9]++\.0*+[1-9][0-9]*+ml\z"
-_ANY_NUMBER = r"([0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = r"([0-9]++(?:\.[0-9]++)?)"
-# A volume too large for this type counts as text.
-_AMOUNT = "decimal(38,18)"
+_ANY_NUMBER = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = r"[0-9]++(?:\.[0-9]++)?"
 
 
 def loose_product_key() -> Column:
@@ -51,18 +49,23 @@ def loose_description() -> Column:
 def loose_size() -> Column:
     """Litres and millilitres as whole millilitres; any other size in lower case."""
     size = F.lower(empty_as_null("size"))
-    millilitres = _millilitres(size, f"{_ANY_NUMBER}{SPACE}*")
-    rules = [(size.rlike(_WHOLE_MILLILITRES), size), (size.isin(*LITRE_WORDS), "1000ml")]
-    return first_match(rules, F.coalesce(_in_ml(F.bround(millilitres)), size))
+    rules = [
+        (size.rlike(_WHOLE_MILLILITRES), size),
+        (size.isin(*LITRE_WORDS), "1000ml"),
+        (size.rlike(rf"^{_ANY_NUMBER}{SPACE}*m?l\z"), using(size, _whole_millilitres)),
+    ]
+    return first_match(rules, size)
 
 
 def strict_size() -> Column:
     """Litres as whole millilitres, millilitres in their shortest form, any other size without its spaces."""
     size = F.replace(F.lower(empty_as_null("size")), F.lit(" "))
-    fractional = _six_digits(F.replace(size, F.lit("ml")))
-    whole = F.bround(_millilitres(size, _PLAIN_NUMBER)).try_cast(_AMOUNT)
-    amount = F.when(size.rlike(_FRACTIONAL_MILLILITRES), fractional).otherwise(whole)
-    return F.when(size.rlike(_WHOLE_MILLILITRES), size).otherwise(F.coalesce(_in_ml(amount), size))
+    rules = [
+        (size.rlike(_WHOLE_MILLILITRES), size),
+        (size.rlike(_FRACTIONAL_MILLILITRES), using(size, _six_digits)),
+        (size.rlike(rf"^{_PLAIN_NUMBER}m?l\z"), using(size, _whole_millilitres)),
+    ]
+    return first_match(rules, size)
 
 
 def _with_placeholders(description: Column, size: Column) -> Column:
@@ -74,22 +77,42 @@ def _with_placeholders(description: Column, size: Column) -> Column:
     )
 
 
-def _millilitres(size: Column, number_pattern: str) -> Column:
-    """The exact volume of a size that is one number followed by l or ml, else null."""
-    number = empty_as_null(F.regexp_extract(size, rf"^{number_pattern}m?l\z", 1))
-    return F.concat(number, F.when(size.endswith("ml"), "E0").otherwise("E3")).try_cast(_AMOUNT)
+def _whole_millilitres(size: Column) -> Column:
+    digits, point = _digits_and_point(size)
+    return _in_ml(_rounded(digits, point + F.when(size.endswith("ml"), 0).otherwise(3)))
 
 
-def _six_digits(number: Column) -> Column:
-    """A positive number's text rounded to six significant digits, halves to even.
+def _six_digits(size: Column) -> Column:
+    """Millilitres to six significant digits."""
+    digits, point = _digits_and_point(size)
 
-    The point is moved by writing an exponent, because multiplying would turn some exact halves into near ones.
+    def with_point(rounded: Column) -> Column:
+        fraction = F.rtrim(F.substr(rounded, point + 1), F.lit("0"))
+        return F.concat_ws(".", F.rpad(rounded, point, "0"), empty_as_null(fraction))
+
+    return _in_ml(using(_rounded(digits, F.regexp_instr(digits, F.lit("[1-9]")) + 5), with_point))
+
+
+def _digits_and_point(size: Column) -> tuple[Column, Column]:
+    """A size's digits after a 0 that can take a carry, and how many of them stand before the point.
+
+    Working on the digits keeps numbers of any length exact, which no numeric type does.
     """
-    exponent = F.floor(F.log10(number.try_cast("double")) - 5)
-    digits = F.rint(F.format_string("%sE%d", number, -exponent).try_cast("double"))
-    return F.format_string("%.0fE%d", digits, exponent).try_cast(_AMOUNT)
+    digits = F.concat(F.lit("0"), F.regexp_replace(size, "[^0-9]", ""))
+    return digits, F.regexp_instr(size, F.lit("[^0-9]"))
+
+
+def _rounded(digits: Column, count: Column) -> Column:
+    """The first ``count`` digits, rounded by the others, halves to even."""
+
+    def with_carry(kept: Column) -> Column:
+        last_below_nine = F.length(F.rtrim(kept, F.lit("9")))
+        raised = F.translate(F.substr(kept, last_below_nine), "0123456789", "1234567890")
+        return F.concat(F.left(kept, last_below_nine - 1), raised)
+
+    goes_up = F.substr(digits, count).rlike("^(?:.[6-9]|.50*+[1-9]|[13579]5)")
+    return using(F.rpad(digits, count, "0"), lambda kept: F.when(goes_up, with_carry(kept)).otherwise(kept))
 
 
-def _in_ml(amount: Column) -> Column:
-    shortest = F.regexp_replace(F.format_number(amount, 18), r",|\.?0*\z", "")
-    return F.concat(shortest, F.lit("ml"))
+def _in_ml(number: Column) -> Column:
+    return F.concat(F.regexp_replace(number, "^0+(?=[0-9])", ""), F.lit("ml"))
