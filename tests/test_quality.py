@@ -1,6 +1,6 @@
 """The data-quality jobs on made-up rows that are built to mislead them."""
 
-import pytest
+import logging
 
 from tests.made_up import source_with
 from tillwright.plans.quality.identities import vendor_alias_groups
@@ -9,15 +9,21 @@ from tillwright.plans.quality.profiles import eda_profile
 from tillwright.sources.datasets import INVOICES, PRICE_LIST, PURCHASES, SALES
 
 
-@pytest.mark.parametrize("by_value", [False, True])
-def test_rows_that_differ_only_in_where_their_text_stands_are_no_repeats(spark, by_value):
+def test_rows_that_differ_only_in_where_their_text_stands_are_no_repeats(spark):
     texts = [("ab", None), (None, "ab"), ("a", "b"), ("ab", ""), ("", "ab"), ("b", "a"), (None, None), (None, None)]
     sales = [{"description": description, "size": size} for description, size in texts]
-    profile = eda_profile(spark, source_with(spark, {SALES: sales}), by_value)
+    profile = eda_profile(spark, source_with(spark, {SALES: sales}))
     (size,) = profile.where("source = 'raw_sales' AND column_name = 'size'").collect()
     assert (size.row_count, size.null_count, size.duplicate_rows) == (8, 3, 1)
 
 
+def test_rows_whose_hashes_collide_are_no_repeats(spark):
+    filler = "x" * 24
+    colliding = [f"!!!A}}LT!{filler}!!!!g!a8{filler}", f'5#j!!!!"{filler}!!!!!1!!{filler}']
+    source = source_with(spark, {SALES: [{"description": description} for description in colliding]})
+    assert {found.duplicate_rows for found in eda_profile(spark, source).collect()} == {0}
+
+
 def test_vendors_are_linked_through_names_across_exports_but_not_through_blanks(spark):
     def vendors(*pairs):
         return [{"vendor_number": number, "vendor_name": name} for number, name in pairs]
@@ -41,7 +47,8 @@ def test_candidates_are_the_first_listed_of_the_same_brand_and_size(spark):
     ]
 
 
-def test_unmatched_products_are_published_beside_their_counts(spark, warehouse):
+def test_unmatched_products_are_published_beside_their_counts(spark, warehouse, caplog):
+    caplog.set_level(logging.INFO, "tillwright")
     sales = [{"description": "GIN"}, {"description": "Rum"}]
     tables = source_with(spark, {PRICE_LIST: [{}], SALES: sales, PURCHASES: [{}]})
     dq_product_match_raw(spark, tables, warehouse)
@@ -52,3 +59,4 @@ def test_unmatched_products_are_published_beside_their_counts(spark, warehouse):
         ("source_only", "Rum"),
     ]
     assert warehouse.read("unmatched_products").select("source", "description").collect() == [("raw_sales", "Rum")]
+    assert warehouse.snapshot().paths("unmatched_products")[0] in caplog.text

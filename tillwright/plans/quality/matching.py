@@ -15,6 +15,7 @@ from tillwright.operators.overlap import occurs_in, overlap, row_counts
 from tillwright.operators.totals import aggregate_to_rows, sum_by
 from tillwright.plans.ledgers import PRODUCT
 from tillwright.plans.masters import distinct_values, product_master
+from tillwright.reporting import log
 from tillwright.sources.datasets import ACTIVITY, PRICE_LIST, PURCHASES, SALES
 from tillwright.sources.tables import Source, read_tables
 from tillwright.sources.warehouse import Warehouse
@@ -55,8 +56,7 @@ def dq_product_match_raw(spark: SparkSession, source: Source, warehouse: Warehou
     Publishes the rows of ``dq_unmatched_spellings`` as unmatched_spellings.
     """
     counts = pin(_counts_by_spelling(spark, source))
-    with (warehouse or Warehouse(spark)).change() as change:
-        change.replace("unmatched_spellings", _unmatched_spellings(counts))
+    _publish_list(warehouse or Warehouse(spark), "unmatched_spellings", _unmatched_spellings(counts))
     return _match_counts(counts, _TRADED)
 
 
@@ -71,8 +71,7 @@ def dq_product_match_normalized(spark: SparkSession, source: Source, warehouse:
     Publishes the rows of ``dq_unmatched_products`` as unmatched_products.
     """
     spellings = pin(_keyed_spellings(spark, source))
-    with (warehouse or Warehouse(spark)).change() as change:
-        change.replace("unmatched_products", _unmatched_products(spellings))
+    _publish_list(warehouse or Warehouse(spark), "unmatched_products", _unmatched_products(spellings))
     return _match_counts(_counts_by_key(spellings), _ACTIVE)
 
 
@@ -141,6 +140,12 @@ def dq_price_match(spark: SparkSession, source: Source) -> DataFrame:
     return pairs.withColumn("match_percent", pairs.agg(F.avg(F.col("in_price_list").cast("int")) * 100).scalar())
 
 
+def _publish_list(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    with warehouse.change() as change:
+        change.replace(name, rows)
+    log.info("%s: listed in %s", name, *change.paths(name))
+
+
 def _counts_by_spelling(spark: SparkSession, source: Source) -> DataFrame:
     """Rows per table and trimmed product. All rows without a brand are one product."""
     counts = row_counts(read_tables(spark, source, (SALES, PURCHASES, PRICE_LIST)), PRODUCT.keys)

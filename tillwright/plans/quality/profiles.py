@@ -7,6 +7,7 @@ from tillwright.functions.arithmetic import total
 from tillwright.functions.text import trim_text
 from tillwright.operators.lookups import repeated_keys
 from tillwright.operators.overlap import overlap, row_counts
+from tillwright.operators.sieve import maybe_among
 from tillwright.operators.totals import aggregate_to_rows, stack, sum_by
 from tillwright.plans.ledgers import PRODUCT, TRADE_AND_STOCK, Ledger
 from tillwright.plans.loads.rules import ALL_RULES
@@ -32,34 +33,28 @@ _SHARED_KEYS = {
 }
 
 
-def eda_profile(spark: SparkSession, source: Source, by_value: bool = False) -> DataFrame:
+def eda_profile(spark: SparkSession, source: Source) -> DataFrame:
     """For every exported column its type and nulls, with its table's size and number of repeated rows, untrimmed.
 
-    Rows are told apart by their nulls and a 128-bit fingerprint, so that the tables need not be shuffled. The
-    chance that any two of a trillion rows are confused is about 1e-15; ``by_value`` compares the rows themselves.
+    Rows are compared by value. So that the tables need not be shuffled, only those whose hash repeats are.
     """
 
     def profile(dataset: Dataset) -> DataFrame:
         columns = [field.name for field in dataset.csv_fields]
-        null_bits = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(columns)))
-        identity = columns if by_value else [F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)]
-        rows = read_table(spark, source, dataset)
-        distinct_rows = rows.groupBy(null_bits.alias("null_bits"), *identity).agg(F.count("*").alias("copies"))
-        row_count = total("copies")
-        return aggregate_to_rows(
-            distinct_rows,
-            (
-                {
-                    "source": dataset.table,
-                    "column_name": field.name,
-                    "data_type": field.kind,
-                    "row_count": row_count,
-                    "null_count": total(F.getbit("null_bits", F.lit(bit)) * F.col("copies")),
-                    "duplicate_rows": row_count - F.count("*"),
-                }
-                for bit, field in enumerate(dataset.csv_fields)
-            ),
+        rows = read_table(spark, source, dataset).withColumn("row_hash", F.xxhash64(*columns))
+        suspects = maybe_among(rows, repeated_keys(rows, ["row_hash"]), "row_hash")
+        duplicates = repeated_keys(suspects, columns).agg(total(F.col("row_count") - 1)).scalar()
+        records = (
+            {
+                "source": dataset.table,
+                "column_name": field.name,
+                "data_type": field.kind,
+                "row_count": F.count("*"),
+                "null_count": F.count_if(F.isnull(field.name)),
+            }
+            for field in dataset.csv_fields
         )
+        return aggregate_to_rows(rows, records).withColumn("duplicate_rows", duplicates)
 
     return stack(profile(dataset) for dataset in EXPORTS)
 
