@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 from tests.made_up import BYTE_ORDER_MARK, awkward_tables, csv_text, frame, row, write_exports
 from tillwright.errors import CheckFailed, ConcurrentChange, MissingInput
 from tillwright.plans.loads.facts import load_sales
@@ -13,7 +13,7 @@ from tillwright.sources import files
 from tillwright.sources.csv_files import write_csv
 from tillwright.sources.datasets import INVOICES, PRICE_LIST, SALES
 from tillwright.sources.tables import Folder, read_table
-from tillwright.sources.warehouse import MAX_UPSERT_FOLDERS, Warehouse
+from tillwright.sources.warehouse import MAX_FOLDERS, Warehouse
 from tillwright.streaming.jobs import stream_sales_outlier_alerts
 
 
@@ -141,13 +141,39 @@ def test_rows_of_another_shape_are_not_appended(spark, warehouse):
 
 def test_upserts_keep_the_latest_row_in_few_folders(spark, warehouse):
     expected = {}
-    for step in range(MAX_UPSERT_FOLDERS + 3):
+    for step in range(MAX_FOLDERS + 3):
         changed = {step: step, None: step, step // 2: -step}
         expected |= changed
         with warehouse.change() as change:
             change.upsert("a", spark.createDataFrame(list(changed.items()), "key int, n int"), ["key"])
     assert_same_rows(warehouse.read("a").collect(), list(expected.items()))
-    assert len(warehouse.snapshot().paths("a")) <= MAX_UPSERT_FOLDERS
+    assert len(warehouse.snapshot().paths("a")) <= MAX_FOLDERS
+
+
+def test_small_changes_neither_rewrite_nor_shuffle_a_large_table(spark, warehouse):
+    large = spark.range(200_000).selectExpr("id AS key", "hash(id) AS n")
+    with warehouse.change() as change:
+        change.append("appended", large)
+        change.upsert("upserted", large, ["key"])
+    bases = {name: change.paths(name)[0] for name in ("appended", "upserted")}
+    for step in range(30):
+        with warehouse.change() as change:
+            change.append("appended", spark.sql(f"SELECT {step}L AS key, 0 AS n"))
+            change.upsert("upserted", spark.sql(f"SELECT {step % 20}L AS key, {step} AS n"), ["key"])
+        for name, base in bases.items():
+            assert change.paths(name)[0] == base and len(change.paths(name)) <= MAX_FOLDERS
+
+    upserted = warehouse.read("upserted")
+    assert (warehouse.read("appended").count(), upserted.count()) == (200_030, 200_000)
+    assert [found.n for found in upserted.orderBy("key").take(20)] == [*range(20, 30), *range(10, 20)]
+    assert "BroadcastHashJoin" in executed_plan(upserted)
+
+
+def test_an_empty_append_publishes_nothing(spark, warehouse):
+    for values in ([1], []):
+        with warehouse.change() as change:
+            change.append("a", numbers(spark, *values))
+    assert len(warehouse.snapshot().paths("a")) == 1
 
 
 def test_compacting_keeps_rows_and_notes(spark, warehouse):

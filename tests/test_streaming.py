@@ -14,7 +14,7 @@ from tests.made_up import add_file, awkward_tables, row, upload, write_exports
 from tillwright.catalog import jobs_in
 from tillwright.plans.reports.distribution import OutlierLimits
 from tillwright.sources.datasets import BEGIN_INVENTORY, PURCHASES, SALES, UPLOADS
-from tillwright.sources.warehouse import Warehouse
+from tillwright.sources.warehouse import MAX_FOLDERS, Warehouse
 from tillwright.streaming.jobs import stream_monthly_sales, stream_sales_outlier_alerts, stream_uploaded_sales
 from tillwright.streaming.running import Pace
 
@@ -80,6 +80,15 @@ def test_rejected_files_are_recorded_and_redelivered_ones_ignored(spark, tmp_pat
     assert sorted(receipts.collect()) == [(1, None), (2, "bad_rows"), (3, "no_rows"), (4, "no_dataset"), (5, None)]
 
 
+def test_many_small_batches_leave_few_folders(spark, tmp_path, warehouse):
+    count = MAX_FOLDERS + 3
+    for upload_id in range(count):
+        add_file(tmp_path, UPLOADS, [upload(upload_id, row(SALES)), upload(0, row(SALES))])
+    sales = stream_uploaded_sales(spark, tmp_path, warehouse, FILE_BY_FILE)
+    assert sorted(sale.upload_id for sale in sales.collect()) == list(range(count))
+    assert all(len(table.folders) <= MAX_FOLDERS for table in warehouse.snapshot().tables.values())
+
+
 def test_alerts_from_csv_with_other_limits(spark, tmp_path):
     sales = [
         row(SALES, sales_quantity=2),

@@ -7,13 +7,13 @@ from decimal import Decimal
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.made_up import awkward_tables, csv_text, frame, row, upload, write_tables
+from tests.made_up import awkward_tables, csv_text, frame, row, upload, write_exports, write_tables
 from tillwright.errors import CheckFailed
 from tillwright.plans.loads.facts import load_sales
 from tillwright.plans.uploads import applying
 from tillwright.plans.uploads.applying import (
-    ARCHIVE,
     append_uploaded_sales,
+    archived_files,
     ingest_uploaded_sales,
     merge_into_archive,
     merge_into_dashboard,
@@ -114,10 +114,47 @@ def test_uploads_may_be_files_in_a_folder_per_dataset(spark, tmp_path, warehouse
 
     drop("sales/till 1+2 é%.csv", GOOD_FILE)
     drop("sales/more.csv", GOOD_FILE)
-    ingest_uploaded_sales(spark, tmp_path, warehouse)
+    ingest_uploaded_sales(spark, write_exports(tmp_path, {SALES: [SALE]}), warehouse)
     assert stream_uploaded_sales(spark, tmp_path, warehouse).count() == 2
 
 
+def test_empty_and_hidden_files_get_a_receipt_too(spark, tmp_path, warehouse, monkeypatch):
+    folder = tmp_path / "uploads" / "sales"
+    folder.mkdir(parents=True)
+    for name, text in {"ok.csv": GOOD_FILE, "_monday.csv": GOOD_FILE, "empty.csv": "", "_SUCCESS": ""}.items():
+        (folder / name).write_text(text)
+    assert sorted(file.status for file in upload_validate_files(spark, tmp_path).collect()) == [
+        "unreadable",
+        "valid",
+        "valid",
+    ]
+    assert stream_uploaded_sales(spark, tmp_path, warehouse).count() == 2
+    (folder / ".tuesday.csv").write_text(GOOD_FILE)
+    assert stream_uploaded_sales(spark, tmp_path, warehouse).count() == 3
+    assert warehouse.read("upload_receipts").count() == 4
+
+    monkeypatch.setattr("tillwright.sources.dropped_files.MAX_HIDDEN_BYTES", 10)
+    with pytest.raises(CheckFailed, match="_monday.csv"):
+        upload_validate_files(spark, tmp_path)
+
+
+def test_the_export_is_loaded_beneath_rows_that_the_stream_added(spark, tmp_path, warehouse):
+    stream_uploaded_sales(spark, write_tables(tmp_path / "earlier", {UPLOADS: [upload(1, SALE)]}), warehouse)
+    later = write_tables(tmp_path / "later", {SALES: [SALE] * 5})
+    for _ in range(2):
+        assert ingest_uploaded_sales(spark, later, warehouse).collect() == [(1, "appended", 1, 0, 1, 6)]
+    ids = [sale.sales_id for sale in warehouse.read("sales").collect()]
+    assert len(ids) == len(set(ids)) == 6
+
+
+def test_an_upload_that_overflows_the_dashboard_is_named(spark, folder, warehouse):
+    before = upload_dashboard_refresh(spark, folder, warehouse).collect()
+    huge = frame(spark, UPLOADS, [upload(8, SALE), upload(9, SALE | {"sales_quantity": 2**63 - 1})])
+    with pytest.raises(CheckFailed, match="Upload 9 takes the units of 2024-03 beyond bigint"):
+        merge_into_dashboard(warehouse, huge)
+    assert upload_dashboard_refresh(spark, folder, warehouse).collect() == before
+
+
 def test_a_dry_run_changes_nothing(spark, folder, warehouse):
     rehearsed = sorted(ingest_uploaded_sales(spark, folder, warehouse, dry_run=True).collect())
     assert warehouse.snapshot().tables == {}
@@ -157,7 +194,7 @@ def test_the_archive_ignores_batches_order_and_repeats(spark, tmp_path, warehous
     random.Random(0).shuffle(uploads)
     for batch in (uploads[:50], uploads[90:], uploads[30:100]):
         merge_into_archive(warehouse, frame(spark, UPLOADS, batch))
-    archive = warehouse.read(ARCHIVE)
+    archive = archived_files(warehouse)
     assert_matches_sql(
         archive.drop("csv_text"), UPLOAD_ARCHIVE_UPSERT, write_tables(tmp_path / "all", {UPLOADS: uploads})
     )

@@ -172,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--source", metavar="FOLDER", help="read CSV exports or Parquet tables from this folder")
     reading.add_argument("--from-warehouse", action="store_true", help="read the loaded tables of the warehouse")
     reading.add_argument("--from-database", action="store_true", help="read the tables of the SQL database")
-    run.add_argument("--multiline-csv", action="store_true", help="allow line breaks in quoted CSV cells")
+    run.add_argument("--multiline-csv", action="store_true", help="let a stream read line breaks in quoted CSV cells")
     run.add_argument("--warehouse", metavar="FOLDER", help="where tables are published; without it they are not kept")
     run.add_argument("--database", metavar="JDBC_URL")
     run.add_argument("--database-properties", metavar="FILE", type=Path, help="JSON with user, password and the like")

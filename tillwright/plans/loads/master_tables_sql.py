@@ -19,6 +19,7 @@ FROM ({STORE_CITIES}) GROUP BY store_number"""
 
 LOAD_PRODUCT_MASTER = f"""
 SELECT 1 AS business_id, {PRODUCT}, volume, classification, line_no
-FROM {PRICES} QUALIFY row_number() OVER (PARTITION BY {PRODUCT} ORDER BY line_no) = 1"""
+FROM (SELECT * REPLACE (row_number() OVER (ORDER BY line_no) AS line_no) FROM {PRICES})
+QUALIFY row_number() OVER (PARTITION BY {PRODUCT} ORDER BY line_no) = 1"""
 
 CLEAN_PURCHASE_PRICES = f"SELECT * FROM {PRICES}"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillwright import __version__
 from tillwright.reporting import log
 from tillwright.sources.datasets import Dataset
-from tillwright.sources.tables import Source, open_source
+from tillwright.sources.tables import Folder, Source, open_source
 from tillwright.sources.warehouse import Change, Warehouse
 
 
@@ -24,7 +24,7 @@ class Inputs:
 
     def __init__(self, warehouse: Warehouse, source: Source):
         self.source = open_source(warehouse.spark, source)
-        self._table = cache(self.source.input_table)
+        self._opened = cache(self._open)
         self._version = cache(self.source.input_version)
         self._has_later_runs = not warehouse.is_scratch
         self._opening = defaultdict(threading.Lock)
@@ -33,7 +33,13 @@ class Inputs:
         # With the version taken first, a file that arrives in between causes a rebuild instead of being missed.
         self.input_version(dataset)
         with self._opening[dataset.table]:
-            return self._table(dataset)
+            return self._opened(dataset)[0]
+
+    def record_count(self, dataset: Dataset) -> int:
+        """How many rows the dataset must give. For a CSV export this is known from its text, not from its parser."""
+        rows = self.input_table(dataset)
+        records = self._opened(dataset)[1]
+        return rows.count() if records is None else records
 
     def input_version(self, dataset: Dataset) -> str | None:
         with self._opening[dataset.table]:
@@ -44,6 +50,10 @@ class Inputs:
         versions = [self.input_version(dataset) for dataset in datasets]
         return stamp(versions, parameters) if all(versions) else None
 
+    def _open(self, dataset: Dataset) -> tuple[DataFrame, int | None]:
+        export = self.source.csv_export(dataset) if isinstance(self.source, Folder) else None
+        return (export.rows(), export.structure.records) if export else (self.source.input_table(dataset), None)
+
 
 def stamp(*parts: object) -> str:
     """A short identity for inputs and parameters under this version of the library."""

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.errors import CheckFailed
 from tillwright.functions.arithmetic import MONEY, total
 from tillwright.functions.columns import first_match
 from tillwright.operators.audit import figures, require
@@ -17,7 +18,7 @@ from tillwright.operators.lookups import attach
 from tillwright.operators.ranking import with_running_total
 from tillwright.operators.totals import stack, sum_by
 from tillwright.plans.ledgers import SOLD, monthly_totals
-from tillwright.plans.loads.facts import UPLOAD_ORIGIN, UPLOAD_RECEIPTS, load_sales
+from tillwright.plans.loads.facts import UPLOAD_ORIGIN, UPLOAD_RECEIPTS, stage_facts
 from tillwright.plans.loads.rules import SALES_RULES
 from tillwright.plans.resuming import Inputs, unless_current
 from tillwright.plans.uploads.parsing import is_sales_upload, sales_lines, screen_files
@@ -27,8 +28,14 @@ from tillwright.sources.warehouse import Change, Warehouse
 
 DASHBOARD_TOTALS = "dashboard_monthly_sales"
 ARCHIVE = "upload_archive"
+ARCHIVE_CONTENTS = "upload_archive_contents"
 
-_ADDED = SOLD.plus(added_rows="count(*)", added_revenue="sum(sales_dollars)")
+# Units are summed as decimals, so that a total beyond bigint can be traced to its upload.
+_ADDED = SOLD.plus(
+    sales_quantity="sum(CAST(sales_quantity AS decimal(20, 0)))",
+    added_rows="count(*)",
+    added_revenue="sum(sales_dollars)",
+)
 
 
 class JudgedUploads(NamedTuple):
@@ -64,23 +71,9 @@ def append_uploaded_sales(warehouse: Warehouse, uploads: DataFrame, dry_run: boo
     The existing sales are not read, so the cost depends only on the uploads.
     """
     with warehouse.change() as change:
-        before = change.tables[SALES.loaded].notes if SALES.loaded in change else {"row_count": 0, "last_id": 0}
         verdicts, accepted = judge_uploads(_unseen(uploads, change, UPLOAD_RECEIPTS), warehouse.business_id)
-        receipts = _receipts(verdicts, before["row_count"])
-        if dry_run:
-            return receipts
-
-        receipts = change.append(UPLOAD_RECEIPTS, receipts)
-        sales_id = F.monotonically_increasing_id() + before["last_id"] + 1
-        added = change.append(SALES.loaded, accepted.select(sales_id.alias("sales_id"), "*"))
-        found = figures(
-            receipts.agg(total("inserted_rows").alias("promised")),
-            added.agg(F.count("*").alias("added"), F.max("sales_id").alias("last_id")),
-        )
-        require(found["added"] == found["promised"], f"Sales grew by {found['added']} rows, not {found['promised']}")
-        last_id = found["last_id"] or before["last_id"]
-        change.note(SALES.loaded, row_count=before["row_count"] + found["added"], last_id=last_id)
-    return receipts
+        receipts = _receipts(verdicts, _sales_so_far(change)["row_count"])
+        return receipts if dry_run else _append(change, receipts, accepted)
 
 
 def ingest_uploaded_sales(
@@ -88,13 +81,13 @@ def ingest_uploaded_sales(
 ) -> DataFrame:
     """Appends the sales uploads to the sales table, each file wholly or not at all, and returns all receipts.
 
-    A warehouse without sales is first loaded from the sales export. A ``dry_run`` returns the receipts that
-    the new uploads would get, and leaves the warehouse as it is.
+    The sales export is loaded first unless it has been, beneath any rows that the upload stream has added.
+    A ``dry_run`` returns the receipts that the new uploads would get, and leaves the warehouse as it is.
     """
     warehouse = warehouse or Warehouse(spark)
-    if SALES.loaded not in warehouse.snapshot():
+    if SALES_RULES.rejected_table not in warehouse.snapshot():
         warehouse = Warehouse(spark, business_id=warehouse.business_id) if dry_run else warehouse
-        load_sales(spark, source, warehouse)
+        _load_beneath_uploads(warehouse, source)
     new = append_uploaded_sales(warehouse, read_table(spark, source, UPLOADS).where(is_sales_upload()), dry_run)
     receipts = new if dry_run else warehouse.read(UPLOAD_RECEIPTS).where(is_sales_upload())
     return receipts.select("upload_id", "outcome", "uploaded_rows", "invalid_rows", "inserted_rows", "total_rows_after")
@@ -102,14 +95,20 @@ def ingest_uploaded_sales(
 
 def merge_into_dashboard(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """Add the accepted rows of new uploads to the stored totals, each in the month of its sale."""
-    seen = f"{DASHBOARD_TOTALS}_uploads"
+    seen, units = f"{DASHBOARD_TOTALS}_uploads", F.col("sales_quantity")
     with warehouse.change() as change:
         stored = change.read(DASHBOARD_TOTALS)
         new = _unseen(uploads.where(is_sales_upload()), change, seen)
         verdicts, accepted = judge_uploads(new, warehouse.business_id)
         added = monthly_totals(accepted, _ADDED, "sales_date")
+        months = sum_by(stack([stored, added]), ["month"])
+        totals = change.replace(DASHBOARD_TOTALS, months.withColumn("sales_quantity", units.try_cast("bigint")))
+        if overflowing := [row.month for row in totals.where(units.isNull()).collect()]:
+            in_those = accepted.where(F.date_format("sales_date", "yyyy-MM").isin(overflowing))
+            (cause,) = in_those.agg(F.max_by("upload_id", F.abs(units.cast("double")))).first()
+            raise CheckFailed(f"Upload {cause} takes the units of {', '.join(overflowing)} beyond bigint; withdraw it")
         change.append(seen, verdicts.select("upload_id"))
-        return change.replace(DASHBOARD_TOTALS, sum_by(stack([stored, added]), ["month"]))
+        return totals
 
 
 def upload_dashboard_refresh(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -131,9 +130,12 @@ def upload_dashboard_refresh(spark: SparkSession, source: Source, warehouse: War
 
 
 def merge_into_archive(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
-    """Store each new valid file, with its ``csv_text``, under its name, unless a later upload has that name."""
+    """Store each new valid file, with its ``csv_text``, under its name, unless a later upload has that name.
+
+    A content is appended once. Only the narrow index, which is returned, is upserted.
+    """
     seen = f"{ARCHIVE}_uploads"
-    version = ("upload_id", "uploaded_at", "dataset", "data_rows", "csv_text")
+    version = ("upload_id", "uploaded_at", "dataset", "data_rows")
     with warehouse.change() as change:
         new = _unseen(uploads, change, seen).withColumn("stored_name", F.substring_index("file_name", "/", -1))
         valid = screen_files(new).where(F.col("status") == "valid")
@@ -143,18 +145,56 @@ def merge_into_archive(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
             contenders.append(change.read(ARCHIVE).join(names, "stored_name", "left_semi"))
         latest = F.max_by(F.struct(*version), F.struct("uploaded_at", "upload_id")).alias("latest")
         winners = stack(contenders).groupBy("stored_name").agg(latest, F.sum("versions").alias("versions"))
-        change.upsert(ARCHIVE, winners.select("stored_name", "latest.*", "versions"), ["stored_name"])
+        winners = change.upsert(ARCHIVE, winners.select("stored_name", "latest.*", "versions"), ["stored_name"])
+        contents = new.join(winners, "upload_id", "left_semi")
+        change.append(ARCHIVE_CONTENTS, contents.select("stored_name", "upload_id", "csv_text"))
         change.append(seen, new.select("upload_id"))
     return change.read(ARCHIVE)
 
 
+def archived_files(warehouse: Warehouse) -> DataFrame:
+    """The archive's index with the ``csv_text`` that is current under each name."""
+    published = warehouse.snapshot()
+    return published.read(ARCHIVE).join(published.read(ARCHIVE_CONTENTS), ["stored_name", "upload_id"])
+
+
 def upload_archive_upsert(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Keeps the latest valid upload of every file name, and returns the archive's index.
 
     Contents are rows of a table, so millions of files do not become millions of small files, and an
     uploaded name can never act as a path.
     """
-    return merge_into_archive(warehouse or Warehouse(spark), read_table(spark, source, UPLOADS)).drop("csv_text")
+    return merge_into_archive(warehouse or Warehouse(spark), read_table(spark, source, UPLOADS))
+
+
+def _sales_so_far(change: Change) -> dict[str, int]:
+    return change.tables[SALES.loaded].notes if SALES.loaded in change else {"row_count": 0, "last_id": 0}
+
+
+def _append(change: Change, receipts: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add receipts and their rows, and refuse both unless they agree. Returns the receipts as written."""
+    before, receipts = _sales_so_far(change), change.append(UPLOAD_RECEIPTS, receipts)
+    sales_id = F.monotonically_increasing_id() + before["last_id"] + 1
+    added = change.append(SALES.loaded, accepted.select(sales_id.alias("sales_id"), "*"))
+    found = figures(
+        receipts.agg(total("inserted_rows").alias("promised")),
+        added.agg(F.count("*").alias("added"), F.max("sales_id").alias("last_id")),
+    )
+    require(found["added"] == found["promised"], f"Sales grew by {found['added']} rows, not {found['promised']}")
+    last_id = found["last_id"] or before["last_id"]
+    change.note(SALES.loaded, row_count=before["row_count"] + found["added"], last_id=last_id)
+    return receipts
+
+
+def _load_beneath_uploads(warehouse: Warehouse, source: Source) -> None:
+    """Load the sales export as if that had happened before the uploads that the table holds."""
+    with warehouse.change() as change:
+        uploaded = [change.read(name) for name in (UPLOAD_RECEIPTS, SALES.loaded) if UPLOAD_RECEIPTS in change]
+        stage_facts(change, Inputs(warehouse, source), SALES_RULES)
+        if uploaded:
+            receipts, sales = uploaded
+            rows_after = F.col("total_rows_after") + _sales_so_far(change)["row_count"]
+            _append(change, receipts.withColumn("total_rows_after", rows_after), sales.drop("sales_id"))
 
 
 def _unseen(uploads: DataFrame, change: Change, seen: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Header CSV in and out. An empty cell is null and a quoted empty cell is empty text, so values survive the trip."""
 
 import csv
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillwright.errors import CheckFailed
 from tillwright.functions.parsing import parse_exported
-from tillwright.operators.audit import require_columns
 from tillwright.operators.ranking import with_position
+from tillwright.sources.csv_structure import Structure, scan_structure
 from tillwright.sources.datasets import Dataset
 
 _DIALECT = {
@@ -33,23 +36,59 @@ def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataF
     return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=True, mode="FAILFAST").csv(paths)
 
 
-def read_export(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = False) -> DataFrame:
-    """Read an export, one file or a folder of parts with the same header, as the dataset's typed columns.
-
-    Required columns may come in any order, and others are ignored. Unparsable numbers and dates become
-    null; text is not trimmed. ``multiline`` allows line breaks in quoted cells, at the price of reading
-    each file in one task.
-    """
-    header = _checked_header(spark, path, dataset)
-    names = _usable_names(header, dataset)
-    reader = spark.read.schema(_text_schema(names)).options(**_READ_OPTIONS, multiLine=multiline)
-    # Unless the schema is enforced, Spark stops at any part whose header differs from it.
-    cells = reader.option("enforceSchema", names != header).csv(path)
-    if "line_no" not in dataset.columns:
-        return _with_types(cells, dataset)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = _with_types(cells.withColumn("_place", place), dataset, "_place")
-    return with_position(placed, ["_place"], "line_no").select(*dataset.columns)
+@dataclass(frozen=True)
+class Export:
+    """A dataset's CSV export, one file or a folder of parts with the same header, whose text has been gone through."""
+
+    spark: SparkSession
+    path: str
+    dataset: Dataset
+    header: list[str]
+    structure: Structure
+
+    @classmethod
+    def inspect(cls, spark: SparkSession, path: str, dataset: Dataset) -> "Export":
+        first = spark.read.text(path).where(F.trim("value") != "").first()
+        header = next(csv.reader([first.value])) if first else []
+        return cls(spark, path, dataset, header, scan_structure(spark, path, len(header)))
+
+    def fault(self) -> tuple[str, str] | None:
+        """The first reason why the export cannot be read, as a code and as a sentence, if there is one."""
+        missing = [name for name in self.dataset.headers if name not in self._names()]
+        broken, long = self.structure.broken_records, self.structure.long_records
+        faults = [
+            (broken, "broken_quoting", "has quotes that do not pair up around whole cells, or a stray carriage return"),
+            (missing, "missing_columns", f"lacks required columns: {', '.join(missing)}"),
+            (long, "extra_cells", f"has {long} records with more cells than its header"),
+        ]
+        return next(((code, f"{self.path} {finding}") for found, code, finding in faults if found), None)
+
+    def rows(self) -> DataFrame:
+        """One row per record, as the dataset's typed columns. Raises ``CheckFailed`` if the export has a fault.
+
+        Required columns may come in any order, and others are ignored. Unparsable numbers and dates become
+        null; text is not trimmed. Files are split among tasks unless a quoted cell holds a line break.
+        """
+        if fault := self.fault():
+            raise CheckFailed(fault[1])
+        multiline = bool(self.structure.multiline_records or self.structure.records_with_returns)
+        places = {self._names().index(name): name for name in self.dataset.headers}
+        written = _usable_names(self.header, places)
+        reader = self.spark.read.schema(_text_schema(written)).options(**_READ_OPTIONS, multiLine=multiline)
+        # Unless the schema is enforced, Spark stops at any part whose header differs from it.
+        cells = reader.option("enforceSchema", written != self.header).csv(self.path)
+        names = [places.get(index, f"_unused_{index}") for index in range(len(written))]
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        cells = cells.withColumn("_place", place).toDF(*names, "_place")
+        if multiline and self.structure.blank_lines:
+            cells = cells.where(F.col(names[0]).rlike(r"[^\x00-\x20]") | F.coalesce(*names[1:]).isNotNull())
+        if "line_no" not in self.dataset.columns:
+            return _with_types(cells, self.dataset)
+        numbered = with_position(_with_types(cells, self.dataset, "_place"), ["_place"], "line_no")
+        return numbered.select(*self.dataset.columns)
+
+    def _names(self) -> list[str]:
+        return [name.strip() for name in self.header] if self.dataset.has_padded_header else self.header
 
 
 def stream_export(reader: DataStreamReader, path: str, dataset: Dataset, multiline: bool = False) -> DataFrame:
@@ -58,14 +97,6 @@ def stream_export(reader: DataStreamReader, path: str, dataset: Dataset, multili
     return _with_types(reader.option("enforceSchema", False).csv(path), dataset)
 
 
-def _checked_header(spark: SparkSession, path: str, dataset: Dataset) -> list[str]:
-    """The export's column names. Raises ``CheckFailed`` with the names of any required ones that are absent."""
-    first = spark.read.text(path).where(F.trim("value") != "").first()
-    header = next(csv.reader([first.value])) if first else []
-    require_columns(path, header, dataset.headers)
-    return header
-
-
 def _text_schema(names: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
@@ -76,10 +107,9 @@ def _with_types(cells: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
     return cells.select(*kept, *typed)
 
 
-def _usable_names(header: list[str], dataset: Dataset) -> list[str]:
-    """The header with unnamed and repeated columns renamed. Of a repeated required name, the first counts."""
+def _usable_names(header: list[str], required: Collection[int]) -> list[str]:
+    """The header with unnamed and repeated columns renamed, except for those at the required places."""
     folded = [name.lower() for name in header]
-    required = {header.index(name) for name in dataset.headers}
     return [
         name if index in required or (name and folded.count(name.lower()) == 1) else f"_unused_{index}"
         for index, name in enumerate(header)

@@ -23,6 +23,8 @@ class Dataset:
     export: str | None
     loaded: str
     fields: tuple[Field, ...]
+    # Whether its export may have white space around the names in the header. An upload never may.
+    has_padded_header: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -86,6 +88,7 @@ PURCHASES = Dataset(
         Field("dollars", AMOUNT, "Dollars"),
         Field("classification", "string", "Classification"),
     ),
+    has_padded_header=True,
 )
 
 INVOICES = Dataset(
@@ -104,6 +107,7 @@ INVOICES = Dataset(
         Field("freight", PRICE, "Freight"),
         Field("approval", "string", "Approval"),
     ),
+    has_padded_header=True,
 )
 
 _STOCK_FIELDS = (

@@ -1,22 +1,54 @@
-"""Uploads that arrive as files in a folder per dataset, such as ``uploads/sales/monday.csv``."""
+"""Uploads that arrive as files in a folder per dataset, such as ``uploads/sales/monday.csv``.
 
-from pyspark.sql import DataFrame, DataFrameReader
+An upload's id follows from its dataset, name and content, so a file that is merely touched or copied in again is
+not applied twice. A stream reads each path only once, so a correction needs a new name there.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillwright.operators.audit import require
+from tillwright.sources import files
+
+# Tasks cannot read hidden files, so the application does, up to this many bytes in all.
+MAX_HIDDEN_BYTES = 32 << 20
 
-def read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row of the uploads table per file that is not empty.
 
-    The id follows from the file's dataset, name and content, so a file that is merely touched or copied in
-    again is not applied twice. A stream reads each path only once, so a correction needs a new name there.
-    """
+def read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row of the uploads table for each file that Spark sees."""
     place = F.split("_metadata.file_path", "/")
     # The path is a URI, in which a plus sign stands for itself.
     dataset, name = (F.url_decode(F.replace(F.element_at(place, part), F.lit("+"), F.lit("%2B"))) for part in (-2, -1))
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    texts = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _as_uploads(texts, dataset, name, F.col("_metadata.file_modification_time"))
+
+
+def overlooked_uploads(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The same for the CSV files that Spark skips, if any: empty ones, and those whose name begins with _ or a dot."""
+    visible = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    if visible.count() == files.count_under(spark, folder):
+        return None
+    named = [(file, *file.path.split("/")[-2:]) for file in files.all_under(spark, folder) if _is_overlooked(file)]
+    hidden = [file for file, _, _ in named if file.size]
+    require(
+        sum(file.size for file in hidden) <= MAX_HIDDEN_BYTES,
+        f"Rename the {len(hidden)} uploads whose names begin with _ or a dot: {[file.path for file in hidden[:10]]}",
+    )
+    rows = [(*place, file.modified_millis, files.read_text(spark, file.path, "replace")) for file, *place in named]
+    texts = spark.createDataFrame(rows, "dataset string, name string, millis bigint, value string")
+    return _as_uploads(texts, F.col("dataset"), F.col("name"), F.timestamp_millis("millis")) if rows else None
+
+
+def _is_overlooked(file: files.Listed) -> bool:
+    name = file.path.rpartition("/")[2]
+    return name.lower().endswith(".csv") and (file.size == 0 or name.startswith(("_", ".")))
+
+
+def _as_uploads(texts: DataFrame, dataset: Column, name: Column, modified: Column) -> DataFrame:
+    return texts.select(
         F.xxhash64(dataset, name, "value").alias("upload_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+        modified.cast("timestamp_ntz").alias("uploaded_at"),
         dataset.alias("dataset"),
         name.alias("file_name"),
         F.col("value").alias("csv_text"),

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 from tillwright.operators.lineage import shared_folder
 
 
+class Listed(NamedTuple):
+    path: str
+    size: int
+    modified_millis: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -31,16 +38,35 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or []]
 
 
+def all_under(spark: SparkSession, path: str) -> Iterator[Listed]:
+    """Every file under a folder, also the empty and hidden ones that Spark's readers skip."""
+    storage, location = _locate(spark, path)
+    entries = storage.listFiles(location, True)
+    while entries.hasNext():
+        entry = entries.next()
+        yield Listed(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+
+
+def count_under(spark: SparkSession, path: str) -> int:
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getFileCount()
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     storage, location = _locate(spark, path)
     storage.mkdirs(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str, errors: str = "strict") -> str:
     storage, location = _locate(spark, path)
     stream = storage.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors=errors)
     finally:
         stream.close()
 

@@ -34,7 +34,8 @@ Source = str | os.PathLike | Mapping[str, DataFrame] | TableSource
 class Folder:
     """A folder that holds each dataset as ``<table>.parquet`` or else as ``<export>.csv``, in one file or in parts.
 
-    Uploads may instead be the files themselves, as ``uploads/<dataset>/<file name>``.
+    Uploads may instead be the files themselves, as ``uploads/<dataset>/<file name>``. A stream cannot look
+    through its files beforehand, so it must be told by ``multiline_csv`` that quoted cells may hold line breaks.
     """
 
     spark: SparkSession
@@ -49,13 +50,24 @@ class Folder:
                 return f"{self.path}/{name}"
         raise MissingInput(f"{self.path} has no {' or '.join(names)}")
 
+    def csv_export(self, dataset: Dataset) -> csv_files.Export | None:
+        """The dataset's inspected export, if the folder holds it as CSV."""
+        path = self.locate(dataset)
+        return csv_files.Export.inspect(self.spark, path, dataset) if path.endswith(".csv") else None
+
+    def overlooked_uploads(self) -> DataFrame | None:
+        """The uploaded files that a stream over this folder does not see, if there are any."""
+        path = self.locate(UPLOADS)
+        return None if path.endswith(".parquet") else dropped_files.overlooked_uploads(self.spark, path)
+
     def input_table(self, dataset: Dataset) -> DataFrame:
         path = self.locate(dataset)
         if path.endswith(".parquet"):
             return conform(self.spark.read.parquet(path), dataset)
         if dataset is UPLOADS:
-            return dropped_files.read_uploads(self.spark.read, path)
-        return csv_files.read_export(self.spark, path, dataset, self.multiline_csv)
+            seen, overlooked = dropped_files.read_uploads(self.spark.read, path), self.overlooked_uploads()
+            return seen.union(overlooked) if overlooked else seen
+        return self.csv_export(dataset).rows()
 
     def input_stream(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
         """The dataset's present and future files, however old they are when they arrive."""
@@ -70,7 +82,7 @@ class Folder:
         return csv_files.stream_export(reader, pattern, dataset, self.multiline_csv)
 
     def input_version(self, dataset: Dataset) -> str:
-        return f"{files.fingerprint(self.spark, [self.locate(dataset)])} multiline={self.multiline_csv}"
+        return files.fingerprint(self.spark, [self.locate(dataset)])
 
 
 @dataclass(frozen=True)

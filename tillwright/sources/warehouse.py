@@ -25,13 +25,14 @@ from pyspark.sql.types import StructType
 from tillwright.errors import ConcurrentChange, MissingInput
 from tillwright.operators.audit import require
 from tillwright.operators.leaderboards import first_rows_per_group
+from tillwright.operators.lookups import attach
 from tillwright.operators.totals import stack
 from tillwright.sources import csv_files, files
 from tillwright.sources.datasets import Dataset
 from tillwright.sources.tables import conform
 
-# An upserted table is rewritten as one folder when it would otherwise exceed this many.
-MAX_UPSERT_FOLDERS = 8
+# When a growing table would have more folders than this, its newest ones are merged.
+MAX_FOLDERS = 8
 
 _publishing = threading.Lock()
 
@@ -64,7 +65,10 @@ class Snapshot:
         return [f"{self.warehouse.root}/{folder}" for folder in self.tables[name].folders]
 
     def read(self, name: str) -> DataFrame:
-        paths, table, spark = self.paths(name), self.tables[name], self.warehouse.spark
+        return self._read_from(name, 0)
+
+    def _read_from(self, name: str, first_folder: int) -> DataFrame:
+        paths, table, spark = self.paths(name)[first_folder:], self.tables[name], self.warehouse.spark
         schema = StructType.fromJson(table.schema)
         if table.is_csv:
             return csv_files.read_csv(spark, paths, schema)
@@ -105,18 +109,16 @@ class Change(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as written."""
-        self._add_folder(name, rows, keys=[])
-        return self.warehouse.spark.read.schema(rows.schema).parquet(self.paths(name)[-1])
+        return self._add_folder(name, rows, keys=[])
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace one row per key. Most calls write only these rows, however large the table is."""
-        self._add_folder(name, rows, list(keys))
-        if len(self.tables[name].folders) > MAX_UPSERT_FOLDERS:
-            self.compact(name)
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert or replace one row per key, and return these rows as written."""
+        return self._add_folder(name, rows, list(keys))
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown in many small steps as one folder with the same rows."""
-        self.tables[name] = replace(self.tables[name], folders=[self._write(name, self.read(name))])
+    def compact(self, name: str, first_folder: int = 0) -> None:
+        """Rewrite a table's folders, from the given one on, as one folder with the same rows."""
+        merged = self._write(name, self._read_from(name, first_folder).hint("rebalance"))
+        self.tables[name] = replace(self.tables[name], folders=[*self.tables[name].folders[:first_folder], merged])
 
     def note(self, name: str, **notes: int) -> None:
         """Keep figures with a table, such as its row count, so that later jobs need not scan it for them."""
@@ -126,11 +128,25 @@ class Change(Snapshot):
         """Stop publishing a table, if it exists. Its files stay."""
         self.tables.pop(name, None)
 
-    def _add_folder(self, name: str, rows: DataFrame, keys: list[str]) -> None:
+    def _add_folder(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         table = self.tables.get(name, StoredTable([], rows.schema.jsonValue()))
         stored, given = StructType.fromJson(table.schema).simpleString(), rows.schema.simpleString()
         require(stored == given, f"{name} holds {stored}, so it cannot take {given}")
-        self.tables[name] = replace(table, folders=[*table.folders, self._write(name, rows)], keys=keys, made_from=None)
+        folder = self._write(name, rows)
+        added = self.warehouse.spark.read.schema(rows.schema).parquet(f"{self.warehouse.root}/{folder}")
+        if not (table.folders and added.isEmpty()):
+            self.tables[name] = replace(table, folders=[*table.folders, folder], keys=keys, made_from=None)
+        if len(self.tables[name].folders) > MAX_FOLDERS:
+            self._merge_newest(name)
+        return added
+
+    def _merge_newest(self, name: str) -> None:
+        """An older folder joins in only once the newer ones are as large, so small batches leave a large base alone."""
+        sizes = [files.bytes_under(self.warehouse.spark, path) for path in self.paths(name)]
+        first = MAX_FOLDERS - 1
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self.compact(name, first)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
@@ -228,5 +244,8 @@ class Warehouse:
 
 
 def _latest_rows(generations: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    rows = stack(frame.withColumn("_generation", F.lit(number)) for number, frame in enumerate(generations))
-    return first_rows_per_group(rows, keys, [F.desc("_generation")], 1).drop("_generation", "list_position")
+    """The base is only filtered by the keys of the later rows, which Spark broadcasts while they are few."""
+    base, *later = generations
+    changes = stack(frame.withColumn("_generation", F.lit(number)) for number, frame in enumerate(later))
+    latest = first_rows_per_group(changes, keys, [F.desc("_generation")], 1).drop("_generation", "list_position")
+    return stack([attach(base, changes.select(*keys), keys, "left_anti"), latest])

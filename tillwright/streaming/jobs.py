@@ -15,7 +15,7 @@ from tillwright.plans.loads.facts import UPLOAD_ORIGIN
 from tillwright.plans.reports.distribution import OutlierLimits
 from tillwright.plans.uploads.applying import append_uploaded_sales
 from tillwright.sources.datasets import BEGIN_INVENTORY, PURCHASES, SALES, UPLOADS
-from tillwright.sources.tables import Source, read_stream
+from tillwright.sources.tables import Source, open_source, read_stream
 from tillwright.sources.warehouse import Warehouse
 from tillwright.streaming.running import Pace, run_stream
 
@@ -32,14 +32,21 @@ def stream_uploaded_sales(
 ) -> DataFrame:
     """Appends arriving uploads to the sales table, each wholly or not at all, and returns the uploaded rows.
 
-    Every file gets a row in upload_receipts, with the reason if it was rejected.
+    Every file gets a row in upload_receipts, with the reason if it was rejected. Empty and hidden files start
+    no batch of their own; they are taken when the stream starts and after each batch.
     """
     warehouse = warehouse or Warehouse(spark)
 
+    def ingest_overlooked() -> None:
+        if overlooked := open_source(spark, source).overlooked_uploads():
+            append_uploaded_sales(warehouse, overlooked.dropDuplicates(["upload_id"]))
+
     def ingest(uploads: DataFrame, _: int) -> None:
         append_uploaded_sales(warehouse, uploads.dropDuplicates(["upload_id"]))
+        ingest_overlooked()
 
     writer = read_stream(spark, source, UPLOADS, pace.files_per_batch).writeStream.foreachBatch(ingest)
+    ingest_overlooked()
     run_stream(writer, warehouse, "uploaded_sales", pace)
     sales = _table_so_far(warehouse, SALES.loaded, f"upload_id bigint, row_no bigint, business_id int, {SALES.schema}")
     return sales.where(F.isnotnull("upload_id")).select(*UPLOAD_ORIGIN, "business_id", *SALES.columns)
