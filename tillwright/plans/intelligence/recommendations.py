@@ -82,6 +82,7 @@ LIST_STAGE = DerivedTable(
     adds_up=_LISTED_LEDGERS,
     forbidden=_never_null("product_key", "list_position"),
     highest_first=_LIST_ORDER,
+    is_made_in_order=True,
 )
 
 

@@ -37,6 +37,8 @@ class ResultTable:
     forbidden: Mapping[str, str] = field(default_factory=dict)
     # The CSV is sorted by these columns and then by the keys.
     highest_first: Sequence[str] = ()
+    # Whether the rows are made in that order and are cheap to go over again, which spares the CSV its sort.
+    is_made_in_order: bool = False
     wants_csv: bool = False
     reads_csv_back: bool = False
 
@@ -44,27 +46,28 @@ class ResultTable:
         """The same table, also exported as ``<name>_csv``. Once exported, the CSV follows every rebuild."""
         return replace(self, wants_csv=True)
 
-    def _refresh(self, warehouse: Warehouse, made_from: str | None, build: Callable[[Change], None]) -> None:
-        csv_name = f"{self.name}_csv"
+    def _refresh(self, warehouse: Warehouse, made_from: str | None, build: Callable[[Change], DataFrame]) -> None:
+        csv_name, made = f"{self.name}_csv", None
         with warehouse.change(made_from) as change:
             if change.is_made_from(made_from, self.name):
                 log.info("Up to date: %s", self.name)
             else:
-                build(change)
+                made = build(change)
             if (self.wants_csv or csv_name in change) and not change.is_made_from(made_from, csv_name):
-                self._export(change, csv_name)
+                self._export(change, csv_name, made if self.is_made_in_order else None)
 
-    def _write(self, change: Change, rows: DataFrame, controls: Sequence[DataFrame]) -> None:
+    def _write(self, change: Change, rows: DataFrame, controls: Sequence[DataFrame]) -> DataFrame:
         written = change.replace(self.name, rows)
-        if self.adds_up:
+        if self.adds_up or self.forbidden:
             forbidden = {fault: F.expr(condition) for fault, condition in self.forbidden.items()}
             row_count = audit(self.name, written, self.keys, controls, forbidden)
             log.info("%s: %d rows passed their checks", self.name, row_count)
+        return rows
 
-    def _export(self, change: Change, csv_name: str) -> None:
+    def _export(self, change: Change, csv_name: str, in_order: DataFrame | None) -> None:
         rows = change.read(self.name)
         order = [*map(F.desc, self.highest_first), *ties_by(self.keys)]
-        change.replace_csv(csv_name, rows.orderBy(*order) if order else rows)
+        change.replace_csv(csv_name, in_order or (rows.orderBy(*order) if order else rows))
         if self.reads_csv_back:
             require(same_rows(change.read(csv_name), rows), f"{csv_name} does not read back as it was written")
         log.info("%s: CSV in %s", self.name, *change.paths(csv_name))
@@ -83,10 +86,10 @@ class ComputedTable(ResultTable):
     def publish(self, warehouse: Warehouse, inputs: Inputs, shared_totals: Mapping[Ledger, DataFrame]) -> None:
         spark = warehouse.spark
 
-        def build(change: Change) -> None:
+        def build(change: Change) -> DataFrame:
             # Metrics observed during the main scan would be cheaper, but count twice when a lost stage is rerun.
             controls = [shared_totals.get(ledger) or totals(spark, inputs, BUSINESS, ledger) for ledger in self.adds_up]
-            self._write(change, self.compute(spark, inputs, *self.parameters), controls)
+            return self._write(change, self.compute(spark, inputs, *self.parameters), controls)
 
         self._refresh(warehouse, self.made_from(inputs), build)
 
@@ -95,7 +98,7 @@ class ComputedTable(ResultTable):
 class DerivedTable(ResultTable):
     """The result of ``derive(rows, *parameters)`` for the rows of a published table that has the needed columns.
 
-    When it is audited, it must have one row for each of those rows, so the audit covers their keys too.
+    When it has measures, it must have one row for each of those rows, so the audit covers their keys too.
     """
 
     derive: Callable[..., DataFrame]
@@ -105,10 +108,11 @@ class DerivedTable(ResultTable):
     def publish(self, warehouse: Warehouse) -> None:
         published = warehouse.snapshot()
 
-        def build(change: Change) -> None:
+        def build(change: Change) -> DataFrame:
             rows, measures = published.read(self.reads), measures_of(self.adds_up)
             require_columns(self.reads, rows.columns, sorted({*self.needs, *measures}))
-            self._write(change, self.derive(rows, *self.parameters), [control_totals(rows, measures)])
+            controls = [control_totals(rows, measures)] if measures else []
+            return self._write(change, self.derive(rows, *self.parameters), controls)
 
         self._refresh(warehouse, stamp(published.paths(self.reads), self.parameters), build)
 
