@@ -65,10 +65,39 @@ def forecast_table(horizon: int = 3) -> DerivedTable:
         reads=series_table().name,
         derive=_extrapolate,
         parameters=(horizon,),
+        forbidden={"no forecast": "forecast_sales_revenue IS NULL"},
         reads_csv_back=True,
     )
 
 
+def sales_forecast_backtest(spark: SparkSession, source: Source, horizon: int = 3) -> DataFrame:
+    """How far off the trend would have been: fitted on the first k months, for every k from 2, and tried on the next.
+
+    One row per k (``train_months``) and month held out, up to ``horizon`` of them. ``mae`` and ``rmse`` are over the
+    rows of one k. The fits follow from running sums, so no later month can affect them.
+    """
+    require(horizon > 0, "The horizon must be at least one month")
+    revenue, months = F.col("sales_revenue"), F.col("month_number")
+    in_order = Window.orderBy(months)
+    whole = F.sum(revenue).over(in_order)
+    line = trend_line(whole, 2 * F.sum(revenue * months).over(in_order) - (months + 1) * whole, months)
+    held_out = F.collect_list(F.struct("month_start", revenue)).over(in_order.rowsBetween(1, horizon))
+    cutoffs = _numbered(_monthly_series(spark, source)).withColumns({**line, "held_out": held_out}).where(months >= 2)
+    trials = cutoffs.select(months, *line, F.posexplode("held_out").alias("step", "month"))
+
+    predicted, per_cutoff = trend_value(months + F.col("step") + 1), Window.partitionBy(months)
+    error = F.col("month.sales_revenue") - predicted
+    return trials.select(
+        months.alias("train_months"),
+        (F.col("step") + 1).alias("horizon"),
+        "month.*",
+        predicted.alias("predicted_sales"),
+        error.alias("forecast_error"),
+        F.avg(F.abs(error)).over(per_cutoff).alias("mae"),
+        F.sqrt(F.avg(error**2).over(per_cutoff)).alias("rmse"),
+    )
+
+
 def store_product_sales_forecast(spark: SparkSession, source: Source, horizon: int = 3) -> DataFrame:
     """A trend and forecast for every brand in every store, over the months in which the business had sales.
 

@@ -37,3 +37,15 @@ SELECT store_number, brand, count(revenue)::INT AS months_with_sales,
        intercept + slope * (count(*) + 1) AS forecast_1, intercept + slope * (count(*) + 2) AS forecast_2,
        intercept + slope * (count(*) + 3) AS forecast_3
 FROM every_month LEFT JOIN points USING (store_number, brand, month_number) GROUP BY store_number, brand"""
+
+SALES_FORECAST_BACKTEST = f"""
+WITH months AS ({_MONTHS}),
+fits AS (
+    SELECT k.month_number AS train_months, regr_slope(m.sales_revenue, m.month_number) AS slope,
+           regr_intercept(m.sales_revenue, m.month_number) AS intercept
+    FROM months k JOIN months m ON m.month_number <= k.month_number WHERE k.month_number >= 2 GROUP BY 1)
+SELECT train_months, month_number - train_months AS horizon, month_start, sales_revenue,
+       intercept + slope * month_number AS predicted_sales, sales_revenue - predicted_sales AS forecast_error,
+       avg(abs(forecast_error)) OVER (PARTITION BY train_months) AS mae,
+       sqrt(avg(forecast_error ** 2) OVER (PARTITION BY train_months)) AS rmse
+FROM fits JOIN months ON month_number - train_months BETWEEN 1 AND 3"""
