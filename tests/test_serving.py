@@ -4,15 +4,15 @@ from decimal import Decimal
 
 import pytest
 
-from tests.made_up import frame, row, write_exports
+from tests.comparing import executed_plan
+from tests.made_up import add_file, frame, row, upload, write_exports
+from tillwright.errors import MissingInput
 from tillwright.plans.loads.refresh import warehouse_full_refresh
-from tillwright.plans.serving import feeds
-from tillwright.plans.serving.dashboards import (
-    owner_dashboard_lists,
-    vendor_portal_metrics,
-    vendor_portal_recommendations,
-)
-from tillwright.sources.datasets import ACCOUNTS, EXPORTS, PRICE_LIST, SALES
+from tillwright.plans.serving import end_to_end, feeds
+from tillwright.plans.serving.dashboards import owner_dashboard_lists
+from tillwright.plans.serving.end_to_end import warehouse_to_dashboard
+from tillwright.plans.serving.portal import vendor_portal_metrics, vendor_portal_recommendations, vendor_portal_serving
+from tillwright.sources.datasets import ACCOUNTS, EXPORTS, PRICE_LIST, SALES, UPLOADS
 from tillwright.sources.warehouse import Warehouse
 
 
@@ -54,3 +54,50 @@ def test_feeds_reuse_the_tables_behind_the_panels(spark, loaded):
     served = (feeds.api_vendors, feeds.api_stores, feeds.api_products, feeds.api_inventory, feeds.api_recommendations)
     assert [feed(spark, loaded, loaded).count() for feed in served] == [4, 1, 2, 2, 2]
     assert loaded.snapshot().tables == published
+
+
+def test_one_account_is_served_from_the_published_tables_and_its_own_sales(spark, loaded, with_settings):
+    with_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    users = [row(ACCOUNTS, user_id=number, vendor_number=number) for number in (1, 2)]
+    accounts = {ACCOUNTS.table: frame(spark, ACCOUNTS, users)}
+    owner_dashboard_lists(spark, loaded, loaded)
+    everyone = sorted(vendor_portal_serving(spark, loaded, accounts, loaded).collect())
+    assert sorted(loaded.read("vendor_portal_recommendations").select("user_id", "brand").collect()) == [(1, 1), (2, 2)]
+
+    published = loaded.snapshot().tables
+    advice = vendor_portal_recommendations(spark, loaded, accounts, loaded, user_id=2)
+    metrics = vendor_portal_metrics(spark, loaded, accounts, loaded, user_id=2)
+    for result, tables in ((advice, {"sales", "recommendation_engine"}), (metrics, {"vendor_intelligence"})):
+        assert {path.partition("/business_id")[0].rpartition("/")[2] for path in result.inputFiles()} == tables
+        assert "EqualTo(vendor_number,2)" in executed_plan(result)
+        assert [found.user_id for found in result.collect()] == [2]
+    assert vendor_portal_serving(spark, loaded, accounts, loaded, user_id=2).collect() == everyone[1:]
+    assert vendor_portal_serving(spark, loaded, accounts, loaded, user_id=3).collect() == []
+    assert loaded.snapshot().tables == published
+
+
+def test_serving_names_a_table_that_is_not_published(spark, loaded, warehouse):
+    with pytest.raises(MissingInput, match="no table vendor_intelligence"):
+        vendor_portal_serving(spark, loaded, {ACCOUNTS.table: frame(spark, ACCOUNTS, [])}, warehouse)
+
+
+def test_a_run_to_the_dashboard_resumes_and_then_takes_only_new_uploads(spark, tmp_path, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def revenues():
+        totals = warehouse_to_dashboard(spark, folder, warehouse).groupBy("table_name").sum("sales_revenue")
+        return sorted(revenue or 0 for _, revenue in totals.collect())
+
+    exports = {dataset: [row(dataset)] for dataset in EXPORTS} | {SALES: [row(SALES), row(SALES, brand=None)]}
+    folder = write_exports(tmp_path / "exports", exports)
+    add_file(folder, UPLOADS, [upload(1, row(SALES)), upload(2, row(SALES), row(SALES, brand=None))])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(end_to_end, "publish_together", stop)
+        warehouse_to_dashboard(spark, folder, warehouse)
+    loaded_sales = warehouse.snapshot().paths("sales")
+    assert revenues() == [0] + [20] * 5
+
+    add_file(folder, UPLOADS, [upload(3, row(SALES))])
+    assert revenues() == [0] + [30] * 5
+    assert warehouse.snapshot().paths("sales")[:-1] == loaded_sales

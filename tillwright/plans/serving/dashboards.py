@@ -1,21 +1,17 @@
-"""The owner's top-ten panels, and what each vendor account may see."""
+"""The owner's top-ten panels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import named
 from tillwright.functions.stock_risk import RiskThresholds
-from tillwright.operators.leaderboards import first_rows, first_rows_per_group, ties_by
-from tillwright.operators.lookups import attach
+from tillwright.operators.leaderboards import first_rows, ties_by
 from tillwright.operators.totals import stack
-from tillwright.plans.intelligence.products import inventory_universe, product_table
-from tillwright.plans.intelligence.recommendations import advise, recommendation_chain
+from tillwright.plans.intelligence.products import product_table
+from tillwright.plans.intelligence.recommendations import recommendation_chain
 from tillwright.plans.intelligence.trade import store_table, vendor_table
-from tillwright.plans.ledgers import PRODUCT, TRADE, VENDOR, totals
-from tillwright.plans.masters import distinct_values
 from tillwright.plans.publishing import publish_together
-from tillwright.sources.datasets import ACCOUNTS, SALES
-from tillwright.sources.tables import Source, read_table
+from tillwright.sources.tables import Source
 from tillwright.sources.warehouse import Snapshot, Warehouse
 
 _PANEL_COLUMNS = ("entity_number", "entity_name", "amount", "label")
@@ -54,35 +50,3 @@ def published_panels(published: Snapshot, size: int = 10) -> DataFrame:
         return leaders.select(F.lit(name).alias("panel"), "list_position", *_PANEL_COLUMNS)
 
     return stack(panel(name, *layout) for name, layout in _PANELS.items())
-
-
-def vendor_portal_metrics(spark: SparkSession, source: Source, accounts: Source | None = None) -> DataFrame:
-    """Each vendor account's own sales and purchase totals. Of a number's several names, the best-selling counts.
-
-    ``accounts`` says where app_users is kept, if not in the source.
-    """
-    order = [F.desc("sales_revenue"), *ties_by(["vendor_name"])]
-    vendors = first_rows_per_group(totals(spark, source, VENDOR, *TRADE), ["vendor_number"], order, 1)
-    return attach(_vendor_accounts(spark, accounts or source), vendors.drop("list_position"), ["vendor_number"])
-
-
-def vendor_portal_recommendations(
-    spark: SparkSession,
-    source: Source,
-    accounts: Source | None = None,
-    thresholds: RiskThresholds = RiskThresholds(),
-) -> DataFrame:
-    """For each vendor account, the recommendations on the products that its vendor sold under their listed spelling.
-
-    ``accounts`` says where app_users is kept, if not in the source.
-    """
-    shown = ["product_key", *PRODUCT.keys, "recommendation", "recommendation_category", "recommendation_priority"]
-    advice = advise(inventory_universe(spark, source), thresholds).select(*shown).dropna("all", subset=PRODUCT.keys)
-    sold = distinct_values(spark, source, [SALES], ["vendor_number", *PRODUCT.keys]).where(F.isnotnull("vendor_number"))
-    per_vendor = attach(sold, advice, PRODUCT.keys)
-    return per_vendor.join(_vendor_accounts(spark, accounts or source), "vendor_number").select("user_id", *shown)
-
-
-def _vendor_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    linked = (F.col("user_role") == "vendor") & F.isnotnull("vendor_number")
-    return read_table(spark, source, ACCOUNTS).where(linked).select("user_id", "vendor_number")

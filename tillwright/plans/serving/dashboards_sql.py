@@ -1,9 +1,9 @@
-"""The owner's panels and the vendor portal in DuckDB SQL."""
+"""The owner's panels in DuckDB SQL."""
 
 from tillwright.plans.intelligence.products_sql import INVENTORY_INTELLIGENCE, PRODUCT_INTELLIGENCE
 from tillwright.plans.intelligence.recommendations_sql import RECOMMENDATION_ENGINE
 from tillwright.plans.intelligence.trade_sql import STORE_INTELLIGENCE, VENDOR_INTELLIGENCE
-from tillwright.plans.ledgers_sql import PRODUCT, SALES, TRADE, VENDOR, same, trade_by, union_all
+from tillwright.plans.ledgers_sql import union_all
 
 OWNER_DASHBOARD_LISTS = union_all(
     [
@@ -23,15 +23,3 @@ OWNER_DASHBOARD_LISTS = union_all(
             FROM ({RECOMMENDATION_ENGINE}) WHERE list_position <= 10"""
     ]
 )
-
-VENDOR_PORTAL_METRICS = f"""
-SELECT user_id, {VENDOR}, {TRADE} FROM app_users JOIN {trade_by(VENDOR)} USING (vendor_number)
-WHERE user_role = 'vendor'
-QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sales_revenue DESC, vendor_name) = 1"""
-
-VENDOR_PORTAL_RECOMMENDATIONS = f"""
-SELECT DISTINCT user_id, product_key, r.brand, r.description, r.size, recommendation, recommendation_category,
-       recommendation_priority
-FROM app_users JOIN (SELECT DISTINCT vendor_number, {PRODUCT} FROM {SALES}) s USING (vendor_number)
-JOIN ({RECOMMENDATION_ENGINE}) r ON {same(PRODUCT, "s", "r")}
-WHERE user_role = 'vendor' AND NOT (r.brand IS NULL AND r.description IS NULL AND r.size IS NULL)"""
