@@ -98,7 +98,7 @@ DIRTY_CELLS = [
 ]
 
 
-def row(dataset, **values):
+def row(dataset, /, **values):
     """A valid row of the dataset, but for the given values."""
     assert values.keys() <= set(dataset.columns)
     return {field.name: PLAIN.get(field.name, PLAIN[field.kind]) for field in dataset.fields} | values
