@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 # Names that the operators use themselves, which must do no harm as extra columns.
-CLASHING = ["size", "digest", "key", "rank", "copies", "start", "words", "seed", "text_hash", "document", "kept", "host"]
+CLASHING = "size digest key rank copies start words seed text_hash document kept host".split()
 
 
 def documents(spark, texts, ids=None, sources=None, langs=None):

@@ -10,7 +10,8 @@ from tillwright.llm.decontamination import Overlap, drop_contaminated, find_over
 
 
 def benchmark(spark, texts):
-    return spark.createDataFrame([(*item, "mine") for item in enumerate(texts)], "item_id long, text string, seed string")
+    rows = [(*item, "mine") for item in enumerate(texts)]
+    return spark.createDataFrame(rows, "item_id long, text string, seed string")
 
 
 def words_in(text):
@@ -58,7 +59,7 @@ def test_odd_rows(spark):
     item = random_words(0, 20)
     items = benchmark(spark, [None, "", "too short to count", " ".join(item), " ".join(item)])
     texts = [None, "", "too short to count", " ".join(item[:12]), ",\n".join(item).upper()]
-    texts += [f"{prose(1, 200_000)} {' '.join(item[-13:])}", " ".join(item), " ".join(item), "clean", " ".join(item), "clean"]
+    texts += [f"{prose(1, 200_000)} {' '.join(item[-13:])}", " ".join(item), *[" ".join(item), "clean"] * 2]
     rows = documents(spark, texts, ids=[0, 1, 2, 3, 4, 5, 6, 6, 6, None, None])
     found = flag_contaminated(rows, items).collect()
     assert len(found) == len(texts)

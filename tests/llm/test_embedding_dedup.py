@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_matches_sql
 from tests.llm.samples import components
+from tillwright.llm import queries, queries_sql
 from tillwright.llm.embedding_dedup import audited_beam, similar_vectors
 from tillwright.llm.small_world import WIDEST_BEAM, SmallWorld, unit_length
 
@@ -32,6 +34,10 @@ def planted():
     return np.vstack([base, turned(base[:400], 0.9001, random), turned(base[400:800], 0.8999, random), *crowds])
 
 
+def test_the_corpus_against_sql(spark, corpus):
+    assert_matches_sql(queries.similar_vector_groups(spark, corpus), queries_sql.SIMILAR_VECTOR_GROUPS, corpus)
+
+
 def test_recall_against_brute_force_and_no_false_link(spark, planted):
     expected = components(range(len(planted)), np.argwhere(np.triu(planted @ planted.T >= 0.9, 1)).tolist())
     scaled = planted * np.random.default_rng(1).uniform(0.1, 50, (len(planted), 1))

@@ -68,7 +68,7 @@ def test_a_declaration_that_everyone_makes_loses_its_force(spark, model):
 
 def test_what_pages_tell(spark):
     rows = [
-        (0, "HTTPS://user@Blog.Example.ORG.:80/a?b", "<HTML xml:lang='fr-CA'><script>if (a<b) x</script>un&nbsp;<b>mot"),
+        (0, "HTTPS://user@Blog.Example.ORG.:80/a?b", "<HTML xml:lang='fr-CA'><script>if (a<b)</script>un&nbsp;<b>mot"),
         (1, "example.org:80/x", '<meta content="de" http-equiv="Content-Language"><!-- <p>no -->Wort<style>p{'),
         (2, None, None),
         (3, "", "<html data-lang=es>"),

@@ -38,7 +38,8 @@ def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sizes = {"B": 10, "a": 60, "z": 430, "é": 0, None: 500}
     sources = [source for source, size in sizes.items() for _ in range(size // 10)]
     texts = ["w\tw\nw\x0bw\x0cw\rw w  w w w\xa0w"] * len(sources) + [None, " "]
-    groups = by_source(plan_mix(documents(spark, texts, sources=[*sources, "é", "B"]), repeating_weights(5, 2, 1)).allocation())
+    rows = documents(spark, texts, sources=[*sources, "é", "B"])
+    groups = by_source(plan_mix(rows, repeating_weights(5, 2, 1)).allocation())
     targets = {source: rows[0].target for source, rows in groups.items()}
     assert targets == pytest.approx({"B": 30, "a": 180, "z": 790 / 3, "é": 0, None: 1580 / 3})
     assert_near_targets(groups)

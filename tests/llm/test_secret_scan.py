@@ -80,8 +80,8 @@ def test_an_unsupported_pattern_is_refused(pattern):
 
 
 def test_tangled_candidates_against_plain_regular_expressions(scanner):
-    parts = ["token", "TOKEN", "api_key", "apiKey", "passwd", "secret", "=", "=", ":", " ", '"', "'", "AKIA", "ABCD1234"]
-    parts += ["deadbeef01234567", "abc", "é", "😀", "\n", "-", "K", "ghp_", ".", "://", "@"]
+    parts = ["token", "TOKEN", "api_key", "apiKey", "passwd", "secret", "=", "=", ":", " ", '"', "'"]
+    parts += ["AKIA", "ABCD1234", "deadbeef01234567", "abc", "é", "😀", "\n", "-", "K", "ghp_", ".", "://", "@"]
     draws = random.Random(0)
     texts = ["".join(draws.choices(parts, k=draws.randrange(60))) for _ in range(5000)]
     expected = list(map(brute_force, texts))

@@ -77,7 +77,7 @@ def test_odd_and_very_long_texts(spark):
     texts += ["a" * 99, "a" * 9000, "ab" * 300, long, f"{long[5:]}!", f"ü{long[32_700:32_900]}ü"]
     found = outcome(remove_repeats(documents(spark, texts)))
     assert found == list(brute_force(texts, 100))
-    assert [kept for _, _, kept in found[6:12]] == [passage.encode(), passage[:99].encode(), b"<>", b"", b"a" * 99, b"a"]
+    assert [kept.decode() for _, _, kept in found[6:12]] == [passage, passage[:99], "<>", "", "a" * 99, "a"]
 
 
 def test_repeated_rows_are_one_document(spark):

@@ -30,7 +30,7 @@ _REPEAT_BOUNDS = {"?": (0, 1), "*": (0, None), "+": (1, None)}
 
 @dataclass(frozen=True)
 class Automaton:
-    """``transitions[state, classes[byte]]`` is the next state. Bit n of ``accepts[state]`` says pattern n just ended."""
+    """``transitions[state, classes[byte]]`` is the next state. Bit n of ``accepts[state]``: pattern n ends here."""
 
     classes: np.ndarray
     transitions: np.ndarray
@@ -127,7 +127,7 @@ class _Positions:
         if pattern[at : at + 1] != "|":
             return whole, at
         other, at = self._alternatives(pattern, at + 1, flags)
-        return _Fragment(whole.first | other.first, whole.last | other.last, whole.may_be_empty or other.may_be_empty), at
+        return _Fragment(*(ours | theirs for ours, theirs in zip(whole, other))), at
 
     def _repeated(self, pattern: str, at: int, flags: int) -> tuple[_Fragment, int]:
         part, end = self._atom(pattern, at, flags)

@@ -87,9 +87,8 @@ def identify_languages(
     row votes and is returned, repeated ones and those with null keys too.
     """
     languages, shared_model = model.languages, evidence.sparkSession.sparkContext.broadcast(model)
-    rows = evidence.select(
-        F.struct(*keys).alias("key"), language_code(F.col("declared")).alias("declared"), "host", whole_text().alias("text")
-    )
+    declared = language_code(F.col("declared")).alias("declared")
+    rows = evidence.select(F.struct(*keys).alias("key"), declared, "host", whole_text().alias("text"))
     key = f"key {rows.schema['key'].dataType.simpleString()}"
     schema = f"{key}, declared string, host string, log_likelihoods array<double>, votes array<double>"
     scored = stored(map_batches(rows, lambda batches: _score(batches, shared_model.value), schema))
@@ -97,7 +96,8 @@ def identify_languages(
     summed = F.array(*[total(F.col("votes")[place]) for place in range(len(languages))])
     known = F.when(F.col("declared").isin(list(languages[:-1])), F.col("declared")).otherwise(UNKNOWN)
     by_declared = dict(scored.groupBy(known).agg(summed).collect())
-    fusion = _Fusion(languages, np.array([by_declared.get(name, [0.0] * len(languages)) for name in languages]), beliefs)
+    confusion = np.array([by_declared.get(name, [0.0] * len(languages)) for name in languages])
+    fusion = _Fusion(languages, confusion, beliefs)
 
     hosts = scored.where(F.col("host").isNotNull()).groupBy("host").agg(summed.alias("votes"))
     levels = {"domain": F.regexp_extract("host", _DOMAIN, 1), "suffix": F.substring_index("host", ".", -1)}
@@ -150,7 +150,8 @@ class _Fusion:
         declared = self._log_declared[self._places(batch["declared"])]
         posteriors = _posteriors(text + declared + np.log(self._host_priors(batch, own)))
         has_letters, unknown = own.any(axis=1), len(self._languages) - 1
-        best, confidence = np.where(has_letters, posteriors.argmax(axis=1), unknown), posteriors.max(axis=1) * has_letters
+        best = np.where(has_letters, posteriors.argmax(axis=1), unknown)
+        confidence = posteriors.max(axis=1) * has_letters
         return pa.record_batch(
             {
                 "key": batch["key"],

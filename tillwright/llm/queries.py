@@ -5,6 +5,7 @@ audit tables: where an operator yields texts, spans or files, they are given as
 """
 
 import os
+from collections.abc import Iterable
 from hashlib import sha256
 from itertools import groupby, islice
 from operator import itemgetter
@@ -32,6 +33,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -72,8 +75,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """
     parts = format_conversations(as_reply_chains(conversations))
     parts = parts.select(F.col("tree_id").cast("long").alias("conv_id"), "part", "text", "loss_spans")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_batches(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _read_back, schema)
+    return map_batches(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _read_back, _DIGESTS)
 
 
 def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +146,7 @@ def _read_back(batches: Batches) -> Batches:
         yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
 
 
-def _digest(conv_id: int | None, parts) -> dict:
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
