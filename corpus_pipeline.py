@@ -1,7 +1,7 @@
 """From raw documents to training sequences, in five stages.
 
-Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus's tables. It works
-on all that the stage before it kept. All but the last return rows of ``docs`` with their columns unchanged.
+Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus's tables.
+It works on all that the stage before it kept. All but the last return rows of ``docs`` with their columns unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
