@@ -30,12 +30,23 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    """Nothing needs the shuffle files behind a written table, so their disk space is given back at once."""
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
-    spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
-    try:
+    with _dropping_finished_shuffles(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing needs the shuffle files behind a written table, so their disk space is given back at once.
+
+    Only the thread that turned the setting on turns it off again.
+    """
+    was_off = spark.conf.get(_DROP_FINISHED_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_DROP_FINISHED_SHUFFLES, "false")

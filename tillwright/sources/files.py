@@ -72,12 +72,16 @@ def read_text(spark: SparkSession, path: str, errors: str = "strict") -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    return create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make a file appear complete or not at all. Returns False, changing nothing, if it already exists."""
     storage, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not storage.exists(location) and storage.rename(draft, location):
