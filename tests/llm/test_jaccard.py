@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.comparing import assert_matches_sql
 from tests.llm.samples import components, documents, prose, random_words, table_rows, with_replaced, words_of
-from tillwright.llm import queries
-from tillwright.llm.jaccard import bitmap_signatures, drop_near_duplicates, overlap_bound, similar_documents
+from tillwright.llm import queries, queries_sql
+from tillwright.llm.jaccard import bitmaps, drop_near_duplicates, folded, overlap_bound, similar_documents
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -33,7 +34,9 @@ def outcome(result):
 
 def test_the_corpus_against_brute_force(spark, corpus):
     expected = brute_force({row["doc_id"]: row["text"] for row in table_rows(corpus, "documents")}, 4, 0.85)
-    assert outcome(queries.similar_document_groups(spark, corpus)) == expected
+    groups = queries.similar_document_groups(spark, corpus)
+    assert outcome(groups) == expected
+    assert_matches_sql(groups, queries_sql.SIMILAR_DOCUMENT_GROUPS, corpus)
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (1, 0.3)])
@@ -60,7 +63,8 @@ def test_odd_texts_and_the_exact_threshold(spark):
 
 def test_repeated_rows_link_and_one_of_them_stays(spark):
     rows = documents(spark, [prose(0, 30)] * 3 + [prose(1, 30), None, prose(2, 30)], ids=[5, 5, 7, 8, 9, None])
-    assert outcome(similar_documents(rows)) == [(5, 26, 2, 5), (5, 26, 2, 5), (7, 26, 2, 5), (8, 26, 0, 8), (9, 0, 0, 9)]
+    found = outcome(similar_documents(rows))
+    assert found == [(5, 26, 2, 5), (5, 26, 2, 5), (7, 26, 2, 5), (8, 26, 0, 8), (9, 0, 0, 9)]
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
     assert sorted((row.doc_id, row.kept) for row in kept.collect()) == [(5, "mine"), (8, "mine"), (9, "mine")]
@@ -74,7 +78,7 @@ def test_bitmaps_never_understate_an_overlap_and_rule_out_strangers():
     draws = np.random.default_rng(0)
     pool = draws.integers(-(2**63), 2**63 - 1, 400)
     sets = [pool[:100], pool[:100], pool[200:300], *(draws.choice(pool[:120], 100, replace=False) for _ in range(50))]
-    signatures = bitmap_signatures(np.concatenate(sets), np.full(len(sets), 100), 128)
+    signatures = folded(bitmaps(np.concatenate(sets), np.full(len(sets), 100)), 2)
     bounds = overlap_bound(signatures[0], signatures, np.full(len(sets), 200))
     assert (bounds >= [len(np.intersect1d(sets[0], other)) for other in sets]).all()
     assert bounds[1] == 100 and bounds[2] < 80

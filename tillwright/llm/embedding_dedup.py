@@ -63,7 +63,9 @@ def similar_vectors(
 
         tiles = indexed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_shards") - 1)))
         tiles = tiles.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-        findings = map_groups(tiles, ["width", "low", "high"], lambda tile: _link(tile, threshold, recall), FINDINGS)
+        findings = map_groups(
+            tiles, ["width", "low", "high"], lambda tile: pa.table(_link(tile, threshold, recall)), FINDINGS
+        )
         members = vectors.join(classes, "vector", "left").drop("vector")
         return stored(with_components(members, "vec_id", store(findings)))
 
@@ -137,7 +139,7 @@ def _restore(shard: pa.Table, threshold: float) -> SmallWorld:
     return SmallWorld(_matrix(shard), threshold, layers, shard["host"].to_numpy())
 
 
-def _link(tile: pa.Table, threshold: float, recall: float) -> pa.Table:
+def _link(tile: pa.Table, threshold: float, recall: float) -> pa.RecordBatch:
     """The links between a tile's two shards, or within its only shard."""
     numbers = sorted({tile[side][0].as_py() for side in ("low", "high")})
     shards = [_in_random_order(tile.filter(pc.equal(tile["shard"], number))) for number in numbers]

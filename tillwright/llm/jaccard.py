@@ -7,12 +7,14 @@
    that share such a shingle form a cohort, and cohorts with the same first member are merged. A set in no cohort is
    never compared with anything, which keeps the join from being quadratic.
 4. A cohort is cut into blocks of bounded size, and every two blocks make a tile, which is one unit of work.
-5. In a tile, each set is hashed into a bitmap. The bits in which two bitmaps differ bound the overlap from above
-   (Sandes et al., 2020). Only pairs that pass have their sorted arrays intersected.
+5. Each set is hashed into a bitmap of one or two bits per shingle, and at first only those go to the tiles. The bits in
+   which two bitmaps differ bound the overlap from above (Sandes et al., 2020).
+6. The sets that pass with some partner go to their tiles in full, where the sorted arrays are intersected.
 
 Every step only rules out pairs that cannot reach the threshold. Shingles are compared by 60-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import sha256
@@ -23,20 +25,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import as_lists, flat_lists, in_chunks, offsets_of, ranges, run_sums
+from tillwright.llm.arrays import as_lists, flat_lists, in_chunks, offsets_of, portions, ranges, run_starts, run_sums
 from tillwright.llm.documents import identified
 from tillwright.llm.linking import FINDINGS, LinkTally, with_components
 from tillwright.llm.shingles import Shingler
-from tillwright.llm.tasks import Batches, map_batches, map_groups
+from tillwright.llm.tasks import Batches, map_batches, map_sorted_groups
 from tillwright.operators.lookups import attach
 from tillwright.operators.staging import Store, stored, working_tables
 
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 21
+BITMAP_WORDS_AT_ONCE = 1 << 20
 
 _COHORT = ["band", "leader"]
+_TILE = [*_COHORT, "low", "high"]
 _SUMMARY = (
-    "doc_id long, digest binary, n_shingles long, band int, lowest_band int, prefix array<long>, short_prefix int"
+    "doc_id long, digest binary, n_shingles long, bitmap array<long>, band int, lowest_band int, "
+    "prefix array<long>, short_prefix int"
 )
 
 
@@ -76,13 +81,12 @@ def similar_documents(
     shingler = Shingler.fit(texts, words)
     with working_tables(documents.sparkSession) as store:
         summaries = store(map_batches(texts, lambda batches: _summarize(batches, shingler, least), _SUMMARY))
-        filled = summaries.where(F.col("n_shingles") > 0)
-        classes = store(
-            filled.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
-        )
-        seats = _seats(filled, block_sets, store)
-        seated = store(classes.withColumn("key", F.xxhash64("digest")).join(seats, "key"))
-        findings = store(_compare(texts, seated, shingler, least))
+        filled = summaries.where(F.col("n_shingles") > 0).withColumn("key", F.xxhash64("digest"))
+        copies = filled.groupBy("digest", "key", "n_shingles", "bitmap")
+        classes = store(copies.agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies")))
+        seats = store(_screened(_seats(filled, store), classes, least, block_sets))
+        findings = store(_compare(texts, _in_blocks(seats, block_sets), classes, shingler, least))
+        classes = classes.select("digest", "representative", "copies")
         members = summaries.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").drop("digest")
         return stored(with_components(members, "doc_id", findings))
 
@@ -107,6 +111,10 @@ def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(sizes)[1]
 
 
+def _bitmap_words(band: np.ndarray) -> np.ndarray:
+    return 1 << np.maximum(band.astype(np.int64) - 6, 0)
+
+
 def _summarize(batches: Batches, shingler: Shingler, least: Threshold) -> Batches:
     for chunk in in_chunks(batches):
         sets = shingler.sets_of(chunk["text"])
@@ -117,6 +125,7 @@ def _summarize(batches: Batches, shingler: Shingler, least: Threshold) -> Batche
                 "doc_id": chunk["doc_id"],
                 "digest": _digests(sets),
                 "n_shingles": sizes,
+                "bitmap": bitmaps(np.concatenate(sets), sizes),
                 "band": _band(sizes),
                 "lowest_band": _band(least.least_overlap(sizes)),
                 "prefix": as_lists(np.concatenate(prefixes), [len(prefix) for prefix in prefixes]),
@@ -125,33 +134,50 @@ def _summarize(batches: Batches, shingler: Shingler, least: Threshold) -> Batche
         )
 
 
-def _seats(summaries: DataFrame, block_sets: int, store: Store) -> DataFrame:
-    """For each set that is in a cohort, its ``key`` and its ``seats``: cohort, block and the shingles that lead there.
+def _seats(summaries: DataFrame, store: Store) -> DataFrame:
+    """One row for each set's ``key`` and each of its cohorts, with the shingles ``through`` which it got there.
 
     The first shingle that two similar sets share lies in the prefix of both, and in the short prefix of the smaller.
     """
-    visits = summaries.select(
-        F.xxhash64("digest").alias("key"),
-        F.col("band").alias("home"),
-        "prefix",
-        "short_prefix",
-        F.explode(F.sequence("lowest_band", "band")).alias("band"),
-    )
+    visited = F.explode(F.sequence("lowest_band", "home"))
+    visits = summaries.withColumnRenamed("band", "home").withColumn("band", visited)
     entries = visits.select("key", "band", "home", "short_prefix", F.posexplode("prefix").alias("place", "shingle"))
     may_be_smaller = (F.col("band") == F.col("home")) & (F.col("place") < F.col("short_prefix"))
     is_shared = (F.min("key") != F.max("key")) & F.bool_or(may_be_smaller)
     shingles = entries.groupBy("shingle", "band").agg(F.min("key").alias("leader"), is_shared.alias("is_shared"))
     shared = entries.join(store(shingles.where("is_shared").drop("is_shared")), ["shingle", "band"])
-    members = store(shared.groupBy("key", *_COHORT).agg(F.collect_set("shingle").alias("through")))
+    return store(shared.groupBy("key", *_COHORT).agg(F.collect_set("shingle").alias("through")))
+
 
+def _in_blocks(seats: DataFrame, block_sets: int) -> DataFrame:
+    """Deal each cohort's sets by hash into ``n_blocks`` blocks, which are smaller the larger the sets are."""
     per_block = F.greatest(F.least(F.lit(block_sets), BLOCK_SHINGLES / F.pow(F.lit(2), "band")), F.lit(1))
-    cohorts = members.groupBy(*_COHORT).agg(F.ceil(F.count("*") / per_block).alias("n_blocks"))
-    seat = F.struct(*_COHORT, "through", "n_blocks", F.pmod("key", "n_blocks").alias("block"))
-    return attach(members, cohorts, _COHORT).groupBy("key").agg(F.collect_list(seat).alias("seats"))
+    cohorts = seats.groupBy(*_COHORT).agg(F.ceil(F.count("*") / per_block).alias("n_blocks"))
+    return attach(seats, cohorts, _COHORT).withColumn("block", F.pmod("key", "n_blocks"))
+
+
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    """Repeat each row for every tile of its block."""
+    paired = seats.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
+def _screened(seats: DataFrame, classes: DataFrame, least: Threshold, block_sets: int) -> DataFrame:
+    """The seats of those sets whose bitmap allows a link within that cohort."""
 
+    def passing(tiles: pa.RecordBatch) -> pa.RecordBatch:
+        passes = np.zeros(len(tiles), bool)
+        for left, right in _possible_pairs(tiles, least):
+            passes[left] = passes[right] = True
+        return tiles.select(["key", *_COHORT]).filter(passes)
 
-def _compare(texts: DataFrame, seated: DataFrame, shingler: Shingler, least: Threshold) -> DataFrame:
-    """Make the sets of the seated representatives again, which is cheaper than storing all, and work their tiles."""
+    signed = _in_blocks(seats.drop("through"), block_sets).join(classes.select("key", "n_shingles", "bitmap"), "key")
+    passed = map_sorted_groups(_in_tiles(signed), _TILE, ["block"], passing, "key long, band int, leader long")
+    return seats.join(passed, ["key", *_COHORT], "left_semi")
+
+
+def _compare(texts: DataFrame, seats: DataFrame, classes: DataFrame, shingler: Shingler, least: Threshold) -> DataFrame:
+    """Make the seated representatives' sets again, which is cheaper than storing all sets, and work their tiles."""
 
     def with_sets(batches: Batches) -> Batches:
         for chunk in in_chunks(batches):
@@ -160,57 +186,70 @@ def _compare(texts: DataFrame, seated: DataFrame, shingler: Shingler, least: Thr
             is_meant = pc.equal(chunk["digest"], _digests(sets))
             yield chunk.drop_columns("text").append_column("shingles", shingles).filter(is_meant)
 
-    wanted = seated.join(texts.withColumnRenamed("doc_id", "representative"), "representative")
+    seated = seats.groupBy("key").agg(F.collect_list(F.struct(*_COHORT, "through", "n_blocks", "block")).alias("seats"))
+    wanted = classes.join(seated, "key").join(texts.withColumnRenamed("doc_id", "representative"), "representative")
     sets = map_batches(wanted, with_sets, f"{wanted.drop('text').schema.toDDL()}, shingles array<long>")
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
-    tiles = (
-        sets.select("key", "representative", "copies", "shingles", F.inline("seats"))
-        .withColumn("other", others)
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
-    )
-    return map_groups(tiles, [*_COHORT, "low", "high"], lambda tile: _link_tile(tile, least), FINDINGS)
-
-
-def _link_tile(tile: pa.Table, least: Threshold) -> pa.Table:
-    """The links between a tile's two blocks, or within its only block.
-
-    Two sets may meet in several cohorts. Their link counts in the one to which their first common shingle leads.
-    """
-    band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
-    shingles, offsets = flat_lists(tile["shingles"])
-    through, through_offsets = flat_lists(tile["through"])
-    sizes, blocks = np.diff(offsets), tile["block"].to_numpy()
-    members = np.unique(tile["key"].to_numpy(), return_index=True)[1]
-    partners = members[blocks[members] == high]
-    signatures = bitmap_signatures(shingles, sizes, max(64, 1 << band))
-
-    tally = LinkTally(tile["representative"].to_numpy(), tile["copies"].to_numpy())
-    for one in members[blocks[members] == low]:
-        others = partners[partners > one] if low == high else partners
-        smaller, summed = np.minimum(sizes[one], sizes[others]), sizes[one] + sizes[others]
-        at_most = np.minimum(smaller, overlap_bound(signatures[one], signatures[others], summed))
-        others = others[(smaller < 1 << band) & least.is_met(at_most, summed)]
-        if len(others):
+    tiles = _in_tiles(sets.select("*", F.inline("seats")).drop("seats", "digest"))
+    return map_sorted_groups(tiles, _TILE, ["block", "key"], lambda batch: _link(batch, least), FINDINGS)
+
+
+def _possible_pairs(tiles: pa.RecordBatch, least: Threshold) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows, between a tile's two blocks or within its only one, whose sizes and bitmaps allow a link."""
+    bands, blocks, sizes = (tiles[name].to_numpy() for name in ("band", "block", "n_shingles"))
+    tile = np.cumsum(np.any([run_starts(tiles[name].to_numpy()) for name in _TILE], axis=0))
+    # A row of the low block is paired with the later rows of the high block.
+    sides = 2 * tile + (blocks == tiles["high"].to_numpy())
+    firsts = np.maximum(np.searchsorted(sides, 2 * tile + 1), np.arange(1, len(tiles) + 1))
+    counts = (np.searchsorted(tile, tile, "right") - firsts) * (blocks == tiles["low"].to_numpy())
+    for band in np.unique(bands):
+        start, end = np.searchsorted(bands, [band, band + 1])
+        signatures = folded(tiles["bitmap"][start:end], _bitmap_words(band))
+        for part in portions(counts[start:end] * signatures.shape[1], BITMAP_WORDS_AT_ONCE):
+            rows = np.arange(start, end)[part]
+            left, right = np.repeat(rows, counts[rows]), ranges(firsts[rows], counts[rows])
+            smaller, summed = np.minimum(sizes[left], sizes[right]), sizes[left] + sizes[right]
+            at_most = np.minimum(smaller, overlap_bound(signatures[left - start], signatures[right - start], summed))
+            passes = (_band(smaller) == band) & least.is_met(at_most, summed)
+            yield left[passes], right[passes]
+
+
+def _link(tiles: pa.RecordBatch, least: Threshold) -> pa.RecordBatch:
+    """Two sets may meet in several cohorts. Their link counts in the one to which their first common shingle leads."""
+    tiles = tiles.filter(np.any([run_starts(tiles[name].to_numpy()) for name in (*_TILE, "key")], axis=0))
+    shingles, offsets = flat_lists(tiles["shingles"])
+    through, through_offsets = flat_lists(tiles["through"])
+    sizes, tally = np.diff(offsets), LinkTally(tiles["representative"].to_numpy(), tiles["copies"].to_numpy())
+    for left, right in _possible_pairs(tiles, least):
+        is_link = np.zeros(len(left), bool)
+        for one, start, count in zip(*np.unique(left, return_index=True, return_counts=True)):
+            others = right[start : start + count]
             mine, theirs = shingles[offsets[one] : offsets[one + 1]], shingles[ranges(offsets[others], sizes[others])]
             overlap, first_common = _intersect(mine, theirs, sizes[others])
             is_ours = np.isin(first_common, through[through_offsets[one] : through_offsets[one + 1]], kind="sort")
-            others = others[is_ours & least.is_met(overlap, sizes[one] + sizes[others])]
-            tally.add(np.full(len(others), one), others)
+            is_link[start : start + count] = is_ours & least.is_met(overlap, sizes[one] + sizes[others])
+        tally.add(left[is_link], right[is_link])
     return tally.findings()
 
 
-def bitmap_signatures(shingles: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
-    """One row of 64-bit words for each of several adjacent sets, in which every shingle flips one bit."""
-    signatures = np.zeros((len(sizes), bits // 64), np.uint64)
-    places = np.repeat(np.arange(len(sizes)) * bits, sizes) + (shingles & (bits - 1))
-    np.bitwise_xor.at(signatures.reshape(-1), places >> 6, np.uint64(1) << (places & 63).astype(np.uint64))
-    return signatures
+def bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """For each of several adjacent sets, as many 64-bit words as its band has, in which every shingle flips one bit."""
+    lengths = _bitmap_words(_band(sizes))
+    offsets = offsets_of(lengths)
+    places = np.repeat(offsets[:-1] * 64, sizes) + (shingles & np.repeat(lengths * 64 - 1, sizes))
+    words = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(words, places >> 6, 1 << (places & 63))
+    return as_lists(words, lengths)
+
+
+def folded(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Bitmaps as rows of ``width`` words. A wider one is folded, which gives what hashing to that width would have."""
+    words, offsets = flat_lists(lists)
+    return np.bitwise_xor.reduceat(words.view(np.uint64).reshape(-1, width), offsets[:-1] // width)
 
 
-def overlap_bound(signature: np.ndarray, others: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+def overlap_bound(left: np.ndarray, right: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
     """Common shingles flip the same bits, so each differing bit proves a shingle that only one of two sets has."""
-    return (summed_sizes - np.bitwise_count(signature ^ others).sum(axis=1, dtype=np.int64)) // 2
+    return (summed_sizes - np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)) // 2
 
 
 def _intersect(mine: np.ndarray, theirs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

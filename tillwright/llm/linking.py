@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.components import component_roots
+from tillwright.operators.lookups import attach
 
 FINDINGS = "representative long, linked_to long, n_links long"
 
@@ -33,13 +34,13 @@ class LinkTally:
             while not np.array_equal(above := roots[roots], roots):
                 roots[:] = above
 
-    def findings(self) -> pa.Table:
+    def findings(self) -> pa.RecordBatch:
         """The rows of ``FINDINGS``, which link every item to the smallest id that it reaches."""
         smallest = self._ids.copy()
         np.minimum.at(smallest, self._roots, self._ids)
         linked = self.n_links > 0
         columns = [self._ids[linked], smallest[self._roots[linked]], self.n_links[linked]]
-        return pa.table(columns, names=["representative", "linked_to", "n_links"])
+        return pa.record_batch(columns, names=["representative", "linked_to", "n_links"])
 
 
 def with_components(members: DataFrame, id_column: str, findings: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def with_components(members: DataFrame, id_column: str, findings: DataFrame) ->
     """
     roots = component_roots(findings.select("representative", "linked_to")).toDF("representative", "root")
     found = findings.groupBy("representative").agg(F.sum("n_links").alias("found"))
-    joined = members.join(found.join(roots, "representative", "left").hint("rebalance"), "representative", "left")
+    joined = attach(members, found.join(roots, "representative", "left"), ["representative"], "left")
     component = F.coalesce("root", "representative", id_column)
     return joined.select(
         *[name for name in members.columns if name not in ("representative", "copies")],

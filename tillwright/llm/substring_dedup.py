@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.arrays import as_lists, flat_bytes, in_chunks, run_starts, scrambled
 from tillwright.llm.documents import identified
 from tillwright.llm.suffix_sort import sort_suffixes
-from tillwright.llm.tasks import Batches, map_batches
+from tillwright.llm.tasks import Batches, map_batches, map_sorted_groups
 from tillwright.operators.staging import stored, working_tables
 
 CROWD = 4096
@@ -118,10 +118,7 @@ def _originals(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _firsts_by_sorting(pieces: DataFrame, length: int) -> DataFrame:
-    def firsts(batches: Batches) -> Batches:
-        return (_first_windows(batch, length) for batch in _whole_anchors(batches))
-
-    return map_batches(pieces.repartition("anchor").sortWithinPartitions("anchor", *_TEXT, "start"), firsts, _FIRSTS)
+    return map_sorted_groups(pieces, ["anchor"], [*_TEXT, "start"], lambda some: _first_windows(some, length), _FIRSTS)
 
 
 def _firsts_by_value(pieces: DataFrame, length: int) -> DataFrame:
@@ -134,19 +131,6 @@ def _firsts_by_value(pieces: DataFrame, length: int) -> DataFrame:
     return earliest(windows).select(*_TEXT, "start", F.lit(1).alias("windows"))
 
 
-def _whole_anchors(batches: Batches) -> Batches:
-    """Cut sorted batches anew, so that no anchor is divided between two."""
-    waiting = []
-    for batch in batches:
-        batch = pa.concat_batches([*waiting, batch])
-        anchors = batch["anchor"].to_numpy()
-        complete = int(np.searchsorted(anchors, anchors[-1]))
-        waiting = [batch[complete:]]
-        if complete:
-            yield batch[:complete]
-    yield from waiting
-
-
 def _first_windows(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The ranges of windows that no earlier piece has. Pieces come by anchor, and then in the order of the corpus."""
     data, offsets = flat_bytes(pieces["text"])

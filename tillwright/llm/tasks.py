@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from urllib.parse import quote, urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,32 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return spread.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Give ``work`` many small groups at once, in batches sorted by ``keys`` and ``order`` that divide no group.
+
+    The keys must be numbers, and the caller must have bounded the size of the groups.
+    """
+
+    def in_whole_groups(batches: Batches) -> Batches:
+        waiting = []
+        for batch in batches:
+            batch = pa.concat_batches([*waiting, batch])
+            in_last_group = np.all([batch[key].to_numpy() == batch[key][-1].as_py() for key in keys], axis=0)
+            complete = int(in_last_group.argmax())
+            waiting = [batch[complete:]]
+            if complete:
+                yield work(batch[:complete])
+        yield from map(work, waiting)
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), in_whole_groups, schema)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before it merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
