@@ -17,7 +17,8 @@ def spark():
         # A zone with daylight saving shows up any result that depends on the time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

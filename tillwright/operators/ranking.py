@@ -19,12 +19,15 @@ from tillwright.operators.lookups import attach
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number the rows from 1 without gaps. ``order`` must tell all rows apart."""
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, ties: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 without gaps. ``order`` and then ``ties`` must tell all different rows apart.
+
+    Only ``order`` is sampled for the bounds of the ranges, so long texts belong in ``ties``.
+    """
     within_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
     ranges = pin(
         rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(*order, *ties)
         .withColumns({"_range": F.spark_partition_id(), name: within_range})
     )
     return _shift(ranges, name, _offsets(ranges, F.count("*")))
