@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, sql_of
-from tests.made_up import add_file, awkward_tables, row, upload, write_exports
+from tests.made_up import add_file, awkward_tables, csv_text, row, upload, write_exports
 from tillwright.catalog import jobs_in
 from tillwright.plans.reports.distribution import OutlierLimits
 from tillwright.sources.datasets import BEGIN_INVENTORY, PURCHASES, SALES, UPLOADS
@@ -101,6 +101,14 @@ def test_alerts_from_csv_with_other_limits(spark, tmp_path):
     assert sorted(alerts.select("high_quantity", "high_dollars").collect()) == [(False, True), (True, False)]
 
 
+@pytest.mark.parametrize(("sound", "damaged"), [("ACME", "ACME, INC"), ("Gin", '"Gin')])
+def test_a_malformed_record_stops_a_stream(spark, tmp_path, sound, damaged):
+    # The file is corrupted on purpose, in a column that this stream does not even use.
+    (tmp_path / "sales.csv").write_text(csv_text(SALES, [row(SALES)]).replace(sound, damaged))
+    with pytest.raises(StreamingQueryException, match="sales.csv"):
+        stream_monthly_sales(spark, tmp_path)
+
+
 def test_a_continuous_stream_picks_up_new_files(spark, tmp_path, warehouse):
     def wait_for(rows):
         deadline, table = time.monotonic() + 120, "live_monthly_sales"

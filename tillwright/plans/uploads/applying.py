@@ -16,6 +16,7 @@ from tillwright.operators.audit import figures, require
 from tillwright.operators.lineage import pin
 from tillwright.operators.lookups import attach
 from tillwright.operators.ranking import with_running_total
+from tillwright.operators.sieve import maybe_among
 from tillwright.operators.totals import stack, sum_by
 from tillwright.plans.ledgers import SOLD, monthly_totals
 from tillwright.plans.loads.facts import UPLOAD_ORIGIN, UPLOAD_RECEIPTS, stage_facts
@@ -198,11 +199,12 @@ def _load_beneath_uploads(warehouse: Warehouse, source: Source) -> None:
 
 
 def _unseen(uploads: DataFrame, change: Change, seen: str) -> DataFrame:
-    """The uploads whose ids the table lacks. Only the range of their ids is read, however long its history is."""
+    """The uploads whose ids the table lacks. Its history is read only within their range, and is never shuffled."""
     if seen not in change:
         return uploads
     lowest, highest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
-    return uploads.join(change.read(seen).where(F.col("upload_id").between(lowest, highest)), "upload_id", "left_anti")
+    history = change.read(seen).select("upload_id").where(F.col("upload_id").between(lowest, highest))
+    return uploads.join(maybe_among(history, uploads, "upload_id"), "upload_id", "left_anti")
 
 
 def _receipts(verdicts: DataFrame, rows_before: int) -> DataFrame:

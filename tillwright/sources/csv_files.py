@@ -92,9 +92,13 @@ class Export:
 
 
 def stream_export(reader: DataStreamReader, path: str, dataset: Dataset, multiline: bool = False) -> DataFrame:
-    """Read arriving parts of an export as typed columns. Each must have exactly the dataset's header."""
+    """Read arriving parts of an export as typed columns. Each must have exactly the dataset's header.
+
+    A stream cannot inspect its files beforehand. It stops at a record with too many or too few cells, which is also
+    what an unclosed quote before the last column leaves.
+    """
     reader = reader.schema(_text_schema(dataset.headers)).options(**_READ_OPTIONS, multiLine=multiline)
-    return _with_types(reader.option("enforceSchema", False).csv(path), dataset)
+    return _with_types(reader.options(enforceSchema=False, mode="FAILFAST", columnPruning=False).csv(path), dataset)
 
 
 def _text_schema(names: list[str]) -> StructType:
