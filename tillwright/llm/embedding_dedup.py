@@ -18,7 +18,8 @@ from tillwright.llm.small_world import CELLS, DEGREE, ROUNDING, WIDEST_BEAM, Sma
 from tillwright.llm.tasks import map_groups
 from tillwright.operators.staging import stored, working_tables
 
-SHARD_BYTES = 64 << 20
+# A task holds two shards, and needs about ten times the bytes of one.
+SHARD_BYTES = 32 << 20
 MIN_SHARDS = 4
 FIRST_BEAM = 16
 AUDIT_QUERIES = 256
@@ -44,7 +45,7 @@ def similar_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and so do vectors
     of different lengths with each other. Repeated rows link with each other, and rows that share an id share their
-    links. Rows without an id are left out.
+    links. Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold < 1 or not 0 < recall <= 1:
         raise ValueError("The threshold must lie between 0 and 1, and recall must be above 0 and at most 1")

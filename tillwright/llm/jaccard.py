@@ -29,7 +29,7 @@ from tillwright.llm.arrays import as_lists, flat_lists, in_chunks, offsets_of, p
 from tillwright.llm.documents import identified
 from tillwright.llm.linking import FINDINGS, LinkTally, with_components
 from tillwright.llm.shingles import Shingler
-from tillwright.llm.tasks import Batches, map_batches, map_sorted_groups
+from tillwright.llm.tasks import Batches, map_batches, map_sorted_groups, shuffle_partitions
 from tillwright.operators.lookups import attach
 from tillwright.operators.staging import Store, stored, working_tables
 
@@ -73,7 +73,8 @@ def similar_documents(
 
     Words are split at ASCII white space, and A-Z are lower-cased. A text with fewer words is one shingle. A null or
     blank text has none and links with nothing. Texts count in full however long they are. Repeated rows link with
-    each other, and rows that share an id share their links. Rows without an id are left out.
+    each other, and rows that share an id share their links. Rows without an id are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -150,9 +151,14 @@ def _seats(summaries: DataFrame, store: Store) -> DataFrame:
 
 
 def _in_blocks(seats: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each cohort's sets by hash into ``n_blocks`` blocks, which are smaller the larger the sets are."""
-    per_block = F.greatest(F.least(F.lit(block_sets), BLOCK_SHINGLES / F.pow(F.lit(2), "band")), F.lit(1))
-    cohorts = seats.groupBy(*_COHORT).agg(F.ceil(F.count("*") / per_block).alias("n_blocks"))
+    """Deal each cohort's sets by hash into ``n_blocks`` blocks of about ``block_sets``.
+
+    A set travels once per block. So a cohort whose tiles already fill every partition gets larger blocks instead of
+    more, as far as ``BLOCK_SHINGLES`` allows.
+    """
+    to_spread = F.least(F.count("*") / block_sets, F.lit((2 * shuffle_partitions(seats.sparkSession)) ** 0.5))
+    to_fit = F.count("*") * F.least(F.pow(F.lit(2), "band") / BLOCK_SHINGLES, F.lit(1))
+    cohorts = seats.groupBy(*_COHORT).agg(F.ceil(F.greatest(to_spread, to_fit)).alias("n_blocks"))
     return attach(seats, cohorts, _COHORT).withColumn("block", F.pmod("key", "n_blocks"))
 
 

@@ -84,7 +84,8 @@ def identify_languages(
 
     Texts count in full however long they are. A text that is null or has no letters is "und" with confidence 0. A null
     host and a null or unknown declared language are simply no evidence. Ties go to the first language by code. Every
-    row votes and is returned, repeated ones and those with null keys too.
+    row votes and is returned, repeated ones and those with null keys too. Other columns are ignored, and an empty
+    table gives no rows.
     """
     languages, shared_model = model.languages, evidence.sparkSession.sparkContext.broadcast(model)
     declared = language_code(F.col("declared")).alias("declared")

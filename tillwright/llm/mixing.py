@@ -105,6 +105,7 @@ def plan_mix(
 
     ``size`` defaults to ``word_count``; a null size is 0. Null is a source of its own, and a source of size 0 gets
     nothing. Every row counts, with or without an id. Repeated rows have the same draw and are taken together.
+    Other columns are ignored, and an empty table gives an empty mix.
     """
     measured = F.coalesce((word_count() if size is None else size).cast("long"), F.lit(0)).alias("size")
     sizes = stored(documents.select("doc_id", _source(), measured, _draw(seed)))

@@ -23,7 +23,7 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     rows = conversations.select(F.col("conv_id").alias("tree_id"), "turn", role, whole_text().alias("text"))
-    numbered = with_position(rows, ["tree_id", F.asc_nulls_last("turn"), "role", "text"], "message_id")
+    numbered = with_position(rows, ["tree_id", F.asc_nulls_last("turn")], "message_id", ties=["role", "text"])
     # The number before a first message is in another tree, which makes that message a root.
     return numbered.drop("turn").withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
@@ -36,7 +36,8 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 
     A message whose parent is null or not in its tree is a root. Messages on or below a cycle have no root and are in no
     path, nor are those without an id. Of messages that share an id, the least by parent, role, text and score counts.
-    A null or NaN score is 0, a null role or text is empty, and a null ``tree_id`` is a tree of its own.
+    A null or NaN score is 0, a null role or text is empty, and a null ``tree_id`` is a tree of its own. Other
+    columns are ignored, and an empty table gives no rows.
     """
     content = F.struct(
         "parent_id",

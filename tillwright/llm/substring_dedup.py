@@ -52,8 +52,10 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, crowd: int = CROW
     maximal removed ranges, end exclusive) and ``kept``, which is binary because a cut may fall inside a character.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows are one document and get the
-    same result. Different texts under one id are ordered by a hash. Rows without an id are left out. ``crowd`` is the
-    most runs of one anchor that a task sorts; it has no effect on the result.
+    same result. Different texts under one id are ordered by a hash. Rows without an id are left out, other columns
+    are ignored, and an empty table gives no rows.
+
+    ``crowd`` is the most runs of one anchor that a task sorts; it has no effect on the result.
     """
     if not 2 <= min_bytes <= 1 << 20:
         raise ValueError("min_bytes must be from 2 to 2**20")

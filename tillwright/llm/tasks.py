@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 import tillwright
-from tillwright.sources.files import scratch_folder
+from tillwright.sources.files import create_file, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -98,7 +98,6 @@ def _supply_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
-    with open_for_writing(path) as sink:
-        sink.write(content.getvalue())
+    create_file(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)

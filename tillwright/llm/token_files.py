@@ -73,7 +73,8 @@ def write_sequences(
 
     Returns the index: ``shard``, ``file``, ``n_documents``, ``n_tokens``, ``n_sequences`` and ``start``, the tokens in
     all earlier files. A null or empty text is just its end id, and a long one runs on over many sequences. Every row
-    is written, repeated ones too, except those without an id. No rows give no files and an empty index.
+    is written, repeated ones too, except those without an id; rows that share an id go by their text. Other columns
+    are ignored, and an empty table gives no files and an empty index.
     """
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/index"):
