@@ -1,7 +1,8 @@
 """From raw documents to training sequences, in five stages.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus's tables.
-It works on all that the stage before it kept. All but the last return rows of ``docs`` with their columns unchanged.
+It works on all that the stage before it kept. All but the last return rows of ``docs`` with their columns unchanged,
+extra ones too, and every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.llm.decontamination import drop_contaminated
 from tillwright.llm.jaccard import drop_near_duplicates
 from tillwright.llm.language_id import keep_languages
-from tillwright.llm.language_model import LanguageModel
+from tillwright.llm.language_model import UNKNOWN, LanguageModel
 from tillwright.llm.queries import corpus_table, production_mix, written_tokens
 from tillwright.operators.staging import stored
 
@@ -17,10 +18,13 @@ from tillwright.operators.staging import stored
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are confidently in one of the languages in which the corpus is labelled.
 
-    Null, empty and letterless texts go, as do texts in unknown scripts. A document needs no label of its own, but if
-    none has one, no language is known and all go.
+    Null, empty and letterless texts go, as do texts in unknown scripts. A document needs no label of its own. If none
+    of them has one, the languages are learned from the folder's ``documents``.
     """
-    return keep_languages(docs, LanguageModel.train(docs))
+    model = LanguageModel.train(docs)
+    if model.languages == (UNKNOWN,):
+        model = LanguageModel.train(corpus_table(spark, sf_dir, "documents"))
+    return keep_languages(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return production_mix(docs).apply(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row, repeats included, as training sequences, and report each as it is read back."""
-    return written_tokens(docs)
+    return written_tokens(docs, output)
 
 
 STAGES = [
@@ -55,9 +59,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again.
+
+    The sequence files go to ``output``. Without it they last only as long as the application.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selecting, (_, write) = STAGES
+    for _, stage in selecting:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return stored(write(spark, docs, sf_dir, output))
