@@ -37,5 +37,13 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, data_dir):
 def test_an_empty_corpus(spark, data_dir, tmp_path):
     for name in ("documents", "benchmark"):
         corpus_table(spark, str(data_dir / "sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    result = corpus_pipeline.run(spark, str(tmp_path), output=f"{tmp_path}/tokens")
+    assert (tmp_path / "tokens" / "index").exists()
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []
+
+
+def test_unlabelled_documents_are_judged_by_the_labels_of_the_folder(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    texts = [row["text"] for row in table_rows(folder, "documents") if len(row["text"]) > 500]
+    kept = corpus_pipeline.identify_language(spark, documents(spark, [*texts, "1 2 3"]), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(texts)))
