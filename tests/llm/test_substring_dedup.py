@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import documents, prose, table_rows
 from tillwright.llm import queries
-from tillwright.llm.substring_dedup import remove_repeats
+from tillwright.llm.substring_dedup import anchor_runs, remove_repeats
 from tillwright.llm.suffix_sort import sort_suffixes
 
 
@@ -80,6 +80,16 @@ def test_odd_and_very_long_texts(spark):
     assert [kept.decode() for _, _, kept in found[6:12]] == [passage, passage[:99], "<>", "", "a" * 99, "a"]
 
 
+def test_periodic_text_needs_few_runs(spark):
+    draws, units = random.Random(0), ["a", "ab", "word ", "-=-"]
+    texts = ["".join(draws.choice(units) * draws.randrange(150) for _ in range(6)) for _ in range(80)]
+    assert outcome(remove_repeats(documents(spark, texts))) == list(brute_force(texts, 100))
+
+    huge = ["a" * 3_000_000, "word " * 1_000_000]
+    assert [kept for _, _, kept in outcome(remove_repeats(documents(spark, huge)))] == [b"a", b"word "]
+    assert sum(runs.shape[1] for runs in anchor_runs(np.frombuffer(huge[0].encode(), np.uint8), 100)) < 1000
+
+
 def test_repeated_rows_are_one_document(spark):
     text = prose(0, 40)
     found = remove_repeats(documents(spark, [text] * 4, ids=[3, 3, 4, None]))

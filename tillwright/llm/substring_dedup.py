@@ -5,7 +5,8 @@ a hundred times, so only those at anchors are sorted:
 
 1. A window's anchor is the place of its short substring with the smallest hash, a minimizer (Roberts et al., 2004).
    It depends on nothing but the window, so equal windows have equal anchors at equal offsets. Neighbouring windows
-   mostly share an anchor and form a run.
+   mostly share an anchor and form a run. In periodic text, which would have a run per period, a run that equals the
+   bytes just before it is an echo: a known repeat that needs no further look.
 2. A run whose anchor occurs once in the corpus holds no repeat. Only the bytes of the other runs are shuffled.
 3. For each anchor, tasks sort the suffixes that start there and, in the reversed text, those that end there. Two
    windows are equal if they share enough bytes with each other in both orders. That yields each window's first
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import as_lists, flat_bytes, in_chunks, run_starts, scrambled
+from tillwright.llm.arrays import as_lists, flat_bytes, in_chunks, offsets_of, run_starts, scrambled
 from tillwright.llm.documents import identified
 from tillwright.llm.suffix_sort import sort_suffixes
 from tillwright.llm.tasks import Batches, map_batches, map_sorted_groups
@@ -37,6 +38,8 @@ WINDOWS_AT_ONCE = 1 << 15
 _TEXT = ["doc_id", "variant"]
 # A run has ``windows`` windows from byte ``start`` on, and its anchor lies ``lead`` bytes after that.
 _RUNS = "array<struct<anchor: long, start: int, windows: int, lead: int>>"
+# The lead that marks an echo.
+ECHO = -1
 _FIRSTS = "doc_id long, variant int, start int, windows int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -63,13 +66,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, crowd: int = CROW
     with working_tables(documents.sparkSession) as store:
         originals = store(_originals(texts, min_bytes))
         runs = originals.select(*_TEXT, F.inline("runs"))
+        runs, echoes = runs.where(F.col("lead") != ECHO), runs.where(F.col("lead") == ECHO)
         anchors = runs.groupBy("anchor").count().where(F.col("count") > 1)
         repeated = runs.join(store(anchors.select("anchor", (F.col("count") > crowd).alias("is_crowded"))), "anchor")
+        repeated = repeated.unionByName(echoes.withColumn("is_crowded", F.lit(False)))
         run = F.struct("anchor", "start", "windows", "lead", "is_crowded")
         suspects = store(repeated.groupBy(*_TEXT).agg(F.collect_list(run).alias("suspects")))
 
         piece = F.col("text").substr(F.col("start") + 1, F.col("windows") + (min_bytes - 1))
-        pieces = texts.join(suspects, _TEXT).select(*_TEXT, "text", F.inline("suspects")).withColumn("text", piece)
+        pieces = texts.join(suspects, _TEXT).select(*_TEXT, "text", F.inline("suspects"))
+        pieces = pieces.where(F.col("lead") != ECHO).withColumn("text", piece)
         firsts = _firsts_by_sorting(pieces.where(~F.col("is_crowded")).drop("is_crowded"), min_bytes)
         firsts = firsts.unionByName(_firsts_by_value(pieces.where("is_crowded"), min_bytes))
         firsts = firsts.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
@@ -85,7 +91,8 @@ def anchor_runs(text: np.ndarray, length: int) -> Iterator[np.ndarray]:
     doublings = max(1, length // 3).bit_length() - 1
     choices = length - (1 << doublings) + 1
     for offset in range(0, len(text) - length + 1, WINDOWS_AT_ONCE):
-        hashes = text[offset : offset + WINDOWS_AT_ONCE + length - 1].astype(np.uint64)
+        part = text[offset : offset + WINDOWS_AT_ONCE + length - 1]
+        hashes = part.astype(np.uint64)
         for step in range(doublings):
             hashes = hashes[: -(1 << step)] * _MULTIPLIERS[step] + hashes[1 << step :]
         hashes *= _MULTIPLIERS[-1]
@@ -96,8 +103,22 @@ def anchor_runs(text: np.ndarray, length: int) -> Iterator[np.ndarray]:
             best, covered = np.minimum(best[:-step], best[step:]), covered + step
         starts = np.flatnonzero(run_starts(best))
         places = (best[starts] & _PLACE_MASK).view(np.int64)
-        windows = np.append(starts[1:], len(best)) - starts
-        yield np.array([hashes[places].view(np.int64), starts + offset, windows, places - starts])
+        anchors, leads = hashes[places].view(np.int64), places - starts
+        if len(again := np.flatnonzero(~run_starts(anchors))):
+            ends = np.append(starts[1:], len(best)) + (length - 1)
+            leads[again[_are_echoes(part, starts[again], ends[again], places[again] - places[again - 1])]] = ECHO
+            stays = (leads != ECHO) | run_starts(leads)
+            anchors, starts, leads = anchors[stays], starts[stays], leads[stays]
+        yield np.array([anchors, starts + offset, np.append(starts[1:], len(best)) - starts, leads])
+
+
+def _are_echoes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Whether each range of the text equals the one a period before it."""
+    echoes = np.zeros(len(starts), bool)
+    for period in set(periods.tolist()):
+        differences, some = offsets_of(text[period:] != text[:-period]), (periods == period) & (starts >= period)
+        echoes[some] = differences[starts[some] - period] == differences[ends[some] - period]
+    return echoes
 
 
 def _originals(texts: DataFrame, length: int) -> DataFrame:
