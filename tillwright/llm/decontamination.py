@@ -14,14 +14,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.arithmetic import count_true
 from tillwright.llm.documents import text_hash, texts_of, whole_text, without
 from tillwright.operators.lookups import attach
+from tillwright.operators.sieve import maybe_among
 from tillwright.operators.staging import stored, working_tables
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-# The bitmap has at most so many rows of 64 bits, whatever the size of the benchmark.
-BITMAP_ROWS = 1 << 21
 
 _TEXT = ["doc_id", "text_hash"]
 
@@ -61,20 +59,18 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``start`` (in words, from 0), ``n_words`` and ``n_substituted``.
     Words are runs of letters and digits in lower case, so case, punctuation and spacing do not matter. A window that
     several items share is credited to the smallest ``item_id``. Null texts have no words, and texts count in full
-    however long they are. Repeated rows are reported once, and a null id is reported as null.
+    however long they are. Repeated rows are reported once, and a null id is reported as null. Other columns are
+    ignored, and if either table is empty nothing is found.
     """
     with working_tables(documents.sparkSession) as store:
         known = store(_benchmark_seeds(benchmark, overlap))
-        bits = F.bit_or(F.expr("shiftleft(1L, cast(seed & 63 AS int))")).alias("bits")
-        bitmap = known.groupBy(_bitmap_row().alias("row")).agg(bits)
-
         texts = texts_of(documents).select("doc_id", text_hash().alias("text_hash"), _words().alias("words"))
-        seeds = _with_seeds(texts, overlap).withColumn("row", _bitmap_row())
-        hits = seeds.join(F.broadcast(bitmap), "row").where(F.expr("bit_get(bits, cast(seed & 63 AS int)) = 1"))
+        hits = maybe_among(_with_seeds(texts, overlap), known, "seed")
         first = F.greatest(F.col("place") - overlap.window, F.lit(0))
         around = F.slice("words", first + 1, 2 * overlap.window)
         hits = hits.select(*_TEXT, "seed", F.col("place").alias("hit"), first.alias("first"), around.alias("around"))
-        return stored(_verified(hits.join(known, "seed"), overlap))
+        # Storing the hits keeps the verification out of the scan's generated code, which must stay small to be fast.
+        return stored(_verified(store(hits).join(known, "seed"), overlap))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -95,10 +91,6 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
 
 
-def _bitmap_row() -> Column:
-    return F.shiftrightunsigned("seed", 6).bitwiseAND(BITMAP_ROWS - 1)
-
-
 def _with_seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each ``place`` in ``words`` and each mask that fits there, with their ``seed``."""
 
@@ -106,7 +98,8 @@ def _with_seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
         words = [F.get("words", F.col("place") + step) for step in _compared(mask)]
         return F.when(F.col("place") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *words))
 
-    places = texts.select("*", F.posexplode("words").alias("place", "word")).drop("word")
+    # For a plain explode Spark adds a test for empty arrays to the scan, which would split every text twice.
+    places = texts.select("*", F.posexplode_outer("words").alias("place", "word")).drop("word")
     seeds = F.array(*[seed(number, mask) for number, mask in enumerate(overlap.masks)])
     return places.withColumn("seed", F.explode(seeds)).where(F.col("seed").isNotNull())
 
@@ -124,8 +117,7 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
     """Lay each benchmark window over the words ``around`` the hit and count where they differ."""
     start, length = F.col("hit") - F.col("place"), F.size("words")
     offset = start - F.col("first")
-    differences = [F.get("words", step) != F.get("around", offset + step) for step in range(overlap.window)]
-    substituted = count_true(F.coalesce(differs, F.lit(False)) for differs in differences)
+    substituted = F.size(F.filter("words", lambda word, step: word != F.get("around", offset + step)))
     return (
         candidates.where((start >= 0) & (offset + length <= F.size("around")))
         .select(*_TEXT, "item_id", start.alias("start"), length.alias("n_words"), substituted.alias("n_substituted"))
