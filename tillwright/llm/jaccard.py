@@ -33,7 +33,7 @@ from tillwright.llm.tasks import Batches, map_batches, map_sorted_groups, shuffl
 from tillwright.operators.lookups import attach
 from tillwright.operators.staging import Store, stored, working_tables
 
-BLOCK_SETS = 256
+BLOCK_SETS = 64
 BLOCK_SHINGLES = 1 << 21
 BITMAP_WORDS_AT_ONCE = 1 << 20
 
