@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql
 from tests.llm.samples import components
 from tillwright.llm import queries, queries_sql
-from tillwright.llm.embedding_dedup import audited_beam, similar_vectors
+from tillwright.llm.embedding_dedup import audited_beam, probes, similar_vectors
 from tillwright.llm.small_world import WIDEST_BEAM, SmallWorld, unit_length
 
 
@@ -57,9 +57,10 @@ def test_the_audit_widens_a_beam_that_is_too_narrow(planted):
     def recall(beam):
         return sum(len(asked) for asked, _ in graph.neighbours(planted[4000:4400], beam)) / 400
 
-    beam = audited_beam(graph, planted[4400:4800], recall=0.97, beam=2)
-    assert 2 < beam <= WIDEST_BEAM
-    assert recall(2) < 0.95 <= recall(beam)
+    for audit_queries in (probes(graph), planted[4000:4400]):
+        beam = audited_beam(graph, audit_queries, recall=0.97, beam=2)
+        assert 2 < beam <= WIDEST_BEAM
+        assert recall(2) < 0.95 <= recall(beam)
 
 
 def test_a_chain_is_one_component(spark):
@@ -78,5 +79,20 @@ def test_odd_vectors(spark):
     assert found[17:] == [(24, 0, 24, True), (25, 1, 25, True), (26, 1, 25, False), (27, 0, 27, True)]
 
 
+def test_single_precision_input_is_compared_in_double_precision(spark):
+    random = np.random.default_rng(0)
+    base = unit_length(random.standard_normal((200, 64)))
+    vectors = np.vstack([base, turned(base, 0.9, random)]).astype(np.float32).astype(np.float64)
+    is_link = np.einsum("ij,ij->i", unit_length(vectors[:200]), unit_length(vectors[200:])) >= 0.9
+    assert 50 < is_link.sum() < 150
+    single = embeddings(spark, vectors.tolist()).withColumn("embedding", F.col("embedding").cast("array<float>"))
+    assert [row[1] for row in outcome(similar_vectors(single, recall=1.0))] == np.tile(is_link, 2).tolist()
+
+
+def test_copies_that_differ_in_the_sign_of_a_zero(spark):
+    found = outcome(similar_vectors(embeddings(spark, [[1.0, -0.0], [1.0, 0.0], [1.0, -0.0]])))
+    assert found == [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False)]
+
+
 def test_an_empty_table(spark):
     assert similar_vectors(embeddings(spark, [])).collect() == []

@@ -1,22 +1,35 @@
 """Near-duplicate vectors, found through one small-world graph per shard.
 
 Identical vectors become one representative, and representatives are dealt by hash into shards of bounded size. Each
-shard's graph is built once and stored. Every vector then queries every shard: a task takes two shards and searches each
-with the other's vectors. Before it does, it measures recall against brute force and doubles the beam until the audit
-passes. The work therefore grows with the number of vectors times the number of shards.
+shard's graph is built once and written to a file in shared storage. Every vector then queries every shard: a task
+reads two files and searches each graph with the other's vectors. Before it does, it measures recall against brute force
+and doubles the beam until the audit passes.
+
+The search grows with the number of vectors times the number of shards. Only file names are shuffled for it, so each
+vector is stored once however many shards it queries.
 """
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.arrays import as_lists, flat_lists, offsets_of, portions
 from tillwright.llm.linking import FINDINGS, LinkTally, with_components
 from tillwright.llm.small_world import CELLS, DEGREE, ROUNDING, WIDEST_BEAM, SmallWorld, layer_sizes, unit_length
-from tillwright.llm.tasks import map_groups
-from tillwright.operators.staging import stored, working_tables
+from tillwright.llm.tasks import (
+    Batches,
+    map_batches,
+    map_groups,
+    open_for_reading,
+    open_for_writing,
+    shuffle_partitions,
+)
+from tillwright.operators.sieve import maybe_among
+from tillwright.operators.staging import Store, stored, working_tables
+from tillwright.sources.files import temporary_folder
 
 # A task holds two shards, and needs about ten times the bytes of one.
 SHARD_BYTES = 32 << 20
@@ -24,10 +37,8 @@ MIN_SHARDS = 4
 FIRST_BEAM = 16
 AUDIT_QUERIES = 256
 
-_INDEXED = (
-    "width int, n_shards long, shard long, key long, representative long, copies long, vector array<double>, "
-    "host int, links array<int>"
-)
+_SHARD = ["width", "shard"]
+_INDEX = "width int, shard long, index struct<file: string, beam: long>"
 
 
 def similar_vectors(
@@ -41,7 +52,7 @@ def similar_vectors(
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     reachable by links) and ``kept`` (it has that id). Every row is indexed and no link is false. A link can be missed
-    only if it is missed from both of its ends, by searches that each reached ``recall`` in their audit.
+    only by a search that reached ``recall`` in its audit.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and so do vectors
     of different lengths with each other. Repeated rows link with each other, and rows that share an id share their
@@ -49,33 +60,59 @@ def similar_vectors(
     """
     if not 0 < threshold < 1 or not 0 < recall <= 1:
         raise ValueError("The threshold must lie between 0 and 1, and recall must be above 0 and at most 1")
-    vector = F.col("embedding").cast("array<double>")
-    is_usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
-    vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(is_usable, vector).alias("vector"))
-    vectors = vectors.where(F.col("vec_id").isNotNull())
-    with working_tables(embeddings.sparkSession) as store:
-        copies = vectors.dropna().groupBy("vector")
+    spark, vectors = embeddings.sparkSession, _vectors(embeddings)
+
+    def search(tiles: Batches) -> Batches:
+        for batch in tiles:
+            for tile in batch.to_pylist():
+                yield _link(tile["low"], tile["high"], threshold, recall)
+
+    with working_tables(spark) as store:
+        copies = vectors.dropna().groupBy("vector", "key")
         classes = store(copies.agg(F.min("vec_id").alias("representative"), F.count("*").alias("copies")))
-        keyed = classes.withColumns({"width": F.size("vector"), "key": F.xxhash64("vector")})
+        sized = classes.withColumn("width", F.size("vector"))
         n_shards = F.greatest(F.ceil(F.count("*") * F.col("width") * 8 / shard_bytes), F.lit(min_shards))
-        sharded = keyed.join(store(keyed.groupBy("width").agg(n_shards.alias("n_shards"))), "width")
-        sharded = sharded.withColumn("shard", F.pmod("key", "n_shards"))
-        indexed = store(map_groups(sharded, ["width", "shard"], lambda shard: _index(shard, threshold), _INDEXED))
+        sharded = sized.join(store(sized.groupBy("width").agg(n_shards.alias("n_shards"))), "width")
+        sharded = sharded.withColumn("shard", F.pmod("key", "n_shards")).drop("n_shards")
+        with temporary_folder(spark) as folder:
+            built = map_groups(sharded, _SHARD, lambda rows: _index(rows, folder, threshold, recall), _INDEX)
+            findings = store(map_batches(_tiles(store(built)), search, FINDINGS))
+        return stored(with_components(_members(vectors, classes, store), "vec_id", findings))
 
-        tiles = indexed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_shards") - 1)))
-        tiles = tiles.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-        findings = map_groups(
-            tiles, ["width", "low", "high"], lambda tile: pa.table(_link(tile, threshold, recall)), FINDINGS
-        )
-        members = vectors.join(classes, "vector", "left").drop("vector")
-        return stored(with_components(members, "vec_id", store(findings)))
 
+def _vectors(embeddings: DataFrame) -> DataFrame:
+    """``vec_id``, the ``vector`` or null if it is unusable, and its hash as ``key``.
 
-def audited_beam(graph: SmallWorld, queries: np.ndarray, recall: float, beam: int = FIRST_BEAM) -> int:
-    """The first beam, doubling, at which searches find ``recall`` of what brute force finds.
+    Single precision is kept until a task computes with it, which halves what is shuffled and stored.
+    """
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    is_usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+    vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(is_usable, vector).alias("vector"))
+    return vectors.where(F.col("vec_id").isNotNull()).withColumn("key", F.xxhash64("vector"))
+
+
+def _members(vectors: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
+    """Each row's ``representative`` and ``copies``. Only the vectors that may be repeated are joined to find them."""
+    columns = ["vec_id", "representative", "copies"]
+    unique = classes.where(F.col("copies") == 1).withColumn("vec_id", F.col("representative"))
+    repeated = store(classes.where(F.col("copies") > 1))
+    copies = maybe_among(vectors, repeated, "key").join(repeated, ["key", "vector"])
+    unusable = vectors.where(F.col("vector").isNull()).select("vec_id")
+    return unique.select(columns).union(copies.select(columns)).unionByName(unusable, allowMissingColumns=True)
 
-    Links may be too rare for a sample of the queries to show anything. So the audit also takes probes: indexed
-    vectors turned by just the angle of the threshold, which are the hardest to match. Both must pass.
+
+def _tiles(indexes: DataFrame) -> DataFrame:
+    """Each shard's index as ``high``, beside its own and that of every earlier shard of its width as ``low``."""
+    earlier = F.explode(F.sequence(F.lit(0).cast("long"), "shard")).alias("shard")
+    tiles = indexes.select("width", F.col("index").alias("high"), earlier).join(indexes, _SHARD)
+    return tiles.select(F.col("index").alias("low"), "high").repartition(shuffle_partitions(indexes.sparkSession))
+
+
+def probes(graph: SmallWorld) -> np.ndarray:
+    """Indexed vectors turned by just the angle of the threshold, which are the hardest queries to match.
+
+    Links may be too rare for a sample of the real queries to show anything, so every graph is audited on these first.
     """
     random = np.random.default_rng(0)
     origins = unit_length(graph.vectors[random.permutation(len(graph.vectors))[:AUDIT_QUERIES]])
@@ -83,11 +120,15 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, recall: float, beam: in
     aside -= origins * np.einsum("ij,ij->i", aside, origins)[:, None]
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), ROUNDING)
     cosine = min(1.0, graph.threshold + ROUNDING)
-    probes = cosine * origins + np.sqrt(1 - cosine**2) * aside
-    for sample in (probes, queries[random.permutation(len(queries))[:AUDIT_QUERIES]]):
-        expected = _count_by_brute_force(graph, sample)
-        while beam <= WIDEST_BEAM and _recall(graph, sample, expected, beam) < recall:
-            beam *= 2
+    return cosine * origins + np.sqrt(1 - cosine**2) * aside
+
+
+def audited_beam(graph: SmallWorld, queries: np.ndarray, recall: float, beam: int = FIRST_BEAM) -> int:
+    """The first beam, doubling, at which a sample of the queries finds ``recall`` of what brute force finds."""
+    sample = queries[np.random.default_rng(0).permutation(len(queries))[:AUDIT_QUERIES]]
+    expected = _count_by_brute_force(graph, sample)
+    while beam <= WIDEST_BEAM and _recall(graph, sample, expected, beam) < recall:
+        beam *= 2
     return beam
 
 
@@ -108,14 +149,10 @@ def _recall(graph: SmallWorld, queries: np.ndarray, expected: np.ndarray, beam:
 
 def _matrix(shard: pa.Table) -> np.ndarray:
     """A shard's vectors, each scaled by a power of two, which keeps its cosines and lets no square overflow."""
-    vectors = flat_lists(shard["vector"])[0].reshape(len(shard), -1)
+    vectors = flat_lists(shard["vector"])[0].reshape(len(shard), -1).astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _in_random_order(shard: pa.Table) -> pa.Table:
-    return shard.sort_by([("key", "ascending"), ("representative", "ascending")])
-
-
 def _link_places(rows: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A row stores its links of all its layers in one list. Returns the lists' lengths and each layer's places."""
     sizes = layer_sizes(rows)[::-1]
@@ -124,45 +161,56 @@ def _link_places(rows: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return lengths, [starts[:size] + height * DEGREE for height, size in enumerate(sizes)][::-1]
 
 
-def _index(shard: pa.Table, threshold: float) -> pa.Table:
-    shard = _in_random_order(shard)
+def _index(shard: pa.Table, folder: str, threshold: float, recall: float) -> pa.Table:
+    """Write a shard's graph, and return the name of its file with the beam that its probes need.
+
+    Every attempt writes under a name of its own, so a file left by a lost executor is never read.
+    """
+    # The order of the hashes is the random order that a graph needs.
+    shard = shard.sort_by([("key", "ascending"), ("representative", "ascending")])
     graph = SmallWorld.build(_matrix(shard), threshold)
     lengths, places = _link_places(len(shard))
     links = np.empty(lengths.sum(), np.int32)
     for layer, place in zip(graph.layers, places):
         links[place] = layer
-    return shard.append_column("host", pa.array(graph.hosts)).append_column("links", as_lists(links, lengths))
-
-
-def _restore(shard: pa.Table, threshold: float) -> SmallWorld:
+    rows = shard.select(["representative", "copies", "vector"])
+    rows = rows.append_column("host", pa.array(graph.hosts)).append_column("links", as_lists(links, lengths))
+    file, options = f"{folder}/{uuid.uuid4().hex}.arrow", pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with open_for_writing(file) as sink, pa.ipc.new_file(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    index = pa.record_batch({"file": [file], "beam": [audited_beam(graph, probes(graph), recall)]})
+    return shard.select(_SHARD)[:1].append_column("index", index.to_struct_array())
+
+
+def _restore(index: dict, threshold: float) -> tuple[SmallWorld, np.ndarray]:
+    """The graph that ``_index`` wrote, and two rows that hold its representatives and their numbers of copies."""
+    with open_for_reading(index["file"]) as source:
+        shard = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
     links = flat_lists(shard["links"])[0]
     layers = [links[place] for place in _link_places(len(shard))[1]]
-    return SmallWorld(_matrix(shard), threshold, layers, shard["host"].to_numpy())
+    items = np.array([shard["representative"].to_numpy(), shard["copies"].to_numpy()])
+    return SmallWorld(_matrix(shard), threshold, layers, shard["host"].to_numpy()), items
 
 
-def _link(tile: pa.Table, threshold: float, recall: float) -> pa.RecordBatch:
-    """The links between a tile's two shards, or within its only shard."""
-    numbers = sorted({tile[side][0].as_py() for side in ("low", "high")})
-    shards = [_in_random_order(tile.filter(pc.equal(tile["shard"], number))) for number in numbers]
-    rows = pa.concat_tables(shards)
-    tally = LinkTally(rows["representative"].to_numpy(), rows["copies"].to_numpy())
-    if not all(map(len, shards)):
-        return tally.findings()
+def _link(low: dict, high: dict, threshold: float, recall: float) -> pa.RecordBatch:
+    """The links between two indexed shards, or within one if they are the same."""
 
-    def search(graph: SmallWorld, queries: np.ndarray):
-        return graph.neighbours(queries, audited_beam(graph, queries, recall))
+    def search(graph: SmallWorld, index: dict, queries: np.ndarray):
+        return graph.neighbours(queries, audited_beam(graph, queries, recall, index["beam"]))
 
-    first = _restore(shards[0], threshold)
-    if len(shards) == 1:
-        for asked, found in search(first, first.vectors):
+    first, first_items = _restore(low, threshold)
+    if low == high:
+        tally = LinkTally(*first_items)
+        for asked, found in search(first, low, first.vectors):
             tally.add(asked[asked < found], found[asked < found])
         return tally.findings()
 
-    second, shift = _restore(shards[1], threshold), len(shards[0])
-    for asked, found in search(second, first.vectors):
+    second, second_items = _restore(high, threshold)
+    tally, shift = LinkTally(*np.hstack([first_items, second_items])), len(first.vectors)
+    for asked, found in search(second, high, first.vectors):
         tally.add(asked, found + shift)
     # The way back adds the links of those that found nothing, so no link is counted twice.
     found_nothing = tally.n_links == 0
-    for asked, found in search(first, second.vectors):
+    for asked, found in search(first, low, second.vectors):
         tally.add(asked[found_nothing[found]] + shift, found[found_nothing[found]])
     return tally.findings()
