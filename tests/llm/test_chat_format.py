@@ -12,7 +12,7 @@ from tillwright.llm import queries
 from tillwright.llm.chat_format import CONTROL_STRINGS, format_conversations, read_turns
 from tillwright.llm.reply_trees import best_branches
 
-CLASHING = ["ancestor", "length", "part", "leaf_id", "content"]
+CLASHING = ["ancestor", "length", "part", "n_parts", "leaf_id", "content"]
 
 
 def messages(spark, rows):
@@ -73,6 +73,17 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
     assert list(read_turns(row.text)) == [rows[number][3:5] for number in (0, 2, 3)]
 
 
+def test_parts_follow_each_other_and_know_their_number(spark):
+    rows = [(tree, turn, turn - 1, "user", str(turn), 0.0) for tree in (1, 2, 3) for turn in range(tree)]
+    parts = format_conversations(messages(spark, rows), turns_per_part=2).select("tree_id", "part", "n_parts", "text")
+    assert sorted(map(tuple, parts.collect())) == [
+        (1, 0, 1, "<s>[INST]0[/INST]"),
+        (2, 0, 1, "<s>[INST]0[/INST][INST]1[/INST]"),
+        (3, 0, 2, "<s>[INST]0[/INST][INST]1[/INST]"),
+        (3, 1, 2, "[INST]2[/INST]"),
+    ]
+
+
 @pytest.mark.parametrize("per_tree", [2, None])
 def test_branches_against_walking_the_trees(spark, per_tree):
     draws, rows, expected = random.Random(0), [], {}

@@ -34,12 +34,15 @@ def format_conversations(
 ) -> DataFrame:
     """Format each path that ``reply_trees.best_branches`` chooses, whose docstring covers odd rows.
 
-    Returns ``tree_id``, ``leaf_id``, ``part``, ``score``, ``n_turns``, ``text`` and ``loss_spans``: where the
-    assistant's texts stand in ``text``, in code points with exclusive ends, one span for each such turn even if it is
-    empty. A conversation is one row. Only one with more than ``turns_per_part`` turns goes on in parts 1, 2 and so on,
-    whose texts simply follow each other. No text is ever shortened.
+    Returns ``tree_id``, ``leaf_id``, ``part``, ``n_parts``, ``score``, ``n_turns``, ``text`` and ``loss_spans``: where
+    the assistant's texts stand in ``text``, in code points with exclusive ends, one span for each such turn even if it
+    is empty. A conversation is one row. Only one with more than ``turns_per_part`` turns goes on in parts 1, 2 and so
+    on, whose texts simply follow each other. No text is ever shortened.
     """
-    turns = best_branches(messages, per_tree).withColumn("part", F.expr(f"turn div {int(turns_per_part)}"))
+    size = int(turns_per_part)
+    turns = best_branches(messages, per_tree).withColumns(
+        {"part": F.expr(f"turn div {size}"), "n_parts": F.expr(f"(length - 1) div {size} + 1")}
+    )
     named = F.concat(F.lit(OTHER_ROLE[0]), escaped(F.col("role")), F.lit(OTHER_ROLE[1]))
     opening, closing = (
         first_match([(F.col("role") == role, pair[side]) for role, pair in MARKERS.items()], otherwise)
@@ -48,7 +51,7 @@ def format_conversations(
     opening = F.concat(F.when(F.col("turn") == 0, BEGIN).otherwise(""), opening)
     turns = turns.withColumns({"opening": opening, "text": escaped(F.col("text")), "closing": closing})
 
-    part = ["tree_id", "leaf_id", "part"]
+    part = ["tree_id", "leaf_id", "part", "n_parts"]
     written = F.concat("opening", "text", "closing")
     end = F.sum(F.length(written)).over(Window.partitionBy(*part).orderBy("turn")) - F.length("closing")
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")

@@ -74,8 +74,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     the unescaped text under the mask.
     """
     parts = format_conversations(as_reply_chains(conversations))
-    parts = parts.select(F.col("tree_id").cast("long").alias("conv_id"), "part", "text", "loss_spans")
-    return map_batches(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _read_back, _DIGESTS)
+    parts = parts.select(F.col("tree_id").cast("long").alias("conv_id"), "part", "n_parts", "text", "loss_spans")
+    whole = parts.where(F.col("n_parts") == 1)
+    gathered = parts.where(F.col("n_parts") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(whole, _read_back, _DIGESTS).union(map_batches(gathered, _read_back, _DIGESTS))
 
 
 def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.llm.documents import whole_text
-from tillwright.operators.lookups import attach
+from tillwright.operators.lookups import attach, repeated_keys
 from tillwright.operators.ranking import with_position
 from tillwright.operators.staging import Store, stored, working_tables
 
 _MESSAGE = ["tree_id", "message_id"]
+_PATH = ["tree_id", "leaf_id", "score", "length"]
 
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
@@ -32,33 +33,42 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The turns of each tree's best ``per_tree`` paths from a root to a leaf, or of all paths if it is None.
 
     Paths rank by the mean score of their messages, then by length, then by the smaller ``leaf_id``. Returns
-    ``tree_id``, ``leaf_id``, the path's ``score``, ``turn`` (from 0 at the root), ``role`` and ``text``.
+    ``tree_id``, ``leaf_id``, the path's ``score`` and ``length``, ``turn`` (from 0 at the root), ``role`` and
+    ``text``.
 
     A message whose parent is null or not in its tree is a root. Messages on or below a cycle have no root and are in no
     path, nor are those without an id. Of messages that share an id, the least by parent, role, text and score counts.
     A null or NaN score is 0, a null role or text is empty, and a null ``tree_id`` is a tree of its own. Other
     columns are ignored, and an empty table gives no rows.
     """
-    content = F.struct(
-        "parent_id",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text().alias("text"),
-        F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-    )
-    unique = messages.where(F.col("message_id").isNotNull()).groupBy(*_MESSAGE).agg(F.min(content).alias("content"))
-    messages = stored(unique.select(*_MESSAGE, "content.*"))
+    messages = _one_per_id(messages)
     with working_tables(messages.sparkSession) as store:
-        *jumps, climbed = _climb(messages, store)
+        *jumps, climbed = _climb(store(messages.drop("role", "text")), store)
         answered = jumps[0].select("tree_id", F.col("ancestor").alias("message_id")).dropna(subset="message_id")
         paths = attach(climbed.where(F.col("ancestor").isNull()), answered.distinct(), _MESSAGE, "left_anti")
         paths = paths.select(*_MESSAGE, (F.col("total") / F.col("length")).alias("score"), "length")
         if per_tree is not None:
             ranking = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
             paths = paths.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= per_tree)
-        leaves = paths.select(*_MESSAGE, F.col("message_id").alias("leaf_id"), "score", F.expr("length - 1 AS turn"))
+        leaves = paths.withColumns({"leaf_id": F.col("message_id"), "turn": F.col("length") - 1})
         turns = stored(_with_ancestors(leaves, jumps))
     turns = attach(turns, messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return turns.select("tree_id", "leaf_id", "score", "turn", "role", "text")
+    return turns.select(*_PATH, "turn", "role", "text")
+
+
+def _one_per_id(messages: DataFrame) -> DataFrame:
+    """Repeated ids are found without the texts, so only their own messages are shuffled to choose among them."""
+    content = F.struct(
+        "parent_id",
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        whole_text().alias("text"),
+        F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
+    )
+    named = messages.where(F.col("message_id").isNotNull()).select(*_MESSAGE, content.alias("content"))
+    repeated = stored(repeated_keys(named, _MESSAGE).select(*_MESSAGE))
+    least = attach(named, repeated, _MESSAGE, "left_semi").groupBy(*_MESSAGE).agg(F.min("content").alias("content"))
+    single = attach(named.select(*_MESSAGE, "content.*"), repeated, _MESSAGE, "left_anti")
+    return single.union(stored(least.select(*_MESSAGE, "content.*")))
 
 
 def _climb(messages: DataFrame, store: Store) -> list[DataFrame]:
@@ -92,5 +102,5 @@ def _with_ancestors(turns: DataFrame, jumps: list[DataFrame]) -> DataFrame:
         joined = attach(turns, steps.select(*_MESSAGE, "ancestor"), _MESSAGE)
         above = F.struct(F.col("ancestor").alias("message_id"), (F.col("turn") - (1 << level)).alias("turn"))
         both = F.inline(F.array(F.struct("message_id", "turn"), above))
-        turns = joined.select("tree_id", "leaf_id", "score", both).where(F.col("turn") >= 0)
+        turns = joined.select(*_PATH, both).where(F.col("turn") >= 0)
     return turns
