@@ -7,7 +7,13 @@ from tillwright.llm import queries
 
 
 @pytest.mark.parametrize(
-    "query", [queries.token_sequences, queries.similar_document_groups, queries.repeated_passages]
+    "query",
+    [
+        queries.token_sequences,
+        queries.similar_document_groups,
+        queries.similar_vector_groups,
+        queries.repeated_passages,
+    ],
 )
 def test_every_first_attempt_is_lost(spark, data_dir, monkeypatch, query):
     folder, frame = str(data_dir / "sf0.001"), type(spark.range(0))
