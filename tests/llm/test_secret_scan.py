@@ -21,7 +21,7 @@ PLAIN_RULES = {"assign": (ASSIGNMENT, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16),
 
 def brute_force(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -91,7 +91,14 @@ def test_tangled_candidates_against_plain_regular_expressions(scanner):
 
 
 def test_a_short_value_uses_up_the_next_keyword(scanner):
-    assert scan(scanner, ["token=token: abcdefgh", "token= ;token: abcdefgh"]) == [[], [("assign", 15, 23)]]
+    assert scan(scanner, ["token=token: abcdefgh", "token= ;token: abcdefgh"]) == [[], [("assign", 8, 23)]]
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    documents(spark, [f'😀 My_API_Key" : "{"0f" * 16}"']).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = queries.document_secrets(spark, str(tmp_path)).collect()
+    spans = "assign:5:49,hex:17:49"
+    assert found[1:] == (1, 0, 1, sha256(spans.encode()).hexdigest(), spans)
 
 
 @pytest.mark.parametrize(
