@@ -4,21 +4,26 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import executed_plan
-from tests.made_up import row, write_exports
+from tests.made_up import row, upload, write_exports, write_tables
 from tillwright.operators.components import component_roots
 from tillwright.operators.lineage import pin, shared_folder
 from tillwright.plans.loads.rules import PURCHASE_RULES, SALES_RULES, TradingPeriod
 from tillwright.plans.reports.comparisons import monthly_purchase_vs_sales, purchase_vs_sales_value
 from tillwright.plans.reports.distribution import assortment_counts_approx, sales_distribution_approx, sales_outliers
 from tillwright.plans.reports.performance import product_sales_performance
+from tillwright.plans.uploads.applying import ingest_uploaded_sales
 from tillwright.plans.uploads.parsing import upload_prepare_sales
-from tillwright.sources.datasets import PURCHASES, SALES
+from tillwright.sources.datasets import PURCHASES, SALES, UPLOADS
+from tillwright.sources.files import matching
 from tillwright.sources.tables import read_table
 
 # HotSpot never compiles a method with more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
+# A task sorts its rows before writing them, unless this exceeds the number of tables that they go to.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -27,6 +32,22 @@ def folder(data_dir, with_settings):
     return data_dir / "sf0.001"
 
 
+@pytest.fixture
+def sorted_writes(spark, with_settings, monkeypatch):
+    """For each write of loaded and rejected rows, whether a session with Spark's defaults had to sort them."""
+    with_settings({OPEN_FILES: "0"})
+    found, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        at_start = int(spark.conf.get(OPEN_FILES))
+        write(writer, path)
+        if matching(spark, f"{path}/part=*"):
+            found.append(min(at_start, int(spark.conf.get(OPEN_FILES))) <= 2)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return found
+
+
 def columns_read(result):
     return [schema.count(":") for schema in re.findall("ReadSchema: struct<(.*)>", executed_plan(result))]
 
@@ -72,6 +93,15 @@ def test_cells_are_converted_by_code_that_the_jvm_compiles(spark, folder, tmp_pa
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("setting", ["0", "7"])
+def test_the_sales_beneath_uploads_are_written_without_a_sort(spark, tmp_path, sorted_writes, with_settings, setting):
+    with_settings({OPEN_FILES: setting})
+    write_tables(tmp_path, {SALES: [row(SALES), row(SALES, brand=None)] * 20, UPLOADS: [upload(1, row(SALES))]})
+    assert ingest_uploaded_sales(spark, tmp_path).collect() == [(1, "appended", 1, 0, 1, 21)]
+    assert sorted_writes == [False]
+    assert spark.conf.get(OPEN_FILES) == setting
+
+
 def test_size_estimates_do_not_compound_over_the_passes_through_a_chain(spark):
     roots = component_roots(spark.range(16).selectExpr("id", "id + 1 AS next"))
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000

@@ -14,6 +14,7 @@ import json
 import os
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -34,7 +35,13 @@ from tillwright.sources.tables import conform
 # When a growing table would have more folders than this, its newest ones are merged.
 MAX_FOLDERS = 8
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that deals rows out to this many tables or more falls back on sorting them.
+MAX_OPEN_FILES = 4
+
 _publishing = threading.Lock()
+_configuring = threading.Lock()
+_unsorted_writes: Counter[SparkSession] = Counter()
 
 
 @dataclass(frozen=True)
@@ -101,7 +108,8 @@ class Change(Snapshot):
     def replace_each(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Deal the rows out to several tables in one pass. ``columns`` gives each table's name and columns."""
         folder = self._new_folder(next(iter(columns)))
-        rows.withColumn("part", destination).write.partitionBy("part").parquet(f"{self.warehouse.root}/{folder}")
+        with _writing_side_by_side(rows.sparkSession):
+            rows.withColumn("part", destination).write.partitionBy("part").parquet(f"{self.warehouse.root}/{folder}")
         for name, kept in columns.items():
             files.make_folder(self.warehouse.spark, f"{self.warehouse.root}/{folder}/part={name}")
             schema = StructType([rows.schema[column] for column in kept]).jsonValue()
@@ -243,6 +251,29 @@ class Warehouse:
         return f"{self.folder('_published')}/{number:012d}.json"
 
 
+@contextmanager
+def _writing_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a file open per partition. By default each would sort all its rows first, and spill them.
+
+    The setting must not change under a running write, so only the last of the session's writes turns it off again.
+    A session that has a setting of its own keeps it.
+    """
+    with _configuring:
+        is_ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES) == "0"
+        if is_ours:
+            spark.conf.set(_OPEN_FILES, MAX_OPEN_FILES)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _configuring:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.set(_OPEN_FILES, 0)
+
+
 def _latest_rows(generations: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The base is only filtered by the keys of the later rows, which Spark broadcasts while they are few."""
     base, *later = generations
