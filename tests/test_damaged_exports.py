@@ -1,6 +1,7 @@
 """No record of an export is lost or cut without a word. All files are made up, and most are corrupted on purpose."""
 
 import random
+import re
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.made_up import csv_text, row, write_exports
 from tillwright.errors import CheckFailed
 from tillwright.plans.loads.facts import load_sales, load_vendor_invoices
 from tillwright.plans.loads.gate import load_gate_checks, read_damaged_exports
+from tillwright.sources import csv_structure
 from tillwright.sources.csv_structure import Structure, scan_structure
 from tillwright.sources.datasets import BEGIN_INVENTORY, END_INVENTORY, INVOICES, PRICE_LIST, PURCHASES, SALES
 from tillwright.sources.tables import Folder, read_table
@@ -55,6 +57,22 @@ def test_records_are_counted_across_splits(spark, tmp_path, with_settings):
     assert scan_structure(spark, f"{tmp_path}/sales.csv", 13).long_records == 1 + len(texts)
 
 
+def test_records_are_joined_without_shuffling_their_text(spark, tmp_path, monkeypatch, capsys):
+    count = csv_structure._count
+
+    def explained(records, header_cells):
+        records.explain("formatted")
+        return count(records, header_cells)
+
+    monkeypatch.setattr(csv_structure, "_count", explained)
+    records = ["a,b", "1,2", "1,2", " ", " ", "1,2,3", "1,2,3", '"x\ry",1', '"x\n1,2,3\n \n\ny",1', '"x\ny",1,"z\n"']
+    for name in ("first.csv", "second.csv"):
+        (tmp_path / name).write_text("\n".join(records), newline="")
+    assert scan_structure(spark, str(tmp_path), 2) == Structure(0, 14, 4, 2, 6, 4)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(line|value)#", " ".join(shuffled))
+
+
 def test_only_purchase_and_invoice_headers_may_be_padded(spark, tmp_path):
     for dataset in (INVOICES, SALES):
         (tmp_path / f"{dataset.export}.csv").write_text(padded(dataset, [row(dataset)]))

@@ -5,7 +5,7 @@ This scan reads the files as plain lines, in splits, so it is an independent wit
 
 A line with an odd number of quotes opens a quoted cell that runs on, or closes it. Usually there is none, and one pass
 without a shuffle settles everything. Otherwise, counting such lines through each file tells every line whether it
-begins inside a cell, and to which record it belongs.
+begins inside a cell, and to which record it belongs. That shuffles a few numbers per line, but never its text.
 """
 
 from typing import NamedTuple
@@ -32,67 +32,89 @@ class Structure(NamedTuple):
 
 def scan_structure(spark: SparkSession, path: str, header_cells: int) -> Structure:
     """Go through one file, or a folder of parts that each begin with a header. Lines end in LF or CRLF."""
-    value = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
+    value, line, text = F.col("value"), F.col("line"), spark.read.text(path, lineSep="\n")
+    lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
     )
-    as_records = _count(_describe(lines).withColumn("lines", F.lit(1)), header_cells)
-    return _count(_joined_records(lines), header_cells) if as_records.broken_records else as_records
+    facts = {"has_return": line.contains("\r"), "is_blank": (line < "!") & line.rlike(r"^[\x00-\x20]*+\z")}
+    lines = lines.where(line != "").withColumns(facts)
+    by_itself = {"commas": _commas(line), "runs_on": F.lit(False), "copies": F.lit(1)}
+    as_records = _count(lines.withColumns(by_itself), header_cells)
+    if not as_records.broken_records:
+        return as_records
+    return _count(_joined_records(_outlines(lines, text.rdd.getNumPartitions())), header_cells)
 
 
 def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-def _describe(lines: DataFrame) -> DataFrame:
-    """Replace each ``line``, taken as a whole record, by what matters about it."""
-    line = F.col("line")
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"', "")).otherwise(line)
-    facts = {
-        "commas": _occurrences(unquoted, ","),
-        "is_sound": well_quoted(line) & ~unquoted.contains("\r"),
-        "has_return": line.contains("\r"),
-        "is_blank": (line < "!") & line.rlike(r"^[\x00-\x20]*+\z"),
-    }
-    return lines.where(line != "").withColumns(facts).drop("line")
+def _commas(record: Column) -> Column:
+    """The number of commas between a record's cells, or null if it is broken."""
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, '"[^"]*+"', "")).otherwise(record)
+    return F.when(well_quoted(record) & ~unquoted.contains("\r"), _occurrences(unquoted, ","))
 
 
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """The described records of files in which quoted cells may run over several lines."""
-    lines = lines.withColumn("odd", _occurrences(F.col("line"), '"') % 2)
-    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
-    in_earlier_splits = F.sum("odd").over(Window.partitionBy("file").orderBy("split")) - F.col("odd")
-    in_own_split = F.sum("odd").over(Window.partitionBy("file", "split").orderBy("place")) - F.col("odd")
-    lines = lines.join(splits.select("file", "split", in_earlier_splits.alias("earlier")), ["file", "split"])
-    lines = lines.withColumn("earlier", F.col("earlier") + in_own_split)
+def _outlines(lines: DataFrame, partitions: int) -> DataFrame:
+    """Each line without its text: its ``commas``, whether it is ``odd``, and how many ``earlier`` ones in its file are.
 
-    begins_inside, ends_inside = F.col("earlier") % 2 == 1, (F.col("earlier") + F.col("odd")) % 2 == 1
-    closed = F.concat_ws("", F.when(begins_inside, '"'), "line", F.when(ends_inside, '"'))
-    # The lines of a record that runs on lie between the same two odd lines. Any other line is a record by itself.
-    record = F.when(begins_inside | ends_inside, -1 - F.expr("earlier div 2")).otherwise(F.col("place"))
+    Only the shuffle tells whether a line begins inside a cell, so it is read both ways beforehand. The number of
+    ``partitions`` is stated so that Spark does not merge them: these rows take far more room in a sort than on disk.
+    """
+    line, odd = F.col("line"), F.col("odd")
+    lines = lines.withColumn("odd", _occurrences(line, '"') % 2)
+    in_file = Window.partitionBy("file").orderBy("split")
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"), F.min("place").alias("place"))
+    file_number, in_earlier_splits = F.first("place").over(in_file), F.sum("odd").over(in_file) - odd
+    splits = splits.select("file", "split", file_number.alias("file_number"), in_earlier_splits.alias("earlier"))
+
+    closed = F.concat_ws("", line, F.when(odd == 1, '"'))
+    reopened = F.concat_ws("", F.lit('"'), line, F.when(odd == 0, '"'))
+    narrow = {
+        "file": F.col("file_number"),
+        "from_outside": _commas(closed),
+        "from_inside": F.when(line.contains('"'), _commas(reopened)).otherwise(0),
+    }
+    in_own_split = F.sum("odd").over(Window.partitionBy("file", "split").orderBy("place")) - odd
     return (
-        _describe(lines.withColumn("line", closed))
-        .groupBy("file", record)
-        .agg(
-            F.sum("commas").alias("commas"),
-            (F.bool_and("is_sound") & (F.sum("odd") % 2 == 0)).alias("is_sound"),
-            F.bool_or("has_return").alias("has_return"),
-            F.bool_and("is_blank").alias("is_blank"),
-            F.count("*").alias("lines"),
-        )
+        lines.join(F.broadcast(splits), ["file", "split"])
+        .withColumns(narrow)
+        .drop("line", "file_number")
+        .repartition(partitions, "file", "split")
+        .withColumn("earlier", F.col("earlier") + in_own_split)
+        .withColumn("commas", F.when(F.col("earlier") % 2 == 1, F.col("from_inside")).otherwise(F.col("from_outside")))
+    )
+
+
+def _joined_records(outlines: DataFrame) -> DataFrame:
+    """The records of files in which quoted cells may run over several lines. Alike ones of one line are ``copies``."""
+    outlines = outlines.withColumn("runs_on", (F.col("earlier") % 2 == 1) | (F.col("odd") == 1))
+    runs_on, lines = F.col("runs_on"), F.count("*")
+    # The lines of a record that runs on lie between the same two odd lines. Any other line is a record by itself.
+    record = F.when(runs_on, F.expr("earlier div 2"))
+    alike = [F.when(~runs_on, F.col(fact)) for fact in ("commas", "has_return", "is_blank")]
+    is_sound = (F.count("commas") == lines) & (F.sum("odd") % 2 == 0)
+    return outlines.groupBy("file", "runs_on", record, *alike).agg(
+        F.when(is_sound, F.when(runs_on, F.sum("commas")).otherwise(F.max("commas"))).alias("commas"),
+        F.bool_or("has_return").alias("has_return"),
+        F.bool_and("is_blank").alias("is_blank"),
+        F.when(runs_on, 1).otherwise(lines).alias("copies"),
     )
 
 
 def _count(records: DataFrame, header_cells: int) -> Structure:
+    def those(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     per_file = records.groupBy("file").agg(
-        F.count_if(~F.col("is_sound")).alias("broken_records"),
-        F.greatest(F.count_if(~F.col("is_blank")) - 1, F.lit(0)).alias("records"),
-        F.count_if(F.col("lines") > 1).alias("multiline_records"),
-        F.count_if("has_return").alias("records_with_returns"),
-        F.count_if(F.col("commas") >= header_cells).alias("long_records"),
-        F.count_if("is_blank").alias("blank_lines"),
+        those(F.isnull("commas")).alias("broken_records"),
+        F.greatest(those(~F.col("is_blank")) - 1, F.lit(0)).alias("records"),
+        those(F.col("runs_on")).alias("multiline_records"),
+        those(F.col("has_return")).alias("records_with_returns"),
+        those(F.col("commas") >= header_cells).alias("long_records"),
+        those(F.col("is_blank")).alias("blank_lines"),
     )
     return Structure(*per_file.agg(*map(total, Structure._fields)).first())
