@@ -10,13 +10,14 @@ from tests.comparing import executed_plan
 from tests.made_up import row, upload, write_exports, write_tables
 from tillwright.operators.components import component_roots
 from tillwright.operators.lineage import pin, shared_folder
+from tillwright.plans.loads.refresh import warehouse_full_refresh
 from tillwright.plans.loads.rules import PURCHASE_RULES, SALES_RULES, TradingPeriod
 from tillwright.plans.reports.comparisons import monthly_purchase_vs_sales, purchase_vs_sales_value
 from tillwright.plans.reports.distribution import assortment_counts_approx, sales_distribution_approx, sales_outliers
 from tillwright.plans.reports.performance import product_sales_performance
 from tillwright.plans.uploads.applying import ingest_uploaded_sales
 from tillwright.plans.uploads.parsing import upload_prepare_sales
-from tillwright.sources.datasets import PURCHASES, SALES, UPLOADS
+from tillwright.sources.datasets import EXPORTS, PURCHASES, SALES, UPLOADS
 from tillwright.sources.files import matching
 from tillwright.sources.tables import read_table
 
@@ -102,6 +103,12 @@ def test_the_sales_beneath_uploads_are_written_without_a_sort(spark, tmp_path, s
     assert spark.conf.get(OPEN_FILES) == setting
 
 
+def test_loads_that_run_together_are_all_written_without_a_sort(spark, tmp_path, sorted_writes):
+    warehouse_full_refresh(spark, write_exports(tmp_path, {dataset: [row(dataset)] for dataset in EXPORTS}))
+    assert sorted_writes == [False] * 5
+    assert spark.conf.get(OPEN_FILES) == "0"
+
+
 def test_size_estimates_do_not_compound_over_the_passes_through_a_chain(spark):
     roots = component_roots(spark.range(16).selectExpr("id", "id + 1 AS next"))
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
