@@ -6,18 +6,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import executed_plan
-from tests.made_up import row, upload, write_exports, write_tables
+from tests.comparing import assert_same_rows, executed_plan
+from tests.made_up import awkward_tables, row, upload, write_exports, write_tables
 from tillwright.operators.components import component_roots
 from tillwright.operators.lineage import pin, shared_folder
+from tillwright.plans.intelligence.products import product_table, stock_table
+from tillwright.plans.ledgers import Ledger
 from tillwright.plans.loads.refresh import warehouse_full_refresh
 from tillwright.plans.loads.rules import PURCHASE_RULES, SALES_RULES, TradingPeriod
+from tillwright.plans.publishing import publish, publish_together
 from tillwright.plans.reports.comparisons import monthly_purchase_vs_sales, purchase_vs_sales_value
 from tillwright.plans.reports.distribution import assortment_counts_approx, sales_distribution_approx, sales_outliers
 from tillwright.plans.reports.performance import product_sales_performance
 from tillwright.plans.uploads.applying import ingest_uploaded_sales
 from tillwright.plans.uploads.parsing import upload_prepare_sales
-from tillwright.sources.datasets import EXPORTS, PURCHASES, SALES, UPLOADS
+from tillwright.sources.datasets import ACTIVITY, EXPORTS, PURCHASES, SALES, UPLOADS
 from tillwright.sources.files import matching
 from tillwright.sources.tables import read_table
 
@@ -109,6 +112,37 @@ def test_loads_that_run_together_are_all_written_without_a_sort(spark, tmp_path,
     assert spark.conf.get(OPEN_FILES) == "0"
 
 
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_tables_are_stored_with_zstandard_unless_the_session_names_a_codec(spark, warehouse, with_settings, codec):
+    with_settings({"spark.sql.parquet.compression.codec": codec} if codec else {})
+    rows = spark.range(3, numPartitions=1).selectExpr("id", "'dealt' AS destination")
+    with warehouse.change() as change:
+        change.replace("whole", rows)
+        change.replace_each(rows, rows.destination, {"dealt": rows.columns})
+    for name in ("whole", "dealt"):
+        (file,) = warehouse.read(name).inputFiles()
+        assert file.endswith(f".{codec or 'zstd'}.parquet")
+        assert warehouse.read(name).collect() == rows.collect()
+
+
+def test_product_tables_published_together_sum_the_facts_by_spelling_once(spark, tmp_path, monkeypatch):
+    source, tables = write_tables(tmp_path, awkward_tables(seed=3)), [product_table(), stock_table()]
+    apart = {table.name: publish(spark, source, None, table) for table in tables}
+    summed, subtotals = [], Ledger.subtotals
+
+    def watched(ledger, rows, *keys):
+        if keys:
+            summed.append(ledger.dataset)
+        return subtotals(ledger, rows, *keys)
+
+    monkeypatch.setattr(Ledger, "subtotals", watched)
+    together = publish_together(spark, source, None, [[table] for table in tables])
+    assert summed == list(ACTIVITY)
+    for name, rows in apart.items():
+        assert together.read(name).dtypes == rows.dtypes
+        assert_same_rows(together.read(name).collect(), rows.collect())
+
+
 def test_size_estimates_do_not_compound_over_the_passes_through_a_chain(spark):
     roots = component_roots(spark.range(16).selectExpr("id", "id + 1 AS next"))
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000

@@ -18,12 +18,14 @@ from tillwright.plans.intelligence.trade import quantity_balance, unit_ratios
 from tillwright.plans.ledgers import BOUGHT, CLOSING, OPENING, PRODUCT, SOLD, TRADE_AND_STOCK, Ledger, measures_of
 from tillwright.plans.masters import distinct_values
 from tillwright.plans.publishing import ComputedTable, publish
+from tillwright.plans.resuming import Inputs
 from tillwright.sources.datasets import ACTIVITY, PRICE_LIST, SALES
 from tillwright.sources.tables import Source, read_table
 from tillwright.sources.warehouse import Warehouse
 
 ATTRIBUTES = (*PRODUCT.keys, "volume", "classification")
 PRODUCT_SOURCES = (*ACTIVITY, PRICE_LIST)
+_COUNTED_LEDGERS = (SOLD, BOUGHT, OPENING.plus(opening_rows="count(*)"), CLOSING.plus(closing_rows="count(*)"))
 
 # The risk category of each flag, in order of precedence.
 RISK_CATEGORIES = {
@@ -66,6 +68,7 @@ def product_table() -> ComputedTable:
         name="product_intelligence",
         keys=["product_key"],
         reads=PRODUCT_SOURCES,
+        starts_from=_spellings,
         compute=_product_profiles,
         adds_up=TRADE_AND_STOCK,
         highest_first=["sales_revenue", "purchase_spending"],
@@ -77,8 +80,7 @@ def inventory_universe(spark: SparkSession, source: Source) -> DataFrame:
 
     A product that a count does not list is not taken to have zero stock: figures that need that count are null.
     """
-    ledgers = (SOLD, BOUGHT, OPENING.plus(opening_rows="count(*)"), CLOSING.plus(closing_rows="count(*)"))
-    products = _unite(spark, source, strict_product_key(), ledgers, fill_from_sales=False)
+    products = _unite(spark, source, strict_product_key(), _COUNTED_LEDGERS, fill_from_sales=False)
     opened, closed = F.col("opening_rows") > 0, F.col("closing_rows") > 0
     return products.withColumns(
         {
@@ -110,6 +112,7 @@ def stock_table(thresholds: RiskThresholds = RiskThresholds()) -> ComputedTable:
         name="inventory_intelligence",
         keys=["product_key"],
         reads=PRODUCT_SOURCES,
+        starts_from=_spellings,
         compute=lambda spark, source, limits: with_stock_risk(inventory_universe(spark, source), limits),
         parameters=(thresholds,),
         adds_up=TRADE_AND_STOCK,
@@ -139,17 +142,25 @@ def with_stock_risk(products: DataFrame, thresholds: RiskThresholds) -> DataFram
     )
 
 
-def _unite(
-    spark: SparkSession, source: Source, key: Column, ledgers: Sequence[Ledger], fill_from_sales: bool
+def _spellings(
+    spark: SparkSession, source: Source, ledgers: Sequence[Ledger] = _COUNTED_LEDGERS, fill_from_sales: bool = True
 ) -> DataFrame:
-    """Subtotal each table by spelling, compute the key once per spelling, and merge all in one more shuffle."""
+    """The price list's entries and each table's subtotals by spelling, trimmed. By default they serve either key."""
     parts = [read_table(spark, source, PRICE_LIST).select(*ATTRIBUTES, "line_no")]
     for ledger in ledgers:
         rows = read_table(spark, source, ledger.dataset)
         describes = fill_from_sales and ledger.dataset is SALES
         subtotals = ledger.subtotals(rows, *(ATTRIBUTES if describes else PRODUCT.keys))
         parts.append(subtotals.withColumn("fills_gaps", F.lit(describes) & F.col("brand").isNotNull()))
-    spellings = trim_text(stack(parts)).withColumn("product_key", key)
+    return trim_text(stack(parts))
+
+
+def _unite(
+    spark: SparkSession, source: Source, key: Column, ledgers: Sequence[Ledger], fill_from_sales: bool
+) -> DataFrame:
+    """Subtotal each table by spelling, compute the key once per spelling, and merge all in one more shuffle."""
+    shared = source.subtotals.get(_spellings) if isinstance(source, Inputs) else None
+    spellings = (shared or _spellings(spark, source, ledgers, fill_from_sales)).withColumn("product_key", key)
 
     listed = F.min_by(F.struct(*ATTRIBUTES), "line_no")
     attributes = {name: listed[name] for name in ATTRIBUTES}

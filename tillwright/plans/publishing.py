@@ -5,7 +5,8 @@ of the first followed by any number of the second.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from tillwright.operators.audit import audit, control_totals, require, require_c
 from tillwright.operators.concurrency import run_together
 from tillwright.operators.leaderboards import ties_by
 from tillwright.operators.lineage import pin
+from tillwright.operators.staging import working_tables
 from tillwright.plans.ledgers import BUSINESS, Ledger, measures_of, totals
-from tillwright.plans.resuming import Inputs, stamp
+from tillwright.plans.resuming import Inputs, Subtotals, stamp
 from tillwright.reporting import log
 from tillwright.sources.datasets import Dataset
 from tillwright.sources.tables import Source
@@ -79,6 +81,8 @@ class ComputedTable(ResultTable):
 
     compute: Callable[..., DataFrame]
     reads: Sequence[Dataset]
+    # If several tables of a run start from the same subtotals, ``compute`` finds them stored in its ``Inputs``.
+    starts_from: Subtotals | None = None
 
     def made_from(self, inputs: Inputs) -> str | None:
         return inputs.stamp(self.reads, *self.parameters)
@@ -137,10 +141,21 @@ def publish_together(
         for table in derived:
             table.publish(warehouse)
 
-    run_together(spark, run, chains)
+    with _sharing_subtotals(spark, inputs, outdated):
+        run_together(spark, run, chains)
     return warehouse.snapshot()
 
 
+@contextmanager
+def _sharing_subtotals(spark: SparkSession, inputs: Inputs, tables: Iterable[ComputedTable]) -> Iterator[None]:
+    """Keep for the block the subtotals that several of the tables start from, so that the facts are shuffled once."""
+    uses = Counter(table.starts_from for table in tables if table.starts_from)
+    shared = [subtotals for subtotals, count in uses.items() if count > 1]
+    with working_tables(spark) if shared else nullcontext() as store:
+        inputs.subtotals = {subtotals: store(subtotals(spark, inputs)) for subtotals in shared}
+        yield
+
+
 def _shared_totals(spark: SparkSession, source: Source, tables: Iterable[ResultTable]) -> dict[Ledger, DataFrame]:
     """The source totals that several of the tables must add up to, taken once for all their audits."""
     uses = Counter(ledger for table in tables for ledger in table.adds_up)

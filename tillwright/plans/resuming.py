@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwright import __version__
 from tillwright.reporting import log
@@ -18,12 +18,16 @@ from tillwright.sources.datasets import Dataset
 from tillwright.sources.tables import Folder, Source, open_source
 from tillwright.sources.warehouse import Change, Warehouse
 
+Subtotals = Callable[[SparkSession, Source], DataFrame]
+
 
 class Inputs:
     """A source as one run sees it. Each dataset is opened once, so all steps and their audits read the same files."""
 
     def __init__(self, warehouse: Warehouse, source: Source):
         self.source = open_source(warehouse.spark, source)
+        # What several tables of the run start from, already stored, by the function that computes it.
+        self.subtotals: dict[Subtotals, DataFrame] = {}
         self._opened = cache(self._open)
         self._version = cache(self.source.input_version)
         self._has_later_runs = not warehouse.is_scratch

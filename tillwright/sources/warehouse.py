@@ -19,7 +19,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,7 +109,7 @@ class Change(Snapshot):
         """Deal the rows out to several tables in one pass. ``columns`` gives each table's name and columns."""
         folder = self._new_folder(next(iter(columns)))
         with _writing_side_by_side(rows.sparkSession):
-            rows.withColumn("part", destination).write.partitionBy("part").parquet(f"{self.warehouse.root}/{folder}")
+            _writer(rows.withColumn("part", destination)).partitionBy("part").parquet(f"{self.warehouse.root}/{folder}")
         for name, kept in columns.items():
             files.make_folder(self.warehouse.spark, f"{self.warehouse.root}/{folder}/part={name}")
             schema = StructType([rows.schema[column] for column in kept]).jsonValue()
@@ -158,7 +158,7 @@ class Change(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(f"{self.warehouse.root}/{folder}")
+        _writer(rows).parquet(f"{self.warehouse.root}/{folder}")
         return folder
 
     def _new_folder(self, name: str) -> str:
@@ -251,6 +251,14 @@ class Warehouse:
         return f"{self.folder('_published')}/{number:012d}.json"
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Tables are compressed with Zstandard, unless the session names a codec of its own.
+
+    The ids and names of a large range of goods outgrow Parquet's dictionaries, and Snappy then needs twice the room.
+    """
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 @contextmanager
 def _writing_side_by_side(spark: SparkSession) -> Iterator[None]:
     """Let tasks keep a file open per partition. By default each would sort all its rows first, and spill them.
