@@ -8,19 +8,20 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows, executed_plan
 from tests.made_up import awkward_tables, row, upload, write_exports, write_tables
+from tillwright.operators.audit import distinct_ids
 from tillwright.operators.components import component_roots
 from tillwright.operators.lineage import pin, shared_folder
 from tillwright.plans.intelligence.products import product_table, stock_table
 from tillwright.plans.ledgers import Ledger
 from tillwright.plans.loads.refresh import warehouse_full_refresh
-from tillwright.plans.loads.rules import PURCHASE_RULES, SALES_RULES, TradingPeriod
+from tillwright.plans.loads.rules import OPENING_RULES, PURCHASE_RULES, SALES_RULES, TradingPeriod
 from tillwright.plans.publishing import publish, publish_together
 from tillwright.plans.reports.comparisons import monthly_purchase_vs_sales, purchase_vs_sales_value
 from tillwright.plans.reports.distribution import assortment_counts_approx, sales_distribution_approx, sales_outliers
 from tillwright.plans.reports.performance import product_sales_performance
 from tillwright.plans.uploads.applying import ingest_uploaded_sales
 from tillwright.plans.uploads.parsing import upload_prepare_sales
-from tillwright.sources.datasets import ACTIVITY, EXPORTS, PURCHASES, SALES, UPLOADS
+from tillwright.sources.datasets import ACTIVITY, BEGIN_INVENTORY, EXPORTS, PURCHASES, SALES, UPLOADS
 from tillwright.sources.files import matching
 from tillwright.sources.tables import read_table
 
@@ -112,6 +113,23 @@ def test_loads_that_run_together_are_all_written_without_a_sort(spark, tmp_path,
     assert spark.conf.get(OPEN_FILES) == "0"
 
 
+def test_a_few_repeated_ids_are_rejected_without_shuffling_the_export(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    counts = [row(BEGIN_INVENTORY, inventory_id=f"1_ELM_{number}") for number in [*range(5000), 7]]
+    export = read_table(spark, write_exports(tmp_path, {BEGIN_INVENTORY: counts}), BEGIN_INVENTORY)
+    screened = OPENING_RULES.screen(export, TradingPeriod())
+    assert "hashpartitioning" not in executed_plan(screened)
+    rejected = screened.where("reject_reason IS NOT NULL").select("inventory_id", "reject_reason")
+    assert rejected.collect() == [("1_ELM_7", "repeated_id")] * 2
+
+
+def test_ids_are_counted_without_a_sort(spark):
+    values = [*range(-200, 200), 63, -1, 2**63 - 1, -(2**63), None]
+    counted = distinct_ids(spark.createDataFrame([(value,) for value in values], "id bigint"), "id")
+    assert "Sort" not in executed_plan(counted)
+    assert counted.first().distinct_ids == 402
+
+
 @pytest.mark.parametrize("codec", [None, "snappy"])
 def test_tables_are_stored_with_zstandard_unless_the_session_names_a_codec(spark, warehouse, with_settings, codec):
     with_settings({"spark.sql.parquet.compression.codec": codec} if codec else {})
